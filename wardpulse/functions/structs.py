@@ -1,0 +1,24 @@
+"""Helpers for struct and array columns."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def computed_once(value: Column) -> Column:
+    """Evaluate a costly expression once per row, in a ``select`` or ``withColumn`` of its own.
+
+    The optimizer copies a plain column's expression into every later filter that reads it. It leaves
+    the output of a generator alone.
+    """
+    return F.explode(F.array(value))
+
+
+def struct_array_literal(records: Sequence[Mapping | None], schema: StructType) -> Column:
+    """A constant array of structs of numbers or text, sent to the JVM in one piece however long it is."""
+    return F.from_json(F.lit(json.dumps(list(records))), ArrayType(schema))

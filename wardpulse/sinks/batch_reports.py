@@ -1,0 +1,58 @@
+"""The text report that the monitor writes for each batch that closes a window."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardpulse.functions.messages import ALERT_MARK, BATCH_HEADER, HEADER_MARK, HIGH_MARK, alert_message, window_line
+from wardpulse.operators.windows import window_start
+from wardpulse.settings import AlertRule
+from wardpulse.storage import files
+from wardpulse.storage.outputs import BATCH, current_edition, no_rows, numbered, replacing
+
+WINDOWS_PER_FILE = 100_000
+
+
+def files_for(n_windows: int) -> int:
+    """Return how many files, and so tasks, the output for a batch of ``n_windows`` is spread over."""
+    return math.ceil(n_windows / WINDOWS_PER_FILE)
+
+
+def write_batch_report(windows: DataFrame, n_windows: int, folder: str, batch_no: int, rule: AlertRule) -> None:
+    """Write a batch's report, replacing the one that an earlier attempt at the same batch left.
+
+    Read in name order, its files hold a header, then the ``n_windows`` windows by patient and time, each
+    followed by its alert message if it has one.
+    """
+    spark = windows.sparkSession
+    message = alert_message(rule, window_start(rule, 1 - rule.consecutive), window_start(rule))
+    lines = (
+        windows.repartitionByRange(files_for(n_windows), "patient_id", "slot")
+        .sortWithinPartitions("patient_id", "slot")
+        .select(F.concat_ws("\n", window_line(), F.when(F.col("is_alert"), message)))
+    )
+    with replacing(spark, numbered(folder, BATCH, batch_no)) as draft:
+        lines.write.text(draft)
+        files.write_note(spark, f"{draft}/header.txt", BATCH_HEADER.format(batch=batch_no, windows=n_windows) + "\n")
+
+
+def read_batch_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Return ``batch_no`` and ``report_line`` for every line of the reports now in force."""
+    editions = [current_edition(spark, f"{folder}/{name}") for name in files.list_names(spark, folder)]
+    if not editions:
+        return no_rows(spark, "batch_no long, report_line string")
+    batch_no = F.regexp_extract("_metadata.file_path", rf"/{BATCH}-(\d+)/[^/]+/[^/]+$", 1).cast("long")
+    return spark.read.text(editions).select(batch_no.alias("batch_no"), F.col("value").alias("report_line"))
+
+
+def batch_counts(report_lines: DataFrame) -> DataFrame:
+    """Count the windows, breaches and alerts in each batch's report."""
+    line = F.col("report_line")
+    return report_lines.groupBy("batch_no").agg(
+        F.count_if(~line.startswith(ALERT_MARK) & ~line.startswith(HEADER_MARK)).alias("n_windows"),
+        F.count_if(line.endswith(HIGH_MARK)).alias("n_breaches"),
+        F.count_if(line.startswith(ALERT_MARK)).alias("n_alerts"),
+    )
