@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from wardpulse.operators import ordering, timeline
+from tests.builders import shrink_blocks
 
 
 @pytest.fixture(scope="session")
@@ -33,7 +33,13 @@ def data_root() -> Path:
 
 @pytest.fixture
 def tiny_blocks(monkeypatch):
-    """Make timelines and sort orders split after a few rows, so that small inputs cross many borders."""
-    monkeypatch.setattr(timeline, "BLOCK_SLOTS", 7)
-    monkeypatch.setattr(ordering, "SAMPLE_EVERY", 1)
-    monkeypatch.setattr(ordering, "MIN_SAMPLES_PER_RANGE", 2)
+    """Make timelines and sort orders split after a few rows."""
+    shrink_blocks(monkeypatch)
+
+
+@pytest.fixture
+def few_partitions(spark):
+    """Run streams on two state partitions, which is plenty for a handful of rows."""
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", "8")

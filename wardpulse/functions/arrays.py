@@ -1,13 +1,13 @@
-"""Helpers for struct and array columns."""
+"""Helpers built on array columns."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType
 
 
 def computed_once(value: Column) -> Column:
@@ -19,6 +19,6 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def struct_array_literal(records: Sequence[Mapping | None], schema: StructType) -> Column:
-    """A constant array of structs of numbers or text, sent to the JVM in one piece however long it is."""
-    return F.from_json(F.lit(json.dumps(list(records))), ArrayType(schema))
+def array_literal(values: Iterable, element_type: DataType) -> Column:
+    """A constant array of numbers, text or dictionaries of them, sent to the JVM in one piece however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type))

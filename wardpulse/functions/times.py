@@ -16,6 +16,8 @@ from wardpulse.settings import TickGrid
 HOUR = 3600
 DAY = 86400
 MICROS_PER_SECOND = 1_000_000
+# An epoch second earlier than any timestamp.
+BEFORE_ALL_TIME = -(2**62)
 
 # ISO-8601 forms: the one the alert log uses, and the ones accepted from monitors.
 LOG_TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"

@@ -1,32 +1,35 @@
 """Keep stored tables complete by merging each delivery into them, however late its readings are.
 
-A merge reads only the stored days that the delivery touches and writes only the rows that change.
+A merge looks up only the stored rows that the delivery touches, and writes only the rows that change.
 Merging a delivery again changes nothing, so a job that stopped can simply be run again.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from wardpulse.functions.numbers import exceeds
+from wardpulse.functions.numbers import exceeds, round_exact
 from wardpulse.functions.times import DAY, slot_of
-from wardpulse.operators.alerts import alert_windows, as_alerts, as_logged
+from wardpulse.operators.alerts import ends_run
+from wardpulse.operators.timeline import with_neighbours
 from wardpulse.operators.windows import placed, slot_windows, window_start
 from wardpulse.settings import STANDARD_RULE, AlertRule, require
-from wardpulse.storage.tables import KeyedTable
+from wardpulse.storage.scratch import cached
+from wardpulse.storage.tables import KeyedTable, KeySet
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """One load of readings, and the days since the epoch that their event times fall on."""
+    """One load of readings, how many they are, and the days since the epoch that their event times fall on."""
 
     number: int
     readings: DataFrame
+    n_readings: int
     days: frozenset[int]
 
     @property
@@ -38,9 +41,9 @@ class Delivery:
 def split_deliveries(readings: DataFrame) -> Iterator[Delivery]:
     """Yield the deliveries of the readings that have a patient and a time, by ascending ``delivery_no``."""
     usable = placed(readings)
-    calendar = usable.groupBy("delivery_no").agg(F.collect_set(slot_of(F.col("event_time"), DAY)))
-    for number, days in sorted(calendar.collect()):
-        yield Delivery(number, usable.where(F.col("delivery_no") == number), frozenset(days))
+    calendar = usable.groupBy("delivery_no").agg(F.count("*"), F.collect_set(slot_of(F.col("event_time"), DAY)))
+    for number, n_readings, days in sorted(calendar.collect()):
+        yield Delivery(number, usable.where(F.col("delivery_no") == number), n_readings, frozenset(days))
 
 
 def window_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -54,18 +57,8 @@ def window_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_windows(table: KeyedTable, delivery: Delivery, rule: AlertRule = STANDARD_RULE) -> None:
     """Insert the delivery's new windows, and add its other readings to the stored ones."""
-    require(rule.decimals is None, "stored windows are summed as doubles, so the rule cannot set decimals")
-    if table.has(delivery.name):
-        return
-    additions = slot_windows(delivery.readings, rule, total=F.sum("heart_rate"), n_rates=F.count("heart_rate"))
-    additions = additions.withColumns({"window_start": window_start(rule), "n_deliveries": F.lit(1)})
-    merged = (
-        table.with_stored(additions, _window_days(delivery, rule))
-        .withColumns({name: _plus_stored(name) for name in ("total", "n_rates", "n", "n_deliveries")})
-        .withColumn("avg_hr", F.try_divide("total", "n_rates"))
-        .withColumn("last_delivery", F.greatest("stored.last_delivery", F.lit(delivery.number)))
-    )
-    table.commit(delivery.name, merged)
+    if not table.has(delivery.name):
+        table.commit(delivery.name, _merged_windows(table, delivery, rule))
 
 
 def alert_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -76,26 +69,33 @@ def alert_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def repair_alerts(alerts: KeyedTable, windows: KeyedTable, delivery: Delivery, rule: AlertRule = STANDARD_RULE) -> None:
-    """Merge a delivery into ``windows``, then insert, update and delete ``alerts`` until the two agree."""
-    merge_windows(windows, delivery, rule)
-    if alerts.has(delivery.name):
+    """Merge a delivery into ``windows``, and insert, update and delete ``alerts`` so that the two still agree.
+
+    Only the windows around the delivery's own are judged, once as stored and once as merged. The alerts are
+    committed first, so after a stop between the two commits the old windows are still there to compare with.
+    """
+    if windows.has(delivery.name):
+        require(alerts.has(delivery.name), f"{delivery.name} was merged into the windows without repairing the alerts")
         return
-    reach = math.ceil((rule.consecutive - 1) * rule.window_seconds / DAY)
-    affected_days = _widen(_window_days(delivery, rule), after=reach)
-    nearby = windows.read(_widen(affected_days, before=reach)).withColumns(
-        {
-            "slot": slot_of(F.col("window_start"), rule.window_seconds),
-            "is_breach": exceeds(F.col("avg_hr"), rule.threshold),
+    reach = rule.consecutive - 1
+
+    def alert_values(timeline: WindowSpec) -> dict[str, Column]:
+        return {
+            name: F.when(ends_run(exceeds(average, rule.threshold), rule.consecutive, timeline), round_exact(average))
+            for name, average in (("old_avg_hr", old), ("avg_hr", new))
         }
-    )
-    due = as_logged(as_alerts(alert_windows(nearby, rule), rule))
-    stored = alerts.read(affected_days).select(*alerts.key, F.col("avg_hr").alias("old_avg_hr"))
-    changes = (
-        due.where(slot_of(F.col("curr_window_start"), DAY).isin(*affected_days))
-        .join(stored, alerts.key, "full")
-        .where(~F.col("avg_hr").eqNullSafe(F.col("old_avg_hr")))
-    )
-    alerts.commit(delivery.name, changes.withColumn("delivery_no", F.lit(delivery.number)))
+
+    old, new = F.col("old_avg_hr"), F.col("avg_hr")
+    with cached(_merged_windows(windows, delivery, rule, reach)) as nearby:
+        if not alerts.has(delivery.name):
+            breaches = nearby.where(exceeds(old, rule.threshold) | exceeds(new, rule.threshold))
+            changes = (
+                with_neighbours(breaches, ["patient_id"], alert_values, before=reach)
+                .where(~old.eqNullSafe(new))
+                .withColumns({"curr_window_start": F.col("window_start"), "delivery_no": F.lit(delivery.number)})
+            )
+            alerts.commit(delivery.name, changes)
+        windows.commit(delivery.name, nearby.where("is_touched").hint("rebalance"))
 
 
 def alert_changes(alerts: KeyedTable) -> DataFrame:
@@ -122,25 +122,45 @@ def merge_corrections(table: KeyedTable, delivery: Delivery) -> None:
     if table.has(delivery.name):
         return
     ranking = ("received_at", "reading_id", "heart_rate")
-    candidates = delivery.readings.groupBy(*table.key).agg(
-        F.max(F.struct(*ranking)).alias("candidate"), F.count_distinct("reading_id").alias("n_versions")
+    candidates = (
+        delivery.readings.select(*table.key, *ranking)
+        .distinct()
+        .groupBy("event_time", "patient_id")
+        .agg(F.max(F.struct(*ranking)).alias("candidate"), F.count("*").alias("n_versions"))
     )
     winner = F.greatest("candidate", F.struct(*(f"stored.{name}" for name in ranking)))
-    merged = table.with_stored(candidates, delivery.days).select(
+    merged = table.with_stored(candidates, KeySet(delivery.readings, delivery.n_readings, delivery.days)).select(
         *table.key, *(winner[name].alias(name) for name in ranking), _plus_stored("n_versions").alias("n_versions")
     )
     table.commit(delivery.name, merged)
 
 
-def _plus_stored(name: str) -> Column:
-    return F.coalesce(name, F.lit(0)) + F.coalesce(f"stored.{name}", F.lit(0))
-
-
-def _window_days(delivery: Delivery, rule: AlertRule) -> set[int]:
-    """The days on which the delivery's windows may start."""
-    straddles_midnight = DAY % rule.window_seconds != 0
-    return _widen(delivery.days, before=math.ceil(rule.window_seconds / DAY) if straddles_midnight else 0)
+def _merged_windows(table: KeyedTable, delivery: Delivery, rule: AlertRule, reach: int = 0) -> DataFrame:
+    """The delivery's windows, and those up to ``reach`` slots away, as they will be after the merge."""
+    require(rule.decimals is None, "stored windows are summed as doubles, so the rule cannot set decimals")
+    sums = ("total", "n_rates", "n")
+    additions = slot_windows(delivery.readings, rule, total=F.sum("heart_rate"), n_rates=F.count("heart_rate"))
+    if reach:
+        shift = F.col("shift")
+        additions = (
+            additions.withColumn("shift", F.explode(F.lit(list(range(-reach, reach + 1)))))
+            .groupBy("patient_id", (F.col("slot") + shift).alias("slot"))
+            .agg(*(F.sum(F.when(shift == 0, F.col(name))).alias(name) for name in sums))
+        )
+    is_touched = F.col("n").isNotNull()
+    additions = additions.withColumns(
+        {"window_start": window_start(rule), "is_touched": is_touched, "n_deliveries": is_touched.cast("long")}
+    )
+    margin = math.ceil((reach + 1) * rule.window_seconds / DAY)
+    days = {day + shift for day in delivery.days for shift in range(-margin, margin + 1)}
+    return (
+        table.with_stored(additions, KeySet(additions, delivery.n_readings * (2 * reach + 1), days))
+        .withColumns({name: _plus_stored(name) for name in (*sums, "n_deliveries")})
+        .withColumns({"avg_hr": F.try_divide("total", "n_rates"), "old_avg_hr": F.col("stored.avg_hr")})
+        .withColumn("last_delivery", F.greatest("stored.last_delivery", F.lit(delivery.number)))
+        .drop("stored")
+    )
 
 
-def _widen(days: Iterable[int], before: int = 0, after: int = 0) -> set[int]:
-    return {day + shift for day in days for shift in range(-before, after + 1)}
+def _plus_stored(name: str) -> Column:
+    return F.coalesce(name, F.lit(0)) + F.coalesce(f"stored.{name}", F.lit(0))

@@ -15,7 +15,7 @@ from wardpulse.operators.windows import placed
 from wardpulse.sources.lines import read_lines
 from wardpulse.sources.ticks import is_hidden, parse_tick_lines
 from wardpulse.storage.outputs import last_number, numbered, publishing, read_published
-from wardpulse.storage.scratch import materialize
+from wardpulse.storage.scratch import broadcast_if_small, materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,14 +37,15 @@ def ingest_tick_files(spark: SparkSession, landed: str | DataFrame, table_dir: s
         The number of new landings.
     """
     lines = read_lines(spark, landed, "tick files").select(*_LANDING, "line_text")
-    landings = materialize(_new_landings(lines, read_landings(spark, table_dir)), "landings")
-    if n_new := landings.count():
-        to_read = lines.join(landings.where("status = 'read'"), _LANDING, "left_semi")
+    landings = materialize(_judge_landings(lines, read_landings(spark, table_dir)), "landings")
+    new = landings.where("status != 'known'")
+    if n_new := new.count():
+        to_read = lines.join(broadcast_if_small(landings.where("status != 'read'")), _LANDING, "left_anti")
         with publishing(spark, numbered(table_dir, _RUN, last_number(spark, table_dir, _RUN) + 1)) as draft:
             placed(parse_tick_lines(to_read)).write.parquet(f"{draft}/readings")
             written = spark.read.schema(_READINGS_SCHEMA).parquet(f"{draft}/readings")
             counts = written.groupBy(*_LANDING).agg(F.count("*").alias("n_readings"))
-            landings.join(counts, _LANDING, "left").fillna({"n_readings": 0}).write.parquet(f"{draft}/landings")
+            new.join(counts, _LANDING, "left").fillna({"n_readings": 0}).write.parquet(f"{draft}/landings")
     log.info("%d new landing(s) in %s", n_new, table_dir)
     return n_new
 
@@ -59,16 +60,21 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_published(spark, f"{table_dir}/{_RUN}-*/readings", _READINGS_SCHEMA)
 
 
-def _new_landings(lines: DataFrame, seen: DataFrame) -> DataFrame:
-    new = lines.groupBy(*_LANDING).agg(F.count("*").alias("n_lines")).join(seen, _LANDING, "left_anti")
-    firsts = (
-        new.groupBy("file_name")
-        .agg(F.min("landed_at").alias("first_landed_at"))
-        .join(seen.where("status = 'read'"), "file_name", "left_anti")
+def _judge_landings(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Give each landing in ``lines`` its ``n_lines`` and ``status``, which is ``known`` if an earlier run saw it."""
+    is_known = F.col("status").isNotNull()
+    landings = (
+        lines.select(*_LANDING)
+        .unionByName(known.select(*_LANDING, "status"), allowMissingColumns=True)
+        .groupBy(*_LANDING)
+        .agg(F.count_if(~is_known).alias("n_lines"), F.bool_or(is_known).alias("is_known"))
     )
+    unread_names = landings.groupBy("file_name").agg(F.when(~F.bool_or("is_known"), F.min("landed_at")).alias("first"))
     status = (
-        F.when(is_hidden(F.col("file_name")), "hidden")
-        .when(F.col("landed_at") == F.col("first_landed_at"), "read")
+        F.when(F.col("is_known"), "known")
+        .when(is_hidden(F.col("file_name")), "hidden")
+        .when(F.col("landed_at") == F.col("first"), "read")
         .otherwise("reused")
     )
-    return new.join(firsts, "file_name", "left").select(*_LANDING, status.alias("status"), "n_lines")
+    offered = landings.where("n_lines > 0")
+    return offered.join(unread_names, "file_name").select(*_LANDING, status.alias("status"), "n_lines")

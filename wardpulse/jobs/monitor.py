@@ -19,8 +19,9 @@ from wardpulse.sinks.csv_files import alert_log_fields, write_alert_log
 from wardpulse.sources.csv_lines import read_alert_log
 from wardpulse.sources.ticks import watch_tick_files
 from wardpulse.storage.outputs import append_batch
+from wardpulse.storage.scratch import cached
 from wardpulse.streaming.quarantine import quarantine_batch
-from wardpulse.streaming.queries import BatchHandler, append_to_files, cached, for_each_batch
+from wardpulse.streaming.queries import BatchHandler, append_to_files, for_each_batch
 from wardpulse.streaming.windows import judged_windows, sustained_alerts
 
 log = logging.getLogger(__name__)

@@ -53,10 +53,13 @@ def _with_surroundings(readings: DataFrame) -> DataFrame:
     so a runaway monitor's readings are never sorted in one task.
     """
     rate, slot = F.col("rate"), F.col("slot")
-    distinct = materialize(
-        measured(readings).select("reading_id", "patient_id", "event_time", bounded_rate().alias("rate")).distinct(),
-        "distinct",
-    ).withColumn("slot", slot_of(F.col("event_time"), STANDARD_GRID.tick_seconds))
+    rows = measured(readings).select(
+        "reading_id",
+        "patient_id",
+        "event_time",
+        bounded_rate().alias("rate"),
+        slot_of(F.col("event_time"), STANDARD_GRID.tick_seconds).alias("slot"),
+    )
 
     def levels(timeline: WindowSpec) -> dict[str, Column]:
         def level(steps: int) -> Column:
@@ -65,8 +68,9 @@ def _with_surroundings(readings: DataFrame) -> DataFrame:
 
         return {"before": level(-1), "after": level(1)}
 
-    ticks = distinct.groupBy("patient_id", "slot").agg(F.sum(rate).alias("total"), F.count("*").alias("n"))
+    ticks = rows.groupBy("patient_id", "slot").agg(F.sum(rate).alias("total"), F.count("*").alias("n"))
     context = with_neighbours(ticks, ["patient_id"], levels, before=CONTEXT_TICKS, after=CONTEXT_TICKS)
-    beside = F.try_divide(F.col("total") - rate, F.col("n") - 1)
+    # In a thinly filled tick, the other readings may be mere copies of this one.
+    beside = F.when(F.col("n") > 3, (F.col("total") - rate) / (F.col("n") - 1))
     jump = F.least(*(F.abs(rate - level) for level in (F.col("before"), beside, F.col("after"))))
-    return distinct.join(context.hint("merge"), ["patient_id", "slot"]).withColumn("jump", jump)
+    return rows.distinct().join(context.hint("merge"), ["patient_id", "slot"]).withColumn("jump", jump)

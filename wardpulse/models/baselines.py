@@ -49,6 +49,15 @@ def patient_baselines(readings: DataFrame, deviations: float = 3.0) -> DataFrame
     return reduce(DataFrame.unionByName, _clip_by_passes(rates, wide, deviations), _clip_in_tasks(narrow, deviations))
 
 
+def personal_thresholds(
+    baselines: DataFrame, deviations: float = 3.0, min_margin: float = 15.0, min_readings: int = 30
+) -> DataFrame:
+    """A ``threshold`` in whole beats, well above the baseline, for each patient whose baseline has enough readings."""
+    margin = F.greatest(deviations * F.col("sd_hr"), F.lit(min_margin))
+    threshold = F.ceil(F.col("baseline_hr") + margin - SLACK).cast("double")
+    return baselines.where(F.col("n_kept") >= min_readings).select("patient_id", threshold.alias("threshold"))
+
+
 def _clip_in_tasks(histograms: DataFrame, deviations: float) -> DataFrame:
     def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,18 +6,17 @@ window in between, an empty one included, breaks the run. There is no cooldown.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardpulse.functions.numbers import exceeds, round_exact
-from wardpulse.functions.structs import struct_array_literal
-from wardpulse.functions.times import slot_of, slot_start
-from wardpulse.operators.timeline import adjacent, runs, with_neighbours
-from wardpulse.operators.windows import placed, slot_windows, window_start
-from wardpulse.settings import HEART_RATE, STANDARD_RULE, AlertRule, SeriesColumns, require
+from wardpulse.functions.times import slot_start
+from wardpulse.operators.timeline import runs, with_neighbours
+from wardpulse.operators.windows import slot_windows, window_start
+from wardpulse.settings import HEART_RATE, STANDARD_RULE, AlertRule, SeriesColumns
 
 
 def ends_run(is_breach: Column, length: int, timeline: WindowSpec) -> Column:
@@ -40,13 +39,16 @@ def alert_windows(windows: DataFrame, rule: AlertRule = STANDARD_RULE, key: str
     return flag_alerts(windows.where("is_breach"), rule, key).where("is_alert").drop("is_alert")
 
 
-def as_alerts(windows: DataFrame, rule: AlertRule = STANDARD_RULE, columns: SeriesColumns = HEART_RATE) -> DataFrame:
+def as_alerts(
+    windows: DataFrame, rule: AlertRule = STANDARD_RULE, columns: SeriesColumns = HEART_RATE, also: Sequence[str] = ()
+) -> DataFrame:
     """Describe alerting windows by key, the first and last start of their run, and the unrounded last average."""
     return windows.select(
         columns.key,
         window_start(rule, 1 - rule.consecutive).alias("prev_window_start"),
         window_start(rule).alias("curr_window_start"),
         columns.average,
+        *also,
     )
 
 
@@ -62,52 +64,6 @@ def as_logged(alerts: DataFrame) -> DataFrame:
     return alerts.withColumn("avg_hr", round_exact(F.col("avg_hr")))
 
 
-def alerts_by_rule(readings: DataFrame, rules: Mapping[int, AlertRule]) -> DataFrame:
-    """The alerts of several rules, with their ``rule_id``, from one scan.
-
-    Rules of the same window length share their averages.
-    """
-    lengths = F.lit(sorted({rule.window_seconds for rule in rules.values()})).cast("array<int>")
-    seconds, consecutive, slot = F.col("window_seconds"), F.col("consecutive"), F.col("slot")
-    windows = (
-        placed(readings)
-        .withColumn("window_seconds", F.explode(lengths))
-        .groupBy("patient_id", seconds, slot_of(F.col("event_time"), seconds).alias("slot"))
-        .agg(F.avg("heart_rate").alias("avg_hr"))
-    )
-    breaches = (
-        windows.withColumn("rule", F.explode(rules_literal(rules)))
-        .where((F.col("rule.window_seconds") == seconds) & exceeds(F.col("avg_hr"), F.col("rule.threshold")))
-        .select("rule.rule_id", "rule.consecutive", *windows.columns)
-    )
-    run_lengths = sorted({1} | {rule.consecutive for rule in rules.values()})
-
-    def first_slot(timeline: WindowSpec) -> dict[str, Column]:
-        choices = (F.when(consecutive == length, adjacent(slot, 1 - length, timeline)) for length in run_lengths)
-        return {"first_slot": F.coalesce(*choices)}
-
-    return (
-        with_neighbours(breaches, ["rule_id", "patient_id"], first_slot, before=run_lengths[-1] - 1)
-        .where(F.col("first_slot").isNotNull())
-        .select(
-            "rule_id",
-            "patient_id",
-            slot_start(F.col("first_slot"), seconds).alias("prev_window_start"),
-            slot_start(slot, seconds).alias("curr_window_start"),
-            "avg_hr",
-        )
-    )
-
-
-def rules_literal(rules: Mapping[int, AlertRule]) -> Column:
-    """The rules as a constant array of structs, each with its ``rule_id``."""
-    require(all(rule.decimals is None for rule in rules.values()), "rules evaluated together cannot set decimals")
-    schema = StructType.fromDDL(
-        "rule_id long, window_seconds int, watermark_seconds int, threshold double, consecutive int"
-    )
-    return struct_array_literal([{"rule_id": rule_id, **vars(rule)} for rule_id, rule in rules.items()], schema)
-
-
 def breach_episodes(readings: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
     """One row per maximal run of breaches that is long enough to alert, with its bounds, peak and mean."""
     breaches = (
@@ -129,3 +85,29 @@ def breach_episodes(readings: DataFrame, rule: AlertRule = STANDARD_RULE) -> Dat
             (F.col("total") / F.col("n_rates")).alias("mean_hr"),
         )
     )
+
+
+def low_rate_alerts(readings: DataFrame, rule: AlertRule) -> DataFrame:
+    """Alerts for averages that stay strictly *below* ``rule.threshold``.
+
+    A rate of zero or less means a loose lead, not a slow heart, and is left out.
+    """
+    mirrored = readings.where(F.col("heart_rate") > 0).withColumn("heart_rate", -F.col("heart_rate"))
+    return sustained_alerts(mirrored, replace(rule, threshold=-rule.threshold)).withColumn("avg_hr", -F.col("avg_hr"))
+
+
+def personal_alerts(readings: DataFrame, thresholds: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
+    """Alerts under each patient's own ``threshold``. A patient without one gets the rule's.
+
+    Args:
+        readings: The readings.
+        thresholds: At most one row of ``patient_id`` and ``threshold`` per patient.
+        rule: The window and run length.
+    """
+    threshold = F.coalesce("threshold", F.lit(rule.threshold))
+    windows = (
+        slot_windows(readings, rule)
+        .join(thresholds.select("patient_id", "threshold"), "patient_id", "left")
+        .withColumns({"threshold": threshold, "is_breach": exceeds(F.col("avg_hr"), threshold)})
+    )
+    return as_alerts(alert_windows(windows, rule), rule, also=["threshold"])

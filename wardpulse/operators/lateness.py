@@ -91,6 +91,37 @@ def alert_latency(readings: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataF
     )
 
 
+def fast_clock_damage(readings: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
+    """Find the monitors whose clocks run ahead, and count the readings that each of them made late.
+
+    All patients share the watermark, so one reading from the future closes everyone's windows early. A late
+    reading is charged to the patient who had sent the newest time when it came (the lowest id on ties), if
+    it arrived before its window would have closed by the receiving clock.
+    """
+    usable, second = placed(readings), F.unix_seconds("event_time")
+    closes_at = _closes_at(rule.window_seconds, rule.watermark_seconds)
+    lost = (
+        _with_frontier(readings, _frontier(readings))
+        .where((F.unix_seconds("received_at") < closes_at) & (closes_at <= F.col("newest_before")))
+        .groupBy(F.col("newest_before").alias("second"))
+        .agg(F.count("*").alias("n_made_late"))
+    )
+    ahead = usable.where(F.col("event_time") > F.col("received_at"))
+    first_senders = ahead.groupBy(second.alias("second")).agg(
+        F.min(F.struct("received_at", "patient_id"))["patient_id"].alias("patient_id")
+    )
+    leads = ahead.select("patient_id", seconds_between(F.col("received_at"), F.col("event_time")).alias("lead"))
+    return (
+        leads.unionByName(lost.join(first_senders, "second").drop("second"), allowMissingColumns=True)
+        .groupBy("patient_id")
+        .agg(
+            F.count("lead").alias("n_ahead"),
+            F.max("lead").alias("max_lead_seconds"),
+            F.coalesce(F.sum("n_made_late"), F.lit(0)).alias("n_made_late"),
+        )
+    )
+
+
 def _frontier(readings: DataFrame) -> DataFrame:
     """One row per ``poll`` (a ``received_at``), with the newest event second in it and in all polls before it."""
     polls = (
@@ -106,6 +137,9 @@ def _with_frontier(readings: DataFrame, frontier: DataFrame) -> DataFrame:
     return placed(readings).withColumn("poll", F.unix_micros("received_at")).join(frontier, "poll")
 
 
+def _closes_at(window_seconds: int, delay_seconds: int) -> Column:
+    return (slot_of(F.col("event_time"), window_seconds) + 1) * window_seconds + delay_seconds
+
+
 def _is_late(window_seconds: int, delay_seconds: int) -> Column:
-    closes_at = (slot_of(F.col("event_time"), window_seconds) + 1) * window_seconds + delay_seconds
-    return F.coalesce(F.col("newest_before") >= closes_at, F.lit(False))
+    return F.coalesce(F.col("newest_before") >= _closes_at(window_seconds, delay_seconds), F.lit(False))

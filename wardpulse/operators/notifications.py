@@ -46,13 +46,14 @@ def _alerts_by_block(readings: DataFrame, rule: AlertRule, wait: int) -> DataFra
         slot_windows(readings, rule).where("is_breach"), before=rule.consecutive - 1, after=wait - 1
     )
     timeline = Window.partitionBy("patient_id", "block").orderBy("slot")
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "n_held")))
     return (
         breaches.withColumn("is_alert", ends_run(F.col("is_breach"), rule.consecutive, timeline))
         .where("is_alert")
         .withColumn("n_held", F.count("*").over(timeline.rangeBetween(0, wait - 1)) - 1)
         .where(is_own)
         .groupBy("patient_id", "block")
-        .agg(F.min("slot").alias("first_slot"), F.sort_array(F.collect_list(F.struct("slot", "n_held"))).alias("alerts"))
+        .agg(F.min("slot").alias("first_slot"), in_order.alias("alerts"))
     )
 
 

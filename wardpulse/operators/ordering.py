@@ -11,12 +11,13 @@ it is costly to compute.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wardpulse.functions.structs import computed_once, struct_array_literal
+from wardpulse.functions.arrays import array_literal
 from wardpulse.session import shuffle_partitions
 
 SAMPLE_EVERY = 128
@@ -25,7 +26,6 @@ MIN_SAMPLES_PER_RANGE = 8
 MAX_SAMPLES = 1 << 20
 
 _RANGE = "_range"
-_CARRY = "_carry"
 
 
 def with_row_index(rows: DataFrame, name: str, order: Sequence[str], key: str | None = None) -> DataFrame:
@@ -44,85 +44,92 @@ def with_preceding(
     """Add sums and maxima over the rows that come before each row. The result is sorted across partitions.
 
     Args:
-        rows: The input. Its ``key`` and ``order`` columns hold numbers, text or structs of them, and no nulls.
-        order: Columns to sort by, ascending. Rows equal in all of them stay in one task.
-        key: Column at whose every value the totals start again.
+        rows: The input. Its ``key`` and ``order`` columns hold no nulls.
+        order: Columns of numbers, text or structs of them to sort by. Rows equal in all stay in one task.
+        key: A column of numbers or text, at whose every value the totals start again.
         sums: New column name to the number that is added up; 0 in the first row.
         maxima: New column name to the number whose greatest value is kept; null in the first row.
     """
     sums, maxima = sums or {}, maxima or {}
     keys = [key] if key else []
-    sort_key = rows.select(*keys, *order)
-    cuts = _sample_cuts(sort_key)
-    ranged = rows.withColumn(_RANGE, computed_once(_range_number(sort_key, cuts)))
+    sort_key = list(_leaf_fields(rows.select(*keys, *order).schema))
+    cuts = _sample_cuts(rows, sort_key)
+    ranged = _with_range(rows, sort_key, cuts)
+    carried = _carried_over(ranged, key, cuts, sums, maxima)
 
-    # Only a key that is itself at a cut can lie in more than one range.
-    spanning = ranged.where(F.col(key).isin(*{cut[key] for cut in cuts})) if key and cuts else ranged
-    carry = F.get(_carry_per_range(spanning, keys, len(cuts), sums, maxima), F.col(_RANGE))
     earlier = Window.partitionBy(_RANGE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     totals = {
-        name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) + F.coalesce(F.col(_CARRY)[name], F.lit(0))
+        name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) + F.coalesce(carried[name], F.lit(0))
         for name, value in sums.items()
     }
-    peaks = {name: F.greatest(F.max(value).over(earlier), F.col(_CARRY)[name]) for name, value in maxima.items()}
-    continues = F.col(_CARRY)[key] == F.col(key) if key else F.lit(True)
-    return (
-        ranged.repartitionById(len(cuts) + 1, _RANGE)
-        .withColumn(_CARRY, carry)
-        .withColumn(_CARRY, F.when(continues, F.col(_CARRY)))
-        .withColumns(totals | peaks)
-        .drop(_RANGE, _CARRY)
-    )
+    peaks = {name: F.greatest(F.max(value).over(earlier), carried[name]) for name, value in maxima.items()}
+    return ranged.repartitionById(len(cuts) + 1, _RANGE).withColumns(totals | peaks).drop(_RANGE)
+
+
+def _leaf_fields(schema: StructType, prefix: str = "") -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _leaf_fields(field.dataType, f"{prefix}{field.name}.")
+        else:
+            yield prefix + field.name
 
 
-def _sample_cuts(sort_key: DataFrame) -> list[dict]:
+def _sample_cuts(rows: DataFrame, sort_key: list[str]) -> list[Row]:
     """Pick fewer sort keys than there are shuffle partitions, evenly spaced in a bounded hash sample."""
-    most_ranges = shuffle_partitions(sort_key.sparkSession)
-    draw = F.xxhash64(*sort_key.columns)
+    most_ranges = shuffle_partitions(rows.sparkSession)
+    draw = F.xxhash64(*sort_key)
     sample = (
-        sort_key.where(F.pmod(draw, F.lit(SAMPLE_EVERY)) == 0)
-        .groupBy(F.pmod(F.hash(draw), F.lit(min(most_ranges * SAMPLES_PER_RANGE, MAX_SAMPLES))))
-        .agg(F.min_by(F.struct(*sort_key.columns), draw).alias("drawn"))
-        .select("drawn.*")
+        rows.where(F.pmod(draw, SAMPLE_EVERY) == 0)
+        .groupBy(F.pmod(F.hash(draw), min(most_ranges * SAMPLES_PER_RANGE, MAX_SAMPLES)).alias("seat"))
+        .agg(*(F.min_by(name, draw) for name in sort_key))
+        .drop("seat")
     )
     drawn = sorted(sample.collect())
     n_ranges = min(most_ranges, len(drawn) // MIN_SAMPLES_PER_RANGE + 1)
-    return [drawn[len(drawn) * position // n_ranges].asDict(recursive=True) for position in range(1, n_ranges)]
-
-
-def _range_number(sort_key: DataFrame, cuts: list[dict]) -> Column:
-    """Count the cuts at or before a row by binary search."""
-    sorted_cuts = struct_array_literal(cuts, sort_key.schema)
-    position = F.struct(*sort_key.columns)
-    strides = F.lit([1 << bit for bit in reversed(range(max(len(cuts), 1).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(sorted_cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
-def _carry_per_range(
-    spanning: DataFrame, keys: list[str], n_cuts: int, sums: Mapping[str, Column], maxima: Mapping[str, Column]
-) -> Column:
-    """An array that holds, for each range, the last key before it and that key's totals so far."""
-    pieces = (
-        spanning.where(F.col(_RANGE) < n_cuts)
-        .groupBy(_RANGE, *keys)
-        .agg(
-            *(F.sum(value).alias(name) for name, value in sums.items()),
-            *(F.max(value).alias(name) for name, value in maxima.items()),
-        )
+    return [drawn[len(drawn) * position // n_ranges] for position in range(1, n_ranges)]
+
+
+def _with_range(rows: DataFrame, sort_key: list[str], cuts: list[Row]) -> DataFrame:
+    """Add the number of cuts at or before each row: a binary search, unrolled so that it stays in generated code."""
+    kinds = [field.dataType for field in rows.select(*sort_key).schema]
+    cut_fields = [(F.col(name), array_literal(values, kind)) for name, values, kind in zip(sort_key, zip(*cuts), kinds)]
+    passed = F.col(_RANGE)
+    rows = rows.withColumn(_RANGE, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        is_beyond = F.lit(True)
+        for value, cut_values in reversed(cut_fields):
+            cut = F.get(cut_values, passed + (2**bit - 1))
+            is_beyond = (value > cut) | ((value == cut) & is_beyond)
+        rows = rows.withColumn(_RANGE, F.when(is_beyond, passed + 2**bit).otherwise(passed))
+    return rows
+
+
+def _carried_over(
+    ranged: DataFrame, key: str | None, cuts: list[Row], sums: Mapping[str, Column], maxima: Mapping[str, Column]
+) -> dict[str, Column]:
+    """For each total, what a row's key has gathered in earlier ranges; null if nothing."""
+    if not cuts:
+        return dict.fromkeys([*sums, *maxima], F.lit(None))
+    keys = [key] if key else []
+    # Only a key that is itself at a cut can lie in more than one range, and a range holds two of those at most.
+    spanning = ranged.where(F.col(key).isin(*{cut[0] for cut in cuts})) if key else ranged
+    pieces = spanning.groupBy(_RANGE, *keys).agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(F.max(value).alias(name) for name, value in maxima.items()),
     )
-    carries: list[dict | None] = [None] * (n_cuts + 1)
-    previous = None
-    # A range holds at most two of the spanning keys.
-    for row in sorted(pieces.collect() if n_cuts else [], key=lambda row: row[: 1 + len(keys)]):
-        piece = row.asDict()
-        if previous and all(piece[name] == previous[name] for name in keys):
-            for names, combine in ((sums, sum), (maxima, max)):
-                for name in names:
-                    known = [value for value in (previous[name], piece[name]) if value is not None]
-                    piece[name] = combine(known) if known else None
-        carries[piece[_RANGE] + 1] = previous = piece
-    return struct_array_literal(carries, pieces.drop(_RANGE).schema)
+    combiners = dict.fromkeys(sums, sum) | dict.fromkeys(maxima, max)
+    entering: dict[int, dict] = {}
+    so_far: dict = {}
+    for piece in map(Row.asDict, sorted(pieces.collect())):
+        if piece.get(key) == so_far.get(key):
+            for name, combine in combiners.items():
+                known = [value for value in (so_far.get(name), piece[name]) if value is not None]
+                piece[name] = combine(known) if known else None
+        entering[piece[_RANGE] + 1] = so_far = piece
+
+    def on_entry(name: str) -> Column:
+        values = [entering.get(number, {}).get(name) for number in range(len(cuts) + 1)]
+        return F.get(array_literal(values, pieces.schema[name].dataType), F.col(_RANGE))
+
+    continues = on_entry(key) == F.col(key) if key else F.lit(True)
+    return {name: F.when(continues, on_entry(name)) for name in combiners}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardpulse.functions.numbers import is_missing, parse_decimal, round_scaled
-from wardpulse.functions.structs import computed_once
+from wardpulse.functions.arrays import computed_once
 from wardpulse.operators.ordering import with_row_index
 from wardpulse.settings import POOL_SIZE, require
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wardpulse.functions.numbers import finite_or_null
 from wardpulse.functions.times import HOUR, floor_time, seconds_between
+from wardpulse.operators.alerts import flag_alerts
 from wardpulse.operators.ordering import with_preceding
-from wardpulse.operators.windows import placed
-from wardpulse.settings import STANDARD_RULE, require
+from wardpulse.operators.windows import placed, slot_windows, window_start
+from wardpulse.settings import STANDARD_RULE, AlertRule, require
 
 # Quantiles of the delay are off by at most one part in this many of the rows.
 DELAY_ACCURACY = 2000
@@ -46,6 +47,27 @@ def feed_quality(readings: DataFrame, tie_break: str = "reading_id") -> DataFram
     return counts.join(overtaken, "hour_start", "left").fillna({"n_out_of_order": 0})
 
 
+def monitoring_coverage(readings: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
+    """Per patient, in how many windows between their first and last reading an alert could have fired at all.
+
+    That takes enough adjacent windows with a usable average. A patient with low ``alertable_share`` is
+    poorly watched, however few alerts they have.
+    """
+    is_usable = F.col("avg_hr").isNotNull() & ~F.isnan("avg_hr")
+    n_windows = F.max("slot") - F.min("slot") + 1
+    return (
+        flag_alerts(slot_windows(readings, rule).withColumn("is_breach", is_usable), rule)
+        .groupBy("patient_id")
+        .agg(
+            F.min(window_start(rule)).alias("first_window_start"),
+            n_windows.alias("n_windows"),
+            (n_windows - F.count("*")).alias("n_empty"),
+            F.count_if(~F.col("is_breach")).alias("n_unusable"),
+            (F.count_if("is_alert") / n_windows).alias("alertable_share"),
+        )
+    )
+
+
 def arrival_delays(readings: DataFrame, allowance_seconds: int = STANDARD_RULE.watermark_seconds) -> DataFrame:
     """Per hour of ``received_at``, count the readings delayed past the allowance and estimate delay quantiles."""
     delay = seconds_between(F.col("event_time"), F.col("received_at"))

@@ -22,7 +22,8 @@ def window_report(readings: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataF
     return (
         with_row_index(windows, "position", ["patient_id", "slot"])
         .withColumns({"window_start": window_start(rule), "window_end": window_start(rule, 1)})
-        .select("patient_id", "window_start", (F.col("position") + 1).alias("line_no"), window_line().alias("report_line"))
+        .withColumns({"line_no": F.col("position") + 1, "report_line": window_line()})
+        .select("patient_id", "window_start", "line_no", "report_line")
     )
 
 

@@ -70,8 +70,8 @@ def spike_driven_alerts(readings: DataFrame, rule: AlertRule = STANDARD_RULE) ->
     require(rule.consecutive == 2, "spike_driven_alerts describes alerts of two windows")
     rate, finite = F.col("heart_rate"), finite_or_null(F.col("heart_rate"))
     # An infinite spike cannot be subtracted from the sum, but it is missing from the finite sum already.
-    n_infinite = F.count(rate) - F.count(finite)
-    rest = F.when(n_infinite == 0, F.sum(rate) - F.max(rate)).when(n_infinite == 1, F.sum(finite)).otherwise(F.sum(rate))
+    total, n_infinite = F.sum(rate), F.count(rate) - F.count(finite)
+    rest = F.when(n_infinite == 0, total - F.max(rate)).when(n_infinite == 1, F.sum(finite)).otherwise(total)
     breaches = slot_windows(readings, rule, curr_trimmed_hr=F.try_divide(rest, F.count(rate) - 1)).where("is_breach")
     pairs = with_neighbours(
         breaches,

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpulse.functions.times import HOUR
-from wardpulse.operators import alerts, notifications, reports, windows
+from wardpulse.operators import alerts, notifications, reports, rules, windows
 from wardpulse.settings import AlertRule, SeriesColumns
 from wardpulse.sources.tables import load_readings, load_table, read_rules
 from wardpulse.storage.outputs import replacing
 from wardpulse.storage.scratch import scratch_folder
 
+LOW_RATE_RULE = AlertRule(threshold=55.0)
+
 EVENT_COLUMNS = SeriesColumns(key="user_id", value="value", time="ts", average="avg_value")
 # The margin keeps rounding error from lifting an average of exactly 50 over the threshold.
 EVENT_RULE = AlertRule(window_seconds=6 * HOUR, watermark_seconds=12 * HOUR, threshold=50 + 1e-9)
@@ -29,8 +31,13 @@ def sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of every rule in the rule table. Stored readings are never late, so watermarks play no part."""
-    rules = read_rules(load_table(spark, data_dir, "monitor_rules").withColumn("watermark_seconds", F.lit(0)))
-    return alerts.as_logged(alerts.alerts_by_rule(load_readings(spark, data_dir), rules))
+    rule_set = read_rules(load_table(spark, data_dir, "monitor_rules").withColumn("watermark_seconds", F.lit(0)))
+    return alerts.as_logged(rules.alerts_by_rule(load_readings(spark, data_dir), rule_set))
+
+
+def low_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every case of a patient averaging below 55 in two consecutive windows."""
+    return alerts.as_logged(alerts.low_rate_alerts(load_readings(spark, data_dir), LOW_RATE_RULE))
 
 
 def keyed_event_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

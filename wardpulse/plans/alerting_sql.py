@@ -20,6 +20,14 @@ SUSTAINED_ALERTS = f"{WITH_ALERTS} SELECT {ALERT_LOG_FIELDS} FROM alerts"
 
 ALERTS_BY_RULE = rule_alerts("true")
 
+LOW_RATE_ALERTS = f"""WITH {READINGS},
+windows AS (
+    SELECT patient_id, s, avg(heart_rate) AS avg_hr, avg_hr < 55 AS is_breach
+    FROM readings WHERE heart_rate > 0 GROUP BY patient_id, s
+),
+{alerts_of()}
+SELECT {ALERT_LOG_FIELDS} FROM alerts"""
+
 KEYED_EVENT_ALERTS = f"""WITH breaches AS (
     SELECT user_id, {period_start("epoch_us(ts)", 21600)} AS s, avg(value) AS avg_value
     FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
@@ -44,7 +52,8 @@ successors AS MATERIALIZED (
 sent AS (
     SELECT * FROM successors WHERE is_first
     UNION ALL
-    SELECT successors.* FROM sent JOIN successors ON successors.patient_id = sent.patient_id AND successors.s = sent.next_s
+    SELECT successors.* FROM sent
+    JOIN successors ON successors.patient_id = sent.patient_id AND successors.s = sent.next_s
 )
 SELECT patient_id, {at("s")} AS curr_window_start, n_held FROM sent"""
 

@@ -24,6 +24,11 @@ def feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_quality(with_origin(load_readings(spark, data_dir)), "origin")
 
 
+def monitoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For how much of each patient's stay the data would have allowed an alert."""
+    return quality.monitoring_coverage(load_readings(spark, data_dir))
+
+
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and tail arrival delays per hour, against the four-minute allowance."""
     return quality.arrival_delays(load_readings(spark, data_dir))

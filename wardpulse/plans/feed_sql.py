@@ -1,6 +1,6 @@
 """The results of the exact feed queries, stated in DuckDB SQL."""
 
-from wardpulse.plans.shared_sql import READINGS, at, period_start
+from wardpulse.plans.shared_sql import READINGS, WITH_WINDOWS, at, period_start
 
 PATIENT_SEQUENCE = f"""WITH {READINGS}
 SELECT patient_id, row_number() OVER series - 1 AS tick, reading_id, make_timestamp(us) AS event_time, heart_rate,
@@ -8,7 +8,9 @@ SELECT patient_id, row_number() OVER series - 1 AS tick, reading_id, make_timest
 FROM readings WINDOW series AS (PARTITION BY patient_id ORDER BY us, reading_id)"""
 
 RESAMPLE_TO_TICKS = f"""WITH {READINGS},
-offers AS (SELECT *, {period_start("us", 30)} + unnest(range(0, 121, 30)) AS tick_s FROM readings WHERE isfinite(heart_rate))
+offers AS (
+    SELECT *, {period_start("us", 30)} + unnest(range(0, 121, 30)) AS tick_s FROM readings WHERE isfinite(heart_rate)
+)
 SELECT patient_id, {at("tick_s")} AS tick_time, heart_rate, make_timestamp(us) AS measured_at
 FROM offers WHERE tick_s * 1000000 - us BETWEEN 0 AND 119999999
 QUALIFY row_number() OVER (PARTITION BY patient_id, tick_s ORDER BY us DESC, reading_id DESC) = 1"""
@@ -24,3 +26,9 @@ SELECT {at(period_start("epoch_us(received_at)", 3600))} AS hour_start, count(*)
        count(*) - count(DISTINCT reading_id) AS n_reloaded, count(*) FILTER (event_time > received_at) AS n_future,
        count(patient_id) FILTER (newest_before > event_time) AS n_out_of_order
 FROM arrivals GROUP BY ALL"""
+
+MONITORING_COVERAGE = f"""{WITH_WINDOWS}
+SELECT w.patient_id, {at("min(w.s)")} AS first_window_start, (max(w.s) - min(w.s)) // 120 + 1 AS n_windows,
+       n_windows - count(*) AS n_empty, count(*) FILTER (isnan(w.avg_hr) IS NOT FALSE) AS n_unusable,
+       count(*) FILTER (NOT isnan(w.avg_hr) AND NOT isnan(prev.avg_hr)) / n_windows AS alertable_share
+FROM windows w LEFT JOIN windows prev ON prev.patient_id = w.patient_id AND prev.s = w.s - 120 GROUP BY w.patient_id"""

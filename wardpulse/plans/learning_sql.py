@@ -1,4 +1,6 @@
-"""The result of the one learning query that has a closed definition, stated in DuckDB SQL."""
+"""The results of the learning queries that have a closed definition, stated in DuckDB SQL."""
+
+from wardpulse.plans.shared_sql import ALERT_LOG_FIELDS, WITH_WINDOWS, alerts_of
 
 PATIENT_BASELINES = """WITH RECURSIVE kept AS (
     SELECT patient_id, heart_rate, count(*) OVER (PARTITION BY patient_id) AS n_readings, 0 AS n_rounds
@@ -14,3 +16,15 @@ PATIENT_BASELINES = """WITH RECURSIVE kept AS (
 SELECT patient_id, n_readings, count(*) AS n_kept, avg(heart_rate) AS baseline_hr, stddev_pop(heart_rate) AS sd_hr,
        n_rounds
 FROM kept GROUP BY patient_id, n_readings, n_rounds QUALIFY n_rounds = max(n_rounds) OVER (PARTITION BY patient_id)"""
+
+PERSONAL_THRESHOLD_ALERTS = f"""{WITH_WINDOWS},
+thresholds AS (
+    SELECT patient_id, ceil(baseline_hr + greatest(3 * sd_hr, 15) - 1e-6) AS own
+    FROM ({PATIENT_BASELINES}) WHERE n_kept >= 30
+),
+judged AS (
+    SELECT patient_id, s, avg_hr, coalesce(own, 100) AS threshold, avg_hr > threshold AND NOT isnan(avg_hr) AS is_breach
+    FROM windows LEFT JOIN thresholds USING (patient_id)
+),
+{alerts_of("judged")}
+SELECT {ALERT_LOG_FIELDS}, threshold FROM alerts"""

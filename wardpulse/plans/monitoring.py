@@ -9,7 +9,7 @@ from wardpulse.jobs import chain
 from wardpulse.jobs.monitor import ALERTS, REPORTS, show_batch, start_alert_log, start_monitor, summarise_run
 from wardpulse.sinks.batch_reports import batch_counts, read_batch_reports
 from wardpulse.sources.csv_lines import read_alert_log
-from wardpulse.sources.tables import load_readings, load_table
+from wardpulse.sources.tables import load_lines, load_readings, load_table
 from wardpulse.sources.ticks import first_landings, parse_tick_lines
 from wardpulse.storage.scratch import scratch_folder
 from wardpulse.streaming import replay
@@ -19,7 +19,7 @@ from wardpulse.streaming.queries import DRAIN, stop_when_caught_up
 def monitor_heart_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log of a monitor that finds all archived tick files in its watched folder."""
     folder = scratch_folder(spark, "monitor")
-    first_landings(load_table(spark, data_dir, "tick_lines")).select("line_text").write.text(f"{folder}/feed")
+    first_landings(load_lines(spark, data_dir, "tick_lines")).select("line_text").write.text(f"{folder}/feed")
     start_monitor(spark, f"{folder}/feed", folder, trigger_seconds=DRAIN).awaitTermination()
     return read_alert_log(spark, f"{folder}/{ALERTS}")
 
@@ -27,7 +27,7 @@ def monitor_heart_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_live_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report lines of a monitor that polls every five seconds while the tick files land, and is then stopped."""
     folder = scratch_folder(spark, "monitor")
-    lines = first_landings(load_table(spark, data_dir, "tick_lines")).select("landed_at", "line_text")
+    lines = first_landings(load_lines(spark, data_dir, "tick_lines")).select("landed_at", "line_text")
     readings = parse_tick_lines(replay.in_time_order(lines, 2, time="landed_at").stream())
     stop_when_caught_up(start_monitor(spark, readings, folder, on_batch=show_batch))
     return read_batch_reports(spark, f"{folder}/{REPORTS}")

@@ -11,7 +11,7 @@ from wardpulse.operators import pooling, profiles, series
 from wardpulse.sinks.tick_files import read_slices
 from wardpulse.sources import workbooks
 from wardpulse.sources.csv_lines import parse_readings_csv, read_pooled_readings
-from wardpulse.sources.tables import load_readings, load_table, with_origin
+from wardpulse.sources.tables import load_lines, load_readings, load_table, with_origin
 from wardpulse.storage.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def pool_sheet_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the readings CSV files, typed or marked as invalid."""
-    parsed = parse_readings_csv(load_table(spark, data_dir, "pooled_csv_lines"))
+    parsed = parse_readings_csv(load_lines(spark, data_dir, "pooled_csv_lines"))
     return parsed.select("line_id", "patient_id", "heart_rate", "is_valid")
 
 
@@ -68,7 +68,7 @@ def series_alignment_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_tick_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON slices and flush rows that the export makes of the readings CSV files."""
     folder = scratch_folder(spark, "export")
-    lines = load_table(spark, data_dir, "pooled_csv_lines")
+    lines = load_lines(spark, data_dir, "pooled_csv_lines")
     export.export_tick_files(spark, lines, f"{folder}/feed", f"{folder}/quarantine")
     return read_slices(spark, f"{folder}/feed").select("patient_id", "tick", "heart_rate", "event_time")
 

@@ -28,7 +28,9 @@ typed AS (
                     AND patient_id IS NOT NULL AND isfinite(heart_rate), false) AS is_valid
     FROM fields
 ),
-series AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY line_id) - 1 AS tick FROM typed WHERE is_valid),
+series AS (
+    SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY line_id) - 1 AS tick FROM typed WHERE is_valid
+),
 measured AS (SELECT *, (SELECT min(n) FROM (SELECT count(*) AS n FROM series GROUP BY patient_id)) AS t FROM series)"""
 
 SHEET_RATE_VALIDATION = f"""{_WITH_CELLS}

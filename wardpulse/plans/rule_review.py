@@ -56,3 +56,8 @@ def late_data_alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after its window each live alert could be emitted."""
     return lateness.alert_latency(load_readings(spark, data_dir))
+
+
+def fast_clock_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitors whose clocks run ahead, and how many punctual readings each made late through the shared watermark."""
+    return lateness.fast_clock_damage(load_readings(spark, data_dir))

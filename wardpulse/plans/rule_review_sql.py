@@ -21,7 +21,8 @@ _LIVE_ALERTS = f"""{_arrivals("[240]")}, timely AS (SELECT * FROM arrivals WHERE
 ALERT_CONTEXT = f"""{WITH_ALERTS},
 spans AS (SELECT patient_id, s AS alert_s, unnest(range(-720, 720, 120)) AS shift FROM alerts),
 rates AS (
-    SELECT spans.*, heart_rate, CASE WHEN shift < -120 THEN 'before' WHEN shift > 0 THEN 'after' ELSE 'during' END AS part
+    SELECT spans.*, heart_rate,
+           CASE WHEN shift < -120 THEN 'before' WHEN shift > 0 THEN 'after' ELSE 'during' END AS part
     FROM spans LEFT JOIN readings r
         ON r.patient_id = spans.patient_id AND r.s = alert_s + shift AND isfinite(heart_rate)
 )
@@ -40,7 +41,8 @@ WHERE isfinite(heart_rate) AND heart_rate > 100 GROUP BY patient_id"""
 
 SPIKE_DRIVEN_ALERTS = f"""{WITH_ALERTS},
 rest AS (
-    SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY patient_id, s ORDER BY heart_rate DESC NULLS LAST) > 1
+    SELECT * FROM readings
+    QUALIFY row_number() OVER (PARTITION BY patient_id, s ORDER BY heart_rate DESC NULLS LAST) > 1
 ),
 trimmed AS (SELECT patient_id, s, avg(heart_rate) AS hr FROM rest GROUP BY ALL)
 SELECT a.patient_id, {at("a.s")} AS curr_window_start, prev.hr AS prev_trimmed_hr, curr.hr AS curr_trimmed_hr
@@ -75,7 +77,9 @@ pairs AS (
     FROM windows curr JOIN windows prev ON prev.patient_id = curr.patient_id AND prev.s = curr.s - 120
     WHERE isfinite(prev.avg_hr) AND isfinite(curr.avg_hr)
 ),
-levels AS (SELECT DISTINCT level, rank() OVER (ORDER BY level DESC) - 1 AS n_alerts, count(*) OVER () AS n_pairs FROM pairs),
+levels AS (
+    SELECT DISTINCT level, rank() OVER (ORDER BY level DESC) - 1 AS n_alerts, count(*) OVER () AS n_pairs FROM pairs
+),
 options AS (SELECT unnest([1, 5, 10, 50, 100]) AS budget_per_mille, level AS threshold, n_alerts, n_pairs FROM levels)
 SELECT * FROM options WHERE n_alerts * 1000 <= n_pairs * budget_per_mille
 QUALIFY threshold = min(threshold) OVER (PARTITION BY budget_per_mille)"""
@@ -96,7 +100,9 @@ LEFT JOIN sliding far ON far.patient_id = w.patient_id AND far.start_s = w.start
 GROUP BY w.patient_id"""
 
 WATERMARK_TUNING = f"""WITH {READINGS}, {_arrivals("[0, 30, 60, 120, 240, 600, 3600]")},
-losses AS (SELECT delay_seconds, patient_id, s, count(*) AS n, count(*) FILTER (is_late) AS late FROM arrivals GROUP BY ALL)
+losses AS (
+    SELECT delay_seconds, patient_id, s, count(*) AS n, count(*) FILTER (is_late) AS late FROM arrivals GROUP BY ALL
+)
 SELECT delay_seconds, coalesce(sum(n), 0)::BIGINT AS n_readings, coalesce(sum(late), 0)::BIGINT AS n_late,
        count(*) FILTER (late > 0) AS n_windows_hit, count(*) FILTER (late = n) AS n_windows_lost
 FROM (SELECT unnest([0, 30, 60, 120, 240, 600, 3600]) AS delay_seconds) LEFT JOIN losses USING (delay_seconds)
@@ -113,3 +119,17 @@ ALERT_LATENCY = f"""WITH {READINGS}, {_LIVE_ALERTS}
 SELECT patient_id, {at("s")} AS curr_window_start, make_timestamp(closed_us) AS emitted_at,
        (closed_us - (s + 120) * 1000000) / 1e6 AS latency_seconds
 FROM live_alerts JOIN (SELECT DISTINCT s, closed_us FROM arrivals) USING (s)"""
+
+FAST_CLOCK_DAMAGE = f"""WITH {READINGS},
+led AS (
+    SELECT *, max({{'second': {period_start("us", 1)}, 'earliness': -received_us, 'lowness': -patient_id::HUGEINT}})
+                  OVER (ORDER BY received_us RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS leader
+    FROM readings
+),
+charges AS (
+    SELECT (-leader.lowness)::BIGINT AS patient_id, count(*) AS n FROM led
+    WHERE leader.second >= s + 360 AND received_us < (s + 360) * 1000000 GROUP BY 1
+)
+SELECT patient_id, count(*) AS n_ahead, max(us - received_us) / 1e6 AS max_lead_seconds,
+       coalesce(any_value(n), 0) AS n_made_late
+FROM readings LEFT JOIN charges USING (patient_id) WHERE us > received_us GROUP BY patient_id"""

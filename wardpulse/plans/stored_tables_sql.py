@@ -8,7 +8,9 @@ SELECT patient_id, {at("s")} AS window_start, avg(heart_rate) AS avg_hr, count(*
 FROM readings GROUP BY ALL"""
 
 ALERT_TABLE_REPAIR = f"""WITH {READINGS},
-steps AS (SELECT delivery_no AS step, lead(delivery_no) OVER (ORDER BY delivery_no) AS next_step FROM readings GROUP BY 1),
+steps AS (
+    SELECT delivery_no AS step, lead(delivery_no) OVER (ORDER BY delivery_no) AS next_step FROM readings GROUP BY 1
+),
 breaches AS (
     SELECT step, next_step, patient_id, s, avg(heart_rate) AS avg_hr FROM readings JOIN steps ON delivery_no <= step
     GROUP BY ALL HAVING avg_hr > 100 AND NOT isnan(avg_hr)

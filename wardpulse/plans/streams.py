@@ -60,8 +60,9 @@ def stream_breach_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alerts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of every rule in the rule table, each under its own watermark."""
-    rule_set = read_rules(load_table(spark, data_dir, "monitor_rules"))
-    return _drain(as_logged(rules.alerts_by_rule(_in_time_order(spark, data_dir).stream(), rule_set)))
+    folder, rule_set = scratch_folder(spark, "rules"), read_rules(load_table(spark, data_dir, "monitor_rules"))
+    rules.start_rule_monitor(_in_time_order(spark, data_dir).stream(), rule_set, folder, DRAIN).awaitTermination()
+    return rules.read_rule_alerts(spark, folder)
 
 
 def stream_alarm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def stream_unique_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = replay.by_delivery(_readings(spark, data_dir, "delivery_no"))
     for n_batches in (feed.n_batches // 2, None):
         live_tables.start_deduplication(feed.stream(n_batches), table, f"{folder}/checkpoint", DRAIN).awaitTermination()
-    return table.read_inserts()
+    return table.versions().drop("commit")
 
 
 def stream_patient_status(spark: SparkSession, data_dir: str) -> DataFrame:

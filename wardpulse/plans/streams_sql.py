@@ -34,7 +34,8 @@ STREAM_ALERTS_BY_RULE = rule_alerts(
 STREAM_ALARM_CHANGES = f"""{WITH_WINDOWS}, {RUN_WINDOWS},
 runs AS (SELECT patient_id, run, min(s) AS first_s, max(s) AS last_s, count(*) AS k FROM run_windows GROUP BY ALL),
 changes AS (
-    SELECT patient_id, first_s + 240 AS changed_s, 'raised' AS change_kind, first_s, 2 AS n_windows FROM runs WHERE k >= 2
+    SELECT patient_id, first_s + 240 AS changed_s, 'raised' AS change_kind, first_s, 2 AS n_windows
+    FROM runs WHERE k >= 2
     UNION ALL
     SELECT patient_id, last_s + 240, 'cleared', first_s, k FROM runs WHERE k >= 2
 )
@@ -45,11 +46,13 @@ STREAM_SILENT_PATIENTS = f"""WITH {READINGS},
 times AS (SELECT patient_id, us, count(*) AS n FROM readings WHERE isfinite(heart_rate) GROUP BY ALL),
 gaps AS (SELECT *, us - lag(us) OVER (PARTITION BY patient_id ORDER BY us) > 240000000 AS is_break FROM times),
 spells AS (SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY patient_id ORDER BY us) AS spell FROM gaps)
-SELECT patient_id, make_timestamp(max(us)) AS last_seen, make_timestamp(min(us)) AS first_seen, sum(n)::BIGINT AS n_readings
+SELECT patient_id, make_timestamp(max(us)) AS last_seen, make_timestamp(min(us)) AS first_seen,
+       sum(n)::BIGINT AS n_readings
 FROM spells GROUP BY patient_id, spell HAVING max(us) + 480000000 <= (SELECT max(us) // 1000 * 1000 FROM times)"""
 
 STREAM_WINDOW_UPSERTS = f"""WITH {DELIVERED}
-SELECT patient_id, {at("s")} AS window_start, avg(heart_rate) AS avg_hr, count(*) AS n, max(delivery_no) AS last_delivery
+SELECT patient_id, {at("s")} AS window_start, avg(heart_rate) AS avg_hr, count(*) AS n,
+       max(delivery_no) AS last_delivery
 FROM counted GROUP BY ALL"""
 
 STREAM_UNIQUE_READINGS = f"""WITH {READINGS}
@@ -57,7 +60,9 @@ SELECT patient_id, make_timestamp(us) AS event_time, heart_rate, min(delivery_no
 FROM readings GROUP BY ALL"""
 
 STREAM_PATIENT_STATUS = f"""{WITH_WINDOWS}, {RUN_WINDOWS},
-latest AS (SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY us DESC, reading_id DESC) = 1),
+latest AS (
+    SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY us DESC, reading_id DESC) = 1
+),
 runs AS (SELECT patient_id, run, max(s) AS s, count(*) AS k FROM run_windows GROUP BY patient_id, run)
 SELECT patient_id, make_timestamp(us) AS last_event_time, heart_rate AS last_heart_rate,
        (SELECT {at("max(s)")} FROM runs WHERE runs.patient_id = latest.patient_id) AS last_breach_start,

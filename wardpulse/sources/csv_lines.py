@@ -15,21 +15,24 @@ from pyspark.sql.types import DoubleType, LongType, StructType, TimestampType
 
 from wardpulse import schemas
 from wardpulse.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, finite_or_null
-from wardpulse.functions.structs import computed_once
+from wardpulse.functions.arrays import computed_once
 from wardpulse.functions.times import LOG_TIME_PATTERN, parse_utc_time
 from wardpulse.sources.lines import read_lines
 from wardpulse.storage import files
 from wardpulse.storage.outputs import no_rows
 
-_PATTERNS = {LongType(): INTEGER_PATTERN, DoubleType(): DECIMAL_PATTERN, TimestampType(): LOG_TIME_PATTERN}
-_CASTS = {
-    LongType(): lambda text: text.try_cast("long"),
-    DoubleType(): lambda text: finite_or_null(text.try_cast("double")),
-    TimestampType(): parse_utc_time,
+# Per type, what a field must look like and how it is cast.
+_FORMS = {
+    LongType(): (INTEGER_PATTERN, lambda text: text.try_cast("long")),
+    DoubleType(): (DECIMAL_PATTERN, lambda text: finite_or_null(text.try_cast("double"))),
+    TimestampType(): (LOG_TIME_PATTERN, parse_utc_time),
 }
+_UNBOUNDED_DOUBLE = (f"(?:{DECIMAL_PATTERN}|Infinity)", lambda text: text.try_cast("double"))
 
 
-def parse_csv_lines(lines: DataFrame, schema: StructType, *, padded: bool = False, strict: bool = False) -> DataFrame:
+def parse_csv_lines(
+    lines: DataFrame, schema: StructType, *, padded: bool = False, infinite: bool = False, strict: bool = False
+) -> DataFrame:
     """Add the fields of ``schema`` and ``is_valid`` to raw lines, leaving out headers and blank lines.
 
     All fields of an invalid line are null. A trailing carriage return is ignored.
@@ -38,16 +41,18 @@ def parse_csv_lines(lines: DataFrame, schema: StructType, *, padded: bool = Fals
         lines: Rows with ``line_text``.
         schema: The declared fields: 64-bit integers, finite doubles and offset-free UTC times.
         padded: Whether a field may be quoted or surrounded by spaces.
+        infinite: Whether a double may also be ``Infinity``.
         strict: Whether an invalid line fails the query instead of being marked.
     """
     line, names = F.col("line_text"), schema.fieldNames()
-    patterns = [_PATTERNS[field.dataType] for field in schema]
+    forms = _FORMS | {DoubleType(): _UNBOUNDED_DOUBLE} if infinite else _FORMS
+    patterns, casts = zip(*(forms[field.dataType] for field in schema))
     if padded:
         patterns = [f' *(?:{pattern}|" *{pattern} *") *' for pattern in patterns]
     cells = F.when(line.rlike(rf"\A{','.join(patterns)}\r?\z"), F.split(line, ","))
     values = [
-        _CASTS[field.dataType](F.btrim(F.col("cells")[position], F.lit('" \r'))).alias(field.name)
-        for position, field in enumerate(schema)
+        cast(F.btrim(F.col("cells")[position], F.lit('" \r'))).alias(name)
+        for position, (name, cast) in enumerate(zip(names, casts))
     ]
     is_valid = reduce(operator.and_, (F.col("record")[name].isNotNull() for name in names))
     parsed = (
@@ -84,7 +89,11 @@ def read_pooled_readings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_alert_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read the alerts of the logs under ``path``, skipping torn lines. An absent log holds no alerts."""
+    """Read back the alerts that a job logged under ``path``, skipping torn lines. An absent log holds none.
+
+    One infinite reading makes an alert's average infinite, and that alert is read back too.
+    """
     if not files.matches_anything(spark, path):
         return no_rows(spark, schemas.ALERT)
-    return parse_alert_log(read_lines(spark, path)).where("is_valid").select(*schemas.ALERT.names)
+    parsed = parse_csv_lines(read_lines(spark, path), schemas.ALERT, infinite=True)
+    return parsed.where("is_valid").select(*schemas.ALERT.names)

@@ -20,15 +20,20 @@ def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "hr_readings")
 
 
+def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of raw text lines, ready to be parsed on all cores."""
+    return spread(load_table(spark, data_dir, name), "line_id")
+
+
 def with_origin(scan: DataFrame) -> DataFrame:
-    """Add ``origin`` to a Parquet scan: a stable number that tells wholly repeated rows apart."""
-    return scan.withColumn("origin", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    """Add ``origin`` to a Parquet scan: the row's place in its file, by which wholly repeated rows can be split up."""
+    return scan.withColumn("origin", F.col("_metadata.row_index"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores. Larger scans stay as they are."""
+def spread(scan: DataFrame, unique: str) -> DataFrame:
+    """Deal a scan that would leave half the cores idle out by a ``unique`` column. A larger scan stays as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, unique) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def read_rules(rule_table: DataFrame) -> dict[int, AlertRule]:

@@ -72,8 +72,8 @@ def extract_cells(
         if pending:
             yield pa.record_batch(list(zip(*pending)), schema=arrow_schema)
 
-    cells = spread(workbooks.select("workbook_id", "file_name", "xlsx_bytes")).mapInArrow(extract, schema)
-    return cells.withColumn("heart_rate", parse_decimal(F.col("heart_rate_text")))
+    uploads = spread(workbooks.select("workbook_id", "file_name", "xlsx_bytes"), "workbook_id")
+    return uploads.mapInArrow(extract, schema).withColumn("heart_rate", parse_decimal(F.col("heart_rate_text")))
 
 
 def report_unread(cells: DataFrame) -> None:

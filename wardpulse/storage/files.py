@@ -51,6 +51,12 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling job created earlier in the same run."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, which must not exist yet."""
     system, location = _resolve(spark, path)

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardpulse.session import is_local
 from wardpulse.storage import files
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -26,6 +31,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast if they are few. Otherwise a join shuffles it."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of the block. A lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

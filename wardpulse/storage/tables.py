@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,21 @@ from wardpulse.storage import files
 from wardpulse.storage.outputs import no_rows, publishing
 
 COMPACT_EVERY = 64
+# Up to this many 8-byte key fingerprints are broadcast, to drop stored rows before they are shuffled.
+MAX_BROADCAST_KEYS = 5_000_000
 
 _SNAPSHOT = "snapshot"
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """Keys to look up: rows with the key columns, a bound on their number, and every day that they may fall on."""
+
+    rows: DataFrame
+    at_most: int
+    days: Collection[int]
+
+
 class KeyedTable:
     """Rows by key, changed by one writer in atomic, named loads.
 
@@ -66,34 +78,44 @@ class KeyedTable:
         """Write the current rows as a snapshot, so that readers need no earlier commit."""
         self._write(_SNAPSHOT, self.read())
 
-    def days_of(self, rows: DataFrame) -> list[int]:
-        """Return the days, counted from the epoch, that the time column of ``rows`` falls on."""
-        return [day for (day,) in rows.select(self._day).distinct().collect()]
-
-    def read(self, days: Collection[int] | None = None) -> DataFrame:
-        """Return the current rows, of all days or only of ``days``."""
+    def read(self, keys: KeySet | None = None) -> DataFrame:
+        """Return the current rows: all of them, or those for ``keys`` and perhaps a few more."""
         return (
-            self._scan(self._current_commits(), days)
+            self.versions(keys)
             .groupBy(*self.key)
             .agg(*(F.max_by(name, "commit").alias(name) for name in self._values))
             .where(~self._is_deleted)
             .select(*self.schema.names)
         )
 
-    def read_inserts(self, days: Collection[int] | None = None) -> DataFrame:
-        """Return the rows of a table in which no key is ever written twice, without the shuffle of ``read``."""
-        return self._scan(self._current_commits(), days).select(*self.schema.names)
+    def versions(self, keys: KeySet | None = None) -> DataFrame:
+        """Like ``read``, but return each version with its ``commit``. That spares an insert-only table the shuffle."""
+        versions = self._scan(self._current_commits())
+        if keys is not None:
+            versions = versions.where(F.col("day").isin(list(keys.days)))
+            if keys.at_most <= MAX_BROADCAST_KEYS:
+                wanted = F.broadcast(keys.rows.select(self._fingerprint().alias("wanted")))
+                versions = versions.join(wanted, self._fingerprint() == F.col("wanted"), "left_semi")
+        return versions.select(*self.schema.names, "commit")
 
     def history(self) -> DataFrame:
         """Return every version that any load wrote, deletions included."""
         commits = [number for number, load in enumerate(self._loads()) if load != _SNAPSHOT]
-        return self._scan(commits, None).select(*self.schema.names)
+        return self._scan(commits).select(*self.schema.names)
+
+    def keys_of(self, rows: DataFrame) -> KeySet:
+        """Measure ``rows`` for a lookup, in one pass over their time column."""
+        per_day = dict(rows.groupBy(self._day.alias("day")).count().collect())
+        return KeySet(rows, sum(per_day.values()), per_day.keys())
 
-    def with_stored(self, rows: DataFrame, days: Collection[int] | None = None) -> DataFrame:
+    def with_stored(self, rows: DataFrame, keys: KeySet | None = None) -> DataFrame:
         """Add ``stored`` to ``rows``: a struct of the current values for their key, or null if it is new."""
-        stored = self.read(days).select(*self.key, F.struct(*self._values).alias("stored"))
+        stored = self.read(keys).select(*self.key, F.struct(*self._values).alias("stored"))
         return rows.join(stored.hint("merge"), self.key, "left")
 
+    def _fingerprint(self) -> Column:
+        return F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.key))
+
     def _loads(self) -> list[str]:
         """The name of each commit's load, by commit number. Commits never change, so only new ones are listed."""
         while names := files.list_names(self.spark, f"{self.path}/commit={len(self._known_loads)}"):
@@ -110,10 +132,9 @@ class KeyedTable:
             typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
             typed.withColumn("day", self._day).write.partitionBy("day").parquet(f"{draft}/load={load}")
 
-    def _scan(self, commits: Sequence[int], days: Collection[int] | None) -> DataFrame:
+    def _scan(self, commits: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add("commit", "long").add("load", "string").add("day", "long")
         if not commits:
             return no_rows(self.spark, schema)
         folders = (f"{self.path}/commit={number}" for number in commits)
-        versions = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return versions if days is None else versions.where(F.col("day").isin(list(days)))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)

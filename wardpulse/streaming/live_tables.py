@@ -33,7 +33,7 @@ def start_window_upserts(
 
 
 def unique_reading_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The insert-only table that ``start_deduplication`` fills. Read it with ``read_inserts``."""
+    """The insert-only table that ``start_deduplication`` fills. Read it with ``versions``."""
     schema = "patient_id long, event_time timestamp, heart_rate double, first_delivery int"
     return KeyedTable(spark, path, schema, key=["patient_id", "event_time", "heart_rate"], time="event_time")
 
@@ -48,8 +48,12 @@ def start_deduplication(
     """
 
     def unseen(batch: DataFrame) -> DataFrame:
-        stored = table.read_inserts(table.days_of(batch)).hint("merge")
-        fresh = batch.groupBy(*table.key).agg(F.min("delivery_no").alias("first_delivery"))
-        return fresh.join(stored, [fresh[name].eqNullSafe(stored[name]) for name in table.key], "left_anti")
+        stored = table.versions(table.keys_of(batch)).select(*table.key, "commit")
+        return (
+            batch.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*table.key)
+            .agg(F.min("delivery_no").alias("first_delivery"), F.count("commit").alias("n_stored"))
+            .where("n_stored = 0")
+        )
 
     return commit_to_table(placed(readings), table, checkpoint, trigger_seconds, unseen)

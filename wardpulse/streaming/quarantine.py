@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wardpulse.functions.times import slot_of
+from wardpulse.functions.times import BEFORE_ALL_TIME, slot_of
 from wardpulse.operators.windows import placed
 from wardpulse.settings import STANDARD_RULE, AlertRule
 from wardpulse.storage import files
@@ -18,7 +18,6 @@ from wardpulse.storage.outputs import BATCH, numbered, publishing
 log = logging.getLogger(__name__)
 
 _SUMMARY = "_summary.json"
-_NOTHING_SEEN = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -26,8 +25,8 @@ class BatchSummary:
     """How many readings a batch lost, and the greatest event second seen before it and including it."""
 
     n_dropped: int = 0
-    newest_before: int = _NOTHING_SEEN
-    newest: int = _NOTHING_SEEN
+    newest_before: int = BEFORE_ALL_TIME
+    newest: int = BEFORE_ALL_TIME
 
 
 def quarantine_batch(readings: DataFrame, batch_no: int, folder: str, rule: AlertRule = STANDARD_RULE) -> None:

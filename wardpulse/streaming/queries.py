@@ -7,13 +7,13 @@ resumes with the files seen, the watermark and the open windows of the last run.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardpulse.session import default_settings, is_local
+from wardpulse.storage.scratch import cached
 from wardpulse.storage.tables import KeyedTable
 
 DRAIN = None
@@ -47,15 +47,6 @@ def for_each_batch(
     return _start(stream.sparkSession, writer, checkpoint, trigger_seconds)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch for the length of the block, so that a second pass does not run its stateful steps again."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 def unless_empty(handler: BatchHandler) -> BatchHandler:
     """Wrap ``handler`` so that it gets only batches with rows, computed once however often it reads them."""
 

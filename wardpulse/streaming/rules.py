@@ -1,54 +1,69 @@
-"""Monitor one stream under several rules."""
+"""Monitor one stream under several rules, each with its own watermark.
+
+A Spark query has a single watermark, and a query per rule would read and shuffle the stream once per rule.
+So this job closes the windows itself. Each batch adds its readings to the window sums that the batch before
+it carried over, judges the windows that have come due, and carries over the ones that are still needed.
+"""
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
-from wardpulse.functions.numbers import exceeds
-from wardpulse.functions.times import session_until, slot_of, slot_start
-from wardpulse.operators.alerts import rules_literal
+from wardpulse import schemas
+from wardpulse.functions.times import BEFORE_ALL_TIME
+from wardpulse.operators.alerts import as_logged
+from wardpulse.operators.rules import RuleSet, sum_windows
 from wardpulse.operators.windows import placed
 from wardpulse.settings import AlertRule
+from wardpulse.storage import files
+from wardpulse.storage.outputs import BATCH, append_batch, numbered, publishing, read_published
+from wardpulse.storage.scratch import cached
+from wardpulse.streaming.queries import for_each_batch
+
+_NEWEST = "_newest_second"
 
 
-def alerts_by_rule(readings: DataFrame, rules: Mapping[int, AlertRule]) -> DataFrame:
-    """Each rule's alerts, with its ``rule_id``, once the last window closes under that rule's own watermark.
+def start_rule_monitor(
+    readings: DataFrame, rules: Mapping[int, AlertRule], output_dir: str, trigger_seconds: int | None
+) -> StreamingQuery:
+    """Start or resume a monitor that appends each rule's alerts once, when their last window closes.
 
-    A query has only one watermark, and here it follows the newest reading without delay. Each window is
-    kept as a session that ends its rule's delay after the window does. So one query reads the stream once
-    for any number of rules, and rules that agree in window and delay share their averages.
+    A window closes in the batch that brings a reading timed its rule's watermark delay past its end.
+    Readings for it in later batches are dropped for that rule only.
     """
-    seconds, delay, slot = F.col("window_seconds"), F.col("watermark_seconds"), F.col("slot")
-    clocks = F.lit([list(clock) for clock in sorted({(r.window_seconds, r.watermark_seconds) for r in rules.values()})])
-    windows = (
-        placed(readings)
-        .withWatermark("event_time", "0 seconds")
-        .withColumn("clock", F.explode(clocks.cast("array<array<int>>")))
-        .withColumns({"window_seconds": F.col("clock")[0], "watermark_seconds": F.col("clock")[1]})
-        .withColumn("slot", slot_of(F.col("event_time"), seconds))
-        .groupBy("patient_id", seconds, delay, slot, session_until("event_time", (slot + 1) * seconds + delay))
-        .agg(F.avg("heart_rate").alias("avg_hr"))
-        .select("patient_id", seconds, delay, slot, "avg_hr", F.window_time("session_window").alias("closed_at"))
-    )
-    rule, consecutive, last_slot = F.col("rule"), F.col("consecutive"), F.col("last_slot")
-    span = session_until("closed_at", (last_slot + 1) * seconds + delay)
-    return (
-        windows.withColumn("rule", F.explode(rules_literal(rules)))
-        .where((rule["window_seconds"] == seconds) & (rule["watermark_seconds"] == delay))
-        .where(exceeds(F.col("avg_hr"), rule["threshold"]))
-        .select("*", "rule.rule_id", "rule.consecutive")
-        .withColumn("last_slot", F.explode(F.sequence(slot, slot + consecutive - 1)))
-        .groupBy("patient_id", "rule_id", consecutive, seconds, last_slot, span)
-        .agg(F.count("*").alias("n_breaches"), F.max_by("avg_hr", slot).alias("avg_hr"))
-        .where(F.col("n_breaches") == consecutive)
-        .select(
-            "rule_id",
-            "patient_id",
-            slot_start(last_slot - consecutive + 1, seconds).alias("prev_window_start"),
-            slot_start(last_slot, seconds).alias("curr_window_start"),
-            "avg_hr",
-        )
-    )
+    rule_set, carry_dir = RuleSet(rules), f"{output_dir}/carried"
+    closes_at = (F.col("slot") + 1) * F.col("window_seconds") + F.col("watermark_seconds")
+    needed_until = closes_at + F.col("window_seconds").cast("long") * (rule_set.longest_run - 1)
+    own_carries: deque[str] = deque()
+
+    def handle(batch: DataFrame, batch_no: int) -> None:
+        spark = batch.sparkSession
+        inherited, carry = numbered(carry_dir, BATCH, batch_no - 1), numbered(carry_dir, BATCH, batch_no)
+        if files.exists(spark, carry):
+            return
+        newest_before = int(files.read_note(spark, f"{inherited}/{_NEWEST}")) if batch_no else BEFORE_ALL_TIME
+        newest = batch.agg(F.greatest(F.max(F.unix_seconds("event_time")), F.lit(newest_before))).first()[0]
+        timely = rule_set.contributions(batch).where(closes_at > newest_before)
+        with cached(sum_windows(timely.unionByName(read_published(spark, inherited, timely.schema)))) as windows:
+            alerts = as_logged(rule_set.alerts(windows, is_due=closes_at.between(newest_before + 1, newest)))
+            append_batch(spark, f"{output_dir}/alerts", batch_no, alerts.write.parquet)
+            with publishing(spark, carry) as draft:
+                windows.where(needed_until > newest).write.parquet(draft)
+                files.write_note(spark, f"{draft}/{_NEWEST}", str(newest))
+        own_carries.append(carry)
+        if len(own_carries) > 2:
+            files.remove_own_folder(spark, own_carries.popleft())
+
+    return for_each_batch(placed(readings), handle, f"{output_dir}/checkpoint", trigger_seconds)
+
+
+def read_rule_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Return the alerts that ``start_rule_monitor`` has appended so far."""
+    schema = StructType([StructField("rule_id", LongType()), *schemas.ALERT.fields])
+    return read_published(spark, f"{output_dir}/alerts", schema)
