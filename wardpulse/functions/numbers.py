@@ -45,7 +45,7 @@ def parse_decimal(text: Column) -> Column:
 def parse_whole_number(text: Column) -> Column:
     """The number in ``text`` if it is whole and fits 64 bits, however it is written; otherwise null."""
     number = parse_decimal(text)
-    return F.when(number == F.rint(number), F.coalesce(text.try_cast("long"), number.try_cast("long")))
+    return F.when(number == F.rint(number), text.try_cast("decimal(19,0)").try_cast("long"))
 
 
 def round_scaled(value: Column, decimals: int = 2) -> Column:
@@ -64,8 +64,8 @@ def round_exact(value: Column, decimals: int = 2) -> Column:
     scaled = value * scale
     high_bits = value * _SPLITTER - (value * _SPLITTER - value)
     error = (high_bits * scale - scaled) + (value - high_bits) * scale
-    nudge = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, F.signum(error) / 2).otherwise(0.0)
-    return F.when(F.abs(scaled) < _LARGEST_FRACTIONAL, F.rint(scaled + nudge) / scale).otherwise(value)
+    untied = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, scaled + F.signum(error) / 4).otherwise(scaled)
+    return F.when(F.abs(scaled) < _LARGEST_FRACTIONAL, F.rint(untied) / scale).otherwise(value)
 
 
 def fixed_text(value: Column, decimals: int) -> Column:

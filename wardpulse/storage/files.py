@@ -89,10 +89,10 @@ def stamp_in_order(spark: SparkSession, paths: list[str]) -> bool:
     """
     if not paths:
         return True
-    for second, path in enumerate(paths, start=int(time.time()) - len(paths)):
+    for millis, path in enumerate(paths, start=time.time_ns() // 1_000_000 - len(paths)):
         system, location = _resolve(spark, path)
-        system.setTimes(location, second * 1000, -1)
-    return system.getFileStatus(location).getModificationTime() == second * 1000
+        system.setTimes(location, millis, -1)
+    return system.getFileStatus(location).getModificationTime() == millis
 
 
 def _resolve(spark: SparkSession, path: str):

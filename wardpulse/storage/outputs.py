@@ -37,8 +37,12 @@ def last_number(spark: SparkSession, folder: str, kind: str) -> int:
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to ``target`` if the block succeeds."""
     draft = posixpath.join(posixpath.dirname(target.rstrip("/")), f".draft-{uuid.uuid4().hex}")
-    yield draft
-    files.rename(spark, draft, target)
+    try:
+        yield draft
+        files.rename(spark, draft, target)
+    except Exception:
+        files.remove_own_folder(spark, draft)
+        raise
 
 
 def replacing(spark: SparkSession, folder: str) -> AbstractContextManager[str]:
