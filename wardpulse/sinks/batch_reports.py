@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from wardpulse.functions.messages import ALERT_MARK, BATCH_HEADER, HEADER_MARK,
 from wardpulse.operators.windows import window_start
 from wardpulse.settings import AlertRule
 from wardpulse.storage import files
-from wardpulse.storage.outputs import BATCH, current_edition, no_rows, numbered, replacing
+from wardpulse.storage.outputs import BATCH, EDITION, no_rows, numbered, replacing
 
 WINDOWS_PER_FILE = 100_000
 
@@ -41,11 +42,12 @@ def write_batch_report(windows: DataFrame, n_windows: int, folder: str, batch_no
 
 def read_batch_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Return ``batch_no`` and ``report_line`` for every line of the reports now in force."""
-    editions = [current_edition(spark, f"{folder}/{name}") for name in files.list_names(spark, folder)]
-    if not editions:
+    newest = {posixpath.dirname(path): path for path in files.glob(spark, f"{folder}/{BATCH}-*/{EDITION}-*")}
+    if not newest:
         return no_rows(spark, "batch_no long, report_line string")
     batch_no = F.regexp_extract("_metadata.file_path", rf"/{BATCH}-(\d+)/[^/]+/[^/]+$", 1).cast("long")
-    return spark.read.text(editions).select(batch_no.alias("batch_no"), F.col("value").alias("report_line"))
+    lines = spark.read.text(list(newest.values()))
+    return lines.select(batch_no.alias("batch_no"), F.col("value").alias("report_line"))
 
 
 def batch_counts(report_lines: DataFrame) -> DataFrame:

@@ -14,12 +14,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Tell whether ``path`` is on a mounted disk, as opposed to HDFS or an object store."""
+    system, _ = _resolve(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
     """Tell whether a path or glob names at least one file or folder."""
     system, location = _resolve(spark, pattern)
     return bool(system.globStatus(location))
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the sorted paths that match a glob."""
+    system, location = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
+
 def require_input(spark: SparkSession, pattern: str, what: str) -> None:
     """Raise ``FileNotFoundError``, naming ``what`` is missing, if the path or glob matches nothing."""
     if not matches_anything(spark, pattern):
@@ -81,7 +93,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def stamp_in_order(spark: SparkSession, paths: list[str]) -> bool:
+def stamp_in_order(spark: SparkSession, paths: list[str], step_millis: int = 1) -> bool:
     """Give files ascending modification times that end now. A file stream takes files in that order.
 
     Returns:
@@ -89,10 +101,10 @@ def stamp_in_order(spark: SparkSession, paths: list[str]) -> bool:
     """
     if not paths:
         return True
-    for millis, path in enumerate(paths, start=time.time_ns() // 1_000_000 - len(paths)):
+    for step, path in enumerate(paths, start=int(time.time() * 1000) // step_millis - len(paths)):
         system, location = _resolve(spark, path)
-        system.setTimes(location, millis, -1)
-    return system.getFileStatus(location).getModificationTime() == millis
+        system.setTimes(location, step * step_millis, -1)
+    return system.getFileStatus(location).getModificationTime() == step * step_millis
 
 
 def _resolve(spark: SparkSession, path: str):

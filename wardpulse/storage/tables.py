@@ -62,11 +62,12 @@ class KeyedTable:
         self._values = [name for name in self.schema.names if name not in self.key]
         self._day = slot_of(F.col(time), DAY) if time else F.lit(0)
         self._is_deleted = F.lit(False) if is_deleted is None else is_deleted
-        self._known_loads: list[str] = []
+        self._known_loads: dict[int, str] = {}
+        self._next_commit = 0
 
     def has(self, load: str) -> bool:
         """Tell whether ``load`` has been committed."""
-        return load in self._loads()
+        return load in self._loads().values()
 
     def commit(self, load: str, rows: DataFrame) -> None:
         """Insert or replace ``rows``, at most one per key, all at once."""
@@ -100,7 +101,7 @@ class KeyedTable:
 
     def history(self) -> DataFrame:
         """Return every version that any load wrote, deletions included."""
-        commits = [number for number, load in enumerate(self._loads()) if load != _SNAPSHOT]
+        commits = [number for number, load in self._loads().items() if load != _SNAPSHOT]
         return self._scan(commits).select(*self.schema.names)
 
     def keys_of(self, rows: DataFrame) -> KeySet:
@@ -116,19 +117,21 @@ class KeyedTable:
     def _fingerprint(self) -> Column:
         return F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.key))
 
-    def _loads(self) -> list[str]:
-        """The name of each commit's load, by commit number. Commits never change, so only new ones are listed."""
-        while names := files.list_names(self.spark, f"{self.path}/commit={len(self._known_loads)}"):
-            self._known_loads.append(names[0].removeprefix("load="))
+    def _loads(self) -> dict[int, str]:
+        """Each commit's load by commit number. Commits never change, so each is listed only once."""
+        while paths := files.glob(self.spark, f"{self.path}/commit={self._next_commit or '*'}/load=*"):
+            for path in paths:
+                number, load = (folder.partition("=")[2] for folder in path.split("/")[-2:])
+                self._known_loads[int(number)] = load
+                self._next_commit = max(self._next_commit, int(number) + 1)
         return self._known_loads
 
     def _current_commits(self) -> range:
-        loads = self._loads()
-        last_snapshot = next((number for number in reversed(range(len(loads))) if loads[number] == _SNAPSHOT), 0)
-        return range(last_snapshot, len(loads))
+        snapshots = [number for number, load in self._loads().items() if load == _SNAPSHOT]
+        return range(max(snapshots, default=0), self._next_commit)
 
     def _write(self, load: str, rows: DataFrame) -> None:
-        with publishing(self.spark, f"{self.path}/commit={len(self._loads())}") as draft:
+        with publishing(self.spark, f"{self.path}/commit={max(self._loads(), default=-1) + 1}") as draft:
             typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
             typed.withColumn("day", self._day).write.partitionBy("day").parquet(f"{draft}/load={load}")
 

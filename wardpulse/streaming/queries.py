@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardpulse.session import default_settings, is_local
+from wardpulse.storage import files
 from wardpulse.storage.scratch import cached
 from wardpulse.storage.tables import KeyedTable
 
@@ -30,6 +31,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a mounted disk Hadoop checksums every file already, and the default file manager starts several
+# processes for each rename.
+_MOUNTED_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def append_to_files(
     stream: DataFrame, path: str, checkpoint: str, trigger_seconds: int | None, file_format: str = "parquet", **options
@@ -91,7 +101,7 @@ def stop_when_caught_up(query: StreamingQuery) -> None:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, seconds: int | None) -> StreamingQuery:
     trigger = {"availableNow": True} if seconds is DRAIN else {"processingTime": f"{seconds} seconds"}
-    settings = dict(_STATE_SETTINGS)
+    settings = _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if files.is_mounted(spark, checkpoint) else {})
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, settings):

@@ -58,7 +58,7 @@ class Replay:
                 own.append(f"filler-{len(own)}")
                 files.write_note(self._spark, f"{folder}/{own[-1]}", "")
         paths = [f"{folder}/{name}" for folder, own in names.items() for name in own]
-        if not files.stamp_in_order(self._spark, paths):
+        if not files.stamp_in_order(self._spark, paths, step_millis=1000):
             raise OSError("Replay needs spark.checkpoint.dir on a file system that can set modification times")
         return most
 
