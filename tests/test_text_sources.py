@@ -48,6 +48,9 @@ def test_json_lines_decode_as_python_would(spark):
         line = f" {{{', '.join(fields)}}}"
         damaged = [line[: rng.randrange(2, len(line))], line + line, f"{line},{line}", line + "x"]
         texts.append(rng.choice([line] * 8 + damaged))
+    for _ in range(3000):
+        plain = tick_line(rng.randrange(10 ** rng.randrange(1, 20)), rng.random() * 200, rng.randrange(999) / 4)
+        texts += [plain, plain.replace(" ", ""), plain.replace(": ", ": 0", 1), plain.replace("-14T", "-31T")]
     decoded = rows_of(parse_tick_lines(lines(spark, texts)).select("line_id", *schemas.READING.names))
     for text, row in zip(texts, decoded, strict=True):
         assert repr(row[1:]) == repr(decode(text)), text

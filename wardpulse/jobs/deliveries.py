@@ -41,7 +41,8 @@ class Delivery:
 def split_deliveries(readings: DataFrame) -> Iterator[Delivery]:
     """Yield the deliveries of the readings that have a patient and a time, by ascending ``delivery_no``."""
     usable = placed(readings)
-    calendar = usable.groupBy("delivery_no").agg(F.count("*"), F.collect_set(slot_of(F.col("event_time"), DAY)))
+    per_day = usable.groupBy("delivery_no", slot_of(F.col("event_time"), DAY).alias("day")).count()
+    calendar = per_day.groupBy("delivery_no").agg(F.sum("count"), F.collect_list("day"))
     for number, n_readings, days in sorted(calendar.collect()):
         yield Delivery(number, usable.where(F.col("delivery_no") == number), n_readings, frozenset(days))
 

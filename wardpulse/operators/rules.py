@@ -29,7 +29,7 @@ class RuleSet:
         self.longest_run = max((rule.consecutive for rule in self._rules), default=1)
 
     def contributions(self, readings: DataFrame) -> DataFrame:
-        """One row per reading and clock: the window that it falls in, and its ``total`` and ``n_rates``."""
+        """One row per reading and clock: the window that it falls in, with ``total``, ``n_rates`` and ``newest``."""
         seconds = _pick((seconds for seconds, _ in self._clocks), "clock")
         return (
             placed(readings)
@@ -41,6 +41,7 @@ class RuleSet:
                 slot_of(F.col("event_time"), seconds).alias("slot"),
                 F.col("heart_rate").alias("total"),
                 F.col("heart_rate").isNotNull().cast("long").alias("n_rates"),
+                F.unix_seconds("event_time").alias("newest"),
             )
         )
 
@@ -82,7 +83,7 @@ class RuleSet:
 def sum_windows(contributions: DataFrame) -> DataFrame:
     """Add up contributions per patient, clock and window. The sums can serve as contributions again."""
     return contributions.groupBy("patient_id", "window_seconds", "watermark_seconds", "slot").agg(
-        F.sum("total").alias("total"), F.sum("n_rates").alias("n_rates")
+        F.sum("total").alias("total"), F.sum("n_rates").alias("n_rates"), F.max("newest").alias("newest")
     )
 
 

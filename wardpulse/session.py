@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SETTINGS_LOCK = threading.RLock()
-
 
 def build_session(app_name: str = "wardpulse") -> SparkSession:
     """Return the active session, or start one for the command line. Master and sizing are left to ``spark-submit``."""
@@ -35,12 +32,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the session has not chosen itself."""
-    with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
         for name in unset:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+            spark.conf.unset(name)

@@ -15,6 +15,9 @@ from wardpulse.storage import files
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Parquet options under which even a small file can be read by several tasks.
+SPLITTABLE = {"parquet.block.row.count.limit": "131072"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -27,7 +30,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table that later passes read, and that outlives any executor."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**SPLITTABLE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -131,9 +131,10 @@ class KeyedTable:
         return range(max(snapshots, default=0), self._next_commit)
 
     def _write(self, load: str, rows: DataFrame) -> None:
-        with publishing(self.spark, f"{self.path}/commit={max(self._loads(), default=-1) + 1}") as draft:
-            typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-            typed.withColumn("day", self._day).write.partitionBy("day").parquet(f"{draft}/load={load}")
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema), self._day.alias("day"))
+        target = f"{self.path}/commit={max(self._loads(), default=-1) + 1}"
+        with publishing(self.spark, target) as draft:
+            typed.write.partitionBy("day").parquet(f"{draft}/load={load}")
 
     def _scan(self, commits: Sequence[int]) -> DataFrame:
         schema = StructType(list(self.schema)).add("commit", "long").add("load", "string").add("day", "long")

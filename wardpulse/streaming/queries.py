@@ -7,6 +7,7 @@ resumes with the files seen, the watermark and the open windows of the last run.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ DRAIN = None
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A query copies the session's settings as it starts, so only one may start at a time.
+_STARTING = threading.Lock()
+
 # State lives off the heap, and a busy patient's sessions are merged before the shuffle, not after it.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -101,8 +105,10 @@ def stop_when_caught_up(query: StreamingQuery) -> None:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, seconds: int | None) -> StreamingQuery:
     trigger = {"availableNow": True} if seconds is DRAIN else {"processingTime": f"{seconds} seconds"}
-    settings = _STATE_SETTINGS | (_MOUNTED_DISK_SETTINGS if files.is_mounted(spark, checkpoint) else {})
+    settings = dict(_STATE_SETTINGS)
+    if files.is_mounted(spark, checkpoint):
+        settings |= _MOUNTED_DISK_SETTINGS
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, settings):
+    with _STARTING, default_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -9,7 +9,7 @@ from wardpulse.operators.series import flush_rows
 from wardpulse.operators.windows import placed
 from wardpulse.settings import STANDARD_GRID, STANDARD_RULE, AlertRule, TickGrid
 from wardpulse.storage import files
-from wardpulse.storage.scratch import scratch_folder
+from wardpulse.storage.scratch import SPLITTABLE, scratch_folder
 
 _BATCH = "replay_batch"
 _CUT_ACCURACY = 100
@@ -33,7 +33,7 @@ class Replay:
         folder = scratch_folder(spark, "replay")
         self._held, self._released = f"{folder}/held", f"{folder}/released"
         files.make_folder(spark, self._released)
-        rows.withColumn(_BATCH, batch).write.partitionBy(_BATCH).parquet(self._held)
+        rows.withColumn(_BATCH, batch).write.options(**SPLITTABLE).partitionBy(_BATCH).parquet(self._held)
         self._waiting = sorted(files.list_names(spark, self._held), key=lambda name: int(name.partition("=")[2]))
         if self._waiting and closing_rows is not None:
             complete = rows.limit(0).unionByName(closing_rows, allowMissingColumns=True)

@@ -48,9 +48,9 @@ def start_rule_monitor(
         if files.exists(spark, carry):
             return
         newest_before = int(files.read_note(spark, f"{inherited}/{_NEWEST}")) if batch_no else BEFORE_ALL_TIME
-        newest = batch.agg(F.greatest(F.max(F.unix_seconds("event_time")), F.lit(newest_before))).first()[0]
         timely = rule_set.contributions(batch).where(closes_at > newest_before)
         with cached(sum_windows(timely.unionByName(read_published(spark, inherited, timely.schema)))) as windows:
+            newest = windows.agg(F.greatest(F.max("newest"), F.lit(newest_before))).first()[0]
             alerts = as_logged(rule_set.alerts(windows, is_due=closes_at.between(newest_before + 1, newest)))
             append_batch(spark, f"{output_dir}/alerts", batch_no, alerts.write.parquet)
             with publishing(spark, carry) as draft:
