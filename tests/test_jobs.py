@@ -8,10 +8,13 @@ import pytest
 
 from tests.builders import at, drop_tick_file, rate_workbook, rows_of, text_under, tick_line, write_tables
 from tests.cases import EDGE_ALERTS, EDGE_READINGS
+from tests.compare import run_sql
 from wardpulse.cli import main, named_queries
 from wardpulse.jobs import deliveries, ingest
+from wardpulse.plans import alerting_sql
 from wardpulse.sources.csv_lines import read_alert_log, read_pooled_readings
 from wardpulse.storage.outputs import current_edition
+from wardpulse.streaming.rules import read_rule_alerts
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -63,14 +66,14 @@ def test_absent_input_is_a_clear_failure(tmp_path, caplog, command):
 
 def test_export_aligns_orders_and_flushes(spark, tmp_path):
     (tmp_path / "in.csv").write_text("patient_id,heart_rate\n2,90\n1,80\n1,81\n2,?\n2,91.5\n1,82\n2,92\n1,83\n")
-    options = ["--quarantine", tmp_path / "bad", "--tick-seconds", 10, "--max-ticks", 2]
+    options = ["--quarantine", tmp_path / "bad", "--tick-seconds", 10, "--max-ticks", 2, "--slice-rows", 2]
     assert run("export", tmp_path / "in.csv", tmp_path / "feed", *options) == 0
     ticks = [(1, 80.0, 0), (2, 90.0, 0), (1, 81.0, 10), (2, 91.5, 10)]
     for part, rows in (("ticks", ticks), ("flush", [(1, 70.0, 610), (2, 70.0, 610)])):
         assert text_under(tmp_path / "feed" / part) == [tick_line(*row).replace(" ", "") for row in rows]
     in_order = sorted(tmp_path.glob("feed/ticks/part*")) + sorted(tmp_path.glob("feed/flush/part*"))
     stamps = [path.stat().st_mtime for path in in_order]
-    assert stamps == sorted(set(stamps))
+    assert len(stamps) == 3 and stamps == sorted(set(stamps))
     assert rows_of(spark.read.parquet(current_edition(spark, f"{tmp_path}/bad")).select("line_text")) == [("2,?",)]
     assert run("export", tmp_path / "in.csv", tmp_path / "feed", *options) == 1
 
@@ -108,6 +111,30 @@ def test_recorded_readings_replay_through_the_monitor_file_by_file(spark, record
     assert "closed 22 window(s) and fired 6 alert(s)" in caplog.text
 
 
+@pytest.mark.parametrize(("job", "n_rows"), [("alerts", 5), ("board", 9), ("unique", 29)])
+def test_stream_jobs_run_on_a_folder_of_readings(spark, recorded, tmp_path, job, n_rows):
+    options = ["--drain", "--watermark-seconds", 0]
+    assert run("stream", f"{recorded}/hr_readings.parquet", tmp_path / "out", job, *options) == 0
+    rows = spark.read.parquet(f"{tmp_path}/out/rows")
+    assert (rows.select("patient_id").distinct() if job == "board" else rows).count() == n_rows
+    if job == "alerts":
+        assert min(rows.select("message").collect()).message.endswith("(00:00-00:02), latest avg 105.0 bpm")
+
+
+def test_rules_are_read_from_a_table(spark, tmp_path):
+    rules = write_tables(tmp_path / "tables", monitor_rules=[(8, 120, 0, 100.0, 3)]) + "/monitor_rules.parquet"
+    drop_tick_file(tmp_path / "feed", "0.json", EDGE_READINGS)
+    assert run("monitor-rules", tmp_path / "feed", rules, tmp_path / "out", "--drain") == 0
+    assert rows_of(read_rule_alerts(spark, f"{tmp_path}/out")) == [(8, 5, 0, 240, 112.0)]
+
+
+def test_the_text_report_is_in_order_across_its_files(spark, recorded, tmp_path, tiny_blocks):
+    assert run("report", f"{recorded}/hr_readings.parquet", tmp_path / "out") == 0
+    assert len(list(tmp_path.glob("out/*/part*"))) > 1
+    expected = run_sql(alerting_sql.WINDOW_REPORT, recorded).sort_by("line_no")["report_line"].to_pylist()
+    assert current_text(spark, tmp_path / "out") == expected
+
+
 def test_merge_can_be_run_again(spark, recorded, tmp_path):
     for _ in range(2):
         assert run("merge", f"{recorded}/hr_readings.parquet", tmp_path / "out") == 0

@@ -14,7 +14,7 @@ from wardpulse import AlertRule, TickGrid, schemas
 from wardpulse.jobs import monitor
 from wardpulse.operators import alerts
 from wardpulse.plans import monitoring, monitoring_sql
-from wardpulse.sinks.batch_reports import batch_counts, read_batch_reports
+from wardpulse.sinks.reports import batch_counts, read_batch_reports
 from wardpulse.sources.csv_lines import read_alert_log
 from wardpulse.sources.ticks import watch_tick_files
 from wardpulse.storage.outputs import current_edition, read_published

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from tests.builders import at, lines, rows_of, tick_line
 from wardpulse import schemas
+from wardpulse.plans import archives
 from wardpulse.sources.csv_lines import parse_alert_log, parse_readings_csv, read_alert_log
 from wardpulse.sources.lines import read_lines
 from wardpulse.sources.ticks import parse_tick_lines
@@ -86,6 +87,8 @@ def test_no_stump_of_an_alert_line_passes_for_a_time(spark):
 def test_an_absent_alert_log_is_empty_and_typed(spark, tmp_path):
     alerts = read_alert_log(spark, f"{tmp_path}/nothing")
     assert alerts.schema == schemas.ALERT and alerts.isEmpty()
+    scanned = archives.alert_log_scan(spark, str(tmp_path))
+    assert scanned.drop("line_id").schema == schemas.ALERT and scanned.isEmpty()
 
 
 def test_line_ids_keep_the_order_of_files_that_are_split(spark, tmp_path):

@@ -22,13 +22,17 @@ from wardpulse.jobs.export import export_recorded_readings, export_tick_files
 from wardpulse.jobs.ingest import ingest_tick_files
 from wardpulse.jobs.monitor import show_batch, start_monitor, summarise_run
 from wardpulse.jobs.prepare import prepare_readings
+from wardpulse.jobs.streams import STREAM_JOBS, start_stream_job
+from wardpulse.operators.reports import window_report
 from wardpulse.session import build_session
 from wardpulse.settings import POOL_SIZE, STANDARD_GRID, STANDARD_RULE, TRIGGER_SECONDS, AlertRule, TickGrid, require
-from wardpulse.sources.tables import with_origin
+from wardpulse.sinks.reports import write_window_report
+from wardpulse.sources.tables import read_rules, with_origin
 from wardpulse.sources.ticks import watch_tick_files
 from wardpulse.storage import files
 from wardpulse.storage.outputs import replacing
 from wardpulse.streaming.queries import DRAIN
+from wardpulse.streaming.rules import start_rule_monitor
 
 log = logging.getLogger("wardpulse")
 
@@ -65,21 +69,40 @@ def _prepare(args: Namespace) -> None:
 
 def _export(args: Namespace) -> None:
     """Publish readings CSV files as timed JSON slices, followed by flush rows."""
-    export_tick_files(build_session(), args.readings_csv, args.feed, args.quarantine, _grid(args), args.max_ticks)
+    export_tick_files(
+        build_session(), args.readings_csv, args.feed, args.quarantine, _grid(args), args.max_ticks, args.slice_rows
+    )
 
 
 def _export_recorded(args: Namespace) -> None:
     """Publish a Parquet table of readings, with their own times, as JSON slices."""
-    export_recorded_readings(with_origin(_read_readings(args.readings)), args.feed, _grid(args))
+    export_recorded_readings(with_origin(_read_parquet(args.readings)), args.feed, _grid(args))
 
 
 def _monitor(args: Namespace) -> None:
     """Watch a folder of JSON slices, report closed windows and log alerts."""
     spark, rule = build_session(), _rule(args)
     readings = watch_tick_files(spark, args.feed, args.max_files_per_batch)
-    trigger = DRAIN if args.drain else args.trigger_seconds
     on_batch = partial(show_batch, rule=rule, limit=args.show) if args.show else None
-    start_monitor(spark, readings, args.output, rule, trigger, on_batch, args.keep_late).awaitTermination()
+    start_monitor(spark, readings, args.output, rule, _trigger(args), on_batch, args.keep_late).awaitTermination()
+
+
+def _monitor_rules(args: Namespace) -> None:
+    """Watch a folder of JSON slices under all the rules of a Parquet table."""
+    spark = build_session()
+    rules = read_rules(_read_parquet(args.rules, "rule table"))
+    start_rule_monitor(watch_tick_files(spark, args.feed), rules, args.output, _trigger(args)).awaitTermination()
+
+
+def _stream(args: Namespace) -> None:
+    """Watch a folder of Parquet readings, and keep a log or table such as alarms or the status board."""
+    query = start_stream_job(build_session(), args.job, args.readings, args.output, _rule(args), _trigger(args))
+    query.awaitTermination()
+
+
+def _report(args: Namespace) -> None:
+    """Write every window of a Parquet table of readings as a text report."""
+    write_window_report(window_report(_read_parquet(args.readings), _rule(args)), args.output)
 
 
 def _summary(args: Namespace) -> None:
@@ -116,7 +139,7 @@ def _merge(args: Namespace) -> None:
     windows = deliveries.window_table(spark, f"{args.tables}/windows")
     alerts = deliveries.alert_table(spark, f"{args.tables}/alerts")
     corrected = deliveries.corrected_reading_table(spark, f"{args.tables}/readings")
-    for delivery in deliveries.split_deliveries(_read_readings(args.readings)):
+    for delivery in deliveries.split_deliveries(_read_parquet(args.readings)):
         deliveries.repair_alerts(alerts, windows, delivery, _rule(args))
         deliveries.merge_corrections(corrected, delivery)
         log.info("The tables hold %s", delivery.name)
@@ -153,21 +176,25 @@ def _parser() -> ArgumentParser:
         return own
 
     rule, grid = _rule_options(), _grid_options()
-    pool, cap = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
+    pool, cap, pace = (ArgumentParser(add_help=False) for _ in range(3))
     pool.add_argument("--pool-size", type=int, default=POOL_SIZE, help="patients to deal the readings onto")
     cap.add_argument("--max-ticks", type=int, help="export at most this many readings per patient")
+    pace.add_argument("--trigger-seconds", type=int, default=TRIGGER_SECONDS, help="how often to look for input")
+    pace.add_argument("--drain", action="store_true", help="process what is there and end")
 
     prepare = command("prepare", _prepare, ["workbooks", "output"], pool)
     prepare.add_argument("--strict", action="store_true", help="fail if any workbook is rejected")
     export = command("export", _export, ["readings_csv", "feed"], grid, cap)
     export.add_argument("--quarantine", help="keep lines that do not parse here instead of failing")
+    export.add_argument("--slice-rows", type=int, help="put at most this many readings in a file")
     command("export-recorded", _export_recorded, ["readings", "feed"], grid)
-    monitor = command("monitor", _monitor, ["feed", "output"], rule)
-    monitor.add_argument("--trigger-seconds", type=int, default=TRIGGER_SECONDS, help="how often to look for input")
-    monitor.add_argument("--drain", action="store_true", help="process what is there and end")
+    monitor = command("monitor", _monitor, ["feed", "output"], rule, pace)
     monitor.add_argument("--max-files-per-batch", type=int, help="work off a backlog this many files at a time")
     monitor.add_argument("--keep-late", action="store_true", help="keep readings that come too late")
     monitor.add_argument("--show", type=int, default=60, help="windows and alerts to print per batch")
+    command("monitor-rules", _monitor_rules, ["feed", "rules", "output"], pace)
+    command("stream", _stream, ["readings", "output"], rule, pace).add_argument("job", choices=STREAM_JOBS)
+    command("report", _report, ["readings", "output"], rule)
     command("summary", _summary, ["output"])
     command("run", _run, ["workbooks", "output"], pool, grid, cap, rule)
     command("backfill", _backfill, ["archive", "output"], rule)
@@ -207,7 +234,11 @@ def _grid(args: Namespace) -> TickGrid:
     return TickGrid(args.base_time, args.tick_seconds, args.flush_gap_seconds, args.flush_rate)
 
 
-def _read_readings(path: str) -> DataFrame:
+def _trigger(args: Namespace) -> int | None:
+    return DRAIN if args.drain else args.trigger_seconds
+
+
+def _read_parquet(path: str, what: str = "readings table") -> DataFrame:
     spark = build_session()
-    files.require_input(spark, path, "readings table")
+    files.require_input(spark, path, what)
     return spark.read.parquet(path)

@@ -28,17 +28,19 @@ def export_tick_files(
     quarantine_dir: str | None = None,
     grid: TickGrid = STANDARD_GRID,
     max_ticks: int | None = None,
+    slice_rows: int | None = None,
 ) -> int:
     """Cut all patients' series to one length, time them on ``grid``, and publish them to ``feed_dir``.
 
     Args:
         spark: The session.
-        readings_csv: A path to readings CSV files, or their raw lines. Files whose header starts with
-            ``row_idx`` are ordered by that column, and others by file name and line.
+        readings_csv: A path to readings CSV files, or a table of two-column lines. Files whose header starts
+            with ``row_idx`` are ordered by that column, and others by file name and line.
         feed_dir: The folder that the monitor watches.
         quarantine_dir: Where to keep lines that do not parse. Without it, such a line fails the job.
         grid: The base time, tick length and flush rows.
         max_ticks: Export at most this many readings per patient.
+        slice_rows: Put at most this many readings in a file.
 
     Returns:
         The number of ticks, not counting the flush.
@@ -47,7 +49,7 @@ def export_tick_files(
         FileNotFoundError: If there is no CSV at the path.
     """
     lines = read_lines(spark, readings_csv, "readings CSV")
-    is_indexed = any(row.line_text.startswith("row_idx,") for row in lines.select("line_text").take(1))
+    is_indexed = isinstance(readings_csv, str) and any(row.line_text.startswith("row_idx,") for row in lines.take(1))
     schema, order = (schemas.INDEXED_READINGS_CSV, "row_idx") if is_indexed else (schemas.READINGS_CSV, "line_id")
     fault = F.when(~F.col("is_valid"), F.struct("line_id", "file_name", "line_text"))
     typed = parse_readings_csv(lines, schema, strict=quarantine_dir is None)
@@ -59,7 +61,7 @@ def export_tick_files(
     readings = parsed.where(F.col("patient_id").isNotNull()).drop("fault")
     n_ticks = common_length(readings, max_ticks)
     flush = flush_rows(readings, grid, last_time=tick_time(F.lit(n_ticks - 1), grid))
-    publish_slices(aligned_series(readings, order, n_ticks, grid), flush, feed_dir)
+    publish_slices(aligned_series(readings, order, n_ticks, grid), flush, feed_dir, slice_rows=slice_rows)
     log.info("Published %d ticks of %d seconds and a flush to %s", n_ticks, grid.tick_seconds, feed_dir)
     return n_ticks
 

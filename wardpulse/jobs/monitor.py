@@ -14,8 +14,8 @@ from wardpulse.functions.messages import BATCH_HEADER, alert_message, window_lin
 from wardpulse.operators.alerts import as_alerts, as_logged
 from wardpulse.operators.reports import first_alerts
 from wardpulse.settings import PREVIEW_ALERTS, STANDARD_RULE, TRIGGER_SECONDS, AlertRule
-from wardpulse.sinks.batch_reports import batch_counts, files_for, read_batch_reports, write_batch_report
 from wardpulse.sinks.csv_files import alert_log_fields, write_alert_log
+from wardpulse.sinks.reports import batch_counts, files_for, read_batch_reports, write_batch_report
 from wardpulse.sources.csv_lines import read_alert_log
 from wardpulse.sources.ticks import watch_tick_files
 from wardpulse.storage.outputs import append_batch

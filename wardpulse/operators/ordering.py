@@ -63,7 +63,12 @@ def with_preceding(
         for name, value in sums.items()
     }
     peaks = {name: F.greatest(F.max(value).over(earlier), carried[name]) for name, value in maxima.items()}
-    return ranged.repartitionById(len(cuts) + 1, _RANGE).withColumns(totals | peaks).drop(_RANGE)
+    return (
+        ranged.repartitionById(len(cuts) + 1, _RANGE)
+        .sortWithinPartitions(_RANGE, *keys, *order)
+        .withColumns(totals | peaks)
+        .drop(_RANGE)
+    )
 
 
 def _leaf_fields(schema: StructType, prefix: str = "") -> Iterator[str]:

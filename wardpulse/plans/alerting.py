@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wardpulse.functions.times import HOUR
 from wardpulse.operators import alerts, notifications, reports, rules, windows
 from wardpulse.settings import AlertRule, SeriesColumns
+from wardpulse.sinks.reports import write_window_report
 from wardpulse.sources.tables import load_readings, load_table, read_rules
-from wardpulse.storage.outputs import replacing
 from wardpulse.storage.scratch import scratch_folder
 
 LOW_RATE_RULE = AlertRule(threshold=55.0)
@@ -58,8 +58,7 @@ def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window as a numbered report line. The lines are also written, in order, as text files."""
     report = reports.window_report(load_readings(spark, data_dir))
-    with replacing(spark, scratch_folder(spark, "report")) as draft:
-        report.select("report_line").write.text(draft)
+    write_window_report(report, scratch_folder(spark, "report"))
     return report
 
 

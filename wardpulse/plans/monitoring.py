@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardpulse import schemas
 from wardpulse.jobs import chain
 from wardpulse.jobs.monitor import ALERTS, REPORTS, show_batch, start_alert_log, start_monitor, summarise_run
-from wardpulse.sinks.batch_reports import batch_counts, read_batch_reports
+from wardpulse.sinks.reports import batch_counts, read_batch_reports
 from wardpulse.sources.csv_lines import read_alert_log
 from wardpulse.sources.tables import load_lines, load_readings, load_table
 from wardpulse.sources.ticks import first_landings, parse_tick_lines

@@ -8,12 +8,8 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardpulse import schemas
-from wardpulse.functions.messages import alert_message
-from wardpulse.operators.alerts import as_logged
-from wardpulse.settings import STANDARD_RULE
 from wardpulse.sources.tables import load_readings, load_table, read_rules
 from wardpulse.storage.outputs import append_batch, read_published
 from wardpulse.storage.scratch import scratch_folder
@@ -32,9 +28,8 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts over the readings that arrive in time, stored with their messages and drained by a flush."""
     readings = _readings(spark, data_dir, "delivery_no")
-    alerts = windows.sustained_alerts(replay.by_delivery(readings, replay.final_flush(readings)).stream())
-    message = alert_message(STANDARD_RULE, F.col("prev_window_start"), F.col("curr_window_start"))
-    return _drain(as_logged(alerts.withColumn("message", message))).drop("message")
+    feed = replay.by_delivery(readings, replay.final_flush(readings))
+    return _drain(windows.alerts_with_messages(feed.stream())).drop("message")
 
 
 def stream_dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Declared layouts of the files that the jobs exchange."""
 
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType, TimestampType
 
 # Headers of the two workbook columns that preparation reads.
 PATIENT_HEADER = "Patient Number"
@@ -15,6 +15,16 @@ READING = StructType(
     ]
 )
 
+# A reading as it is stored on receipt: numbered, timed by the receiving clock, and assigned to a load.
+RECORDED_READING = StructType(
+    [
+        StructField("reading_id", LongType()),
+        *READING.fields,
+        StructField("received_at", TimestampType()),
+        StructField("delivery_no", IntegerType()),
+    ]
+)
+
 # A readings CSV in which line order stands in for time.
 READINGS_CSV = StructType([StructField("patient_id", LongType()), StructField("heart_rate", DoubleType())])
 

@@ -1,4 +1,4 @@
-"""The text report that the monitor writes for each batch that closes a window."""
+"""Text reports: one over stored readings, and the monitor's for each batch that closes a window."""
 
 from __future__ import annotations
 
@@ -17,6 +17,12 @@ from wardpulse.storage.outputs import BATCH, EDITION, no_rows, numbered, replaci
 WINDOWS_PER_FILE = 100_000
 
 
+def write_window_report(report: DataFrame, folder: str) -> None:
+    """Write the ``report_line`` of a sorted report to files whose names keep that order, replacing an earlier one."""
+    with replacing(report.sparkSession, folder) as draft:
+        report.select("report_line").write.text(draft)
+
+
 def files_for(n_windows: int) -> int:
     """Return how many files, and so tasks, the output for a batch of ``n_windows`` is spread over."""
     return math.ceil(n_windows / WINDOWS_PER_FILE)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +19,22 @@ TICKS = "ticks"
 FLUSH = "flush"
 
 
-def publish_slices(readings: DataFrame, flush: DataFrame, folder: str, tie_breaks: Sequence[str] = ()) -> None:
+def publish_slices(
+    readings: DataFrame, flush: DataFrame, folder: str, tie_breaks: Sequence[str] = (), slice_rows: int | None = None
+) -> None:
     """Write ``readings`` by ``tick``, then patient, to ``folder/ticks``, and after them ``flush`` to ``folder/flush``.
 
-    Slices are ranges of about equal size, so quiet ticks share a file and a crowded one spans several.
-    They appear together, once all are complete: a running monitor sees no half-written file, and no slice
-    before the ones that precede it.
+    Slices are ranges of about equal size, and of at most ``slice_rows`` if that is set. So quiet ticks share
+    a file and a crowded one spans several. They appear together, once all are complete: a running monitor
+    sees no half-written file, and no slice before the ones that precede it.
 
     Raises:
         FileExistsError: If ``folder`` holds an export already. A monitor would mix the two.
     """
     if files.exists(readings.sparkSession, f"{folder}/{TICKS}"):
         raise FileExistsError(f"{folder} already holds tick files; export to a new folder")
-    _publish(readings.orderBy("tick", "patient_id", *tie_breaks), f"{folder}/{TICKS}")
-    _publish(flush.sortWithinPartitions("patient_id"), f"{folder}/{FLUSH}")
+    _publish(readings.orderBy("tick", "patient_id", *tie_breaks), f"{folder}/{TICKS}", slice_rows)
+    _publish(flush.sortWithinPartitions("patient_id"), f"{folder}/{FLUSH}", slice_rows)
 
 
 def read_slices(spark: SparkSession, folder: str, grid: TickGrid = STANDARD_GRID) -> DataFrame:
@@ -54,7 +57,7 @@ def read_slices(spark: SparkSession, folder: str, grid: TickGrid = STANDARD_GRID
     return read(TICKS).withColumn("tick", tick_of(time, grid)).unionByName(flush)
 
 
-def _publish(readings: DataFrame, target: str) -> None:
+def _publish(readings: DataFrame, target: str, slice_rows: int | None) -> None:
     spark = readings.sparkSession
     lines = readings.select(
         "patient_id",
@@ -62,5 +65,6 @@ def _publish(readings: DataFrame, target: str) -> None:
         iso_text(F.col("event_time")).alias("event_time"),
     )
     with publishing(spark, target) as draft:
-        lines.write.json(draft, ignoreNullFields=False)
-        files.stamp_in_order(spark, [f"{draft}/{name}" for name in files.list_names(spark, draft)])
+        lines.write.option("maxRecordsPerFile", slice_rows or 0).json(draft, ignoreNullFields=False)
+        names = sorted(files.list_names(spark, draft), key=lambda name: list(map(int, re.findall(r"\d+", name))))
+        files.stamp_in_order(spark, [f"{draft}/{name}" for name in names])

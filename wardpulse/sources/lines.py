@@ -26,7 +26,7 @@ def read_lines(spark: SparkSession, source: str | DataFrame, what: str = "text f
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
     )
-    return spark.read.text(current_edition(spark, source), recursiveFileLookup=True).select(
+    return spark.read.text(current_edition(spark, source), lineSep="\n", recursiveFileLookup=True).select(
         line_id.alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardpulse.settings import AlertRule, require
+from wardpulse.storage import files
 
 MAX_RULES = 1000
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Tell whether ``data_dir`` holds the table ``name``."""
+    return files.exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table ``name`` from ``data_dir``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -15,7 +15,7 @@ from wardpulse.storage.outputs import no_rows, publishing
 
 COMPACT_EVERY = 64
 # Up to this many 8-byte key fingerprints are broadcast, to drop stored rows before they are shuffled.
-MAX_BROADCAST_KEYS = 5_000_000
+MAX_BROADCAST_KEYS = 2_000_000
 
 _SNAPSHOT = "snapshot"
 

@@ -43,13 +43,11 @@ def alarm_changes(readings: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataF
     )
 
 
-def silences(
-    readings: DataFrame, silence_seconds: int = 240, watermark_seconds: int = STANDARD_RULE.watermark_seconds
-) -> DataFrame:
+def silences(readings: DataFrame, rule: AlertRule = STANDARD_RULE, silence_seconds: int = 240) -> DataFrame:
     """Emit each spell of finite readings once no further one has followed it within ``silence_seconds``."""
     return (
         measured(readings)
-        .withWatermark("event_time", f"{watermark_seconds} seconds")
+        .withWatermark("event_time", f"{rule.watermark_seconds} seconds")
         .groupBy("patient_id", F.session_window("event_time", f"{silence_seconds} seconds"))
         .agg(
             F.max("event_time").alias("last_seen"),

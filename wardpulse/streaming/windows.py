@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardpulse.functions.messages import alert_message
 from wardpulse.functions.numbers import exceeds
 from wardpulse.functions.times import slot_of
-from wardpulse.operators.alerts import as_alerts
+from wardpulse.operators.alerts import as_alerts, as_logged
 from wardpulse.operators.windows import average, placed, window_start
 from wardpulse.settings import HEART_RATE, STANDARD_RULE, AlertRule, SeriesColumns
 
@@ -73,6 +74,12 @@ def sustained_alerts(
     return as_alerts(_judge(breaches, rule, columns).where("is_alert"), rule, columns)
 
 
+def alerts_with_messages(readings: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
+    """Each heart-rate alert as the log holds it, with the ``message`` for staff."""
+    message = alert_message(rule, F.col("prev_window_start"), F.col("curr_window_start"))
+    return as_logged(sustained_alerts(readings, rule).withColumn("message", message))
+
+
 def _judge(windows: DataFrame, rule: AlertRule, columns: SeriesColumns) -> DataFrame:
     """Count the breaches in the span of ``rule.consecutive`` windows that ends with each window.
 
