@@ -41,6 +41,14 @@ def test_replay_keeps_batches_apart_whatever_their_number_of_files(spark, tmp_pa
     assert sizes == {0: 1, 1: 19, 2: 20}
 
 
+def test_a_large_replay_gets_more_batches_in_time_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "ROWS_PER_TASK", 100)
+    rows = readings(spark, [(1, 80, seconds * 7 % 1000) for seconds in range(1000)]).select("event_time")
+    batches = batches_of(replay.in_time_order(rows, 2).stream(), tmp_path)
+    assert len(batches) == 5
+    assert [seconds for batch in batches.values() for (seconds,) in batch] == list(range(1000))
+
+
 def test_a_reading_counts_while_its_window_is_open(spark, tmp_path):
     stragglers = [(1, 200, 30), (1, 120, 130)]
     feed = readings(spark, [(1, 110, 0)], [(1, 70, 400)], [(1, 70, 410)], stragglers, [(1, 70, 1010)])

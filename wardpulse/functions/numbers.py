@@ -17,6 +17,11 @@ _SPLITTER = 2.0**27 + 1
 _LARGEST_FRACTIONAL = 2.0**52
 
 
+def is_number(value: Column) -> Column:
+    """False for null and NaN."""
+    return value.isNotNull() & ~F.isnan(value)
+
+
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(value) < math.inf
@@ -29,7 +34,7 @@ def finite_or_null(value: Column) -> Column:
 
 def exceeds(value: Column, threshold: Column | float) -> Column:
     """True if ``value`` is strictly above ``threshold``; false for null, and for NaN, which Spark ranks highest."""
-    return value.isNotNull() & ~F.isnan(value) & (value > threshold)
+    return is_number(value) & (value > threshold)
 
 
 def is_missing(text: Column) -> Column:

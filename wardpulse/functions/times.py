@@ -92,7 +92,7 @@ def iso_text(time: Column, *, offset: bool = True) -> Column:
     """UTC text like ``2026-06-14T00:00:30+00:00``, with six fraction digits unless the fraction is zero."""
     micros = F.pmod(F.unix_micros(time), F.lit(MICROS_PER_SECOND))
     fraction = F.when(micros > 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise("")
-    whole_seconds = F.overlay(_utc_text(time), F.lit("T"), len("yyyy-MM-dd") + 1)
+    whole_seconds = F.replace(_utc_text(time), F.lit(" "), F.lit("T"))
     return F.concat(whole_seconds, fraction, F.lit("+00:00" if offset else ""))
 
 

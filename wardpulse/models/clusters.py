@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +45,11 @@ def patient_clusters(readings: DataFrame, n_clusters: int = 4, threshold: float
     if not standardised:
         return patients.withColumn("cluster_no", F.lit(0))
     points = patients.withColumn("features", array_to_vector(F.array(*standardised)))
-    k_means = KMeans(k=n_clusters, maxIter=100, tol=5e-3, predictionCol="cluster_no")
-    best = min((k_means.setSeed(seed).fit(points) for seed in SEEDS), key=lambda model: model.summary.trainingCost)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=n_clusters, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster_no").fit(points)
+
+    with ThreadPoolExecutor(len(SEEDS)) as pool:
+        fits = [pool.submit(inheritable_thread_target(readings.sparkSession)(fit), seed) for seed in SEEDS]
+    best = min((future.result() for future in fits), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -7,10 +7,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardpulse.functions.numbers import finite_or_null
+from wardpulse.functions.numbers import finite_or_null, is_number
 from wardpulse.functions.times import HOUR, floor_time, seconds_between
-from wardpulse.operators.alerts import flag_alerts
+from wardpulse.operators.alerts import ends_run
 from wardpulse.operators.ordering import with_preceding
+from wardpulse.operators.timeline import with_neighbours
 from wardpulse.operators.windows import placed, slot_windows, window_start
 from wardpulse.settings import STANDARD_RULE, AlertRule, require
 
@@ -53,18 +54,20 @@ def monitoring_coverage(readings: DataFrame, rule: AlertRule = STANDARD_RULE) ->
     That takes enough adjacent windows with a usable average. A patient with low ``alertable_share`` is
     poorly watched, however few alerts they have.
     """
-    is_usable = F.col("avg_hr").isNotNull() & ~F.isnan("avg_hr")
+    is_usable = is_number(F.col("avg_hr"))
     n_windows = F.max("slot") - F.min("slot") + 1
-    return (
-        flag_alerts(slot_windows(readings, rule).withColumn("is_breach", is_usable), rule)
-        .groupBy("patient_id")
-        .agg(
-            F.min(window_start(rule)).alias("first_window_start"),
-            n_windows.alias("n_windows"),
-            (n_windows - F.count("*")).alias("n_empty"),
-            F.count_if(~F.col("is_breach")).alias("n_unusable"),
-            (F.count_if("is_alert") / n_windows).alias("alertable_share"),
-        )
+    windows = with_neighbours(
+        slot_windows(readings, rule),
+        ["patient_id"],
+        lambda timeline: {"could_alert": ends_run(is_usable, rule.consecutive, timeline)},
+        before=rule.consecutive - 1,
+    )
+    return windows.groupBy("patient_id").agg(
+        F.min(window_start(rule)).alias("first_window_start"),
+        n_windows.alias("n_windows"),
+        (n_windows - F.count("*")).alias("n_empty"),
+        F.count_if(~is_usable).alias("n_unusable"),
+        (F.count_if("could_alert") / n_windows).alias("alertable_share"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardpulse.functions.numbers import exceeds, finite_or_null
+from wardpulse.functions.numbers import exceeds, finite_or_null, is_number
 from wardpulse.functions.times import slot_start
 from wardpulse.operators.alerts import ends_run
 from wardpulse.operators.timeline import adjacent, in_blocks, with_neighbours
@@ -91,7 +91,7 @@ def spike_driven_alerts(readings: DataFrame, rule: AlertRule = STANDARD_RULE) ->
 def runs_broken_by_gaps(readings: DataFrame, rule: AlertRule = STANDARD_RULE, max_blind: int = 5) -> DataFrame:
     """Pairs of breaches with up to ``max_blind`` windows between them, none of which has a usable average."""
     slot, previous = F.col("slot"), F.col("previous")
-    is_usable = F.col("avg_hr").isNotNull() & ~F.isnan("avg_hr")
+    is_usable = is_number(F.col("avg_hr"))
     windows, is_own = in_blocks(slot_windows(readings, rule), before=max_blind + 1)
     timeline = Window.partitionBy("patient_id", "block").orderBy("slot")
     n_blind = slot - previous["slot"] - 1

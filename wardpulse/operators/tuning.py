@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wardpulse.functions.numbers import exceeds, is_finite
 from wardpulse.functions.times import slot_of
 from wardpulse.operators.ordering import with_preceding
-from wardpulse.operators.timeline import adjacent, in_blocks, with_neighbours
-from wardpulse.operators.windows import placed, slot_windows
+from wardpulse.operators.timeline import adjacent, with_neighbours
+from wardpulse.operators.windows import slot_windows
 from wardpulse.settings import STANDARD_GRID, STANDARD_RULE, AlertRule, require
 from wardpulse.storage.scratch import materialize
 
@@ -90,35 +91,42 @@ def sliding_versus_tumbling(
 ) -> DataFrame:
     """Count each patient's breaches and two-window alerts under tumbling and under overlapping windows.
 
-    Readings are summed once per slide. Overlapping windows add up those sums, and tumbling windows are
-    the overlapping ones that start on a multiple of the window length.
+    Each tumbling window is summed in panes of one slide. An overlapping window is a run of panes from two
+    adjacent tumbling windows, so no reading is copied or shuffled more than once.
     """
     require(rule.consecutive == 2, "sliding_versus_tumbling compares alerts of two windows")
     require(rule.window_seconds % slide_seconds == 0, "slide_seconds must divide the window length")
-    slides = rule.window_seconds // slide_seconds
-    slot, is_breach = F.col("slot"), F.col("is_breach")
-    sums = (
-        placed(readings)
-        .groupBy("patient_id", slot_of(F.col("event_time"), slide_seconds).alias("slot"))
-        .agg(F.sum("heart_rate").alias("total"), F.count("heart_rate").alias("n_rates"))
-    )
-    blocked, is_own = in_blocks(sums, before=slides, after=slides - 1)
-    timeline = Window.partitionBy("patient_id", "block").orderBy("slot")
-    is_tumbling = slot % slides == 0
+    n_panes = rule.window_seconds // slide_seconds
+    pane = F.pmod(slot_of(F.col("event_time"), slide_seconds), n_panes)
+    pane_sums = {
+        f"{name}_{number}": aggregate(F.when(pane == number, F.col("heart_rate")))
+        for name, aggregate in (("total", F.sum), ("n_rates", F.count))
+        for number in range(n_panes)
+    }
+
+    def surroundings(timeline: WindowSpec) -> dict[str, Column]:
+        earlier = {f"prev_{name}": adjacent(name, -1, timeline) for name in pane_sums}
+        return earlier | {"is_last": adjacent("slot", 1, timeline).isNull()}
+
+    def sum_from(start: int, name: str) -> Column:
+        panes = [f"{prefix}{name}_{number}" for prefix in ("prev_", "") for number in range(n_panes)]
+        return sum(F.coalesce(column, F.lit(0)) for column in panes[start : start + n_panes])
+
+    # A row answers for the windows that end within it, and for those that reach past it into an empty window.
+    breaches = {
+        f"breach_{start}": exceeds(F.try_divide(sum_from(start, "total"), sum_from(start, "n_rates")), rule.threshold)
+        & (F.col("is_last") if start > n_panes else F.lit(True))
+        for start in range(2 * n_panes)
+    }
+    flags = [F.col(name) for name in breaches]
     return (
-        blocked.repartition("patient_id", "block")
-        .withColumn("slot", F.explode(F.array(*(slot - back for back in range(slides)))))
-        .groupBy("patient_id", "block", "slot")
-        .agg(exceeds(F.try_divide(F.sum("total"), F.sum("n_rates")), rule.threshold).alias("is_breach"))
-        .where(is_breach | is_tumbling)
-        .withColumn("after_overlapping", adjacent(is_breach, -1, timeline))
-        .withColumn("after_disjoint", F.bool_or(is_breach).over(timeline.rangeBetween(-slides, -slides)))
-        .where(is_own)
+        with_neighbours(slot_windows(readings, rule, **pane_sums), ["patient_id"], surroundings, before=1, after=1)
+        .withColumns(breaches)
         .groupBy("patient_id")
         .agg(
-            F.count_if(is_breach & is_tumbling).alias("n_tumbling_breaches"),
-            F.count_if(is_breach).alias("n_sliding_breaches"),
-            F.count_if(is_breach & is_tumbling & F.col("after_disjoint")).alias("n_tumbling_alerts"),
-            F.count_if(is_breach & F.col("after_overlapping")).alias("n_sliding_alerts"),
+            F.count_if(flags[n_panes]).alias("n_tumbling_breaches"),
+            sum(map(F.count_if, flags[1:])).alias("n_sliding_breaches"),
+            F.count_if(flags[0] & flags[n_panes]).alias("n_tumbling_alerts"),
+            sum(F.count_if(earlier & later) for earlier, later in pairwise(flags)).alias("n_sliding_alerts"),
         )
     )

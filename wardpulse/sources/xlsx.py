@@ -17,45 +17,50 @@ READABLE = "ok"
 UNREADABLE = "unreadable"
 MISSING_COLUMN = "missing_column"
 
+# The format's limit, which also bounds what one workbook holds in memory.
+MAX_ROWS = 1_048_576
+
 # What a damaged archive, damaged XML or a dangling part name can raise.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
 
 
 def read_columns(content: bytes, headers: Sequence[str]) -> tuple[str, list[tuple]]:
-    """Return a status and, for each data row of the first tab, its number and the texts under ``headers``.
-
-    The format limits a tab to 1,048,576 rows, which bounds the list.
-    """
+    """Return a status and, for each data row of the first tab, its number and the texts under ``headers``."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            positions, rows = None, []
-            for number, cells in _first_tab_rows(archive):
-                if number == 1 and set(headers) <= set(cells.values()):
-                    positions = [min(place for place, text in cells.items() if text == name) for name in headers]
+            sheet, shared = _first_tab(archive)
+            positions, rows = [], []
+            for number, cells in _sheet_rows(archive, sheet):
+                if number == 1:
+                    leftmost = {_cell_text(cells[place], shared): place for place in sorted(cells, reverse=True)}
+                    positions = [leftmost[name] for name in headers] if set(headers) <= leftmost.keys() else []
                 elif positions:
-                    rows.append((number, *map(cells.get, positions)))
+                    rows.append((number, *[_cell_text(cells.get(place), shared) for place in positions]))
     except _DAMAGE:
         return UNREADABLE, []
     return READABLE if positions else MISSING_COLUMN, rows
 
 
-def _first_tab_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str | None]]]:
+def _first_tab(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
+    """Return the name of the part that holds the first tab, and the workbook's shared strings."""
     workbook = _linked_parts(archive, "")["officeDocument"]
     parts = _linked_parts(archive, workbook)
     first_tab = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
     (link,) = (value for name, value in first_tab.items() if name.endswith("}id"))
-    shared = []
-    if "sharedStrings" in parts:
-        shared = [_rich_text(item) for item in _stream_elements(archive, parts["sharedStrings"], "si")]
+    strings = _stream_elements(archive, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+    return parts[link], [_rich_text(item) for item in strings]
+
 
-    # Rows and cells may omit their address, and then follow the one before.
+def _sheet_rows(archive: zipfile.ZipFile, sheet: str) -> Iterator[tuple[int, dict[int, Element]]]:
+    """Yield each row's number and its cells by column. A row or cell without an address follows the one before."""
     number = 0
-    for row in _stream_elements(archive, parts[link], "row"):
-        namespace = row.tag.removesuffix("row")
+    for row in _stream_elements(archive, sheet, "row"):
         number, place, cells = int(row.get("r", number + 1)), 0, {}
-        for cell in row.findall(f"{namespace}c"):
+        if number > MAX_ROWS:
+            raise ValueError("A tab cannot have this many rows")
+        for cell in row:
             place = _column_number(cell.get("r", "")) or place + 1
-            cells[place] = _cell_text(cell, namespace, shared)
+            cells[place] = cell
         yield number, cells
 
 
@@ -85,7 +90,10 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _cell_text(cell: Element, namespace: str, shared: list[str]) -> str | None:
+def _cell_text(cell: Element | None, shared: list[str]) -> str | None:
+    if cell is None:
+        return None
+    namespace = cell.tag.removesuffix("c")
     stored = cell.findtext(f"{namespace}v")
     match cell.get("t"):
         case "s" if stored:

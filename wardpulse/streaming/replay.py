@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from wardpulse.functions.arrays import array_literal
 from wardpulse.operators.series import flush_rows
 from wardpulse.operators.windows import placed
+from wardpulse.session import shuffle_partitions
 from wardpulse.settings import STANDARD_GRID, STANDARD_RULE, AlertRule, TickGrid
 from wardpulse.storage import files
 from wardpulse.storage.scratch import SPLITTABLE, scratch_folder
 
+ROWS_PER_TASK = 5_000_000
+
 _BATCH = "replay_batch"
-_CUT_ACCURACY = 100
+_MOST_BATCHES = 100
 
 
 class Replay:
@@ -33,7 +40,10 @@ class Replay:
         folder = scratch_folder(spark, "replay")
         self._held, self._released = f"{folder}/held", f"{folder}/released"
         files.make_folder(spark, self._released)
-        rows.withColumn(_BATCH, batch).write.options(**SPLITTABLE).partitionBy(_BATCH).parquet(self._held)
+        # The number of files follows the size of the cluster, not of the data, as each must be stamped.
+        writers = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        writer = rows.withColumn(_BATCH, batch).coalesce(writers).write.options(**SPLITTABLE)
+        writer.partitionBy(_BATCH).parquet(self._held)
         self._waiting = sorted(files.list_names(spark, self._held), key=lambda name: int(name.partition("=")[2]))
         if self._waiting and closing_rows is not None:
             complete = rows.limit(0).unionByName(closing_rows, allowMissingColumns=True)
@@ -71,11 +81,17 @@ def by_delivery(readings: DataFrame, closing_rows: DataFrame | None = None) -> R
 def in_time_order(
     rows: DataFrame, n_batches: int, closing_rows: DataFrame | None = None, time: str = "event_time"
 ) -> Replay:
-    """Replay rows in up to ``n_batches`` of similar size, each later in ``time`` than the one before."""
+    """Replay rows in batches of similar size, each later in ``time`` than the one before.
+
+    Rows of the same second share a batch, so there may be fewer than ``n_batches``. A large input gets
+    more, because a batch's windows are all held as state until the next one closes them.
+    """
     timed, second = rows.where(F.col(time).isNotNull()), F.unix_seconds(time)
-    shares = [position / n_batches for position in range(1, n_batches)]
-    cuts = timed.agg(F.percentile_approx(second, shares, _CUT_ACCURACY)).first()[0] if shares else None
-    return Replay(timed, sum(((second > cut).cast("int") for cut in cuts or ()), F.lit(0)), closing_rows)
+    shares = array_literal((step / _MOST_BATCHES for step in range(_MOST_BATCHES)), DoubleType())
+    n_rows, marks = timed.agg(F.count("*"), F.percentile_approx(second, shares, _MOST_BATCHES)).first()
+    n_batches = max(n_batches, math.ceil(n_rows / ROWS_PER_TASK / shuffle_partitions(rows.sparkSession)))
+    cuts = {marks[_MOST_BATCHES * position // n_batches] for position in range(1, n_batches)} if n_rows else ()
+    return Replay(timed, sum(((second > cut).cast("int") for cut in cuts), F.lit(0)), closing_rows)
 
 
 def final_flush(readings: DataFrame, rule: AlertRule = STANDARD_RULE, grid: TickGrid = STANDARD_GRID) -> DataFrame:
