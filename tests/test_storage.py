@@ -43,7 +43,7 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
 
 
 def test_upserts_and_deletes_survive_compaction(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(tables, "MAX_COMMITS_PER_DAY", 2)
     loads = [{1: 1.0, 2: 2.0}, {}, {1: None, 3: 3.0}, {2: 2.5}, {1: 1.5, 3: None}]
     expected = {}
     for number, changes in enumerate(loads):
@@ -53,7 +53,7 @@ def test_upserts_and_deletes_survive_compaction(spark, table, monkeypatch):
         assert dict(rows_of(table.read().drop("time"))) == expected
     reopened = KeyedTable(spark, table.path, SCHEMA, table.key, "time")
     assert reopened.has("load-0") and reopened.has("load-1") and not reopened.has("load-5")
-    assert reopened.versions().count() == len(expected)
+    assert rows_of(reopened.versions().groupBy("key").count()) == [(1, 1), (2, 2), (3, 2)]
     assert reopened.history().count() == sum(map(len, loads))
 
 

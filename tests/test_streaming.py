@@ -124,6 +124,14 @@ def test_a_replayed_batch_replaces_its_report_and_repeats_no_alert(spark, tmp_pa
     assert rows_of(batch_counts(read_batch_reports(spark, f"{tmp_path}/out/reports"))) == [(1, 3, 2, 1)]
 
 
+def test_a_monitor_does_not_resume_under_another_window_length(spark, tmp_path):
+    arguments = (spark, f"{tmp_path}/feed", f"{tmp_path}/out")
+    for rule in (AlertRule(), AlertRule(threshold=110)):
+        monitor.start_monitor(*arguments, rule, DRAIN).awaitTermination()
+    with pytest.raises(ValueError, match="was started with window_seconds=120"):
+        monitor.start_monitor(*arguments, AlertRule(window_seconds=60), DRAIN)
+
+
 def test_every_reading_is_either_counted_or_quarantined(spark, tmp_path):
     counted = []
 

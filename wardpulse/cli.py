@@ -172,7 +172,7 @@ def _parser() -> ArgumentParser:
         own.description = run.__doc__
         own.set_defaults(run=run)
         for positional in positionals:
-            own.add_argument(positional)
+            own.add_argument(positional, type=lambda text: text.rstrip("/"))
         return own
 
     rule, grid = _rule_options(), _grid_options()
@@ -213,6 +213,7 @@ def _rule_options() -> ArgumentParser:
     add("--watermark-seconds", type=int, default=STANDARD_RULE.watermark_seconds, help="wait for late readings")
     add("--threshold", type=float, default=STANDARD_RULE.threshold, help="a higher window average is a breach")
     add("--consecutive", type=int, default=STANDARD_RULE.consecutive, help="adjacent breaches that make an alert")
+    add("--decimals", type=int, help="sum rates of this many decimals exactly")
     return options
 
 
@@ -227,7 +228,7 @@ def _grid_options() -> ArgumentParser:
 
 
 def _rule(args: Namespace) -> AlertRule:
-    return AlertRule(args.window_seconds, args.watermark_seconds, args.threshold, args.consecutive)
+    return AlertRule(args.window_seconds, args.watermark_seconds, args.threshold, args.consecutive, args.decimals)
 
 
 def _grid(args: Namespace) -> TickGrid:

@@ -21,7 +21,7 @@ from wardpulse.sources.ticks import watch_tick_files
 from wardpulse.storage.outputs import append_batch
 from wardpulse.storage.scratch import cached
 from wardpulse.streaming.quarantine import quarantine_batch
-from wardpulse.streaming.queries import BatchHandler, append_to_files, for_each_batch
+from wardpulse.streaming.queries import BatchHandler, append_to_files, for_each_batch, pin_rule
 from wardpulse.streaming.windows import judged_windows, sustained_alerts
 
 log = logging.getLogger(__name__)
@@ -65,6 +65,7 @@ def start_monitor(
         on_batch: Also gets each such batch: its windows, with ``is_breach`` and ``is_alert``, and its number.
         keep_late: Keep the readings that come too late for their window under ``late``.
     """
+    pin_rule(spark, output_dir, rule)
     stream = watch_tick_files(spark, readings) if isinstance(readings, str) else readings
     output = judged_windows(stream, rule)
     if keep_late:
@@ -90,6 +91,7 @@ def start_alert_log(
     readings: DataFrame, output_dir: str, rule: AlertRule = STANDARD_RULE, trigger_seconds: int | None = TRIGGER_SECONDS
 ) -> StreamingQuery:
     """Start or resume a leaner monitor that only appends to the CSV log under ``output_dir/alerts``."""
+    pin_rule(readings.sparkSession, output_dir, rule)
     lines = alert_log_fields(as_logged(sustained_alerts(readings, rule)))
     checkpoint = f"{output_dir}/{CHECKPOINT}"
     return append_to_files(lines, f"{output_dir}/{ALERTS}", checkpoint, trigger_seconds, "csv", header=True)

@@ -5,14 +5,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardpulse.operators.pooling import parse_rate_cells, pool_readings
-from wardpulse.operators.profiles import describe_profile, readings_profile
+from wardpulse.operators.profiles import describe_profile, profile_measures
 from wardpulse.settings import POOL_SIZE
 from wardpulse.sinks.csv_files import write_readings_csv
-from wardpulse.sources.csv_lines import read_pooled_readings
 from wardpulse.sources.workbooks import ACCEPTED, extract_cells, read_workbooks, workbook_verdicts
 from wardpulse.storage.outputs import current_edition, replacing
 from wardpulse.storage.scratch import materialize
@@ -62,10 +61,12 @@ def prepare_readings(
         log.warning(complaint)
 
     accepted = cells.join(rejected, "workbook_id", "left_anti") if n_rejected else cells
+    pooled, written = pool_readings(accepted, ["workbook_id", "source_row"], pool_size), Observation()
+    # Patients are numbered from 1 without gaps, so the profile can be taken while the rows are written.
+    measures = profile_measures(n_patients=F.coalesce(F.max("patient_id"), F.lit(0)))
     with replacing(spark, f"{output_dir}/{READINGS}") as draft:
-        write_readings_csv(pool_readings(accepted, ["workbook_id", "source_row"], pool_size), draft)
-    readings_path = current_edition(spark, f"{output_dir}/{READINGS}")
-    profile = readings_profile(read_pooled_readings(spark, readings_path)).first()
+        write_readings_csv(pooled.observe(written, *measures), draft)
+    readings_path, profile = current_edition(spark, f"{output_dir}/{READINGS}"), Row(**written.get)
     log.info("Wrote %s: %s", readings_path, describe_profile(profile))
     return Preparation(readings_path, profile, rejected)
 

@@ -9,7 +9,7 @@ from wardpulse import schemas
 from wardpulse.settings import STANDARD_RULE, TRIGGER_SECONDS, AlertRule, require
 from wardpulse.storage import files
 from wardpulse.streaming import alarms, live_tables, status_board, windows
-from wardpulse.streaming.queries import append_to_files
+from wardpulse.streaming.queries import append_to_files, pin_rule
 
 # Jobs that append each row once.
 _LOGS = {
@@ -37,6 +37,7 @@ def start_stream_job(
 ) -> StreamingQuery:
     """Start or resume one of ``STREAM_JOBS``. It writes to ``output_dir/rows`` and keeps its checkpoint beside that."""
     require(job in STREAM_JOBS, f"job must be one of {', '.join(STREAM_JOBS)}")
+    pin_rule(spark, output_dir, rule)
     files.make_folder(spark, readings_dir)
     readings = spark.readStream.schema(schemas.RECORDED_READING).parquet(readings_dir, recursiveFileLookup=True)
     rows, checkpoint = f"{output_dir}/rows", f"{output_dir}/checkpoint"

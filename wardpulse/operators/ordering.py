@@ -24,6 +24,9 @@ SAMPLE_EVERY = 128
 SAMPLES_PER_RANGE = 64
 MIN_SAMPLES_PER_RANGE = 8
 MAX_SAMPLES = 1 << 20
+# Beyond a few ranges, none is made smaller than this.
+FEW_RANGES = 8
+SMALL_RANGE_ROWS = 50_000
 
 _RANGE = "_range"
 
@@ -79,22 +82,23 @@ def _leaf_fields(schema: StructType, prefix: str = "") -> Iterator[str]:
             yield prefix + field.name
 
 
-def _sample_cuts(rows: DataFrame, sort_key: list[str]) -> list[Row]:
+def _sample_cuts(rows: DataFrame, sort_key: list[str]) -> list[tuple]:
     """Pick fewer sort keys than there are shuffle partitions, evenly spaced in a bounded hash sample."""
     most_ranges = shuffle_partitions(rows.sparkSession)
     draw = F.xxhash64(*sort_key)
     sample = (
         rows.where(F.pmod(draw, SAMPLE_EVERY) == 0)
         .groupBy(F.pmod(F.hash(draw), min(most_ranges * SAMPLES_PER_RANGE, MAX_SAMPLES)).alias("seat"))
-        .agg(*(F.min_by(name, draw) for name in sort_key))
+        .agg(*(F.min_by(name, draw) for name in sort_key), F.count("*"))
         .drop("seat")
     )
     drawn = sorted(sample.collect())
-    n_ranges = min(most_ranges, len(drawn) // MIN_SAMPLES_PER_RANGE + 1)
-    return [drawn[len(drawn) * position // n_ranges] for position in range(1, n_ranges)]
+    n_rows = SAMPLE_EVERY * sum(seat[-1] for seat in drawn)
+    n_ranges = min(most_ranges, len(drawn) // MIN_SAMPLES_PER_RANGE + 1, max(n_rows // SMALL_RANGE_ROWS, FEW_RANGES))
+    return [drawn[len(drawn) * position // n_ranges][:-1] for position in range(1, n_ranges)]
 
 
-def _with_range(rows: DataFrame, sort_key: list[str], cuts: list[Row]) -> DataFrame:
+def _with_range(rows: DataFrame, sort_key: list[str], cuts: list[tuple]) -> DataFrame:
     """Add the number of cuts at or before each row: a binary search, unrolled so that it stays in generated code."""
     kinds = [field.dataType for field in rows.select(*sort_key).schema]
     cut_fields = [(F.col(name), array_literal(values, kind)) for name, values, kind in zip(sort_key, zip(*cuts), kinds)]
@@ -110,7 +114,7 @@ def _with_range(rows: DataFrame, sort_key: list[str], cuts: list[Row]) -> DataFr
 
 
 def _carried_over(
-    ranged: DataFrame, key: str | None, cuts: list[Row], sums: Mapping[str, Column], maxima: Mapping[str, Column]
+    ranged: DataFrame, key: str | None, cuts: list[tuple], sums: Mapping[str, Column], maxima: Mapping[str, Column]
 ) -> dict[str, Column]:
     """For each total, what a row's key has gathered in earlier ranges; null if nothing."""
     if not cuts:

@@ -18,12 +18,17 @@ PATIENT_SKETCH_BITS = 14
 
 def readings_profile(readings: DataFrame, threshold: float = STANDARD_RULE.threshold) -> DataFrame:
     """One row: the exact numbers of readings and patients, the mean rate, and the percent above ``threshold``."""
-    return readings.agg(
+    return readings.agg(*profile_measures(F.count_distinct("patient_id"), threshold))
+
+
+def profile_measures(n_patients: Column, threshold: float = STANDARD_RULE.threshold) -> list[Column]:
+    """The four aggregates of a profile, given the one that counts patients."""
+    return [
         F.count("*").alias("n_readings"),
-        F.count_distinct("patient_id").alias("n_patients"),
+        n_patients.alias("n_patients"),
         F.avg("heart_rate").alias("mean_hr"),
         _percent_above(threshold).alias("pct_above"),
-    )
+    ]
 
 
 def describe_profile(profile: Row, threshold: float = STANDARD_RULE.threshold) -> str:

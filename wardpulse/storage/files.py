@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 import time
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -54,19 +56,28 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"Could not create {folder}")
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    system, location = _resolve(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
-    make_folder(spark, folder)
-    system.deleteOnExit(location)
+class OwnFolder:
+    """A folder under a new, unique name in ``parent``. These are the only paths that the library ever removes."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._spark = spark
+        self.path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the calling job created earlier in the same run."""
-    system, location = _resolve(spark, folder)
-    system.delete(location, True)
+    def keep_until_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        make_folder(self._spark, self.path)
+        system, location = _resolve(self._spark, self.path)
+        system.deleteOnExit(location)
+
+    def move_to(self, target: str) -> None:
+        """Give the folder its final name, which must not exist yet."""
+        rename(self._spark, self.path, target)
+        self.path = target
+
+    def remove(self) -> None:
+        """Remove the folder and all in it."""
+        system, location = _resolve(self._spark, self.path)
+        system.delete(location, True)
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import posixpath
 import re
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
@@ -20,6 +19,7 @@ from wardpulse.storage import files
 
 EDITION = "edition"
 BATCH = "batch"
+DRAFT = ".draft"
 
 
 def numbered(folder: str, kind: str, number: int) -> str:
@@ -36,12 +36,12 @@ def last_number(spark: SparkSession, folder: str, kind: str) -> int:
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to ``target`` if the block succeeds."""
-    draft = posixpath.join(posixpath.dirname(target.rstrip("/")), f".draft-{uuid.uuid4().hex}")
+    draft = files.OwnFolder(spark, posixpath.dirname(target.rstrip("/")), DRAFT)
     try:
-        yield draft
-        files.rename(spark, draft, target)
+        yield draft.path
+        draft.move_to(target)
     except Exception:
-        files.remove_own_folder(spark, draft)
+        draft.remove()
         raise
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -21,9 +20,9 @@ SPLITTABLE = {"parquet.block.row.count.limit": "131072"}
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = f"{_shared_root(spark).rstrip('/')}/wardpulse-{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    folder = files.OwnFolder(spark, _shared_root(spark), f"wardpulse-{label}")
+    folder.keep_until_exit()
+    return folder.path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

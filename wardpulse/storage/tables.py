@@ -13,11 +13,11 @@ from wardpulse.functions.times import DAY, slot_of
 from wardpulse.storage import files
 from wardpulse.storage.outputs import no_rows, publishing
 
-COMPACT_EVERY = 64
+MAX_COMMITS_PER_DAY = 64
 # Up to this many 8-byte key fingerprints are broadcast, to drop stored rows before they are shuffled.
 MAX_BROADCAST_KEYS = 2_000_000
 
-_SNAPSHOT = "snapshot"
+_COMPACTION = "compaction"
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,8 @@ class KeyedTable:
 
     A load writes only the rows that it changes, to ``commit=N/load=NAME/day=D``, and a reader takes each
     key's newest version. The folder names record which loads are in, so a load that comes twice can be
-    skipped, and they let a lookup read only the days it needs. Every ``COMPACT_EVERY`` loads the current
-    rows are written as a snapshot from which readers start.
+    skipped, and they let a lookup read only the days it needs. A day that has gathered many commits is
+    compacted into one, and the other days are left alone.
 
     Args:
         spark: The session.
@@ -62,47 +62,38 @@ class KeyedTable:
         self._values = [name for name in self.schema.names if name not in self.key]
         self._day = slot_of(F.col(time), DAY) if time else F.lit(0)
         self._is_deleted = F.lit(False) if is_deleted is None else is_deleted
-        self._known_loads: dict[int, str] = {}
-        self._next_commit = 0
+        self._loads: list[str] = []
+        self._folders_by_day: dict[int, list[str]] = {}
 
     def has(self, load: str) -> bool:
         """Tell whether ``load`` has been committed."""
-        return load in self._loads().values()
+        self._catch_up()
+        return load in self._loads
 
     def commit(self, load: str, rows: DataFrame) -> None:
         """Insert or replace ``rows``, at most one per key, all at once."""
         self._write(load, rows)
-        if len(self._current_commits()) > COMPACT_EVERY:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, so that readers need no earlier commit."""
-        self._write(_SNAPSHOT, self.read())
+        if crowded := [day for day, folders in self._folders_by_day.items() if len(folders) > MAX_COMMITS_PER_DAY]:
+            self._write(_COMPACTION, self._newest(self._scan_days(crowded)))
 
     def read(self, keys: KeySet | None = None) -> DataFrame:
         """Return the current rows: all of them, or those for ``keys`` and perhaps a few more."""
-        return (
-            self.versions(keys)
-            .groupBy(*self.key)
-            .agg(*(F.max_by(name, "commit").alias(name) for name in self._values))
-            .where(~self._is_deleted)
-            .select(*self.schema.names)
-        )
+        return self._newest(self.versions(keys)).where(~self._is_deleted)
 
     def versions(self, keys: KeySet | None = None) -> DataFrame:
         """Like ``read``, but return each version with its ``commit``. That spares an insert-only table the shuffle."""
-        versions = self._scan(self._current_commits())
-        if keys is not None:
-            versions = versions.where(F.col("day").isin(list(keys.days)))
-            if keys.at_most <= MAX_BROADCAST_KEYS:
-                wanted = F.broadcast(keys.rows.select(self._fingerprint().alias("wanted")))
-                versions = versions.join(wanted, self._fingerprint() == F.col("wanted"), "left_semi")
-        return versions.select(*self.schema.names, "commit")
+        versions = self._scan_days(keys.days if keys else None)
+        if keys is None or keys.at_most > MAX_BROADCAST_KEYS:
+            return versions
+        fingerprint = F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.key))
+        wanted = F.broadcast(keys.rows.select(fingerprint.alias("wanted")))
+        return versions.join(wanted, fingerprint == F.col("wanted"), "left_semi")
 
     def history(self) -> DataFrame:
         """Return every version that any load wrote, deletions included."""
-        commits = [number for number, load in self._loads().items() if load != _SNAPSHOT]
-        return self._scan(commits).select(*self.schema.names)
+        self._catch_up()
+        commits = [number for number, load in enumerate(self._loads) if load != _COMPACTION]
+        return self._scan([f"{self.path}/commit={number}" for number in commits]).drop("commit")
 
     def keys_of(self, rows: DataFrame) -> KeySet:
         """Measure ``rows`` for a lookup, in one pass over their time column."""
@@ -114,31 +105,35 @@ class KeyedTable:
         stored = self.read(keys).select(*self.key, F.struct(*self._values).alias("stored"))
         return rows.join(stored.hint("merge"), self.key, "left")
 
-    def _fingerprint(self) -> Column:
-        return F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.key))
-
-    def _loads(self) -> dict[int, str]:
-        """Each commit's load by commit number. Commits never change, so each is listed only once."""
-        while paths := files.glob(self.spark, f"{self.path}/commit={self._next_commit or '*'}/load=*"):
-            for path in paths:
-                number, load = (folder.partition("=")[2] for folder in path.split("/")[-2:])
-                self._known_loads[int(number)] = load
-                self._next_commit = max(self._next_commit, int(number) + 1)
-        return self._known_loads
-
-    def _current_commits(self) -> range:
-        snapshots = [number for number, load in self._loads().items() if load == _SNAPSHOT]
-        return range(max(snapshots, default=0), self._next_commit)
+    def _catch_up(self) -> None:
+        """Take note of new commits. Commits never change, so each is listed only once."""
+        while loads := files.glob(self.spark, f"{self.path}/commit={len(self._loads)}/load=*"):
+            load = loads[0].rpartition("=")[2]
+            for name in files.list_names(self.spark, loads[0]):
+                folders = self._folders_by_day.setdefault(int(name.removeprefix("day=")), [])
+                if load == _COMPACTION:
+                    folders.clear()
+                folders.append(f"{loads[0]}/{name}")
+            self._loads.append(load)
 
     def _write(self, load: str, rows: DataFrame) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema), self._day.alias("day"))
-        target = f"{self.path}/commit={max(self._loads(), default=-1) + 1}"
-        with publishing(self.spark, target) as draft:
+        self._catch_up()
+        with publishing(self.spark, f"{self.path}/commit={len(self._loads)}") as draft:
             typed.write.partitionBy("day").parquet(f"{draft}/load={load}")
+        self._catch_up()
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest = versions.groupBy(*self.key).agg(*(F.max_by(name, "commit").alias(name) for name in self._values))
+        return newest.select(*self.schema.names)
+
+    def _scan_days(self, days: Collection[int] | None) -> DataFrame:
+        self._catch_up()
+        wanted = self._folders_by_day if days is None else days
+        return self._scan([folder for day in wanted for folder in self._folders_by_day.get(day, ())])
 
-    def _scan(self, commits: Sequence[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("commit", "long").add("load", "string").add("day", "long")
-        if not commits:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("commit", "long")
+        if not folders:
             return no_rows(self.spark, schema)
-        folders = (f"{self.path}/commit={number}" for number in commits)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)

@@ -22,7 +22,7 @@ from wardpulse.operators.rules import RuleSet, sum_windows
 from wardpulse.operators.windows import placed
 from wardpulse.settings import AlertRule
 from wardpulse.storage import files
-from wardpulse.storage.outputs import BATCH, append_batch, numbered, publishing, read_published
+from wardpulse.storage.outputs import BATCH, DRAFT, append_batch, numbered, read_published
 from wardpulse.storage.scratch import cached
 from wardpulse.streaming.queries import for_each_batch
 
@@ -40,7 +40,7 @@ def start_rule_monitor(
     rule_set, carry_dir = RuleSet(rules), f"{output_dir}/carried"
     closes_at = (F.col("slot") + 1) * F.col("window_seconds") + F.col("watermark_seconds")
     needed_until = closes_at + F.col("window_seconds").cast("long") * (rule_set.longest_run - 1)
-    own_carries: deque[str] = deque()
+    own_carries: deque[files.OwnFolder] = deque()
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         spark = batch.sparkSession
@@ -53,12 +53,13 @@ def start_rule_monitor(
             newest = windows.agg(F.greatest(F.max("newest"), F.lit(newest_before))).first()[0]
             alerts = as_logged(rule_set.alerts(windows, is_due=closes_at.between(newest_before + 1, newest)))
             append_batch(spark, f"{output_dir}/alerts", batch_no, alerts.write.parquet)
-            with publishing(spark, carry) as draft:
-                windows.where(needed_until > newest).write.parquet(draft)
-                files.write_note(spark, f"{draft}/{_NEWEST}", str(newest))
-        own_carries.append(carry)
+            draft = files.OwnFolder(spark, carry_dir, DRAFT)
+            windows.where(needed_until > newest).write.parquet(draft.path)
+        files.write_note(spark, f"{draft.path}/{_NEWEST}", str(newest))
+        draft.move_to(carry)
+        own_carries.append(draft)
         if len(own_carries) > 2:
-            files.remove_own_folder(spark, own_carries.popleft())
+            own_carries.popleft().remove()
 
     return for_each_batch(placed(readings), handle, f"{output_dir}/checkpoint", trigger_seconds)
 
