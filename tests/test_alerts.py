@@ -58,6 +58,13 @@ def test_only_blind_windows_count_as_a_gap(spark):
     assert rows_of(found) == [(4, 0, 240, 1, 1, 130.0), (9, 0, 240, 1, 0, 110.0), (10, 0, 240, 1, 0, 110.0)]
 
 
+def test_an_artifact_in_either_window_can_carry_an_alert(spark):
+    rows = readings(spark, [(1, 200, 0), (1, 80, 30), (1, 110, 120), (1, 200, 130), (1, 110, 240), (1, 200, 360)])
+    artifacts = rows.where("heart_rate = 200")
+    found = review.artifact_driven_alerts(rows, artifacts.union(artifacts))
+    assert rows_of(found) == [(1, 120, 2, 155.0, 110.0), (1, 360, 1, 200.0, None)]
+
+
 def test_a_reading_is_held_for_under_two_minutes(spark):
     ticks = series.resample_to_ticks(readings(spark, [(1, 60, 0), (1, 61, 0), (1, 70, 150.5), (1, 80, 210)]))
     assert [row[1:3] for row in rows_of(ticks)] == [

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, awkward_tables, readings, rows_of, write_tables
 from tests.compare import assert_same_rows, run_sql
 from wardpulse.models import artifacts, baselines, clusters, early_warning, kernels, regimes
+from wardpulse.operators.alerts import sustained_alerts
 from wardpulse.plans import learning, shared_sql
 from wardpulse.sources.tables import load_readings, load_table
 
@@ -102,6 +103,16 @@ def test_held_out_verdicts_do_not_change_a_score(spark, data_root):
     np.testing.assert_allclose(*map(rows_of, scores), atol=1e-6)
 
 
+def test_artifact_driven_alerts_are_those_missing_from_the_cleaned_readings(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    recorded = load_readings(spark, data_dir)
+    cleaned = recorded.join(learning.artifact_classifier(spark, data_dir).where("score > 0.5"), "reading_id", "anti")
+    before, after = ({row[::2] for row in rows_of(sustained_alerts(rows))} for rows in (recorded, cleaned))
+    found = rows_of(learning.artifact_driven_alerts(spark, data_dir))
+    assert [row[:2] for row in found] == sorted(before - after)
+    assert min(row[2] for row in found) > 0
+
+
 def test_clusters_are_tight_and_settled(spark, sample_dir):
     patients = checked(spark, learning.patient_clusters, sample_dir)
     traits = patients[list(clusters.TRAITS)]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import QueryProgressEvent
 
 from tests.builders import drop_tick_file, readings, rows_of, text_under
 from tests.cases import EDGE_ALERTS, EDGE_READINGS
@@ -20,6 +21,7 @@ from wardpulse.sources.ticks import watch_tick_files
 from wardpulse.storage.outputs import current_edition, read_published
 from wardpulse.storage.tables import KeyedTable
 from wardpulse.streaming import alarms, live_tables, replay, rules, status_board, windows
+from wardpulse.streaming.progress import ProgressLog
 from wardpulse.streaming.quarantine import read_summary
 from wardpulse.streaming.queries import DRAIN, append_to_files, for_each_batch, unless_empty
 
@@ -58,6 +60,15 @@ def test_a_reading_counts_while_its_window_is_open(spark, tmp_path):
     }
 
 
+def test_dropped_readings_are_logged(spark, tmp_path, caplog):
+    feed = replay.by_delivery(readings(spark, [(1, 70, 400)], [(1, 70, 410)], [(1, 200, 30)]))
+    query = append_to_files(windows.closed_windows(feed.stream()), f"{tmp_path}/rows", f"{tmp_path}/checkpoint", DRAIN)
+    query.awaitTermination()
+    for progress in query.recentProgress:
+        ProgressLog().onQueryProgress(QueryProgressEvent(progress))
+    assert [line for line in caplog.messages if "late" in line] == ["Batch 2 dropped at least 1 late reading(s)"]
+
+
 def test_closed_windows_leave_the_state(spark, tmp_path):
     feed = readings(spark, EDGE_READINGS)
     stream = windows.judged_windows(replay.by_delivery(feed, replay.final_flush(feed)).stream())

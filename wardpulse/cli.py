@@ -12,6 +12,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse import plans
 from wardpulse.jobs import deliveries
@@ -31,6 +32,7 @@ from wardpulse.sources.tables import read_rules, with_origin
 from wardpulse.sources.ticks import watch_tick_files
 from wardpulse.storage import files
 from wardpulse.storage.outputs import replacing
+from wardpulse.streaming.progress import ProgressLog
 from wardpulse.streaming.queries import DRAIN
 from wardpulse.streaming.rules import start_rule_monitor
 
@@ -84,20 +86,19 @@ def _monitor(args: Namespace) -> None:
     spark, rule = build_session(), _rule(args)
     readings = watch_tick_files(spark, args.feed, args.max_files_per_batch)
     on_batch = partial(show_batch, rule=rule, limit=args.show) if args.show else None
-    start_monitor(spark, readings, args.output, rule, _trigger(args), on_batch, args.keep_late).awaitTermination()
+    _follow(start_monitor, spark, readings, args.output, rule, _trigger(args), on_batch, args.keep_late)
 
 
 def _monitor_rules(args: Namespace) -> None:
     """Watch a folder of JSON slices under all the rules of a Parquet table."""
     spark = build_session()
     rules = read_rules(_read_parquet(args.rules, "rule table"))
-    start_rule_monitor(watch_tick_files(spark, args.feed), rules, args.output, _trigger(args)).awaitTermination()
+    _follow(start_rule_monitor, watch_tick_files(spark, args.feed), rules, args.output, _trigger(args))
 
 
 def _stream(args: Namespace) -> None:
     """Watch a folder of Parquet readings, and keep a log or table such as alarms or the status board."""
-    query = start_stream_job(build_session(), args.job, args.readings, args.output, _rule(args), _trigger(args))
-    query.awaitTermination()
+    _follow(start_stream_job, build_session(), args.job, args.readings, args.output, _rule(args), _trigger(args))
 
 
 def _report(args: Namespace) -> None:
@@ -235,6 +236,15 @@ def _grid(args: Namespace) -> TickGrid:
     return TickGrid(args.base_time, args.tick_seconds, args.flush_gap_seconds, args.flush_rate)
 
 
+def _follow(start: Callable[..., StreamingQuery], *arguments) -> None:
+    streams, listener = build_session().streams, ProgressLog()
+    streams.addListener(listener)
+    try:
+        start(*arguments).awaitTermination()
+    finally:
+        streams.removeListener(listener)
+
+
 def _trigger(args: Namespace) -> int | None:
     return DRAIN if args.drain else args.trigger_seconds
 

@@ -22,6 +22,7 @@ _LOGS = {
 # Jobs that keep a keyed table up to date.
 _TABLES = {
     "live-windows": (live_tables.live_window_table, live_tables.start_window_upserts),
+    "notifications": (live_tables.notification_table, live_tables.start_notifications),
     "board": (status_board.status_table, status_board.start_status_board),
 }
 STREAM_JOBS = (*_LOGS, *_TABLES, "unique")

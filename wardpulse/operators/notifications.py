@@ -16,17 +16,28 @@ from pyspark.sql import functions as F
 from wardpulse.operators.alerts import ends_run
 from wardpulse.operators.timeline import in_blocks
 from wardpulse.operators.windows import slot_windows, window_start
-from wardpulse.settings import STANDARD_RULE, AlertRule, require
+from wardpulse.settings import COOLDOWN_SECONDS, STANDARD_RULE, AlertRule, require
 
 
-def alert_notifications(readings: DataFrame, rule: AlertRule = STANDARD_RULE, cooldown_seconds: int = 600) -> DataFrame:
+def alert_notifications(
+    readings: DataFrame, rule: AlertRule = STANDARD_RULE, cooldown_seconds: int = COOLDOWN_SECONDS
+) -> DataFrame:
     """One row per alert that comes at least ``cooldown_seconds`` after the last one sent for its patient.
 
     ``n_held`` counts the alerts that are held back before the next is sent.
     """
+    return notify(slot_windows(readings, rule).where("is_breach"), rule, cooldown_slots(rule, cooldown_seconds))
+
+
+def cooldown_slots(rule: AlertRule, cooldown_seconds: int) -> int:
+    """Return how many windows after a notification the next may be sent."""
     require(cooldown_seconds > 0, "cooldown_seconds must be positive")
-    wait = math.ceil(cooldown_seconds / rule.window_seconds)
-    blocks = _alerts_by_block(readings, rule, wait)
+    return math.ceil(cooldown_seconds / rule.window_seconds)
+
+
+def notify(breaches: DataFrame, rule: AlertRule, wait: int) -> DataFrame:
+    """Find the alerts among breaches given as ``patient_id`` and ``slot``, and keep those ``wait`` slots apart."""
+    blocks = _alerts_by_block(breaches, rule, wait)
 
     def decide(sent: Column, alert: Column) -> Column:
         free_at = F.coalesce(F.try_element_at(sent, F.lit(-1))["slot"] + wait, F.col("free_at"))
@@ -40,15 +51,13 @@ def alert_notifications(readings: DataFrame, rule: AlertRule = STANDARD_RULE, co
     )
 
 
-def _alerts_by_block(readings: DataFrame, rule: AlertRule, wait: int) -> DataFrame:
+def _alerts_by_block(breaches: DataFrame, rule: AlertRule, wait: int) -> DataFrame:
     """Each block's alerts in time order, each with the number that it would hold back if it were sent."""
-    breaches, is_own = in_blocks(
-        slot_windows(readings, rule).where("is_breach"), before=rule.consecutive - 1, after=wait - 1
-    )
+    blocked, is_own = in_blocks(breaches, before=rule.consecutive - 1, after=wait - 1)
     timeline = Window.partitionBy("patient_id", "block").orderBy("slot")
     in_order = F.sort_array(F.collect_list(F.struct("slot", "n_held")))
     return (
-        breaches.withColumn("is_alert", ends_run(F.col("is_breach"), rule.consecutive, timeline))
+        blocked.withColumn("is_alert", ends_run(F.lit(True), rule.consecutive, timeline))
         .where("is_alert")
         .withColumn("n_held", F.count("*").over(timeline.rangeBetween(0, wait - 1)) - 1)
         .where(is_own)

@@ -9,7 +9,7 @@ from wardpulse.functions.numbers import exceeds, finite_or_null, is_number
 from wardpulse.functions.times import slot_start
 from wardpulse.operators.alerts import ends_run
 from wardpulse.operators.timeline import adjacent, in_blocks, with_neighbours
-from wardpulse.operators.windows import slot_windows, window_start
+from wardpulse.operators.windows import average, slot_windows, window_start
 from wardpulse.settings import STANDARD_RULE, AlertRule, require
 
 
@@ -88,6 +88,34 @@ def spike_driven_alerts(readings: DataFrame, rule: AlertRule = STANDARD_RULE) ->
     )
 
 
+def artifact_driven_alerts(readings: DataFrame, artifacts: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
+    """Alerts that would not fire without the readings whose ``reading_id`` is in ``artifacts``.
+
+    ``n_artifacts`` counts those readings in the alert's windows, and ``clean_avg_hr`` is the last window's
+    average without them.
+    """
+    flags = artifacts.select("reading_id", F.lit(True).alias("is_artifact")).distinct()
+    windows = slot_windows(
+        readings.join(flags, "reading_id", "left"),
+        rule,
+        clean_avg_hr=average(F.when(F.col("is_artifact").isNull(), F.col("heart_rate")), rule),
+        n_artifacts=F.count("is_artifact"),
+    )
+
+    def verdicts(timeline: WindowSpec) -> dict[str, Column]:
+        return {
+            "is_alert": ends_run(F.col("is_breach"), rule.consecutive, timeline),
+            "holds_up": ends_run(exceeds(F.col("clean_avg_hr"), rule.threshold), rule.consecutive, timeline),
+            "n_artifacts": F.sum("n_artifacts").over(timeline.rangeBetween(1 - rule.consecutive, 0)),
+        }
+
+    return (
+        with_neighbours(windows.where("is_breach"), ["patient_id"], verdicts, before=rule.consecutive - 1)
+        .where("is_alert AND NOT holds_up")
+        .select("patient_id", window_start(rule).alias("curr_window_start"), "n_artifacts", "avg_hr", "clean_avg_hr")
+    )
+
+
 def runs_broken_by_gaps(readings: DataFrame, rule: AlertRule = STANDARD_RULE, max_blind: int = 5) -> DataFrame:
     """Pairs of breaches with up to ``max_blind`` windows between them, none of which has a usable average."""
     slot, previous = F.col("slot"), F.col("previous")

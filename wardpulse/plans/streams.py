@@ -67,6 +67,14 @@ def stream_alarm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(alarms.alarm_changes(feed.stream()), folder)
 
 
+def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live alerts that staff are paged for, at most one per patient in ten minutes, across batch borders."""
+    folder, feed = scratch_folder(spark, "notifications"), _in_time_order(spark, data_dir)
+    table = live_tables.notification_table(spark, f"{folder}/table")
+    live_tables.start_notifications(feed.stream(), table, f"{folder}/checkpoint", DRAIN).awaitTermination()
+    return table.versions().drop("commit")
+
+
 def stream_silent_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell of usable readings that was followed by over four minutes of silence."""
     return _drain(alarms.silences(_in_time_order(spark, data_dir).stream()))

@@ -1,5 +1,6 @@
 """The results of the stream queries, stated in DuckDB SQL."""
 
+from wardpulse.plans.alerting_sql import ALERT_NOTIFICATIONS, SUSTAINED_ALERTS
 from wardpulse.plans.shared_sql import (
     ALERT_LOG_FIELDS,
     DELIVERED,
@@ -42,6 +43,11 @@ changes AS (
 SELECT patient_id, {at("changed_s")} AS changed_at, change_kind, {at("first_s")} AS run_start, n_windows
 FROM changes WHERE (changed_s + 240) * 1000000 <= {_NEWEST_US}"""
 
+STREAM_NOTIFICATIONS = f"""WITH {READINGS}
+SELECT patient_id, curr_window_start, avg_hr
+FROM ({ALERT_NOTIFICATIONS}) JOIN ({SUSTAINED_ALERTS}) USING (patient_id, curr_window_start)
+WHERE epoch_us(curr_window_start) + (120 + 240) * 1000000 <= {_NEWEST_US}"""
+
 STREAM_SILENT_PATIENTS = f"""WITH {READINGS},
 times AS (SELECT patient_id, us, count(*) AS n FROM readings WHERE isfinite(heart_rate) GROUP BY ALL),
 gaps AS (SELECT *, us - lag(us) OVER (PARTITION BY patient_id ORDER BY us) > 240000000 AS is_break FROM times),

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 POOL_SIZE = 30
 TRIGGER_SECONDS = 5
 PREVIEW_ALERTS = 15
+COOLDOWN_SECONDS = 600
 
 
 def require(condition: bool, message: str) -> None:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardpulse.functions.times import plus_seconds, slot_of
+from wardpulse.operators.alerts import as_logged
+from wardpulse.operators.notifications import cooldown_slots, notify
 from wardpulse.operators.windows import placed, window_start
-from wardpulse.settings import STANDARD_RULE, AlertRule
+from wardpulse.settings import COOLDOWN_SECONDS, STANDARD_RULE, AlertRule
 from wardpulse.storage.tables import KeyedTable
 from wardpulse.streaming.queries import commit_to_table
-from wardpulse.streaming.windows import watermarked_windows
+from wardpulse.streaming.windows import sustained_alerts, watermarked_windows
 
 
 def live_window_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -57,3 +62,36 @@ def start_deduplication(
         )
 
     return commit_to_table(placed(readings), table, checkpoint, trigger_seconds, unseen)
+
+
+def notification_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The insert-only table that ``start_notifications`` fills. Read it with ``versions``."""
+    schema = "patient_id long, curr_window_start timestamp, avg_hr double"
+    return KeyedTable(spark, path, schema, key=["patient_id", "curr_window_start"], time="curr_window_start")
+
+
+def start_notifications(
+    readings: DataFrame,
+    table: KeyedTable,
+    checkpoint: str,
+    trigger_seconds: int | None,
+    rule: AlertRule = STANDARD_RULE,
+    cooldown_seconds: int = COOLDOWN_SECONDS,
+) -> StreamingQuery:
+    """Append to ``table`` each live alert that comes at least ``cooldown_seconds`` after the patient's last one there.
+
+    A batch's alerts are thinned together with the stored notifications just before them, which carries a
+    running cooldown across batches and stops.
+    """
+    wait, start = cooldown_slots(rule, cooldown_seconds), F.col("curr_window_start")
+    slot = slot_of(start, rule.window_seconds)
+    recent_starts = F.array(*(plus_seconds(start, -back * rule.window_seconds) for back in range(wait)))
+
+    def due(alerts: DataFrame) -> DataFrame:
+        firsts = alerts.groupBy("patient_id").agg(F.min(start).alias("curr_window_start"))
+        recent = table.versions(table.keys_of(firsts.withColumn("curr_window_start", F.explode(recent_starts))))
+        candidates = alerts.select(*table.key).union(recent.select(*table.key)).withColumn("slot", slot)
+        return alerts.join(notify(candidates, replace(rule, consecutive=1), wait), table.key, "left_semi")
+
+    alert_stream = as_logged(sustained_alerts(readings, rule))
+    return commit_to_table(alert_stream, table, checkpoint, trigger_seconds, due, keep_batch=True)

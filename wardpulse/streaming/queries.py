@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -80,8 +81,12 @@ def commit_to_table(
     trigger_seconds: int | None,
     changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     output_mode: str = "append",
+    keep_batch: bool = False,
 ) -> StreamingQuery:
-    """Upsert ``changes(batch)`` into ``table`` after every batch. A replayed batch changes nothing."""
+    """Upsert ``changes(batch)`` into ``table`` after every batch. A replayed batch changes nothing.
+
+    Set ``keep_batch`` if the stream is stateful and ``changes`` reads the batch more than once.
+    """
 
     def commit(batch: DataFrame, batch_no: int) -> None:
         load = f"batch-{batch_no}"
@@ -89,7 +94,8 @@ def commit_to_table(
             # Spark saves a batch's state only as its rows are read.
             batch.write.format("noop").mode("append").save()
         else:
-            table.commit(load, changes(batch))
+            with cached(batch) if keep_batch else nullcontext():
+                table.commit(load, changes(batch))
 
     return for_each_batch(stream, commit, checkpoint, trigger_seconds, output_mode)
 
