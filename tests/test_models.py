@@ -142,7 +142,9 @@ def test_baselines_are_the_same_within_a_task_and_by_distributed_passes(spark, m
     assert_same_rows(baselines.patient_baselines(feed).toArrow(), in_task)
 
 
-def test_state_beliefs_equal_a_sum_over_all_paths():
+@pytest.mark.parametrize("sequences_at_once", [1, 2])
+def test_state_beliefs_equal_a_sum_over_all_paths(monkeypatch, sequences_at_once):
+    monkeypatch.setattr(kernels, "MAX_SEQUENCES", sequences_at_once)
     model = regimes.FIRST_GUESS
     values = np.array([[30, 2.0], [1, 1.5], [12, np.nan], [20, 3.5], [22, 0.1]])
     beliefs, moved, log_likelihood = kernels.forward_backward(values, np.array([1, 4]), *astuple(model))

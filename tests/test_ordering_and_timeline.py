@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, rows_of, write_tables
+from wardpulse.operators import ordering
 from wardpulse.operators.ordering import with_preceding, with_row_index
 from wardpulse.operators.timeline import adjacent, runs, with_neighbours
 from wardpulse.plans import feed
@@ -42,6 +43,13 @@ def test_rows_can_be_ordered_by_a_struct_and_come_out_sorted(spark, tiny_blocks)
     assert [(row.number, tuple(row.place)) for row in numbered] == list(enumerate(sorted(places)))
 
 
+def test_a_large_input_gets_more_ranges_than_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_RANGE_ROWS", 10_000)
+    numbered = with_row_index(spark.range(400_000), "number", ["id"])
+    assert 30 < len(partition_sizes(numbered)) < 50
+    assert numbered.where("number != id").isEmpty()
+
+
 def test_a_flood_of_identical_rows_is_spread_over_the_tasks(spark, tmp_path):
     flood = [(1, 7, 80.0, at(0), at(5), 1)] * 60_000
     others = [(n, n % 50, 80.0, at(n), at(n), 1) for n in range(2, 60_000)]

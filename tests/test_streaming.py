@@ -108,7 +108,10 @@ def test_a_stop_between_two_breaches_loses_no_alert(spark, tmp_path, with_report
     assert resume() == EDGE_ALERTS
 
 
-def test_a_replayed_batch_replaces_its_report_and_repeats_no_alert(spark, tmp_path):
+@pytest.mark.parametrize("windows_per_file", [1, 100])
+def test_a_replayed_batch_replaces_its_report_and_repeats_no_alert(spark, tmp_path, monkeypatch, windows_per_file):
+    monkeypatch.setattr("wardpulse.sinks.reports.MAX_WINDOWS_PER_FILE", windows_per_file)
+
     def crash(*_):
         raise RuntimeError("lost after the output was written")
 

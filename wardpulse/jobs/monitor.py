@@ -77,7 +77,7 @@ def start_monitor(
                 quarantine_batch(batch.select("reading.*"), batch_no, f"{output_dir}/{LATE}", rule)
                 windows = batch.where(F.col("reading").isNull()).drop("reading")
             if n_windows := windows.count():
-                alerts = as_logged(as_alerts(windows.where("is_alert"), rule)).coalesce(files_for(n_windows))
+                alerts = as_logged(as_alerts(windows.where("is_alert"), rule)).coalesce(files_for(spark, n_windows))
                 append_batch(spark, f"{output_dir}/{ALERTS}", batch_no, partial(write_alert_log, alerts))
                 write_batch_report(windows, n_windows, f"{output_dir}/{REPORTS}", batch_no, rule)
                 if on_batch:

@@ -24,9 +24,9 @@ SAMPLE_EVERY = 128
 SAMPLES_PER_RANGE = 64
 MIN_SAMPLES_PER_RANGE = 8
 MAX_SAMPLES = 1 << 20
-# Beyond a few ranges, none is made smaller than this.
 FEW_RANGES = 8
-SMALL_RANGE_ROWS = 50_000
+MIN_RANGE_ROWS = 50_000
+MAX_RANGE_ROWS = 20_000_000
 
 _RANGE = "_range"
 
@@ -83,18 +83,22 @@ def _leaf_fields(schema: StructType, prefix: str = "") -> Iterator[str]:
 
 
 def _sample_cuts(rows: DataFrame, sort_key: list[str]) -> list[tuple]:
-    """Pick fewer sort keys than there are shuffle partitions, evenly spaced in a bounded hash sample."""
-    most_ranges = shuffle_partitions(rows.sparkSession)
+    """Pick the sort keys at which ranges start, evenly spaced in a hash sample of bounded size.
+
+    There is one range per shuffle partition, unless that would make them very small or very large.
+    """
+    n_partitions = shuffle_partitions(rows.sparkSession)
     draw = F.xxhash64(*sort_key)
     sample = (
         rows.where(F.pmod(draw, SAMPLE_EVERY) == 0)
-        .groupBy(F.pmod(F.hash(draw), min(most_ranges * SAMPLES_PER_RANGE, MAX_SAMPLES)).alias("seat"))
+        .groupBy(F.pmod(F.hash(draw), min(n_partitions * SAMPLES_PER_RANGE, MAX_SAMPLES)).alias("seat"))
         .agg(*(F.min_by(name, draw) for name in sort_key), F.count("*"))
         .drop("seat")
     )
     drawn = sorted(sample.collect())
     n_rows = SAMPLE_EVERY * sum(seat[-1] for seat in drawn)
-    n_ranges = min(most_ranges, len(drawn) // MIN_SAMPLES_PER_RANGE + 1, max(n_rows // SMALL_RANGE_ROWS, FEW_RANGES))
+    wanted = max(min(n_partitions, max(n_rows // MIN_RANGE_ROWS, FEW_RANGES)), n_rows // MAX_RANGE_ROWS)
+    n_ranges = min(wanted, len(drawn) // MIN_SAMPLES_PER_RANGE + 1)
     return [drawn[len(drawn) * position // n_ranges][:-1] for position in range(1, n_ranges)]
 
 

@@ -14,7 +14,8 @@ from wardpulse.settings import AlertRule
 from wardpulse.storage import files
 from wardpulse.storage.outputs import BATCH, EDITION, no_rows, numbered, replacing
 
-WINDOWS_PER_FILE = 100_000
+MIN_WINDOWS_PER_FILE = 30_000
+MAX_WINDOWS_PER_FILE = 2_000_000
 
 
 def write_window_report(report: DataFrame, folder: str) -> None:
@@ -23,9 +24,10 @@ def write_window_report(report: DataFrame, folder: str) -> None:
         report.select("report_line").write.text(draft)
 
 
-def files_for(n_windows: int) -> int:
+def files_for(spark: SparkSession, n_windows: int) -> int:
     """Return how many files, and so tasks, the output for a batch of ``n_windows`` is spread over."""
-    return math.ceil(n_windows / WINDOWS_PER_FILE)
+    busy_cores = min(math.ceil(n_windows / MIN_WINDOWS_PER_FILE), spark.sparkContext.defaultParallelism)
+    return max(busy_cores, math.ceil(n_windows / MAX_WINDOWS_PER_FILE))
 
 
 def write_batch_report(windows: DataFrame, n_windows: int, folder: str, batch_no: int, rule: AlertRule) -> None:
@@ -37,7 +39,7 @@ def write_batch_report(windows: DataFrame, n_windows: int, folder: str, batch_no
     spark = windows.sparkSession
     message = alert_message(rule, window_start(rule, 1 - rule.consecutive), window_start(rule))
     lines = (
-        windows.repartitionByRange(files_for(n_windows), "patient_id", "slot")
+        windows.repartitionByRange(files_for(spark, n_windows), "patient_id", "slot")
         .sortWithinPartitions("patient_id", "slot")
         .select(F.concat_ws("\n", window_line(), F.when(F.col("is_alert"), message)))
     )
