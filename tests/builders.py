@@ -4,6 +4,7 @@ import io
 import json
 import math
 import random
+import re
 import zipfile
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
@@ -205,7 +206,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     for line_id, (_, patient, rate, time, _, _) in enumerate(recorded):
         seconds = time and (time - at(0)).total_seconds()
         line = tick_line(patient, None if rate in (math.inf, -math.inf) else rate, seconds)
-        line = rng.choice([line] * 20 + [line[:-9], line.replace("+00:00", ""), line + line, "", "[1]"])
+        shortened = [line.replace("+00:00", ""), line.replace(":00+", "+"), re.sub('T[^"]*', "", line)]
+        line = rng.choice([line] * 25 + [*shortened, line[:-9], line + line, "", "[1]"])
         name = rng.choice(["a.json", "A.json", ".a.json", "_b.json", *(f"{n}.json" for n in range(9))])
         ticks.append((line_id * 3, name, at(rng.choice([0, 0, 0, 0, 0, 0, len(name) * 100.5])), line))
     return {

@@ -72,9 +72,10 @@ def test_time_text_is_utc_and_parses_back(spark):
     assert evaluate(spark, lambda text: times.from_utc_wall_clock(text.cast("timestamp_ntz")), texts) == moments
 
 
-def test_iso_times_need_a_real_date_and_a_time_of_day(spark):
+def test_iso_times_need_a_whole_and_real_date(spark):
     good = ["2026-06-14T00:00:00", "2026-06-14T00:00:00Z", "2026-06-13T18:30:00-05:30", "2026-06-14 02:00:00+0200"]
-    bad = ["2026", "2026-06-14", "2026-02-30T00:00:00", "2026-06-14T25:00:00", "14/06/2026 08:00", "now", "1781395200"]
+    good += ["2026-06-14", "2026-06-14T00:00", "2026-06-14T01:00+01", "2026-06-14T00:00:00.000000999Z"]
+    bad = ["2026", "2026-06", "2026-02-30T00:00:00", "2026-06-14T25:00:00", "14/06/2026 08:00", "now", "1781395200"]
     assert evaluate(spark, times.parse_iso_time, good + bad) == [at(0)] * len(good) + [None] * len(bad)
 
 

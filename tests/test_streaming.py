@@ -189,6 +189,8 @@ def test_open_windows_are_revised_and_a_replayed_batch_changes_nothing(spark, tm
     live_tables.start_window_upserts(feed.stream(), table, f"{tmp_path}/checkpoint", DRAIN).awaitTermination()
     assert rows_of(table.read()) == [(1, 0, 105.0, 2, 2), (2, 0, 70.0, 1, 2)]
     assert table.history().count() == 3
+    with pytest.raises(ValueError, match="There is output already"):
+        live_tables.start_window_upserts(feed.stream(), table, f"{tmp_path}/another-checkpoint", DRAIN)
 
 
 def test_the_board_shows_readings_at_once_and_runs_as_windows_close(spark, tmp_path):

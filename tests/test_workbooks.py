@@ -103,11 +103,11 @@ def read_by_pattern(content):
     return [(row, cells.get(patient, ""), cells.get(rate, "")) for row, cells in grid.items()]
 
 
-@pytest.fixture(scope="module")
-def sample(data_root):
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+def sample(request, data_root):
     """The sample workbooks' scanned rows, verdicts and accepted rates, worked out one file at a time."""
-    scanned, verdicts, rates = [], [], []
-    for upload in pq.read_table(data_root / "sf0.01" / "source_workbooks.parquet").sort_by("workbook_id").to_pylist():
+    folder, scanned, verdicts, rates = data_root / request.param, [], [], []
+    for upload in pq.read_table(folder / "source_workbooks.parquet").sort_by("workbook_id").to_pylist():
         rows, workbook_id = read_by_pattern(upload["xlsx_bytes"]), upload["workbook_id"]
         if isinstance(rows, str):
             verdicts.append((workbook_id, rows, None, None, None))
@@ -118,7 +118,7 @@ def sample(data_root):
         bad = [row for row, _, rate in rows if number(rate) is None and rate.strip() not in MISSING_MARKERS]
         verdicts.append((workbook_id, "bad_rate" if bad else "ok", len(own), len(bad), min(bad, default=None)))
         rates += [] if bad else own
-    return {"dir": str(data_root / "sf0.01"), "scanned": scanned, "verdicts": verdicts, "rates": np.round(rates, 2)}
+    return {"dir": str(folder), "scanned": scanned, "verdicts": verdicts, "rates": np.round(rates, 2)}
 
 
 def test_sample_scan(spark, sample):

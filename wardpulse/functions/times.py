@@ -21,8 +21,9 @@ BEFORE_ALL_TIME = -(2**62)
 
 # ISO-8601 forms: the one the alert log uses, and the ones accepted from monitors.
 LOG_TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_LOCAL_TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+_USUAL_PATTERN = rf"{LOG_TIME_PATTERN}(?:\.[0-9]+)?"
 _OFFSET_PATTERN = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_ISO_PATTERN = rf"\A(\d{{4}}-\d\d-\d\d)(?:([T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?({_OFFSET_PATTERN})?)?\z"
 
 
 def slot_of(time: Column, seconds: Column | int) -> Column:
@@ -82,10 +83,18 @@ def parse_utc_time(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """Read an ISO-8601 date and time, as UTC if it has no offset; anything else gives null."""
-    with_offset = text.rlike(rf"\A{_LOCAL_TIME_PATTERN}{_OFFSET_PATTERN}\z")
-    without_offset = text.rlike(rf"\A{_LOCAL_TIME_PATTERN}\z")
-    return F.when(with_offset, text.try_cast("timestamp")).when(without_offset, parse_utc_time(text))
+    """Read an ISO-8601 date, with or without a time of day, as UTC if it has no offset; anything else gives null."""
+    date, minute, second, offset = (F.regexp_extract(text, _ISO_PATTERN, group) for group in range(1, 5))
+
+    def or_else(part: Column, default: str) -> Column:
+        return F.when(part == "", default).otherwise(part)
+
+    complete = F.concat(date, or_else(minute, "T00:00"), or_else(second, ":00"), or_else(offset, "Z"))
+    return (
+        F.when(text.rlike(rf"\A{_USUAL_PATTERN}{_OFFSET_PATTERN}\z"), text.try_cast("timestamp"))
+        .when(text.rlike(rf"\A{_USUAL_PATTERN}\z"), parse_utc_time(text))
+        .when(text.rlike(_ISO_PATTERN), complete.try_cast("timestamp"))
+    )
 
 
 def iso_text(time: Column, *, offset: bool = True) -> Column:

@@ -18,10 +18,11 @@ from wardpulse.sinks.csv_files import alert_log_fields, write_alert_log
 from wardpulse.sinks.reports import batch_counts, files_for, read_batch_reports, write_batch_report
 from wardpulse.sources.csv_lines import read_alert_log
 from wardpulse.sources.ticks import watch_tick_files
+from wardpulse.storage import files
 from wardpulse.storage.outputs import append_batch
 from wardpulse.storage.scratch import cached
 from wardpulse.streaming.quarantine import quarantine_batch
-from wardpulse.streaming.queries import BatchHandler, append_to_files, for_each_batch, pin_rule
+from wardpulse.streaming.queries import BatchHandler, append_to_files, for_each_batch, pin_rule, require_checkpoint
 from wardpulse.streaming.windows import judged_windows, sustained_alerts
 
 log = logging.getLogger(__name__)
@@ -65,6 +66,8 @@ def start_monitor(
         on_batch: Also gets each such batch: its windows, with ``is_breach`` and ``is_alert``, and its number.
         keep_late: Keep the readings that come too late for their window under ``late``.
     """
+    checkpoint = f"{output_dir}/{CHECKPOINT}"
+    require_checkpoint(spark, checkpoint, has_output=files.exists(spark, f"{output_dir}/{ALERTS}"))
     pin_rule(spark, output_dir, rule)
     stream = watch_tick_files(spark, readings) if isinstance(readings, str) else readings
     output = judged_windows(stream, rule)
@@ -84,7 +87,7 @@ def start_monitor(
                     on_batch(windows, batch_no)
 
     log.info("Monitoring under %s, writing to %s", rule, output_dir)
-    return for_each_batch(output, handle, f"{output_dir}/{CHECKPOINT}", trigger_seconds)
+    return for_each_batch(output, handle, checkpoint, trigger_seconds)
 
 
 def start_alert_log(

@@ -75,7 +75,8 @@ TICKS = r"""first_lines AS (
     WHERE file_name NOT LIKE '.%' QUALIFY landed_at = min(landed_at) OVER (PARTITION BY file_name)
 ),
 tick_fields AS (
-    SELECT *, CASE WHEN json_type(object, '$.event_time') = 'VARCHAR' THEN object ->> '$.event_time' END AS time_text
+    SELECT *, CASE WHEN json_type(object, '$.event_time') = 'VARCHAR' THEN object ->> '$.event_time' END AS given,
+           regexp_replace(regexp_replace(given, '^(.{10})$', '\1T00:00'), '^(.{16})([^:].*)?$', '\1:00\2') AS time_text
     FROM first_lines WHERE regexp_matches(line_text, '\S')
 ),
 ticks AS (

@@ -51,8 +51,10 @@ def append_to_files(
     stream: DataFrame, path: str, checkpoint: str, trigger_seconds: int | None, file_format: str = "parquet", **options
 ) -> StreamingQuery:
     """Append each row of ``stream`` to ``path`` exactly once. The sink's own log hides the files of a failed batch."""
+    spark = stream.sparkSession
+    require_checkpoint(spark, checkpoint, has_output=files.matches_anything(spark, f"{path}/*"))
     writer = stream.writeStream.format(file_format).options(path=path, **options)
-    return _start(stream.sparkSession, writer, checkpoint, trigger_seconds)
+    return _start(spark, writer, checkpoint, trigger_seconds)
 
 
 def for_each_batch(
@@ -87,6 +89,7 @@ def commit_to_table(
 
     Set ``keep_batch`` if the stream is stateful and ``changes`` reads the batch more than once.
     """
+    require_checkpoint(stream.sparkSession, checkpoint, has_output=table.has("batch-0"))
 
     def commit(batch: DataFrame, batch_no: int) -> None:
         load = f"batch-{batch_no}"
@@ -100,6 +103,11 @@ def commit_to_table(
     return for_each_batch(stream, commit, checkpoint, trigger_seconds, output_mode)
 
 
+def require_checkpoint(spark: SparkSession, checkpoint: str, has_output: bool) -> None:
+    """Fail if there is output without its checkpoint. New batches would count from 0 and be skipped as replays."""
+    require(not has_output or files.exists(spark, checkpoint), f"There is output already, but no {checkpoint}")
+
+
 def pin_rule(spark: SparkSession, output_dir: str, rule: AlertRule) -> None:
     """Record the parts of ``rule`` that shape a query's state, or fail if an earlier run recorded others."""
     note = f"{output_dir}/_rule"

@@ -24,7 +24,7 @@ from wardpulse.settings import AlertRule
 from wardpulse.storage import files
 from wardpulse.storage.outputs import BATCH, DRAFT, append_batch, numbered, read_published
 from wardpulse.storage.scratch import cached
-from wardpulse.streaming.queries import for_each_batch
+from wardpulse.streaming.queries import for_each_batch, require_checkpoint
 
 _NEWEST = "_newest_second"
 
@@ -37,13 +37,14 @@ def start_rule_monitor(
     A window closes in the batch that brings a reading timed its rule's watermark delay past its end.
     Readings for it in later batches are dropped for that rule only.
     """
-    rule_set, carry_dir = RuleSet(rules), f"{output_dir}/carried"
+    spark, rule_set = readings.sparkSession, RuleSet(rules)
+    checkpoint, carry_dir = f"{output_dir}/checkpoint", f"{output_dir}/carried"
+    require_checkpoint(spark, checkpoint, has_output=files.exists(spark, carry_dir))
     closes_at = (F.col("slot") + 1) * F.col("window_seconds") + F.col("watermark_seconds")
     needed_until = closes_at + F.col("window_seconds").cast("long") * (rule_set.longest_run - 1)
     own_carries: deque[files.OwnFolder] = deque()
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        spark = batch.sparkSession
         inherited, carry = numbered(carry_dir, BATCH, batch_no - 1), numbered(carry_dir, BATCH, batch_no)
         if files.exists(spark, carry):
             return
@@ -61,7 +62,7 @@ def start_rule_monitor(
         if len(own_carries) > 2:
             own_carries.popleft().remove()
 
-    return for_each_batch(placed(readings), handle, f"{output_dir}/checkpoint", trigger_seconds)
+    return for_each_batch(placed(readings), handle, checkpoint, trigger_seconds)
 
 
 def read_rule_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
