@@ -69,6 +69,16 @@ def test_a_lookup_reads_only_the_days_that_it_needs(spark, table, monkeypatch, b
     assert rows_of(found) == [(1, 1.0), (9, None)]
 
 
+@pytest.mark.parametrize(("broadcast_limit", "n_shuffled"), [(2, 2), (1, 91), (0, 100)])
+def test_stragglers_pick_their_rows_within_the_broadcast_limit(spark, table, monkeypatch, broadcast_limit, n_shuffled):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_limit)
+    table.commit("first", spark.createDataFrame([(key, at(key * 360), 1.0) for key in range(100)], SCHEMA))
+    wanted = spark.createDataFrame([(key, at(key * 360), 2.0) for key in (3, 15, *range(100, 200))], SCHEMA)
+    keys = table.keys_of(wanted)
+    assert table.versions(keys).count() == n_shuffled
+    assert rows_of(table.with_stored(wanted, keys).dropna().select("key")) == [(3,), (15,)]
+
+
 def test_an_alert_is_added_changed_withdrawn_and_added_again(spark, tmp_path, monkeypatch):
     feed = readings(spark, [(1, 110, -1), (1, 110, 0)], [(1, 120, 1)], [(1, 80, -2)], [(1, 140, -3)], [(1, 115, 2)])
     alerts = deliveries.alert_table(spark, f"{tmp_path}/alerts")

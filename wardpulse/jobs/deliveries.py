@@ -1,20 +1,19 @@
 """Keep stored tables complete by merging each delivery into them, however late its readings are.
 
-A merge looks up only the stored rows that the delivery touches, and writes only the rows that change.
+A merge looks up only the stored rows near the delivery's own, and writes only the rows that change.
 Merging a delivery again changes nothing, so a job that stopped can simply be run again.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from wardpulse.functions.numbers import exceeds, round_exact
-from wardpulse.functions.times import DAY, slot_of
+from wardpulse.functions.times import HOUR, slot_of
 from wardpulse.operators.alerts import ends_run
 from wardpulse.operators.timeline import with_neighbours
 from wardpulse.operators.windows import placed, slot_windows, window_start
@@ -25,12 +24,11 @@ from wardpulse.storage.tables import KeyedTable, KeySet
 
 @dataclass(frozen=True)
 class Delivery:
-    """One load of readings, how many they are, and the days since the epoch that their event times fall on."""
+    """One load of readings, and how many of them are timed in each hour since the epoch."""
 
     number: int
     readings: DataFrame
-    n_readings: int
-    days: frozenset[int]
+    per_hour: Mapping[int, int]
 
     @property
     def name(self) -> str:
@@ -41,10 +39,10 @@ class Delivery:
 def split_deliveries(readings: DataFrame) -> Iterator[Delivery]:
     """Yield the deliveries of the readings that have a patient and a time, by ascending ``delivery_no``."""
     usable = placed(readings)
-    per_day = usable.groupBy("delivery_no", slot_of(F.col("event_time"), DAY).alias("day")).count()
-    calendar = per_day.groupBy("delivery_no").agg(F.sum("count"), F.collect_list("day"))
-    for number, n_readings, days in sorted(calendar.collect()):
-        yield Delivery(number, usable.where(F.col("delivery_no") == number), n_readings, frozenset(days))
+    counts = usable.groupBy("delivery_no", slot_of(F.col("event_time"), HOUR).alias("hour")).count()
+    calendar = counts.groupBy("delivery_no").agg(F.map_from_entries(F.collect_list(F.struct("hour", "count"))))
+    for number, per_hour in sorted(calendar.collect()):
+        yield Delivery(number, usable.where(F.col("delivery_no") == number), per_hour)
 
 
 def window_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -130,7 +128,7 @@ def merge_corrections(table: KeyedTable, delivery: Delivery) -> None:
         .agg(F.max(F.struct(*ranking)).alias("candidate"), F.count("*").alias("n_versions"))
     )
     winner = F.greatest("candidate", F.struct(*(f"stored.{name}" for name in ranking)))
-    merged = table.with_stored(candidates, KeySet(delivery.readings, delivery.n_readings, delivery.days)).select(
+    merged = table.with_stored(candidates, KeySet(delivery.readings, delivery.per_hour)).select(
         *table.key, *(winner[name].alias(name) for name in ranking), _plus_stored("n_versions").alias("n_versions")
     )
     table.commit(delivery.name, merged)
@@ -152,10 +150,9 @@ def _merged_windows(table: KeyedTable, delivery: Delivery, rule: AlertRule, reac
     additions = additions.withColumns(
         {"window_start": window_start(rule), "is_touched": is_touched, "n_deliveries": is_touched.cast("long")}
     )
-    margin = math.ceil((reach + 1) * rule.window_seconds / DAY)
-    days = {day + shift for day in delivery.days for shift in range(-margin, margin + 1)}
+    per_hour = {hour: n_readings * (2 * reach + 1) for hour, n_readings in delivery.per_hour.items()}
     return (
-        table.with_stored(additions, KeySet(additions, delivery.n_readings * (2 * reach + 1), days))
+        table.with_stored(additions, KeySet(additions, per_hour, margin_seconds=(reach + 1) * rule.window_seconds))
         .withColumns({name: _plus_stored(name) for name in (*sums, "n_deliveries")})
         .withColumns({"avg_hr": F.try_divide("total", "n_rates"), "old_avg_hr": F.col("stored.avg_hr")})
         .withColumn("last_delivery", F.greatest("stored.last_delivery", F.lit(delivery.number)))

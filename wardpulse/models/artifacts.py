@@ -28,12 +28,13 @@ def artifact_scores(readings: DataFrame, verdicts: DataFrame, test_from: datetim
         .agg(F.bool_and("is_artifact").alias("label"), F.bool_or("is_artifact").alias("any_true"))
         .where(F.col("label") == F.col("any_true"))
     )
-    described = materialize(
-        _with_surroundings(readings)
-        .join(labels, "reading_id", "left")
-        .select("reading_id", "label", (F.col("event_time") >= F.lit(test_from)).alias("is_test"), "rate", "jump"),
-        "readings",
-    )
+    fields = ("patient_id", "event_time", "rate")
+    rows = measured(readings).withColumn("rate", bounded_rate())
+    # Rows of one id are copies. Grouping by the id alone lets the labels join without another shuffle.
+    distinct = rows.groupBy("reading_id").agg(*(F.min(name).alias(name) for name in fields))
+    labelled = _with_jump(distinct.join(labels, "reading_id", "left"), rows)
+    is_test = F.col("event_time") >= F.lit(test_from)
+    described = materialize(labelled.select("reading_id", "label", is_test.alias("is_test"), "rate", "jump"), "rows")
     rate, jump = F.col("rate"), F.col("jump")
     features = {
         "small_jump": clamp(jump, 0, 8),
@@ -46,20 +47,14 @@ def artifact_scores(readings: DataFrame, verdicts: DataFrame, test_from: datetim
     return described.select("reading_id", "label", "is_test", score.alias("score"))
 
 
-def _with_surroundings(readings: DataFrame) -> DataFrame:
+def _with_jump(rows: DataFrame, surroundings: DataFrame) -> DataFrame:
     """Add ``jump``: how far a rate lies from the nearest of the levels just before, beside and just after it.
 
     A real change of rate agrees with one side at least, and a spike with none. Levels are means per tick,
     so a runaway monitor's readings are never sorted in one task.
     """
     rate, slot = F.col("rate"), F.col("slot")
-    rows = measured(readings).select(
-        "reading_id",
-        "patient_id",
-        "event_time",
-        bounded_rate().alias("rate"),
-        slot_of(F.col("event_time"), STANDARD_GRID.tick_seconds).alias("slot"),
-    )
+    tick = slot_of(F.col("event_time"), STANDARD_GRID.tick_seconds).alias("slot")
 
     def levels(timeline: WindowSpec) -> dict[str, Column]:
         def level(steps: int) -> Column:
@@ -68,9 +63,9 @@ def _with_surroundings(readings: DataFrame) -> DataFrame:
 
         return {"before": level(-1), "after": level(1)}
 
-    ticks = rows.groupBy("patient_id", "slot").agg(F.sum(rate).alias("total"), F.count("*").alias("n"))
+    ticks = surroundings.groupBy("patient_id", tick).agg(F.sum(rate).alias("total"), F.count("*").alias("n"))
     context = with_neighbours(ticks, ["patient_id"], levels, before=CONTEXT_TICKS, after=CONTEXT_TICKS)
     # In a thinly filled tick, the other readings may be mere copies of this one.
     beside = F.when(F.col("n") > 3, (F.col("total") - rate) / (F.col("n") - 1))
     jump = F.least(*(F.abs(rate - level) for level in (F.col("before"), beside, F.col("after"))))
-    return rows.distinct().join(context.hint("merge"), ["patient_id", "slot"]).withColumn("jump", jump)
+    return rows.select("*", tick).join(context.hint("merge"), ["patient_id", "slot"]).withColumn("jump", jump)

@@ -2,31 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardpulse.functions.times import DAY, slot_of
+from wardpulse.functions.times import DAY, HOUR
 from wardpulse.storage import files
 from wardpulse.storage.outputs import no_rows, publishing
 
 MAX_COMMITS_PER_DAY = 64
-# Up to this many 8-byte key fingerprints are broadcast, to drop stored rows before they are shuffled.
+# A lookup broadcasts 8-byte fingerprints for at most this many of its keys, and at most this share.
 MAX_BROADCAST_KEYS = 2_000_000
+TAIL_SHARE = 0.1
 
 _COMPACTION = "compaction"
 
 
 @dataclass(frozen=True)
 class KeySet:
-    """Keys to look up: rows with the key columns, a bound on their number, and every day that they may fall on."""
+    """Keys to look up, and when they lie.
+
+    A load is mostly recent rows with a thin tail of stragglers. Only the tail is broadcast, to pick its few
+    matches out of the older stored rows before those are shuffled.
+
+    Attributes:
+        rows: Rows with the key columns.
+        per_hour: Hours since the epoch, each with a bound on its number of rows.
+        margin_seconds: How far outside the hour that counts it a row's time may lie.
+    """
 
     rows: DataFrame
-    at_most: int
-    days: Collection[int]
+    per_hour: Mapping[int, int]
+    margin_seconds: int = 0
+
+    def days(self) -> set[int]:
+        """Return the days since the epoch that a key may fall on."""
+        spans = ((hour * HOUR - self.margin_seconds, (hour + 1) * HOUR + self.margin_seconds) for hour in self.per_hour)
+        return {day for start, end in spans for day in range(start // DAY, (end - 1) // DAY + 1)}
+
+    def tail_end(self) -> int:
+        """Return an epoch second before which there are few enough keys to broadcast."""
+        allowance = min(MAX_BROADCAST_KEYS, TAIL_SHARE * sum(self.per_hour.values()))
+        hours = sorted(self.per_hour)
+        so_far = accumulate(self.per_hour[hour] for hour in hours)
+        first_busy = next((hour for hour, n_keys in zip(hours, so_far) if n_keys > allowance), 0)
+        return first_busy * HOUR - self.margin_seconds
 
 
 class KeyedTable:
@@ -60,7 +84,7 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self._values = [name for name in self.schema.names if name not in self.key]
-        self._day = slot_of(F.col(time), DAY) if time else F.lit(0)
+        self._second = F.unix_seconds(time) if time else F.lit(0)
         self._is_deleted = F.lit(False) if is_deleted is None else is_deleted
         self._loads: list[str] = []
         self._folders_by_day: dict[int, list[str]] = {}
@@ -77,17 +101,21 @@ class KeyedTable:
             self._write(_COMPACTION, self._newest(self._scan_days(crowded)))
 
     def read(self, keys: KeySet | None = None) -> DataFrame:
-        """Return the current rows: all of them, or those for ``keys`` and perhaps a few more."""
+        """Return the current rows: all of them, or those for ``keys`` and perhaps others."""
         return self._newest(self.versions(keys)).where(~self._is_deleted)
 
     def versions(self, keys: KeySet | None = None) -> DataFrame:
         """Like ``read``, but return each version with its ``commit``. That spares an insert-only table the shuffle."""
-        versions = self._scan_days(keys.days if keys else None)
-        if keys is None or keys.at_most > MAX_BROADCAST_KEYS:
-            return versions
+        self._catch_up()
+        if keys is None:
+            return self._scan_days(self._folders_by_day)
+        days, tail_end = keys.days(), keys.tail_end()
+        is_in_tail = self._second < tail_end
+        recent = self._scan_days(day for day in days if day >= tail_end // DAY).where(~is_in_tail)
+        older = self._scan_days(day for day in days if day * DAY < tail_end).where(is_in_tail)
         fingerprint = F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.key))
-        wanted = F.broadcast(keys.rows.select(fingerprint.alias("wanted")))
-        return versions.join(wanted, fingerprint == F.col("wanted"), "left_semi")
+        tail = F.broadcast(keys.rows.where(is_in_tail).select(fingerprint.alias("wanted")))
+        return recent.unionByName(older.join(tail, fingerprint == F.col("wanted"), "left_semi"))
 
     def history(self) -> DataFrame:
         """Return every version that any load wrote, deletions included."""
@@ -97,8 +125,7 @@ class KeyedTable:
 
     def keys_of(self, rows: DataFrame) -> KeySet:
         """Measure ``rows`` for a lookup, in one pass over their time column."""
-        per_day = dict(rows.groupBy(self._day.alias("day")).count().collect())
-        return KeySet(rows, sum(per_day.values()), per_day.keys())
+        return KeySet(rows, dict(rows.groupBy(F.floor(self._second / HOUR).alias("hour")).count().collect()))
 
     def with_stored(self, rows: DataFrame, keys: KeySet | None = None) -> DataFrame:
         """Add ``stored`` to ``rows``: a struct of the current values for their key, or null if it is new."""
@@ -117,20 +144,19 @@ class KeyedTable:
             self._loads.append(load)
 
     def _write(self, load: str, rows: DataFrame) -> None:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema), self._day.alias("day"))
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        writer = typed.withColumn("day", F.floor(self._second / DAY)).write.partitionBy("day")
         self._catch_up()
         with publishing(self.spark, f"{self.path}/commit={len(self._loads)}") as draft:
-            typed.write.partitionBy("day").parquet(f"{draft}/load={load}")
+            writer.parquet(f"{draft}/load={load}")
         self._catch_up()
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = versions.groupBy(*self.key).agg(*(F.max_by(name, "commit").alias(name) for name in self._values))
         return newest.select(*self.schema.names)
 
-    def _scan_days(self, days: Collection[int] | None) -> DataFrame:
-        self._catch_up()
-        wanted = self._folders_by_day if days is None else days
-        return self._scan([folder for day in wanted for folder in self._folders_by_day.get(day, ())])
+    def _scan_days(self, days: Iterable[int]) -> DataFrame:
+        return self._scan([folder for day in days for folder in self._folders_by_day.get(day, ())])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("commit", "long")
