@@ -138,6 +138,7 @@ def test_the_text_report_is_in_order_across_its_files(spark, recorded, tmp_path,
 def test_merge_can_be_run_again(spark, recorded, tmp_path):
     for _ in range(2):
         assert run("merge", f"{recorded}/hr_readings.parquet", tmp_path / "out") == 0
+    assert run("merge", f"{recorded}/hr_readings.parquet", tmp_path / "out", "--threshold", 90) == 1
     stored = deliveries.alert_table(spark, f"{tmp_path}/out/alerts").read()
     assert [row[:3] for row in rows_of(stored)] == [(patient, start, value) for patient, _, start, value in EDGE_ALERTS]
 

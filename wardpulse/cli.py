@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse import plans
-from wardpulse.jobs import deliveries
 from wardpulse.jobs.backfill import backfill
 from wardpulse.jobs.chain import workbooks_to_alerts
 from wardpulse.jobs.compact_log import compact_alert_logs
+from wardpulse.jobs.deliveries import merge_deliveries
 from wardpulse.jobs.export import export_recorded_readings, export_tick_files
 from wardpulse.jobs.ingest import ingest_tick_files
 from wardpulse.jobs.monitor import show_batch, start_monitor, summarise_run
@@ -136,14 +136,7 @@ def _compact_log(args: Namespace) -> None:
 
 def _merge(args: Namespace) -> None:
     """Merge new deliveries into the stored tables of windows, alerts and corrected readings."""
-    spark = build_session()
-    windows = deliveries.window_table(spark, f"{args.tables}/windows")
-    alerts = deliveries.alert_table(spark, f"{args.tables}/alerts")
-    corrected = deliveries.corrected_reading_table(spark, f"{args.tables}/readings")
-    for delivery in deliveries.split_deliveries(_read_parquet(args.readings)):
-        deliveries.repair_alerts(alerts, windows, delivery, _rule(args))
-        deliveries.merge_corrections(corrected, delivery)
-        log.info("The tables hold %s", delivery.name)
+    merge_deliveries(_read_parquet(args.readings), args.tables, _rule(args))
 
 
 def _list_queries(_: Namespace) -> None:

@@ -6,6 +6,7 @@ Merging a delivery again changes nothing, so a job that stopped can simply be ru
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -18,9 +19,12 @@ from wardpulse.operators.alerts import ends_run
 from wardpulse.operators.timeline import with_neighbours
 from wardpulse.operators.windows import placed, slot_windows, window_start
 from wardpulse.settings import STANDARD_RULE, AlertRule, require
+from wardpulse.storage.outputs import pin_settings
 from wardpulse.storage.scratch import cached
 from wardpulse.storage.tables import KeyedTable, KeySet
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -45,6 +49,18 @@ def split_deliveries(readings: DataFrame) -> Iterator[Delivery]:
         yield Delivery(number, usable.where(F.col("delivery_no") == number), per_hour)
 
 
+def merge_deliveries(readings: DataFrame, tables_dir: str, rule: AlertRule = STANDARD_RULE) -> None:
+    """Bring the tables ``windows``, ``alerts`` and ``readings`` under ``tables_dir`` up to date with every delivery."""
+    spark = readings.sparkSession
+    pin_settings(spark, tables_dir, rule, ["window_seconds", "threshold", "consecutive"])
+    windows, alerts = window_table(spark, f"{tables_dir}/windows"), alert_table(spark, f"{tables_dir}/alerts")
+    corrected = corrected_reading_table(spark, f"{tables_dir}/readings")
+    for delivery in split_deliveries(readings):
+        repair_alerts(alerts, windows, delivery, rule)
+        merge_corrections(corrected, delivery)
+        log.info("The tables in %s hold %s", tables_dir, delivery.name)
+
+
 def window_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``merge_windows`` maintains. It keeps sums, so that late readings can be added."""
     schema = (
@@ -76,7 +92,7 @@ def repair_alerts(alerts: KeyedTable, windows: KeyedTable, delivery: Delivery, r
     if windows.has(delivery.name):
         require(alerts.has(delivery.name), f"{delivery.name} was merged into the windows without repairing the alerts")
         return
-    reach = rule.consecutive - 1
+    reach, old, new = rule.consecutive - 1, F.col("old_avg_hr"), F.col("avg_hr")
 
     def alert_values(timeline: WindowSpec) -> dict[str, Column]:
         return {
@@ -84,7 +100,6 @@ def repair_alerts(alerts: KeyedTable, windows: KeyedTable, delivery: Delivery, r
             for name, average in (("old_avg_hr", old), ("avg_hr", new))
         }
 
-    old, new = F.col("old_avg_hr"), F.col("avg_hr")
     with cached(_merged_windows(windows, delivery, rule, reach)) as nearby:
         if not alerts.has(delivery.name):
             breaches = nearby.where(exceeds(old, rule.threshold) | exceeds(new, rule.threshold))
@@ -121,6 +136,7 @@ def merge_corrections(table: KeyedTable, delivery: Delivery) -> None:
     if table.has(delivery.name):
         return
     ranking = ("received_at", "reading_id", "heart_rate")
+    # Spark sorts to find the greatest struct, and sorts faster with the more varied key first.
     candidates = (
         delivery.readings.select(*table.key, *ranking)
         .distinct()

@@ -16,7 +16,7 @@ from wardpulse.sinks.tick_files import publish_slices
 from wardpulse.sources.csv_lines import parse_readings_csv
 from wardpulse.sources.lines import read_lines
 from wardpulse.storage.outputs import replacing
-from wardpulse.storage.scratch import materialize
+from wardpulse.storage.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -53,15 +53,15 @@ def export_tick_files(
     schema, order = (schemas.INDEXED_READINGS_CSV, "row_idx") if is_indexed else (schemas.READINGS_CSV, "line_id")
     fault = F.when(~F.col("is_valid"), F.struct("line_id", "file_name", "line_text"))
     typed = parse_readings_csv(lines, schema, strict=quarantine_dir is None)
-    parsed = materialize(typed.select(order, "patient_id", "heart_rate", fault.alias("fault")), "csv")
-    if quarantine_dir is not None:
-        with replacing(spark, quarantine_dir) as draft:
-            parsed.where(F.col("patient_id").isNull()).select("fault.*").write.parquet(draft)
+    with materialized(typed.select(order, "patient_id", "heart_rate", fault.alias("fault")), "csv") as parsed:
+        if quarantine_dir is not None:
+            with replacing(spark, quarantine_dir) as draft:
+                parsed.where(F.col("patient_id").isNull()).select("fault.*").write.parquet(draft)
 
-    readings = parsed.where(F.col("patient_id").isNotNull()).drop("fault")
-    n_ticks = common_length(readings, max_ticks)
-    flush = flush_rows(readings, grid, last_time=tick_time(F.lit(n_ticks - 1), grid))
-    publish_slices(aligned_series(readings, order, n_ticks, grid), flush, feed_dir, slice_rows=slice_rows)
+        readings = parsed.where(F.col("patient_id").isNotNull()).drop("fault")
+        n_ticks = common_length(readings, max_ticks)
+        flush = flush_rows(readings, grid, last_time=tick_time(F.lit(n_ticks - 1), grid))
+        publish_slices(aligned_series(readings, order, n_ticks, grid), flush, feed_dir, slice_rows=slice_rows)
     log.info("Published %d ticks of %d seconds and a flush to %s", n_ticks, grid.tick_seconds, feed_dir)
     return n_ticks
 

@@ -15,7 +15,7 @@ from wardpulse.operators.windows import placed
 from wardpulse.sources.lines import read_lines
 from wardpulse.sources.ticks import is_hidden, parse_tick_lines
 from wardpulse.storage.outputs import last_number, numbered, publishing, read_published
-from wardpulse.storage.scratch import broadcast_if_small, materialize
+from wardpulse.storage.scratch import broadcast_if_small, materialized
 
 log = logging.getLogger(__name__)
 
@@ -37,15 +37,11 @@ def ingest_tick_files(spark: SparkSession, landed: str | DataFrame, table_dir: s
         The number of new landings.
     """
     lines = read_lines(spark, landed, "tick files").select(*_LANDING, "line_text")
-    landings = materialize(_judge_landings(lines, read_landings(spark, table_dir)), "landings")
-    new = landings.where("status != 'known'")
-    if n_new := new.count():
-        to_read = lines.join(broadcast_if_small(landings.where("status != 'read'")), _LANDING, "left_anti")
-        with publishing(spark, numbered(table_dir, _RUN, last_number(spark, table_dir, _RUN) + 1)) as draft:
-            placed(parse_tick_lines(to_read)).write.parquet(f"{draft}/readings")
-            written = spark.read.schema(_READINGS_SCHEMA).parquet(f"{draft}/readings")
-            counts = written.groupBy(*_LANDING).agg(F.count("*").alias("n_readings"))
-            new.join(counts, _LANDING, "left").fillna({"n_readings": 0}).write.parquet(f"{draft}/landings")
+    with materialized(_judge_landings(lines, read_landings(spark, table_dir)), "landings") as landings:
+        new = landings.where("status != 'known'")
+        if n_new := new.count():
+            to_read = lines.join(broadcast_if_small(landings.where("status != 'read'")), _LANDING, "left_anti")
+            _publish_run(placed(parse_tick_lines(to_read)), new, table_dir)
     log.info("%d new landing(s) in %s", n_new, table_dir)
     return n_new
 
@@ -60,6 +56,15 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_published(spark, f"{table_dir}/{_RUN}-*/readings", _READINGS_SCHEMA)
 
 
+def _publish_run(readings: DataFrame, landings: DataFrame, table_dir: str) -> None:
+    spark = readings.sparkSession
+    with publishing(spark, numbered(table_dir, _RUN, last_number(spark, table_dir, _RUN) + 1)) as draft:
+        readings.write.parquet(f"{draft}/readings")
+        written = spark.read.schema(_READINGS_SCHEMA).parquet(f"{draft}/readings")
+        counts = written.groupBy(*_LANDING).agg(F.count("*").alias("n_readings"))
+        landings.join(counts, _LANDING, "left").fillna({"n_readings": 0}).write.parquet(f"{draft}/landings")
+
+
 def _judge_landings(lines: DataFrame, known: DataFrame) -> DataFrame:
     """Give each landing in ``lines`` its ``n_lines`` and ``status``, which is ``known`` if an earlier run saw it."""
     is_known = F.col("status").isNotNull()

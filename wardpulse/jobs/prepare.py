@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from wardpulse.operators.pooling import parse_rate_cells, pool_readings
 from wardpulse.operators.profiles import describe_profile, profile_measures
-from wardpulse.settings import POOL_SIZE
+from wardpulse.settings import POOL_SIZE, require
 from wardpulse.sinks.csv_files import write_readings_csv
 from wardpulse.sources.workbooks import ACCEPTED, extract_cells, read_workbooks, workbook_verdicts
 from wardpulse.storage.outputs import current_edition, replacing
-from wardpulse.storage.scratch import materialize
+from wardpulse.storage.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -49,23 +49,14 @@ def prepare_readings(
     Raises:
         FileNotFoundError: If there is no workbook at the path.
     """
-    cells = materialize(extract_cells(read_workbooks(spark, workbooks)).drop("patient_text"), "cells")
-    rejects = workbook_verdicts(cells).where(F.col("status") != ACCEPTED)
-    with replacing(spark, f"{output_dir}/{REJECTED}") as draft:
-        rejects.write.json(draft)
-    rejected = spark.read.json(current_edition(spark, f"{output_dir}/{REJECTED}"), rejects.schema)
-    if n_rejected := rejected.count():
-        complaint = f"{n_rejected} workbook(s) rejected; see {output_dir}/{REJECTED}"
-        if strict:
-            raise ValueError(complaint)
-        log.warning(complaint)
-
-    accepted = cells.join(rejected, "workbook_id", "left_anti") if n_rejected else cells
-    pooled, written = pool_readings(accepted, ["workbook_id", "source_row"], pool_size), Observation()
-    # Patients are numbered from 1 without gaps, so the profile can be taken while the rows are written.
-    measures = profile_measures(n_patients=F.coalesce(F.max("patient_id"), F.lit(0)))
-    with replacing(spark, f"{output_dir}/{READINGS}") as draft:
-        write_readings_csv(pooled.observe(written, *measures), draft)
+    with materialized(extract_cells(read_workbooks(spark, workbooks)).drop("patient_text"), "cells") as cells:
+        rejected = _list_rejected(cells, f"{output_dir}/{REJECTED}", strict)
+        accepted = cells.join(rejected, "workbook_id", "left_anti")
+        pooled, written = pool_readings(accepted, ["workbook_id", "source_row"], pool_size), Observation()
+        # Patients are numbered from 1 without gaps, so the profile can be taken while the rows are written.
+        measures = profile_measures(n_patients=F.coalesce(F.max("patient_id"), F.lit(0)))
+        with replacing(spark, f"{output_dir}/{READINGS}") as draft:
+            write_readings_csv(pooled.observe(written, *measures), draft)
     readings_path, profile = current_edition(spark, f"{output_dir}/{READINGS}"), Row(**written.get)
     log.info("Wrote %s: %s", readings_path, describe_profile(profile))
     return Preparation(readings_path, profile, rejected)
@@ -77,3 +68,15 @@ def pool_sheet_rows(sheet_rows: DataFrame, quarantine_dir: str, pool_size: int =
     with replacing(sheet_rows.sparkSession, quarantine_dir) as draft:
         parsed.where("is_bad").select("row_id", "source_file", "source_row", "heart_rate_text").write.parquet(draft)
     return pool_readings(parsed, ["row_id"], pool_size)
+
+
+def _list_rejected(cells: DataFrame, folder: str, strict: bool) -> DataFrame:
+    spark, verdicts = cells.sparkSession, workbook_verdicts(cells)
+    with replacing(spark, folder) as draft:
+        verdicts.where(F.col("status") != ACCEPTED).write.json(draft)
+    rejected = spark.read.json(current_edition(spark, folder), verdicts.schema)
+    if n_rejected := rejected.count():
+        complaint = f"{n_rejected} workbook(s) rejected; see {folder}"
+        require(not strict, complaint)
+        log.warning(complaint)
+    return rejected

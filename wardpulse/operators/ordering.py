@@ -20,10 +20,13 @@ from pyspark.sql.types import StructType
 from wardpulse.functions.arrays import array_literal
 from wardpulse.session import shuffle_partitions
 
+# The sample draws from one row in SAMPLE_EVERY, and keeps a fixed number of those per range.
 SAMPLE_EVERY = 128
 SAMPLES_PER_RANGE = 64
 MIN_SAMPLES_PER_RANGE = 8
 MAX_SAMPLES = 1 << 20
+
+# Bounds on the size of a range. The lower one applies only beyond FEW_RANGES.
 FEW_RANGES = 8
 MIN_RANGE_ROWS = 50_000
 MAX_RANGE_ROWS = 20_000_000

@@ -28,8 +28,8 @@ def monitor_live_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report lines of a monitor that polls every five seconds while the tick files land, and is then stopped."""
     folder = scratch_folder(spark, "monitor")
     lines = first_landings(load_lines(spark, data_dir, "tick_lines")).select("landed_at", "line_text")
-    readings = parse_tick_lines(replay.in_time_order(lines, 2, time="landed_at").stream())
-    stop_when_caught_up(start_monitor(spark, readings, folder, on_batch=show_batch))
+    with replay.in_time_order(lines, 2, time="landed_at") as feed:
+        stop_when_caught_up(start_monitor(spark, parse_tick_lines(feed.stream()), folder, on_batch=show_batch))
     return read_batch_reports(spark, f"{folder}/{REPORTS}")
 
 
@@ -37,9 +37,9 @@ def monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log of a monitor that is stopped halfway through the readings, resumed and flushed."""
     folder = scratch_folder(spark, "monitor")
     readings = load_readings(spark, data_dir).select(*schemas.READING.names)
-    feed = replay.in_time_order(readings, 2, replay.final_flush(readings))
-    start_alert_log(feed.stream(1), folder, trigger_seconds=DRAIN).awaitTermination()
-    start_alert_log(feed.stream(), folder, trigger_seconds=DRAIN).awaitTermination()
+    with replay.in_time_order(readings, 2, replay.final_flush(readings)) as feed:
+        start_alert_log(feed.stream(1), folder, trigger_seconds=DRAIN).awaitTermination()
+        start_alert_log(feed.stream(), folder, trigger_seconds=DRAIN).awaitTermination()
     return read_alert_log(spark, f"{folder}/{ALERTS}")
 
 
@@ -47,8 +47,8 @@ def monitor_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows, breaches and alerts in each batch's report, for a monitor that gets one delivery per batch."""
     folder = scratch_folder(spark, "monitor")
     readings = load_readings(spark, data_dir).select(*schemas.READING.names, "delivery_no")
-    feed = replay.by_delivery(readings, replay.final_flush(readings))
-    start_monitor(spark, feed.stream(), folder, trigger_seconds=DRAIN).awaitTermination()
+    with replay.by_delivery(readings, replay.final_flush(readings)) as feed:
+        start_monitor(spark, feed.stream(), folder, trigger_seconds=DRAIN).awaitTermination()
     summarise_run(spark, folder)
     return batch_counts(read_batch_reports(spark, f"{folder}/{REPORTS}"))
 

@@ -22,90 +22,96 @@ TIME_ORDER_BATCHES = 3
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final average of every window that the four-minute watermark closes."""
-    return _drain(windows.closed_windows(replay.by_delivery(_readings(spark, data_dir, "delivery_no")).stream()))
+    with _by_delivery(spark, data_dir) as feed:
+        return _drain(windows.closed_windows(feed.stream()))
 
 
 def stream_sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts over the readings that arrive in time, stored with their messages and drained by a flush."""
     readings = _readings(spark, data_dir, "delivery_no")
-    feed = replay.by_delivery(readings, replay.final_flush(readings))
-    return _drain(windows.alerts_with_messages(feed.stream())).drop("message")
+    with replay.by_delivery(readings, replay.final_flush(readings)) as feed:
+        return _drain(windows.alerts_with_messages(feed.stream())).drop("message")
 
 
 def stream_dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of readings that arrive after their window has closed."""
-    folder = scratch_folder(spark, "late")
+    rows, checkpoint = _new_paths(spark)
     readings = load_readings(spark, data_dir).select("reading_id", *schemas.READING.names, "delivery_no")
-    handler = partial(quarantine_batch, folder=f"{folder}/rows")
-    for_each_batch(replay.by_delivery(readings).stream(), handler, f"{folder}/checkpoint", DRAIN).awaitTermination()
-    return read_published(spark, f"{folder}/rows", readings.schema)
+    with replay.by_delivery(readings) as feed:
+        for_each_batch(feed.stream(), partial(quarantine_batch, folder=rows), checkpoint, DRAIN).awaitTermination()
+    return read_published(spark, rows, readings.schema)
 
 
 def stream_breach_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every closed window above the threshold, as handed to a batch handler that stores it."""
-    folder = scratch_folder(spark, "breaches")
-    breaches = windows.closed_breaches(_in_time_order(spark, data_dir).stream())
+    rows, checkpoint = _new_paths(spark)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        append_batch(spark, f"{folder}/rows", batch_no, batch.write.parquet)
+        append_batch(spark, rows, batch_no, batch.write.parquet)
 
-    for_each_batch(breaches, unless_empty(store), f"{folder}/checkpoint", DRAIN).awaitTermination()
-    return read_published(spark, f"{folder}/rows", breaches.schema)
+    with _in_time_order(spark, data_dir) as feed:
+        breaches = windows.closed_breaches(feed.stream())
+        for_each_batch(breaches, unless_empty(store), checkpoint, DRAIN).awaitTermination()
+    return read_published(spark, rows, breaches.schema)
 
 
 def stream_alerts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of every rule in the rule table, each under its own watermark."""
     folder, rule_set = scratch_folder(spark, "rules"), read_rules(load_table(spark, data_dir, "monitor_rules"))
-    rules.start_rule_monitor(_in_time_order(spark, data_dir).stream(), rule_set, folder, DRAIN).awaitTermination()
+    with _in_time_order(spark, data_dir) as feed:
+        rules.start_rule_monitor(feed.stream(), rule_set, folder, DRAIN).awaitTermination()
     return rules.read_rule_alerts(spark, folder)
 
 
 def stream_alarm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One event when each alarm is raised and one when it clears, from a query that is stopped once and resumed."""
-    folder, feed = scratch_folder(spark, "alarms"), _in_time_order(spark, data_dir)
-    _drain(alarms.alarm_changes(feed.stream(1)), folder)
-    return _drain(alarms.alarm_changes(feed.stream()), folder)
+    paths = _new_paths(spark)
+    with _in_time_order(spark, data_dir) as feed:
+        _drain(alarms.alarm_changes(feed.stream(1)), paths)
+        return _drain(alarms.alarm_changes(feed.stream()), paths)
 
 
 def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alerts that staff are paged for, at most one per patient in ten minutes, across batch borders."""
-    folder, feed = scratch_folder(spark, "notifications"), _in_time_order(spark, data_dir)
-    table = live_tables.notification_table(spark, f"{folder}/table")
-    live_tables.start_notifications(feed.stream(), table, f"{folder}/checkpoint", DRAIN).awaitTermination()
+    rows, checkpoint = _new_paths(spark)
+    table = live_tables.notification_table(spark, rows)
+    with _in_time_order(spark, data_dir) as feed:
+        live_tables.start_notifications(feed.stream(), table, checkpoint, DRAIN).awaitTermination()
     return table.versions().drop("commit")
 
 
 def stream_silent_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell of usable readings that was followed by over four minutes of silence."""
-    return _drain(alarms.silences(_in_time_order(spark, data_dir).stream()))
+    with _in_time_order(spark, data_dir) as feed:
+        return _drain(alarms.silences(feed.stream()))
 
 
 def stream_window_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live window table after the last delivery, open windows included."""
-    folder = scratch_folder(spark, "live-windows")
-    table = live_tables.live_window_table(spark, f"{folder}/table")
-    feed = replay.by_delivery(_readings(spark, data_dir, "delivery_no"))
-    live_tables.start_window_upserts(feed.stream(), table, f"{folder}/checkpoint", DRAIN).awaitTermination()
+    rows, checkpoint = _new_paths(spark)
+    table = live_tables.live_window_table(spark, rows)
+    with _by_delivery(spark, data_dir) as feed:
+        live_tables.start_window_upserts(feed.stream(), table, checkpoint, DRAIN).awaitTermination()
     return table.read()
 
 
 def stream_unique_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings without their copies, from a query that is stopped halfway and resumed."""
-    folder = scratch_folder(spark, "unique")
-    table = live_tables.unique_reading_table(spark, f"{folder}/table")
-    feed = replay.by_delivery(_readings(spark, data_dir, "delivery_no"))
-    for n_batches in (feed.n_batches // 2, None):
-        live_tables.start_deduplication(feed.stream(n_batches), table, f"{folder}/checkpoint", DRAIN).awaitTermination()
+    rows, checkpoint = _new_paths(spark)
+    table = live_tables.unique_reading_table(spark, rows)
+    with _by_delivery(spark, data_dir) as feed:
+        live_tables.start_deduplication(feed.stream(feed.n_batches // 2), table, checkpoint, DRAIN).awaitTermination()
+        live_tables.start_deduplication(feed.stream(), table, checkpoint, DRAIN).awaitTermination()
     return table.versions().drop("commit")
 
 
 def stream_patient_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final status board, from a query that is stopped once, resumed and flushed."""
-    folder, readings = scratch_folder(spark, "status"), _readings(spark, data_dir, "reading_id")
-    table = status_board.status_table(spark, f"{folder}/table")
-    feed = replay.in_time_order(readings, TIME_ORDER_BATCHES, replay.final_flush(readings))
-    for n_batches in (1, None):
-        status_board.start_status_board(feed.stream(n_batches), table, f"{folder}/checkpoint", DRAIN).awaitTermination()
+    rows, checkpoint = _new_paths(spark)
+    table, readings = status_board.status_table(spark, rows), _readings(spark, data_dir, "reading_id")
+    with replay.in_time_order(readings, TIME_ORDER_BATCHES, replay.final_flush(readings)) as feed:
+        status_board.start_status_board(feed.stream(1), table, checkpoint, DRAIN).awaitTermination()
+        status_board.start_status_board(feed.stream(), table, checkpoint, DRAIN).awaitTermination()
     return status_board.read_board(table)
 
 
@@ -117,9 +123,19 @@ def _in_time_order(spark: SparkSession, data_dir: str) -> replay.Replay:
     return replay.in_time_order(_readings(spark, data_dir), TIME_ORDER_BATCHES)
 
 
-def _drain(stream: DataFrame, folder: str | None = None) -> DataFrame:
-    """Run ``stream`` into a table in ``folder`` until its input is used up, and return the table."""
+def _by_delivery(spark: SparkSession, data_dir: str) -> replay.Replay:
+    return replay.by_delivery(_readings(spark, data_dir, "delivery_no"))
+
+
+def _new_paths(spark: SparkSession) -> tuple[str, str]:
+    """Return scratch paths for a query's rows and for its checkpoint."""
+    folder = scratch_folder(spark, "stream")
+    return f"{folder}/rows", f"{folder}/checkpoint"
+
+
+def _drain(stream: DataFrame, paths: tuple[str, str] | None = None) -> DataFrame:
+    """Run ``stream`` into a table until its input is used up, and return the table."""
     spark = stream.sparkSession
-    folder = folder or scratch_folder(spark, "stream")
-    append_to_files(stream, f"{folder}/rows", f"{folder}/checkpoint", DRAIN).awaitTermination()
-    return spark.read.schema(stream.schema).parquet(f"{folder}/rows")
+    rows, checkpoint = paths or _new_paths(spark)
+    append_to_files(stream, rows, checkpoint, DRAIN).awaitTermination()
+    return spark.read.schema(stream.schema).parquet(rows)

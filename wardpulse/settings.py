@@ -37,6 +37,7 @@ class AlertRule:
     decimals: int | None = None
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "threshold", float(self.threshold))
         require(self.window_seconds > 0, "window_seconds must be positive")
         require(self.watermark_seconds >= 0, "watermark_seconds must not be negative")
         require(self.consecutive > 0, "consecutive must be positive")

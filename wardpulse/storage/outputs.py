@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardpulse.settings import require
 from wardpulse.storage import files
 
 EDITION = "edition"
@@ -66,6 +67,15 @@ def append_batch(spark: SparkSession, folder: str, batch_no: int, write: Callabl
             write(draft)
 
 
+def pin_settings(spark: SparkSession, folder: str, settings: object, names: Sequence[str]) -> None:
+    """Record the named ``settings`` for a folder that runs build on, or fail if an earlier run recorded others."""
+    note, wanted = f"{folder}/_settings", " ".join(f"{name}={getattr(settings, name)}" for name in names)
+    if not files.exists(spark, note):
+        files.write_note(spark, note, wanted)
+    pinned = files.read_note(spark, note)
+    require(pinned == wanted, f"{folder} was started with {pinned}; use a new folder for {wanted}")
+
+
 def read_published(spark: SparkSession, pattern: str, schema: StructType | str) -> DataFrame:
     """Read all Parquet files below a folder or glob; no rows if nothing has been published there."""
     if not files.matches_anything(spark, pattern):

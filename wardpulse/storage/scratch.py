@@ -18,19 +18,31 @@ MAX_BROADCAST_ROWS = 1_000_000
 SPLITTABLE = {"parquet.block.row.count.limit": "131072"}
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+def scratch_space(spark: SparkSession, label: str) -> files.OwnFolder:
+    """Create a folder under ``spark.checkpoint.dir`` that is removed when the application ends, if not before."""
     folder = files.OwnFolder(spark, _shared_root(spark), f"wardpulse-{label}")
     folder.keep_until_exit()
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Return the path of new scratch space that lasts as long as the application."""
+    return scratch_space(spark, label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table that later passes read, and that outlives any executor."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.options(**SPLITTABLE).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but free the space at the end of the block."""
+    folder = scratch_space(rows.sparkSession, label)
+    try:
+        yield _write_and_read(rows, folder.path)
+    finally:
+        folder.remove()
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -47,6 +59,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.options(**SPLITTABLE).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wardpulse.session import default_settings, is_local
 from wardpulse.settings import AlertRule, require
 from wardpulse.storage import files
+from wardpulse.storage.outputs import pin_settings
 from wardpulse.storage.scratch import cached
 from wardpulse.storage.tables import KeyedTable
 
@@ -110,12 +111,7 @@ def require_checkpoint(spark: SparkSession, checkpoint: str, has_output: bool) -
 
 def pin_rule(spark: SparkSession, output_dir: str, rule: AlertRule) -> None:
     """Record the parts of ``rule`` that shape a query's state, or fail if an earlier run recorded others."""
-    note = f"{output_dir}/_rule"
-    shape = f"window_seconds={rule.window_seconds} consecutive={rule.consecutive} decimals={rule.decimals}"
-    if not files.exists(spark, note):
-        files.write_note(spark, note, shape)
-    pinned = files.read_note(spark, note)
-    require(pinned == shape, f"{output_dir} was started with {pinned}; use a new folder for {shape}")
+    pin_settings(spark, output_dir, rule, ["window_seconds", "consecutive", "decimals"])
 
 
 def stop_when_caught_up(query: StreamingQuery) -> None:

@@ -14,8 +14,9 @@ from wardpulse.operators.windows import placed
 from wardpulse.session import shuffle_partitions
 from wardpulse.settings import STANDARD_GRID, STANDARD_RULE, AlertRule, TickGrid
 from wardpulse.storage import files
-from wardpulse.storage.scratch import SPLITTABLE, scratch_folder
+from wardpulse.storage.scratch import SPLITTABLE, scratch_space
 
+# A batch in time order holds at most about this many rows per shuffle partition.
 ROWS_PER_TASK = 5_000_000
 
 _BATCH = "replay_batch"
@@ -26,7 +27,8 @@ class Replay:
     """Rows laid out in scratch space so that a file stream takes them in chosen batches.
 
     One pass without a shuffle writes every batch as any number of files. A file stream can only count
-    files, so the shorter batches are filled up with empty ones.
+    files, so the shorter batches are filled up with empty ones. Use the replay in a ``with`` block to free
+    its space as soon as the streams on it have ended.
 
     Args:
         rows: What to replay.
@@ -37,8 +39,8 @@ class Replay:
     def __init__(self, rows: DataFrame, batch: Column, closing_rows: DataFrame | None = None) -> None:
         self._spark = spark = rows.sparkSession
         self._schema = rows.schema
-        folder = scratch_folder(spark, "replay")
-        self._held, self._released = f"{folder}/held", f"{folder}/released"
+        self._folder = scratch_space(spark, "replay")
+        self._held, self._released = f"{self._folder.path}/held", f"{self._folder.path}/released"
         files.make_folder(spark, self._released)
         # The number of files follows the size of the cluster, not of the data, as each must be stamped.
         writers = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
@@ -51,6 +53,12 @@ class Replay:
         self.n_batches = len(self._waiting)
         self._files_per_batch = self._line_up([f"{self._held}/{name}" for name in self._waiting])
 
+    def __enter__(self) -> Replay:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
     def stream(self, n_batches: int | None = None) -> DataFrame:
         """Release the next ``n_batches``, or all that are left, and return the stream of all released so far."""
         for name in self._waiting[:n_batches]:
