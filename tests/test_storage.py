@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, readings, rows_of
 from wardpulse.jobs import deliveries
-from wardpulse.storage import scratch, tables
+from wardpulse.storage import files, scratch, tables
 from wardpulse.storage.outputs import current_edition, replacing
 from wardpulse.storage.tables import KeyedTable
 
@@ -34,6 +34,20 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_temporary_table_is_freed_after_its_block(spark):
+    with scratch.materialized(spark.range(3), "test") as rows:
+        written = rows.inputFiles()[0]
+        assert rows.count() == 3 and files.exists(spark, written)
+    assert not files.exists(spark, written)
+
+
+@pytest.mark.parametrize(("n_rows", "is_broadcast"), [(3, True), (4, False)])
+def test_only_a_small_table_is_marked_for_broadcast(spark, monkeypatch, capsys, n_rows, is_broadcast):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 3)
+    scratch.broadcast_if_small(spark.range(n_rows)).explain(extended=True)
+    assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "is_local", lambda _: False)
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)

@@ -231,4 +231,6 @@ def test_each_rule_has_its_own_watermark_across_stops(spark, tmp_path):
 
     assert resume(1) == []
     assert resume(3) == [(1, 1, 0, 120, 110.0)]
+    # A run frees its own outdated sums, and leaves those of an earlier run alone.
+    assert sorted(int(path.name[-6:]) for path in tmp_path.glob("carried/batch-*")) == [0, 2, 3]
     assert resume(1) == [(1, 1, 0, 120, 110.0), (2, 1, 0, 120, 120.0)]
