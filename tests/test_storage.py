@@ -48,6 +48,12 @@ def test_only_a_small_table_is_marked_for_broadcast(spark, monkeypatch, capsys,
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
 
 
+def test_few_but_wide_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 1000)
+    assert scratch.is_small(spark.range(3).withColumn("path", F.repeat(F.lit("x"), 100)))
+    assert not scratch.is_small(spark.range(3).withColumn("path", F.repeat(F.lit("x"), 400)))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "is_local", lambda _: False)
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +22,22 @@ def computed_once(value: Column) -> Column:
 def array_literal(values: Iterable, element_type: DataType) -> Column:
     """A constant array of numbers, text or dictionaries of them, sent to the JVM in one piece however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often the expression ``body(value)`` reads it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Fold an array of non-negative integers up to each of its elements, as in a running sum or maximum.
+
+    The reach doubles in each step, so n elements take n log n operations and not n squared.
+    """
+    steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)).cast("int"))
+
+    def widen(partial: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - reach), F.lit(0))))
+
+    return F.aggregate(steps, values, widen)

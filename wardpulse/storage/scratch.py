@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from wardpulse.session import is_local
+from wardpulse.session import default_settings, is_local
 from wardpulse.storage import files
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 # Parquet options under which even a small file can be read by several tasks.
 SPLITTABLE = {"parquet.block.row.count.limit": "131072"}
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_space(spark: SparkSession, label: str) -> files.OwnFolder:
     """Create a folder under ``spark.checkpoint.dir`` that is removed when the application ends, if not before."""
@@ -45,9 +51,26 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def scratch_tables(label: str) -> Iterator[Store]:
+    """Yield a function like ``materialize``, all of whose tables are freed at the end of the block."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows, label))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows, and mark it for broadcast if they are few. Otherwise a join shuffles it."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    """Mark a stored table for broadcast if it is small. Otherwise a join shuffles it."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Measure a stored table, and tell whether both its rows and its bytes are few enough to broadcast."""
+    widths = (
+        F.lit(8) if isinstance(field.dataType, NumericType) else F.octet_length(rows[place].cast("string")) + 8
+        for place, field in enumerate(rows.schema)
+    )
+    n_rows, *n_bytes = rows.agg(F.count("*"), *map(F.sum, widths)).first()
+    return n_rows <= MAX_BROADCAST_ROWS and sum(filter(None, n_bytes)) <= MAX_BROADCAST_BYTES
 
 
 @contextmanager
@@ -60,7 +83,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.options(**SPLITTABLE).parquet(f"{folder}/rows")
+    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.options(**SPLITTABLE).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -70,5 +94,5 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardpulse-"))
+    spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
     return spark.sparkContext.getCheckpointDir()
