@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardpulse.functions.arrays import let
+from wardpulse.functions.arrays import computed_once, let
 from wardpulse.llm.columns import text_hash, whole_text
 from wardpulse.operators.skew import unused_name
 from wardpulse.storage.scratch import broadcast_if_small, materialize
@@ -34,15 +36,11 @@ def mark_ranges(docs: DataFrame, ranges: DataFrame, min_bytes: int = 1) -> DataF
     Returns:
         ``docs`` with ``spans``, the ``(start, end)`` in order; their total size ``n_removed``; and ``n_bytes``.
     """
-    starts, ends = F.col("starts"), F.col("ends")
-    opens = F.filter(starts, lambda start, at: F.coalesce(start > F.get(ends, at - 1), F.lit(True)))
-    closes = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
-    merged = F.zip_with(opens, closes, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    spans = F.filter(_merged(F.col("ranges")), lambda span: span["end"] - span["start"] >= min_bytes)
     found = (
         ranges.groupBy("doc_id", "text_hash")
         .agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-        .withColumns({"starts": F.sort_array("ranges.start"), "ends": F.sort_array("ranges.end")})
-        .withColumn("spans", F.filter(merged, lambda span: span["end"] - span["start"] >= min_bytes))
+        .withColumn("spans", computed_once(spans))
         .where(F.size("spans") > 0)
     )
     n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
@@ -63,3 +61,14 @@ def between(starts: Column, ends: Column) -> Column:
         return F.zip_with(firsts, stops, lambda first, stop: F.substring(data, first + 1, stop - first).cast("string"))
 
     return let(whole_text().cast("binary"), parts)
+
+
+def _merged(ranges: Column) -> Column:
+    """With starts and ends sorted apart, there is a gap wherever a start lies beyond the end before it."""
+
+    def merge(starts: Column, ends: Column) -> Column:
+        opens = F.filter(starts, lambda start, at: F.coalesce(start > F.get(ends, at - 1), F.lit(True)))
+        closes = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
+        return F.arrays_zip(opens.alias("start"), closes.alias("end"))
+
+    return let(F.sort_array(ranges["start"]), lambda starts: let(F.sort_array(ranges["end"]), partial(merge, starts)))
