@@ -23,7 +23,7 @@ from wardpulse.llm.columns import text_hash, total_bytes
 from wardpulse.llm.repeats import Entries, repeated_entries
 from wardpulse.llm.spans import mark_ranges, unmarked_text
 from wardpulse.llm.texts import Texts, hash_ranges, mix, starts_character
-from wardpulse.operators.skew import look_up
+from wardpulse.operators.skew import salted_join
 from wardpulse.storage.scratch import materialized
 
 # The gear hash has 16 bits and shifts by one for each byte, so it forgets a byte after this many more.
@@ -72,7 +72,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
         materialized(repeats, "chunks") as chunks,
         materialized(chunks.groupBy(*_DIGEST).agg(F.min(place).alias("first")), "first-chunks") as firsts,
     ):
-        later = look_up(chunks, firsts, list(_DIGEST), place).where(place != F.col("first"))
+        later = salted_join(chunks, firsts, list(_DIGEST), place).where(place != F.col("first"))
         marked = mark_ranges(docs, later, chunking.min_span_bytes)
     return marked.withColumn("text", F.when(F.col("text").isNotNull(), unmarked_text()))
 

@@ -83,7 +83,7 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
         rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("rank")
         span = F.struct("start", rank, "kind", *_PLACE[1:], "mask")
         found = masks.unionByName(_locate_terms(texts, revealing, store)).groupBy(*_DOCUMENT)
-        marked = with_spans(docs, found.agg(F.sort_array(F.collect_set(span)).alias("spans")))
+        marked = with_spans(docs, found.agg(F.sort_array(F.collect_set(span)).alias("spans")), is_rare=True)
     spans = F.col("spans")
     text = F.when(F.size(spans) > 0, _masked_text(spans)).otherwise(F.col("text"))
     listed = F.arrays_zip(*(spans[name].alias(name) for name in ("kind", "start", "end")))

@@ -13,15 +13,19 @@ from wardpulse.operators.skew import unused_name
 from wardpulse.storage.scratch import broadcast_if_small, materialize
 
 
-def with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Add the array ``spans`` that ``found`` has for a document's ``doc_id`` and ``text_hash``; empty if none."""
+def with_spans(docs: DataFrame, found: DataFrame, *, is_rare: bool = False) -> DataFrame:
+    """Add the array ``spans`` that ``found`` has for a document's ``doc_id`` and ``text_hash``; empty if none.
+
+    Findings that are rare are measured, and broadcast if they are few. Others are about as many as the documents.
+    """
     key, spans = unused_name("document", docs), unused_name("spans", docs)
 
     def identity(hashed: Column) -> Column:
         return F.struct("doc_id", hashed.alias("text_hash"))
 
     stored = materialize(found.select(identity(F.col("text_hash")).alias(key), F.col("spans").alias(spans)), "spans")
-    joined = docs.withColumn(key, identity(text_hash())).join(broadcast_if_small(stored), key, "left")
+    stored = broadcast_if_small(stored) if is_rare else stored.hint("merge")
+    joined = docs.withColumn(key, identity(text_hash())).join(stored, key, "left")
     return joined.withColumn("spans", F.coalesce(spans, F.array())).drop(key, spans)
 
 

@@ -32,7 +32,7 @@ from wardpulse.llm.repeats import Entries, repeated_entries
 from wardpulse.llm.spans import mark_ranges, unmarked_text
 from wardpulse.llm.suffix_array import common_prefixes, suffix_array
 from wardpulse.llm.texts import GOLDEN, PORTION_BYTES, Texts, eight_bytes, mix
-from wardpulse.operators.skew import look_up
+from wardpulse.operators.skew import salted_join
 from wardpulse.session import shuffle_partitions
 from wardpulse.settings import require
 from wardpulse.storage.scratch import materialized
@@ -50,7 +50,7 @@ PART_BYTES = 32 << 10
 
 # A stretch is the part ``text`` of a document from the byte ``start`` on.
 _STRETCH = "doc_id long, text_hash long, start long, text binary"
-_ANCHOR = {"key": "long", "doc_id": "long", "stretch": "long", "first": "int", "stop": "int"}
+_ANCHOR = {"key": "long", "doc_id": "long", "stretch": "int", "first": "int", "stop": "int"}
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -84,7 +84,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
 @contextmanager
 def _judged(stretches: DataFrame, length: int, pass_no: int) -> Iterator[DataFrame]:
     """Run one pass. Yield the removed ranges, whose ``text`` is null, and the stretches that are still in doubt."""
-    stretches = stretches.withColumn("stretch", F.xxhash64("text_hash", "start"))
+    stretches = stretches.withColumn("stretch", F.hash("text_hash").bitwiseXOR(F.col("start").cast("int")))
     anchor_bytes = length if pass_no else min(length, ANCHOR_BYTES)
     shared = repeated_entries(
         stretches.sortWithinPartitions("doc_id", "stretch"),
@@ -102,7 +102,7 @@ def _judged(stretches: DataFrame, length: int, pass_no: int) -> Iterator[DataFra
             shard = F.pmod(F.xxhash64("home", part), n_shards).cast("int")
             route = F.struct("first", "stop", shard.alias("shard"), (F.col("n_parts") > 1).alias("is_split"))
             routes = (
-                look_up(anchors, homes.drop("volume"), ["key"], F.struct("doc_id", "first"))
+                salted_join(anchors, homes.drop("volume"), ["key"], F.struct("doc_id", "first"))
                 .groupBy("doc_id", "stretch")
                 .agg(F.sort_array(F.collect_set(route)).alias("routes"))
             )
