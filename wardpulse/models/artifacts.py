@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardpulse.functions.times import slot_of
 from wardpulse.models.features import TEST_FROM, bounded_rate, clamp, learned_probability
+from wardpulse.operators.skew import salted_join
 from wardpulse.operators.timeline import with_neighbours
 from wardpulse.operators.windows import measured
 from wardpulse.settings import STANDARD_GRID
@@ -51,7 +52,7 @@ def _with_jump(rows: DataFrame, surroundings: DataFrame) -> DataFrame:
     """Add ``jump``: how far a rate lies from the nearest of the levels just before, beside and just after it.
 
     A real change of rate agrees with one side at least, and a spike with none. Levels are means per tick,
-    so a runaway monitor's readings are never sorted in one task.
+    so a runaway monitor's readings are never sorted in one task, and the tick of a stuck clock is split.
     """
     rate, slot = F.col("rate"), F.col("slot")
     tick = slot_of(F.col("event_time"), STANDARD_GRID.tick_seconds).alias("slot")
@@ -68,4 +69,6 @@ def _with_jump(rows: DataFrame, surroundings: DataFrame) -> DataFrame:
     # In a thinly filled tick, the other readings may be mere copies of this one.
     beside = F.when(F.col("n") > 3, (F.col("total") - rate) / (F.col("n") - 1))
     jump = F.least(*(F.abs(rate - level) for level in (F.col("before"), beside, F.col("after"))))
-    return rows.select("*", tick).join(context.hint("merge"), ["patient_id", "slot"]).withColumn("jump", jump)
+    ticked, scanned = rows.select("*", tick), surroundings.select("*", tick)
+    joined = salted_join(ticked, context, ["patient_id", "slot"], F.col("reading_id"), sampled=scanned)
+    return joined.withColumn("jump", jump)

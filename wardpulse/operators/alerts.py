@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardpulse.functions.numbers import exceeds, round_exact
 from wardpulse.functions.times import slot_start
+from wardpulse.operators.skew import look_up
 from wardpulse.operators.timeline import runs, with_neighbours
 from wardpulse.operators.windows import slot_windows, window_start
 from wardpulse.settings import HEART_RATE, STANDARD_RULE, AlertRule, SeriesColumns
@@ -101,13 +102,12 @@ def personal_alerts(readings: DataFrame, thresholds: DataFrame, rule: AlertRule
 
     Args:
         readings: The readings.
-        thresholds: At most one row of ``patient_id`` and ``threshold`` per patient.
+        thresholds: A stored table with at most one row of ``patient_id`` and ``threshold`` per patient.
         rule: The window and run length.
     """
     threshold = F.coalesce("threshold", F.lit(rule.threshold))
-    windows = (
-        slot_windows(readings, rule)
-        .join(thresholds.select("patient_id", "threshold"), "patient_id", "left")
-        .withColumns({"threshold": threshold, "is_breach": exceeds(F.col("avg_hr"), threshold)})
+    own = thresholds.select("patient_id", "threshold")
+    windows = look_up(slot_windows(readings, rule), own, ["patient_id"], F.col("slot"), "left").withColumns(
+        {"threshold": threshold, "is_breach": exceeds(F.col("avg_hr"), threshold)}
     )
     return as_alerts(alert_windows(windows, rule), rule, also=["threshold"])

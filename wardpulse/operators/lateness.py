@@ -15,10 +15,11 @@ from wardpulse.functions.numbers import exceeds
 from wardpulse.functions.times import seconds_between, slot_of
 from wardpulse.operators.alerts import alert_windows, ends_run
 from wardpulse.operators.ordering import with_preceding
+from wardpulse.operators.skew import look_up
 from wardpulse.operators.timeline import with_neighbours
 from wardpulse.operators.windows import average, placed, slot_windows, window_start
 from wardpulse.settings import STANDARD_RULE, AlertRule
-from wardpulse.storage.scratch import materialize
+from wardpulse.storage.scratch import materialize, materialized
 
 CANDIDATE_DELAYS = (0, 30, 60, 120, 240, 600, 3600)
 AVERAGE_TOLERANCE = 1e-6
@@ -129,12 +130,14 @@ def _frontier(readings: DataFrame) -> DataFrame:
         .groupBy(F.unix_micros("received_at").alias("poll"))
         .agg(F.max(F.unix_seconds("event_time")).alias("newest"))
     )
-    return with_preceding(materialize(polls, "polls"), ["poll"], maxima={"newest_before": F.col("newest")})
+    with materialized(polls, "polls") as stored:
+        return materialize(with_preceding(stored, ["poll"], maxima={"newest_before": F.col("newest")}), "frontier")
 
 
 def _with_frontier(readings: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Add ``newest_before``. Spark broadcasts the polls if they are few, and otherwise splits a crowded one."""
-    return placed(readings).withColumn("poll", F.unix_micros("received_at")).join(frontier, "poll")
+    """Add ``newest_before``. The polls are broadcast if they are few, and otherwise a crowded one is split."""
+    polled = placed(readings).withColumn("poll", F.unix_micros("received_at"))
+    return look_up(polled, frontier, ["poll"], F.struct("patient_id", "event_time", "heart_rate"))
 
 
 def _closes_at(window_seconds: int, delay_seconds: int) -> Column:

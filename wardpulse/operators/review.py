@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardpulse.functions.numbers import exceeds, finite_or_null, is_number
 from wardpulse.functions.times import slot_start
 from wardpulse.operators.alerts import ends_run
+from wardpulse.operators.skew import look_up
 from wardpulse.operators.timeline import adjacent, in_blocks, with_neighbours
 from wardpulse.operators.windows import average, slot_windows, window_start
 from wardpulse.settings import STANDARD_RULE, AlertRule, require
@@ -92,11 +93,11 @@ def artifact_driven_alerts(readings: DataFrame, artifacts: DataFrame, rule: Aler
     """Alerts that would not fire without the readings whose ``reading_id`` is in ``artifacts``.
 
     ``n_artifacts`` counts those readings in the alert's windows, and ``clean_avg_hr`` is the last window's
-    average without them.
+    average without them. A flood of copies of one reading is split by any column in which they differ.
     """
     flags = artifacts.select("reading_id", F.lit(True).alias("is_artifact")).distinct()
     windows = slot_windows(
-        readings.join(flags, "reading_id", "left"),
+        look_up(readings, flags, ["reading_id"], F.xxhash64(*readings.columns), "left"),
         rule,
         clean_avg_hr=average(F.when(F.col("is_artifact").isNull(), F.col("heart_rate")), rule),
         n_artifacts=F.count("is_artifact"),

@@ -35,7 +35,12 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Colu
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread: Column,
+    how: str = "inner",
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """Join like ``rows.join(table, keys, how)``, but deal the rows of each hot key out over many tasks.
 
@@ -45,11 +50,13 @@ def salted_join(
         keys: The columns to join on.
         spread: A value that differs between the rows of a key, and is the same when a task runs again.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        sampled: Rows with about the same keys that are cheaper to scan, in which to find the hot ones instead.
     """
     keys, n_partitions = list(keys), shuffle_partitions(rows.sparkSession)
     n_salts, salt, hot_hash = (unused_name(stem, rows, table) for stem in ("n_salts", "salt", "hot_hash"))
     hot = (
-        rows.where(F.pmod(F.hash(spread), SAMPLE_EVERY) == 0)
+        (rows if sampled is None else sampled)
+        .where(F.pmod(F.hash(spread), SAMPLE_EVERY) == 0)
         .groupBy(F.xxhash64(*keys).alias(hot_hash))
         .agg(F.ceil(F.count("*") * SAMPLE_EVERY / ROWS_PER_SALT).alias(n_salts))
         .where(F.col(n_salts) > 1)
