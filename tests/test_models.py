@@ -13,7 +13,7 @@ from tests.builders import at, awkward_tables, readings, rows_of, write_tables
 from tests.compare import assert_same_rows, run_sql
 from wardpulse.models import artifacts, baselines, clusters, early_warning, kernels, regimes
 from wardpulse.operators.alerts import sustained_alerts
-from wardpulse.plans import learning, shared_sql
+from wardpulse.plans import learning, learning_sql, shared_sql
 from wardpulse.sources.tables import load_readings, load_table
 
 DAY = 86_400
@@ -131,15 +131,16 @@ def test_fewer_profiles_than_clusters(spark, rates, n_clusters):
     assert (found.count(), found.select("cluster_no").distinct().count()) == (len(rates), n_clusters)
 
 
-def test_baselines_are_the_same_within_a_task_and_by_distributed_passes(spark, monkeypatch):
+@pytest.mark.parametrize("bins_per_beat", [8, 0.1])
+def test_baselines_do_not_depend_on_the_bins(spark, tmp_path, monkeypatch, bins_per_beat):
+    monkeypatch.setattr(baselines, "BINS_PER_BEAT", bins_per_beat)
     rng = random.Random(0)
-    rows = [(patient, 80 + rng.gauss(0, 3) * rng.paretovariate(3), None) for patient in (1, 2, 2) for _ in range(300)]
-    feed = readings(spark, rows + [(3, 70.1, 0)] * 30 + [(3, 200, 0)])
-    in_task = baselines.patient_baselines(feed).toArrow()
-    assert list(in_task.sort_by("patient_id").to_pylist()[2].values()) == [3, 31, 30, 70.1, 0.0, 1]
-    assert max(in_task["n_rounds"].to_pylist()) > 2
-    monkeypatch.setattr(baselines, "MAX_RATES_IN_TASK", 10)
-    assert_same_rows(baselines.patient_baselines(feed).toArrow(), in_task)
+    rates = [(patient, 80 + rng.gauss(0, 3) * rng.paretovariate(3)) for patient in (1, 2, 2) for _ in range(300)]
+    data_dir = write_tables(tmp_path, hr_readings=[(0, *row) for row in rates + [(3, 70.1)] * 30 + [(3, 200)]])
+    found = learning.patient_baselines(spark, data_dir).toArrow()
+    assert list(found.sort_by("patient_id").to_pylist()[2].values()) == [3, 31, 30, 70.1, 0.0, 1]
+    assert max(found["n_rounds"].to_pylist()) > 2
+    assert_same_rows(found, run_sql(learning_sql.PATIENT_BASELINES, data_dir))
 
 
 @pytest.mark.parametrize("sequences_at_once", [1, 2])
@@ -174,6 +175,39 @@ def test_regimes_recover_planted_states_at_any_resting_rate(spark):
     assert np.mean(np.array(found) == np.array(plan * 3 * 12)) >= 0.99
 
 
+def test_regimes_do_not_depend_on_the_blocks_and_start_anew_after_a_gap(spark, monkeypatch):
+    rng, model = random.Random(0), regimes.FIRST_GUESS
+    slots = [*range(40), *range(45, 80)]
+    feed = readings(spark, [(1, rng.gauss(80 + slot % 17, 3), 120 * slot + 30 * n) for slot in slots for n in range(4)])
+    results = []
+    for block_windows, n_pieces in ((256, 2), (3, 26)):
+        monkeypatch.setattr(regimes, "BLOCK_WINDOWS", block_windows)
+        pieces = regimes.window_pieces(feed)
+        assert pieces.count() == n_pieces
+        results.append((regimes.expected_sums(pieces, model), rows_of(regimes.label_windows(pieces, model))))
+    (whole_sums, whole_states), (cut_sums, cut_states) = results
+    assert whole_states == cut_states and cut_sums["weights"][:, 0].sum() == pytest.approx(len(slots))
+    assert cut_sums["moves"].sum() == pytest.approx(len(slots) - 2)
+    for name in whole_sums:
+        np.testing.assert_allclose(cut_sums[name], whole_sums[name], atol=1e-9)
+
+
+def test_unfinished_learning_is_warned_of(spark, caplog):
+    regimes.learn_regimes(regimes.window_pieces(readings(spark, [(1, 80, 0)])), max_passes=1)
+    assert "still improving after 1 passes" in caplog.text
+
+
+def test_regimes_agree_with_the_verdicts_on_the_sample(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    middle = F.col("stretch_start") + (F.col("stretch_end") - F.col("stretch_start")) / 2
+    verdicts = load_table(spark, data_dir, "regime_labels").dropna().withColumnRenamed("state", "verdict")
+    judged = learning.rate_regime_segments(spark, data_dir).join(verdicts, "patient_id")
+    found = F.when(F.col("state").endswith("sensor"), "faulty").otherwise(F.col("state"))
+    shares = judged.where((F.col("segment_start") <= middle) & (middle < F.col("segment_end"))).groupBy("verdict")
+    agreement = dict(shares.agg(F.avg((found == F.col("verdict")).cast("int"))).collect())
+    assert len(agreement) == 3 and min(agreement.values()) >= 0.7, agreement
+
+
 def test_regime_segments_cover_every_finite_reading_once(spark, tmp_path):
     data_dir = write_tables(tmp_path, **awkward_tables(seed=4))
     segments = learning.rate_regime_segments(spark, data_dir).toArrow().to_pandas().sort_values("segment_start")

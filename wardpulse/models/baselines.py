@@ -1,16 +1,15 @@
 """Each patient's usual rate and spread, by sigma clipping.
 
-A pass removes every rate that lies more than a few standard deviations from the mean of the rates still
-kept, and passes repeat until one removes nothing. Readings are first reduced to counts per distinct rate.
-Monitors report in coarse steps, so even a runaway one has few of those, and such a patient is finished
-within a task. A patient with more distinct rates is clipped by distributed passes, with the same result.
+Clipping removes every rate that lies more than a few standard deviations from the mean of the rates still kept, and
+repeats until nothing more goes. A scan reduces each patient to a histogram of bounded size, on which a task repeats
+the clipping for as long as whole bins go. If a limit falls between two rates of one bin, the next scan applies it to
+that patient's readings. Monitors report in steps coarser than the bins, so one scan is the rule.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import reduce
+from itertools import count
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,34 +18,37 @@ from pyspark.sql import functions as F
 
 from wardpulse.functions.numbers import is_finite
 from wardpulse.models import kernels
+from wardpulse.models.features import clamp
+from wardpulse.operators.skew import look_up
 from wardpulse.settings import require
-from wardpulse.storage.scratch import materialize
+from wardpulse.storage.scratch import scratch_folder
 
-MAX_RATES_IN_TASK = 8192
+# Bins are this fine within the range, and one more on either side holds all rates beyond it.
+BINS_PER_BEAT = 8
+BINNED_RANGE = (-24.0, 1000.0)
 SLACK = 1e-6
 
-_SCHEMA = "patient_id long, n_readings long, n_kept long, baseline_hr double, sd_hr double, n_rounds int"
+_RESULT = "patient_id long, n_readings long, n_kept long, baseline_hr double, sd_hr double, n_rounds int"
+_STATE = f"{_RESULT}, is_settled boolean, low double, high double"
 
 cloudpickle.register_pickle_by_value(kernels)
 
 
 def patient_baselines(readings: DataFrame, deviations: float = 3.0) -> DataFrame:
-    """Per patient: rates at the start and the end, their final mean and deviation, and the passes that removed any."""
+    """Per patient: rates at the start and the end, their final mean and deviation, and the steps that removed any."""
     require(deviations >= 1, "deviations must be at least 1")
-    rates = readings.where(F.col("patient_id").isNotNull() & is_finite(F.col("heart_rate"))).select(
-        F.col("patient_id").cast("long").alias("patient_id"), "heart_rate"
-    )
-    histograms = materialize(rates.groupBy("patient_id", "heart_rate").count(), "histograms")
-    wide = (
-        histograms.groupBy("patient_id")
-        .agg(F.count("*").alias("n_rates"), F.sum("count").alias("n_readings"))
-        .where(F.col("n_rates") > MAX_RATES_IN_TASK)
-    )
-    if wide.isEmpty():
-        return _clip_in_tasks(histograms, deviations)
-    wide = materialize(wide, "wide")
-    narrow = histograms.join(wide, "patient_id", "left_anti")
-    return reduce(DataFrame.unionByName, _clip_by_passes(rates, wide, deviations), _clip_in_tasks(narrow, deviations))
+    spark, rate = readings.sparkSession, F.col("heart_rate")
+    rates = readings.where(F.col("patient_id").isNotNull() & is_finite(rate))
+    rates = rates.select(F.col("patient_id").cast("long").alias("patient_id"), rate, F.xxhash64("*").alias("spread"))
+    folder = scratch_folder(spark, "baselines")
+    kept = rates.withColumns({"n_readings": F.lit(None).cast("long"), "n_rounds": F.lit(0)})
+    for scan in count():
+        _clip(kept, deviations).write.parquet(f"{folder}/scan={scan}")
+        unsettled = spark.read.schema(_STATE).parquet(f"{folder}/scan={scan}").where("NOT is_settled")
+        if unsettled.isEmpty():
+            break
+        kept = look_up(rates, unsettled, ["patient_id"], F.col("spread")).where("heart_rate BETWEEN low AND high")
+    return spark.read.schema(_STATE).parquet(folder).where("is_settled").drop("is_settled", "low", "high", "scan")
 
 
 def personal_thresholds(
@@ -58,41 +60,24 @@ def personal_thresholds(
     return baselines.where(F.col("n_kept") >= min_readings).select("patient_id", threshold.alias("threshold"))
 
 
-def _clip_in_tasks(histograms: DataFrame, deviations: float) -> DataFrame:
+def _clip(kept: DataFrame, deviations: float) -> DataFrame:
+    """Take each patient of ``kept`` as far as their histogram allows."""
+
     def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rates, counts = (column.to_numpy() for column in batch["bins"].flatten().flatten())
-            lengths = batch["bins"].value_lengths().to_numpy()
-            yield pa.record_batch(
-                {"patient_id": batch["patient_id"], **kernels.sigma_clip(rates, counts, lengths, deviations, SLACK)}
-            )
-
-    bins = F.sort_array(F.collect_list(F.struct("heart_rate", "count")))
-    return histograms.groupBy("patient_id").agg(bins.alias("bins")).mapInArrow(clip, _SCHEMA)
-
-
-def _clip_by_passes(rates: DataFrame, patients: DataFrame, deviations: float) -> Iterator[DataFrame]:
-    """Yield the patients who settle in each pass. The kept rates form an interval, so that is all the state."""
-    mean, reach = F.col("baseline_hr"), deviations * F.col("sd_hr") + SLACK
-    is_unsettled = is_finite(reach) & ((F.col("lowest") < mean - reach) | (F.col("highest") > mean + reach))
-    rates = materialize(rates.join(patients, "patient_id", "left_semi"), "rates")
-    active = patients.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
-    n_passes = 0
-    while not active.isEmpty():
-        kept = rates.join(active, "patient_id").where(F.col("heart_rate").between(F.col("low"), F.col("high")))
-        moments = kept.groupBy("patient_id", "n_readings").agg(
-            F.count("*").alias("n_kept"),
-            F.avg("heart_rate").alias("baseline_hr"),
-            F.stddev_pop("heart_rate").alias("sd_hr"),
-            F.min("heart_rate").alias("lowest"),
-            F.max("heart_rate").alias("highest"),
-        )
-        moments = materialize(moments, "moments")
-        yield moments.where(~is_unsettled).drop("lowest", "highest").withColumn("n_rounds", F.lit(n_passes))
-        active = moments.where(is_unsettled).select(
-            "patient_id",
-            "n_readings",
-            F.greatest("lowest", mean - reach).alias("low"),
-            F.least("highest", mean + reach).alias("high"),
-        )
-        n_passes += 1
+            listed = pa.RecordBatch.from_struct_array(batch["bins"].flatten())
+            bins = {name: listed[name].to_numpy() for name in listed.schema.names}
+            state = kernels.sigma_clip(bins, batch["bins"].value_lengths().to_numpy(), deviations, SLACK)
+            state["n_rounds"] += batch["n_rounds"].to_numpy()
+            yield pa.record_batch({"patient_id": batch["patient_id"], "n_readings": batch["n_readings"], **state})
+
+    rate = F.col("heart_rate")
+    measures = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "lowest": F.min, "highest": F.max}
+    bins = F.sort_array(F.collect_list(F.struct(*measures))).alias("bins")
+    return (
+        kept.groupBy("patient_id", "n_readings", "n_rounds", F.floor(clamp(rate, *BINNED_RANGE) * BINS_PER_BEAT))
+        .agg(*(measure(rate).alias(name) for name, measure in measures.items()))
+        .groupBy("patient_id", "n_rounds")
+        .agg(F.coalesce(F.first("n_readings"), F.sum("n")).alias("n_readings"), bins)
+        .mapInArrow(clip, _STATE)
+    )
