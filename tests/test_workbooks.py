@@ -70,9 +70,16 @@ def test_each_workbook_gets_the_first_status_that_applies(spark, tmp_path):
 
 
 def test_the_scan_reports_what_it_skipped(spark, tmp_path, caplog):
-    assert preparation.workbook_scan(spark, uploads(tmp_path, b"", b"", workbook([]))).isEmpty()
+    data_dir = uploads(tmp_path, b"", b"", workbook([]), workbook([(PATIENT_HEADER,)]))
+    assert preparation.workbook_scan(spark, data_dir).isEmpty()
     assert "2 workbook(s) skipped as unreadable" in caplog.text
-    assert "1 workbook(s) skipped as missing_column" in caplog.text
+    assert "2 workbook(s) skipped as missing_column" in caplog.text
+    listed = spark.read.json(caplog.messages[-1].rpartition("see ")[2])
+    assert [row[1:] for row in rows_of(listed.select("workbook_id", "status", "missing_headers"))] == [
+        *[("unreadable", None)] * 2,
+        ("missing_column", f"{PATIENT_HEADER}, {RATE_HEADER}"),
+        ("missing_column", RATE_HEADER),
+    ]
 
 
 def number(text):

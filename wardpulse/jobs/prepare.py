@@ -14,7 +14,7 @@ from wardpulse.settings import POOL_SIZE, require
 from wardpulse.sinks.csv_files import write_readings_csv
 from wardpulse.sources.workbooks import ACCEPTED, extract_cells, read_workbooks, workbook_verdicts
 from wardpulse.storage.outputs import current_edition, replacing
-from wardpulse.storage.scratch import materialized
+from wardpulse.storage.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
 
@@ -64,9 +64,10 @@ def prepare_readings(
 
 def pool_sheet_rows(sheet_rows: DataFrame, quarantine_dir: str, pool_size: int = POOL_SIZE) -> DataFrame:
     """Pool extracted rows in ``row_id`` order. Rates that are text, not merely missing, go to the quarantine."""
-    parsed = parse_rate_cells(sheet_rows)
+    fault = F.when(F.col("is_bad"), F.struct("source_file", "source_row", "heart_rate_text")).alias("fault")
+    parsed = materialize(parse_rate_cells(sheet_rows).select("row_id", "heart_rate", fault), "rates")
     with replacing(sheet_rows.sparkSession, quarantine_dir) as draft:
-        parsed.where("is_bad").select("row_id", "source_file", "source_row", "heart_rate_text").write.parquet(draft)
+        parsed.where("fault IS NOT NULL").select("row_id", "fault.*").write.parquet(draft)
     return pool_readings(parsed, ["row_id"], pool_size)
 
 

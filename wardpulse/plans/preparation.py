@@ -18,16 +18,16 @@ log = logging.getLogger(__name__)
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient number and heart rate of every workbook row, with its origin. Logs how many could not be read."""
+    """The patient number and heart rate of every workbook row, with its origin. Lists those that cannot be read."""
     cells = materialize(workbooks.extract_cells(load_table(spark, data_dir, "source_workbooks")), "cells")
-    workbooks.report_unread(cells)
+    workbooks.report_unread(cells, scratch_folder(spark, "unread"))
     return workbooks.numeric_rows(cells)
 
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether preparation accepts each workbook, and if not, why."""
     cells = workbooks.extract_cells(load_table(spark, data_dir, "source_workbooks"))
-    return workbooks.workbook_verdicts(cells).drop("file_name")
+    return workbooks.workbook_verdicts(cells).drop("file_name", "missing_headers")
 
 
 def prepare_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,15 @@ from wardpulse.schemas import PATIENT_HEADER, RATE_HEADER
 from wardpulse.sources import xlsx
 from wardpulse.sources.tables import spread
 from wardpulse.storage import files
+from wardpulse.storage.outputs import current_edition, replacing
 
 log = logging.getLogger(__name__)
 
 ACCEPTED = xlsx.READABLE
 BAD_RATE = "bad_rate"
 
-_CELL_FIELDS = "file_name string, status string, source_row long, patient_text string, heart_rate_text string"
+_FILE_FIELDS = "file_name string, status string, missing_headers string"
+_CELL_FIELDS = "source_row long, patient_text string, heart_rate_text string"
 _ROWS_PER_ARROW_BATCH = 50_000
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -52,20 +54,20 @@ def extract_cells(
 ) -> DataFrame:
     """One row per data row of each workbook's first tab, with its two cells as text and ``heart_rate`` parsed.
 
-    Every workbook also gives one row without ``source_row``. It carries the ``file_name`` and a ``status``,
-    so that unreadable and empty workbooks leave a trace.
+    Every workbook also gives one row without ``source_row``. It carries the ``file_name``, a ``status`` and any
+    ``missing_headers``, so that unreadable and empty workbooks leave a trace.
     """
     id_type = workbooks.schema["workbook_id"].dataType.simpleString()
-    schema = StructType.fromDDL(f"workbook_id {id_type}, {_CELL_FIELDS}")
+    schema = StructType.fromDDL(f"workbook_id {id_type}, {_FILE_FIELDS}, {_CELL_FIELDS}")
     arrow_schema = to_arrow_schema(schema)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for batch in batches:
             for workbook_id, file_name, content in zip(*(column.to_pylist() for column in batch.columns)):
-                status, rows = xlsx.read_columns(content, (patient_header, rate_header))
-                pending.append((workbook_id, file_name, status, None, None, None))
-                pending.extend((workbook_id, None, None, *row) for row in rows)
+                status, missing, rows = xlsx.read_columns(content, (patient_header, rate_header))
+                pending.append((workbook_id, file_name, status, ", ".join(missing) or None, None, None, None))
+                pending.extend((workbook_id, None, None, None, *row) for row in rows)
                 if len(pending) >= _ROWS_PER_ARROW_BATCH:
                     yield pa.record_batch(list(zip(*pending)), schema=arrow_schema)
                     pending = []
@@ -76,11 +78,14 @@ def extract_cells(
     return uploads.mapInArrow(extract, schema).withColumn("heart_rate", parse_decimal(F.col("heart_rate_text")))
 
 
-def report_unread(cells: DataFrame) -> None:
-    """Log how many workbooks were unreadable, and how many lacked a column, with an example of each."""
-    unread = cells.where(F.col("status") != xlsx.READABLE).groupBy("status").agg(F.count("*"), F.min("file_name"))
-    for status, n_workbooks, example in unread.collect():
-        log.warning("%d workbook(s) skipped as %s, such as %s", n_workbooks, status, example)
+def report_unread(cells: DataFrame, folder: str) -> None:
+    """List in ``folder``, as JSON Lines, every workbook that is unreadable or lacks a header, and log their numbers."""
+    spark = cells.sparkSession
+    unread = cells.where(F.col("status") != xlsx.READABLE)
+    with replacing(spark, folder) as draft:
+        unread.select("workbook_id", "file_name", "status", "missing_headers").write.json(draft)
+    for status, n_workbooks in unread.groupBy("status").count().collect():
+        log.warning("%d workbook(s) skipped as %s; see %s", n_workbooks, status, current_edition(spark, folder))
 
 
 def numeric_rows(cells: DataFrame) -> DataFrame:
@@ -92,7 +97,7 @@ def numeric_rows(cells: DataFrame) -> DataFrame:
 
 
 def workbook_verdicts(cells: DataFrame) -> DataFrame:
-    """One row per workbook: ``file_name``, ``status`` and, if its rates could be read, their counts."""
+    """One row per workbook: ``file_name``, ``status``, ``missing_headers`` and the counts of any rates read."""
     is_bad = F.col("heart_rate").isNull() & ~is_missing(F.col("heart_rate_text"))
     was_read = F.col("status") == xlsx.READABLE
     return (
@@ -100,6 +105,7 @@ def workbook_verdicts(cells: DataFrame) -> DataFrame:
         .agg(
             F.max("file_name").alias("file_name"),
             F.max("status").alias("status"),
+            F.max("missing_headers").alias("missing_headers"),
             F.count("heart_rate").alias("n_readings"),
             F.count_if(is_bad).alias("n_bad"),
             F.min(F.when(is_bad, F.col("source_row"))).alias("first_bad_row"),

@@ -24,21 +24,22 @@ MAX_ROWS = 1_048_576
 _DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
 
 
-def read_columns(content: bytes, headers: Sequence[str]) -> tuple[str, list[tuple]]:
-    """Return a status and, for each data row of the first tab, its number and the texts under ``headers``."""
+def read_columns(content: bytes, headers: Sequence[str]) -> tuple[str, list[str], list[tuple]]:
+    """Return a status, the ``headers`` that the first tab lacks, and each data row's number and texts under them."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet, shared = _first_tab(archive)
-            positions, rows = [], []
+            missing, positions, rows = list(headers), [], []
             for number, cells in _sheet_rows(archive, sheet):
                 if number == 1:
                     leftmost = {_cell_text(cells[place], shared): place for place in sorted(cells, reverse=True)}
-                    positions = [leftmost[name] for name in headers] if set(headers) <= leftmost.keys() else []
+                    missing = [name for name in headers if name not in leftmost]
+                    positions = [] if missing else [leftmost[name] for name in headers]
                 elif positions:
                     rows.append((number, *[_cell_text(cells.get(place), shared) for place in positions]))
     except _DAMAGE:
-        return UNREADABLE, []
-    return READABLE if positions else MISSING_COLUMN, rows
+        return UNREADABLE, [], []
+    return READABLE if positions else MISSING_COLUMN, missing, rows
 
 
 def _first_tab(archive: zipfile.ZipFile) -> tuple[str, list[str]]:
