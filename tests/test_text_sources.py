@@ -41,13 +41,14 @@ def test_json_lines_decode_as_python_would(spark):
     rng = random.Random(0)
     values = ["7", "-3", "86.75", "1e2", "12.0", str(2**63), "NaN", "Infinity", "null", "true", '"7"', '"NaN"', '""']
     values += ["[140]", '{"patient_id": 1}', '"安静 }"', '"2026-06-14T02:00:00.000001+02:00"', '"2026-06-31T00:00:00"']
+    values += ['"20260614T002100Z"', '"20260614T0021-0330"', '"2026-06-14T00:21:00,25Z"', '"2026-0614T00:21:00"']
     names = [*schemas.READING.names, "Patient_Id", "note"]
     texts = ["null", "7", "[]", "{}", "{'patient_id': 1}", '{"patient_id": 1,}', '[{"patient_id": 1}]', "link reset"]
     for _ in range(3000):
         good = dict(zip(names, ["1", "80", '"2026-06-14T00:00:30"', "2", "3"]))
         fields = [f'"{name}" :{rng.choice([good[name], rng.choice(values)])}' for name in rng.sample(names, 4)]
         line = f" {{{', '.join(fields)}}}"
-        damaged = [line[: rng.randrange(2, len(line))], line + line, f"{line},{line}", line + "x"]
+        damaged = [line[: rng.randrange(2, len(line))], line + line, f"{line},{line}", line + "x", line + "] junk }"]
         texts.append(rng.choice([line] * 8 + damaged))
     for _ in range(3000):
         plain = tick_line(rng.randrange(10 ** rng.randrange(1, 20)), rng.random() * 200, rng.randrange(999) / 4)

@@ -23,7 +23,10 @@ BEFORE_ALL_TIME = -(2**62)
 LOG_TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _USUAL_PATTERN = rf"{LOG_TIME_PATTERN}(?:\.[0-9]+)?"
 _OFFSET_PATTERN = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
-_ISO_PATTERN = rf"\A(\d{{4}}-\d\d-\d\d)(?:([T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?({_OFFSET_PATTERN})?)?\z"
+_ISO_PATTERN = (
+    r"\A(\d{4})(-?)(\d\d)\2(\d\d)"
+    rf"(?:[T ](\d\d)(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?({_OFFSET_PATTERN})?)?\z"
+)
 
 
 def slot_of(time: Column, seconds: Column | int) -> Column:
@@ -84,12 +87,13 @@ def parse_utc_time(text: Column) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """Read an ISO-8601 date, with or without a time of day, as UTC if it has no offset; anything else gives null."""
-    date, minute, second, offset = (F.regexp_extract(text, _ISO_PATTERN, group) for group in range(1, 5))
 
-    def or_else(part: Column, default: str) -> Column:
-        return F.when(part == "", default).otherwise(part)
+    def part(group: int, default: str) -> Column:
+        return F.coalesce(F.nullif(F.regexp_extract(text, _ISO_PATTERN, group), F.lit("")), F.lit(default))
 
-    complete = F.concat(date, or_else(minute, "T00:00"), or_else(second, ":00"), or_else(offset, "Z"))
+    date = F.regexp_replace(text, _ISO_PATTERN, "$1-$3-$4T")
+    clock = F.concat_ws(":", part(5, "00"), part(7, "00"), part(8, "00"))
+    complete = F.concat(date, clock, F.lit("."), part(9, "0"), part(10, "Z"))
     return (
         F.when(text.rlike(rf"\A{_USUAL_PATTERN}{_OFFSET_PATTERN}\z"), text.try_cast("timestamp"))
         .when(text.rlike(rf"\A{_USUAL_PATTERN}\z"), parse_utc_time(text))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse import schemas
 from wardpulse.settings import STANDARD_RULE, TRIGGER_SECONDS, AlertRule, require
-from wardpulse.storage import files
+from wardpulse.sources.lines import watcher
 from wardpulse.streaming import alarms, live_tables, status_board, windows
 from wardpulse.streaming.queries import append_to_files, pin_rule
 
@@ -39,8 +39,7 @@ def start_stream_job(
     """Start or resume one of ``STREAM_JOBS``. It writes to ``output_dir/rows`` and keeps its checkpoint beside that."""
     require(job in STREAM_JOBS, f"job must be one of {', '.join(STREAM_JOBS)}")
     pin_rule(spark, output_dir, rule)
-    files.make_folder(spark, readings_dir)
-    readings = spark.readStream.schema(schemas.RECORDED_READING).parquet(readings_dir, recursiveFileLookup=True)
+    readings = watcher(spark, readings_dir).schema(schemas.RECORDED_READING).parquet(readings_dir)
     rows, checkpoint = f"{output_dir}/rows", f"{output_dir}/checkpoint"
     if job in _LOGS:
         return append_to_files(_LOGS[job](readings, rule), rows, checkpoint, trigger_seconds)

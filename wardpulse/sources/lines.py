@@ -2,33 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import posixpath
+from itertools import count, takewhile
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wardpulse.storage import files
 from wardpulse.storage.outputs import current_edition
 
+log = logging.getLogger(__name__)
+
+# What Spark's own writers leave beside their data.
+_BOOKKEEPING = ("_SUCCESS", "_temporary", "_spark_metadata")
+
+# By default a file stream ignores a new file that is dated a week before its newest one.
+_ANY_FILE_AGE = "4000000d"
 
-def read_lines(spark: SparkSession, source: str | DataFrame, what: str = "text files") -> DataFrame:
+
+def read_lines(
+    spark: SparkSession, source: str | DataFrame, what: str = "text files", only_files: Column | None = None
+) -> DataFrame:
     """Return ``line_id``, ``file_name``, ``landed_at`` and ``line_text`` for every line under a path.
 
-    ``line_id`` sorts by file, then by place in the file, however Spark splits it. Files whose name starts
-    with a dot are skipped. A DataFrame is taken to hold such lines already.
+    Files whose name starts with a dot are skipped, and those that start with an underscore are reported. A DataFrame
+    is taken to hold such lines already. ``only_files`` is a condition on ``_metadata`` that picks the files to open.
 
     Raises:
         FileNotFoundError: If the path matches nothing. The message names ``what`` was expected.
     """
     if isinstance(source, DataFrame):
         return source
-    files.require_input(spark, source, what)
-    line_id = F.struct(
+    lines = spark.read.text(_checked(spark, source, what), lineSep="\n", recursiveFileLookup=True)
+    if only_files is not None:
+        lines = lines.where(only_files)
+    return lines.select(line_id(), *_landing(), F.col("value").alias("line_text"))
+
+
+def list_landings(spark: SparkSession, source: str, what: str = "text files") -> DataFrame:
+    """Return the ``file_name`` and ``landed_at`` that ``read_lines`` would give, without opening any file."""
+    return spark.read.load(_checked(spark, source, what), "binaryFile", recursiveFileLookup=True).select(*_landing())
+
+
+def line_id() -> Column:
+    """A value that sorts the lines of a text scan by file, then by place in the file, however Spark splits it."""
+    return F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
-    )
-    return spark.read.text(current_edition(spark, source), lineSep="\n", recursiveFileLookup=True).select(
-        line_id.alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("line_text"),
-    )
+    ).alias("line_id")
+
+
+def watcher(spark: SparkSession, folder: str, unlisted: set[str] | None = None) -> DataStreamReader:
+    """Return a reader that takes each new file in ``folder`` or below once, however it is dated.
+
+    The folder is created if need be, so that a query can start before its feed. For ``unlisted``, see
+    ``report_unlisted``.
+    """
+    files.make_folder(spark, folder)
+    report_unlisted(spark, folder, unlisted)
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
+
+
+def report_unlisted(spark: SparkSession, path: str, known: set[str] | None = None) -> None:
+    """Warn of each name under ``path`` that starts with an underscore, since no Spark reader lists those.
+
+    Names in ``known`` are passed over, and new ones are added to it.
+    """
+    known = set() if known is None else known
+    levels = (path + "/*" * depth for depth in count())
+    for level in takewhile(lambda level: files.matches_anything(spark, f"{level}/*"), levels):
+        for found in files.glob(spark, f"{level}/_*"):
+            name = posixpath.basename(found)
+            if name not in _BOOKKEEPING and "=" not in name and found not in known:
+                known.add(found)
+                log.warning("%s is not read, as its name starts with an underscore; rename it", found)
+
+
+def _checked(spark: SparkSession, source: str, what: str) -> str:
+    files.require_input(spark, source, what)
+    path = current_edition(spark, source)
+    report_unlisted(spark, path)
+    return path
+
+
+def _landing() -> tuple[Column, Column]:
+    return F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("landed_at")
