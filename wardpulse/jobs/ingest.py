@@ -7,18 +7,24 @@ and its list of landings as one folder, so the table and the memory of what is i
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardpulse.operators.skew import look_up
 from wardpulse.operators.windows import placed
-from wardpulse.sources.lines import read_lines
+from wardpulse.sources.lines import list_landings, read_lines
 from wardpulse.sources.ticks import is_hidden, parse_tick_lines
 from wardpulse.storage.outputs import last_number, numbered, publishing, read_published
-from wardpulse.storage.scratch import broadcast_if_small, materialized
+from wardpulse.storage.scratch import materialized
 
 log = logging.getLogger(__name__)
 
+# A longer backlog of new files is published as several runs.
+FILES_PER_RUN = 100_000
+
 _RUN = "run"
 _LANDING = ["file_name", "landed_at"]
 _LANDINGS_SCHEMA = "file_name string, landed_at timestamp, status string, n_lines long, n_readings long"
@@ -26,7 +32,7 @@ _READINGS_SCHEMA = "file_name string, landed_at timestamp, patient_id long, hear
 
 
 def ingest_tick_files(spark: SparkSession, landed: str | DataFrame, table_dir: str) -> int:
-    """Append the readings of new files to the table in ``table_dir``. A run without new landings writes nothing.
+    """Append the readings of new files to the table in ``table_dir``. Files of earlier runs are not read again.
 
     Args:
         spark: The session.
@@ -36,12 +42,8 @@ def ingest_tick_files(spark: SparkSession, landed: str | DataFrame, table_dir: s
     Returns:
         The number of new landings.
     """
-    lines = read_lines(spark, landed, "tick files").select(*_LANDING, "line_text")
-    with materialized(_judge_landings(lines, read_landings(spark, table_dir)), "landings") as landings:
-        new = landings.where("status != 'known'")
-        if n_new := new.count():
-            to_read = lines.join(broadcast_if_small(landings.where("status != 'read'")), _LANDING, "left_anti")
-            _publish_run(placed(parse_tick_lines(to_read)), new, table_dir)
+    portions = _read_new_files(spark, landed, table_dir) if isinstance(landed, str) else [landed]
+    n_new = sum(_ingest_lines(lines.select(*_LANDING, "line_text"), table_dir) for lines in portions)
     log.info("%d new landing(s) in %s", n_new, table_dir)
     return n_new
 
@@ -56,6 +58,23 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_published(spark, f"{table_dir}/{_RUN}-*/readings", _READINGS_SCHEMA)
 
 
+def _read_new_files(spark: SparkSession, landed: str, table_dir: str) -> Iterator[DataFrame]:
+    """Yield the lines of the files whose landing is not known yet. No other file is opened."""
+    new = list_landings(spark, landed, "tick files").join(read_landings(spark, table_dir), _LANDING, "left_anti")
+    for fingerprints in batched(new.select(F.xxhash64("file_name")).toLocalIterator(), FILES_PER_RUN):
+        listed = ", ".join(f"{fingerprint}L" for (fingerprint,) in fingerprints)
+        yield read_lines(spark, landed, only_files=F.expr(f"xxhash64(_metadata.file_path) IN ({listed})"))
+
+
+def _ingest_lines(lines: DataFrame, table_dir: str) -> int:
+    with materialized(_judge_landings(lines, read_landings(lines.sparkSession, table_dir)), "landings") as landings:
+        new = landings.where("status != 'known'")
+        if n_new := new.count():
+            to_read = look_up(lines, landings.where("status != 'read'"), _LANDING, F.col("line_text"), "left_anti")
+            _publish_run(placed(parse_tick_lines(to_read)), new, table_dir)
+    return n_new
+
+
 def _publish_run(readings: DataFrame, landings: DataFrame, table_dir: str) -> None:
     spark = readings.sparkSession
     with publishing(spark, numbered(table_dir, _RUN, last_number(spark, table_dir, _RUN) + 1)) as draft:
