@@ -6,10 +6,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardpulse.jobs.export import export_tick_files
+from wardpulse.jobs.export import export_pool
 from wardpulse.jobs.monitor import RunSummary, start_monitor, summarise_run
 from wardpulse.jobs.prepare import prepare_readings
 from wardpulse.settings import POOL_SIZE, STANDARD_GRID, STANDARD_RULE, AlertRule, TickGrid
+from wardpulse.sources.csv_lines import read_pooled_readings
 from wardpulse.storage.outputs import last_number, numbered
 from wardpulse.streaming.queries import DRAIN
 
@@ -36,7 +37,8 @@ def workbooks_to_alerts(
     grid.check_flush(rule)
     run_dir = numbered(output_dir, RUN, last_number(spark, output_dir, RUN) + 1)
     preparation = prepare_readings(spark, workbooks, run_dir, pool_size)
-    export_tick_files(spark, preparation.readings_path, f"{run_dir}/{FEED}", grid=grid, max_ticks=max_ticks)
+    pooled, profile = read_pooled_readings(spark, preparation.readings_path), preparation.profile
+    export_pool(pooled, profile.n_readings, profile.n_patients, f"{run_dir}/{FEED}", grid, max_ticks)
     # Prepared rates are whole hundredths, so their averages can be exact.
     start_monitor(spark, f"{run_dir}/{FEED}", run_dir, replace(rule, decimals=2), DRAIN).awaitTermination()
     return run_dir, summarise_run(spark, run_dir)

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from wardpulse import schemas
 from wardpulse.functions.times import tick_of, tick_time
-from wardpulse.operators.series import aligned_series, common_length, flush_rows
+from wardpulse.operators.series import aligned_series, flush_rows
 from wardpulse.operators.windows import placed
-from wardpulse.settings import STANDARD_GRID, TickGrid
+from wardpulse.settings import STANDARD_GRID, TickGrid, require
 from wardpulse.sinks.tick_files import publish_slices
-from wardpulse.sources.csv_lines import parse_readings_csv
+from wardpulse.sources.csv_lines import has_row_index, parse_readings_csv
 from wardpulse.sources.lines import read_lines
 from wardpulse.storage.outputs import replacing
-from wardpulse.storage.scratch import materialized
+from wardpulse.storage.scratch import cached, materialized
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +47,10 @@ def export_tick_files(
 
     Raises:
         FileNotFoundError: If there is no CSV at the path.
+        ValueError: If some of the files have ``row_idx`` and others do not.
     """
     lines = read_lines(spark, readings_csv, "readings CSV")
-    is_indexed = isinstance(readings_csv, str) and any(row.line_text.startswith("row_idx,") for row in lines.take(1))
+    is_indexed = isinstance(readings_csv, str) and has_row_index(lines)
     schema, order = (schemas.INDEXED_READINGS_CSV, "row_idx") if is_indexed else (schemas.READINGS_CSV, "line_id")
     fault = F.when(~F.col("is_valid"), F.struct("line_id", "file_name", "line_text"))
     typed = parse_readings_csv(lines, schema, strict=quarantine_dir is None)
@@ -59,10 +60,31 @@ def export_tick_files(
                 parsed.where(F.col("patient_id").isNull()).select("fault.*").write.parquet(draft)
 
         readings = parsed.where(F.col("patient_id").isNotNull()).drop("fault")
-        n_ticks = common_length(readings, max_ticks)
-        flush = flush_rows(readings, grid, last_time=tick_time(F.lit(n_ticks - 1), grid))
-        publish_slices(aligned_series(readings, order, n_ticks, grid), flush, feed_dir, slice_rows=slice_rows)
-    log.info("Published %d ticks of %d seconds and a flush to %s", n_ticks, grid.tick_seconds, feed_dir)
+        with cached(readings.groupBy("patient_id").count()) as patients:
+            n_ticks = _capped(patients.agg(F.min("count")).first()[0] or 0, max_ticks)
+            _publish(aligned_series(readings, order, n_ticks, grid), patients, n_ticks, feed_dir, grid, slice_rows)
+    return n_ticks
+
+
+def export_pool(
+    pooled: DataFrame,
+    n_readings: int,
+    n_patients: int,
+    feed_dir: str,
+    grid: TickGrid = STANDARD_GRID,
+    max_ticks: int | None = None,
+) -> int:
+    """Like ``export_tick_files``, for readings that were just dealt in turn onto patients 1 to ``n_patients``.
+
+    Their ticks and the common length follow from ``row_idx``, so nothing is counted or numbered again.
+    """
+    n_ticks = _capped(n_readings // max(n_patients, 1), max_ticks)
+    series = (
+        pooled.where(F.col("row_idx") < n_ticks * n_patients)
+        .withColumn("tick", F.expr(f"row_idx div {max(n_patients, 1)}"))
+        .withColumn("event_time", tick_time(F.col("tick"), grid))
+    )
+    _publish(series, pooled.sparkSession.range(1, n_patients + 1).toDF("patient_id"), n_ticks, feed_dir, grid)
     return n_ticks
 
 
@@ -71,3 +93,16 @@ def export_recorded_readings(readings: DataFrame, feed_dir: str, grid: TickGrid
     timed = placed(readings).withColumn("tick", tick_of(F.col("event_time"), grid))
     tie_breaks = [name for name in ("event_time", "reading_id", "origin") if name in readings.columns]
     publish_slices(timed, flush_rows(timed, grid), feed_dir, tie_breaks)
+
+
+def _capped(n_ticks: int, max_ticks: int | None) -> int:
+    require(max_ticks is None or max_ticks > 0, "max_ticks must be positive")
+    return min(n_ticks, max_ticks or n_ticks)
+
+
+def _publish(
+    series: DataFrame, patients: DataFrame, n_ticks: int, feed_dir: str, grid: TickGrid, slice_rows: int | None = None
+) -> None:
+    flush = flush_rows(patients, grid, last_time=tick_time(F.lit(n_ticks - 1), grid))
+    publish_slices(series, flush, feed_dir, slice_rows=slice_rows)
+    log.info("Published %d ticks of %d seconds and a flush to %s", n_ticks, grid.tick_seconds, feed_dir)

@@ -13,11 +13,9 @@ from wardpulse.operators.windows import measured, placed
 from wardpulse.settings import STANDARD_GRID, STANDARD_RULE, TickGrid, require
 
 
-def common_length(readings: DataFrame, max_ticks: int | None = None) -> int:
-    """Return the length of the shortest series, or ``max_ticks`` if that is less; 0 without readings."""
-    require(max_ticks is None or max_ticks > 0, "max_ticks must be positive")
-    shortest = readings.groupBy("patient_id").count().agg(F.min("count")).first()[0] or 0
-    return min(shortest, max_ticks or shortest)
+def common_length(readings: DataFrame) -> int:
+    """Return the length of the shortest series; 0 without readings."""
+    return readings.groupBy("patient_id").count().agg(F.min("count")).first()[0] or 0
 
 
 def aligned_series(readings: DataFrame, order: str, n_ticks: int, grid: TickGrid = STANDARD_GRID) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -15,6 +16,8 @@ from wardpulse.sources.ticks import WIRE_SCHEMA
 from wardpulse.storage import files
 from wardpulse.storage.outputs import publishing
 
+log = logging.getLogger(__name__)
+
 TICKS = "ticks"
 FLUSH = "flush"
 
@@ -34,7 +37,7 @@ def publish_slices(
     if files.exists(readings.sparkSession, f"{folder}/{TICKS}"):
         raise FileExistsError(f"{folder} already holds tick files; export to a new folder")
     _publish(readings.orderBy("tick", "patient_id", *tie_breaks), f"{folder}/{TICKS}", slice_rows)
-    _publish(flush.sortWithinPartitions("patient_id"), f"{folder}/{FLUSH}", slice_rows)
+    _publish(flush.orderBy("patient_id"), f"{folder}/{FLUSH}", slice_rows)
 
 
 def read_slices(spark: SparkSession, folder: str, grid: TickGrid = STANDARD_GRID) -> DataFrame:
@@ -67,4 +70,5 @@ def _publish(readings: DataFrame, target: str, slice_rows: int | None) -> None:
     with publishing(spark, target) as draft:
         lines.write.option("maxRecordsPerFile", slice_rows or 0).json(draft, ignoreNullFields=False)
         names = sorted(files.list_names(spark, draft), key=lambda name: list(map(int, re.findall(r"\d+", name))))
-        files.stamp_in_order(spark, [f"{draft}/{name}" for name in names])
+        if not files.stamp_in_order(spark, [f"{draft}/{name}" for name in names]):
+            log.warning("The files in %s cannot be dated in order; do not limit a monitor's files per batch", target)

@@ -17,6 +17,7 @@ from wardpulse import schemas
 from wardpulse.functions.arrays import computed_once
 from wardpulse.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, finite_or_null
 from wardpulse.functions.times import LOG_TIME_PATTERN, parse_utc_time
+from wardpulse.settings import require
 from wardpulse.sources.lines import read_lines
 from wardpulse.storage import files
 from wardpulse.storage.outputs import no_rows
@@ -27,7 +28,7 @@ _FORMS = {
     DoubleType(): (DECIMAL_PATTERN, lambda text: finite_or_null(text.try_cast("double"))),
     TimestampType(): (LOG_TIME_PATTERN, parse_utc_time),
 }
-_UNBOUNDED_DOUBLE = (f"(?:{DECIMAL_PATTERN}|Infinity)", lambda text: text.try_cast("double"))
+_UNBOUNDED_DOUBLE = (f"(?:{DECIMAL_PATTERN}|-?Infinity)", lambda text: text.try_cast("double"))
 
 
 def parse_csv_lines(
@@ -73,8 +74,24 @@ def parse_csv_lines(
 def parse_readings_csv(
     lines: DataFrame, schema: StructType = schemas.READINGS_CSV, *, strict: bool = False
 ) -> DataFrame:
-    """Add ``patient_id``, ``heart_rate`` and ``is_valid`` to the lines of readings CSV files."""
-    return parse_csv_lines(lines, schema, padded=True, strict=strict)
+    """Add ``patient_id``, ``heart_rate`` and ``is_valid`` to the lines of readings CSV files.
+
+    Preparation may round an absurdly large rate to infinity, so that is valid in the layout that it writes.
+    """
+    return parse_csv_lines(lines, schema, padded=True, infinite=schema == schemas.INDEXED_READINGS_CSV, strict=strict)
+
+
+def has_row_index(lines: DataFrame) -> bool:
+    """Tell whether readings CSV files have the column ``row_idx``, by the header of every file that is not blank.
+
+    Raises:
+        ValueError: If only some do, since the two layouts have no common order.
+    """
+    line = F.col("line_text")
+    layouts = lines.where(~line.rlike(r"\A *\r?\z")).groupBy("file_name").agg(F.bool_or(line.startswith("row_idx,")))
+    examples = dict(layouts.toDF("file_name", "is_indexed").groupBy("is_indexed").agg(F.min("file_name")).collect())
+    require(len(examples) < 2, f"{examples.get(True)} has row_idx but {examples.get(False)} has not; export them apart")
+    return True in examples
 
 
 def parse_alert_log(lines: DataFrame) -> DataFrame:
