@@ -248,4 +248,11 @@ def _awkward_readings(rng: random.Random) -> list[tuple]:
         if rng.random() < 0.05:
             earlier = rng.choice(rows)
             rows.append((reading_id + 1, None if delivery == 9 else earlier[1], *earlier[2:4], *row[3:]))
+    # One monitor keeps freezing, with gaps around two minutes.
+    steps = random.Random(len(rows))
+    seconds, rate = 82_800, 104.0
+    for reading_id in range(70):
+        seconds += steps.choice([0, 30, 30, 30, 60, 120, 120, 120.000001])
+        rate = steps.choice([rate] * 9 + [0.0, 104.0])
+        rows.append((reading_id, 8, rate, at(seconds), at(89_940), 11))
     return rows

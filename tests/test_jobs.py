@@ -1,6 +1,8 @@
 """The jobs, run on files through the command line. The damaged lines and files are made up for the tests."""
 
+import gzip
 import json
+import math
 import os
 from pathlib import Path
 
@@ -8,10 +10,12 @@ import pytest
 
 from tests.builders import at, drop_tick_file, rate_workbook, rows_of, text_under, tick_line, write_tables
 from tests.cases import EDGE_ALERTS, EDGE_READINGS
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 from wardpulse.cli import main, named_queries
 from wardpulse.jobs import deliveries, ingest
-from wardpulse.plans import alerting_sql
+from wardpulse.jobs.monitor import summarise_run
+from wardpulse.jobs.retention import Retention
+from wardpulse.plans import alerting_sql, stored_tables_sql
 from wardpulse.sources.csv_lines import read_alert_log, read_pooled_readings
 from wardpulse.storage.outputs import current_edition
 from wardpulse.streaming.rules import read_rule_alerts
@@ -78,6 +82,36 @@ def test_export_aligns_orders_and_flushes(spark, tmp_path):
     assert run("export", tmp_path / "in.csv", tmp_path / "feed", *options) == 1
 
 
+def test_each_file_shows_its_own_layout_and_a_mix_is_refused(tmp_path, caplog):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("\nrow_idx,patient_id,heart_rate\n1,1,81\n0,1,80\n")
+    (tmp_path / "in/blank.csv").write_text("\n")
+    assert run("export", tmp_path / "in", tmp_path / "feed", "--quarantine", tmp_path / "bad") == 0
+    assert [json.loads(line)["heart_rate"] for line in text_under(tmp_path / "feed/ticks")] == [80, 81]
+    (tmp_path / "in/b.csv").write_text("patient_id,heart_rate\n2,90\n")
+    assert run("export", tmp_path / "in", tmp_path / "mixed", "--quarantine", tmp_path / "bad") == 1
+    assert "a.csv has row_idx but" in caplog.text and not (tmp_path / "mixed").exists()
+
+
+def test_the_flush_is_in_order_across_its_files(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("".join(f"{patient},80\n" for patient in range(200)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert run("export", tmp_path / "in.csv", tmp_path / "feed") == 0
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(tmp_path.glob("feed/flush/part*"))) > 1
+    assert [json.loads(line)["patient_id"] for line in text_under(tmp_path / "feed/flush")] == list(range(200))
+
+
+def test_a_rate_that_rounds_to_infinity_is_read_back(spark, tmp_path):
+    (tmp_path / "in.xlsx").write_bytes(rate_workbook([80, 1e307, -1e307]))
+    assert run("prepare", tmp_path / "in.xlsx", tmp_path / "out") == 0
+    pooled = read_pooled_readings(spark, f"{tmp_path}/out/readings")
+    assert rows_of(pooled) == [(0, 1, 80.0), (1, 2, math.inf), (2, 3, -math.inf)]
+    assert run("export", tmp_path / "out/readings", tmp_path / "feed") == 0
+
+
 def test_export_without_quarantine_publishes_nothing_if_a_line_is_bad(tmp_path):
     (tmp_path / "in.csv").write_text("1,80\n1,lead off\n")
     with pytest.raises(Exception, match="Invalid CSV line"):
@@ -92,8 +126,16 @@ def test_each_chain_run_starts_fresh(spark, tmp_path, caplog):
         assert text_under(tmp_path / f"out/run-00000{number}/alerts")[0] == ALERT_HEADER
         log = read_alert_log(spark, f"{tmp_path}/out/run-00000{number}/alerts")
         assert rows_of(log) == [(1, 0, 120, 110.0), (1, 120, 240, 110.0)]
-    assert caplog.text.count("1 batch(es) closed 6 window(s) and fired 2 alert(s)") == 2
-    assert "1,2026-06-14T00:00:00,2026-06-14T00:02:00,110.0" in caplog.text
+        alert = "  *** CLINICAL ALERT *** patient 1: avg HR > 100 bpm in two consecutive windows ({}), latest avg {}"
+        assert caplog.messages[-8:-1] == [
+            "micro-batches that finalized windows: 1",
+            "clinical alerts fired: 2",
+            "--- batch headers ---",
+            "===== batch 1: 6 finalized window(s) =====",
+            "--- clinical alerts (first 15) ---",
+            alert.format("00:00-00:02", "110.0 bpm"),
+            alert.format("00:02-00:04", "110.0 bpm"),
+        ]
 
 
 @pytest.fixture
@@ -108,7 +150,8 @@ def test_recorded_readings_replay_through_the_monitor_file_by_file(spark, record
     assert rows_of(read_alert_log(spark, f"{tmp_path}/out/alerts")) == EDGE_ALERTS
     assert caplog.text.count("CLINICAL ALERT") == len(EDGE_ALERTS)
     assert run("summary", tmp_path / "out") == 0
-    assert "closed 22 window(s) and fired 6 alert(s)" in caplog.text
+    assert "clinical alerts fired: 6" in caplog.text
+    assert summarise_run(spark, f"{tmp_path}/out").n_windows == 22
 
 
 @pytest.mark.parametrize(("job", "n_rows"), [("alerts", 5), ("board", 9), ("unique", 29)])
@@ -143,6 +186,12 @@ def test_merge_can_be_run_again(spark, recorded, tmp_path):
     assert [row[:3] for row in rows_of(stored)] == [(patient, start, value) for patient, _, start, value in EDGE_ALERTS]
 
 
+def test_retain_keeps_every_reading_in_one_tier(spark, recorded, tmp_path):
+    assert run("retain", f"{recorded}/hr_readings.parquet", tmp_path / "out") == 0
+    hours = Retention(spark, f"{tmp_path}/out").read_hours().toArrow()
+    assert_same_rows(hours, run_sql(stored_tables_sql.READING_RETENTION, recorded))
+
+
 def test_queries_are_listed_and_run_by_name(spark, recorded, tmp_path, capsys):
     assert run("queries") == 0
     assert len(capsys.readouterr().out.splitlines()) == len(named_queries())
@@ -175,6 +224,19 @@ def test_ingest_reads_each_name_once(spark, tmp_path):
     assert [row[2:] for row in landings] == [("read", 2, 1), ("reused", 1, 0), ("read", 1, 1)]
 
 
+def test_ingest_opens_no_file_of_an_earlier_run(spark, tmp_path):
+    landed, table = tmp_path / "landed", str(tmp_path / "table")
+    landed.mkdir()
+    # The second content is damaged on purpose, under the same name and date, so that opening it would fail.
+    for content, n_new in ((gzip.compress(tick_line(1, 80, 0).encode()), 1), (b"damaged", 0)):
+        (landed / "1.json.gz").write_bytes(content)
+        os.utime(landed / "1.json.gz", (1e9, 1e9))
+        assert ingest.ingest_tick_files(spark, str(landed), table) == n_new
+    drop_tick_file(landed, "unit [2] 100%.json", [(2, 90, 30)])
+    assert ingest.ingest_tick_files(spark, str(landed), table) == 1
+    assert [row[2:] for row in rows_of(ingest.read_ingested(spark, table))] == [(1, 80.0, 0), (2, 90.0, 30)]
+
+
 def test_compaction_keeps_the_last_copy_and_is_stable(spark, tmp_path):
     alert = "2026-06-14T00:00:00,2026-06-14T00:02:00"
     (tmp_path / "logs").mkdir()

@@ -1,5 +1,7 @@
 """Atomic outputs, scratch space and keyed tables."""
 
+import shutil
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -7,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, readings, rows_of
 from wardpulse.jobs import deliveries
+from wardpulse.jobs.retention import Retention
 from wardpulse.storage import files, scratch, tables
+from wardpulse.storage.manifests import Manifest
 from wardpulse.storage.outputs import current_edition, replacing
 from wardpulse.storage.tables import KeyedTable
 
@@ -19,6 +23,17 @@ def table(spark, tmp_path):
     return KeyedTable(spark, f"{tmp_path}/table", SCHEMA, ["key", "time"], "time", is_deleted=F.col("value").isNull())
 
 
+@pytest.fixture
+def split():
+    """Split readings into a list of deliveries that last as long as the test."""
+    with ExitStack() as stack:
+        yield lambda feed: list(stack.enter_context(deliveries.split_deliveries(feed)))
+
+
+def crash(*_, **__):
+    raise RuntimeError("lost before the next commit")
+
+
 def test_a_failed_rewrite_leaves_the_earlier_output_in_force(spark, tmp_path):
     with replacing(spark, str(tmp_path)) as draft:
         spark.range(2).write.parquet(draft)
@@ -63,7 +78,7 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
 
 
 def test_upserts_and_deletes_survive_compaction(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_COMMITS_PER_DAY", 2)
+    monkeypatch.setattr(tables, "FAN_IN", 3)
     loads = [{1: 1.0, 2: 2.0}, {}, {1: None, 3: 3.0}, {2: 2.5}, {1: 1.5, 3: None}]
     expected = {}
     for number, changes in enumerate(loads):
@@ -77,6 +92,70 @@ def test_upserts_and_deletes_survive_compaction(spark, table, monkeypatch):
     assert reopened.history().count() == sum(map(len, loads))
 
 
+def test_a_day_of_five_second_commits_rewrites_a_row_a_few_times():
+    sizes, n_written, most_folders, manifest = [], 0, 0, Manifest()
+    for batch_no in range(17_280):
+        manifest.add(f"batch-{batch_no}")
+        sizes.append(1)
+        if merged := sizes[tables.first_to_merge(sizes) :]:
+            sizes[-len(merged) :] = [sum(merged)]
+        n_written, most_folders = n_written + 1 + sum(merged), max(most_folders, len(sizes))
+    assert n_written <= 6 * 17_280 and most_folders <= 64
+    assert manifest.loads == {"batch-": [[0, 17_279]]}
+
+
+def test_superseded_folders_can_go_without_harm(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "FAN_IN", 3)
+
+    def commit(writer, numbers):
+        for number in numbers:
+            writer.commit(f"batch-{number}", spark.sql(f"SELECT {number} AS key, now() AS time, 1 AS value"))
+
+    commit(table, range(4))
+    resumed = KeyedTable(spark, table.path, SCHEMA, table.key, "time")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Manifest, "publish", crash)
+        commit(resumed, [99])
+    commit(resumed, range(4, 9))
+    listed = resumed.superseded()
+    resumed.free_superseded()
+    assert resumed.superseded() == listed
+    # A writer frees only what it wrote itself. The rest is left to whoever owns the table.
+    resumed.free_superseded(grace_seconds=0)
+    assert 0 < len(resumed.superseded()) < len(listed)
+    for path in map(Path, resumed.superseded()):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    assert spark.read.parquet(table.path).count() == 9
+    reopened = KeyedTable(spark, table.path, SCHEMA, table.key, "time")
+    assert rows_of(reopened.read().select("key")) == [(number,) for number in range(9)]
+    assert reopened.has("batch-0") and reopened.has("batch-8") and not reopened.has("batch-99")
+
+
+def test_a_table_without_times_shuffles_only_the_keys_looked_up(spark, tmp_path):
+    board = KeyedTable(spark, f"{tmp_path}/board", "id long, value long", ["id"])
+    board.commit("first", spark.range(100).withColumn("value", F.col("id")))
+    assert rows_of(board.versions(board.keys_of(spark.range(98, 102)))) == [(98, 98, 0), (99, 99, 0)]
+
+
+def test_old_hours_are_folded_once_and_their_files_freed(spark, tmp_path, monkeypatch, split):
+    received = F.lit([at(0), at(89_999), at(90_000), at(0)])[F.col("delivery_no") - 1]
+    loads = [(1, 80, 0), (1, None, 1), (1, 70, 3600)], [(1, 90, 3599)], [(1, 70, 3600)], [(1, 100, 5)]
+    retention, tiers = Retention(spark, str(tmp_path)), []
+    for delivery in split(readings(spark, *loads).withColumn("received_at", received)):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr(retention.recent, "commit", crash)
+            retention.load(delivery)
+        retention.load(delivery)
+        Retention(spark, str(tmp_path)).load(delivery)
+        tiers.append(rows_of(retention.read_hours())[0][2])
+    assert tiers == ["raw", "raw", "summary", "summary"]
+    assert rows_of(retention.read_hours()) == [
+        (1, 0, "summary", 4, 3, 90.0, 80.0, 100.0),
+        (1, 3600, "raw", 2, 2, 70.0, 70.0, 70.0),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/recent").count() == 2
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 100])
 def test_a_lookup_reads_only_the_days_that_it_needs(spark, table, monkeypatch, broadcast_limit):
     monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", broadcast_limit)
@@ -99,15 +178,11 @@ def test_stragglers_pick_their_rows_within_the_broadcast_limit(spark, table, mon
     assert rows_of(table.with_stored(wanted, keys).dropna().select("key")) == [(3,), (15,)]
 
 
-def test_an_alert_is_added_changed_withdrawn_and_added_again(spark, tmp_path, monkeypatch):
+def test_an_alert_is_added_changed_withdrawn_and_added_again(spark, tmp_path, monkeypatch, split):
     feed = readings(spark, [(1, 110, -1), (1, 110, 0)], [(1, 120, 1)], [(1, 80, -2)], [(1, 140, -3)], [(1, 115, 2)])
     alerts = deliveries.alert_table(spark, f"{tmp_path}/alerts")
     windows = deliveries.window_table(spark, f"{tmp_path}/windows")
-
-    def crash(*_):
-        raise RuntimeError("lost between the two commits")
-
-    for delivery in deliveries.split_deliveries(feed):
+    for delivery in split(feed):
         with monkeypatch.context() as patch, pytest.raises(RuntimeError):
             patch.setattr(windows, "commit", crash)
             deliveries.repair_alerts(alerts, windows, delivery)
@@ -124,8 +199,9 @@ def test_an_alert_is_added_changed_withdrawn_and_added_again(spark, tmp_path, mo
     assert rows_of(windows.read().select("window_start", "n", "n_deliveries")) == [(-120, 3, 3), (0, 3, 3)]
 
 
-def test_corrections_do_not_depend_on_the_order_of_deliveries(spark, tmp_path):
-    first, second = deliveries.split_deliveries(readings(spark, [(1, 80, 0), (1, 81, 0), (1, 90, 30)], [(1, None, 0)]))
+def test_corrections_do_not_depend_on_the_order_of_deliveries(spark, tmp_path, split):
+    first, second = split(readings(spark, [(1, 80, 0), (1, 81, 0), (1, 90, 30)], [(1, None, 0)]))
+    assert first.readings.inputFiles() and not set(first.readings.inputFiles()) & set(second.readings.inputFiles())
     for name, order in {"forward": (first, second, first), "backward": (second, first, second)}.items():
         table = deliveries.corrected_reading_table(spark, f"{tmp_path}/{name}")
         for delivery in order:

@@ -1,6 +1,9 @@
 """Streams under late data, stops and failures."""
 
+import logging
+import os
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -11,11 +14,12 @@ from pyspark.sql.streaming.listener import QueryProgressEvent
 from tests.builders import drop_tick_file, readings, rows_of, text_under
 from tests.cases import EDGE_ALERTS, EDGE_READINGS
 from tests.compare import run_sql
-from wardpulse import AlertRule, TickGrid, schemas
+from wardpulse import AlertRule, schemas
 from wardpulse.jobs import monitor
 from wardpulse.operators import alerts
 from wardpulse.plans import monitoring, monitoring_sql
-from wardpulse.sinks.reports import batch_counts, read_batch_reports
+from wardpulse.settings import STANDARD_GRID, STANDARD_RULE
+from wardpulse.sinks.reports import show_batch_report
 from wardpulse.sources.csv_lines import read_alert_log
 from wardpulse.sources.ticks import watch_tick_files
 from wardpulse.storage.outputs import current_edition, read_published
@@ -23,38 +27,39 @@ from wardpulse.storage.tables import KeyedTable
 from wardpulse.streaming import alarms, live_tables, replay, rules, status_board, windows
 from wardpulse.streaming.progress import ProgressLog
 from wardpulse.streaming.quarantine import read_summary
-from wardpulse.streaming.queries import DRAIN, append_to_files, for_each_batch, unless_empty
+from wardpulse.streaming.queries import DRAIN, STEPPED, append_to_files, for_each_batch, unless_empty
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
 
-def batches_of(stream, folder):
-    """Drain a stream and return the rows of each non-empty batch by its number."""
+def batches_of(feed, step, folder, *arguments):
+    """Play a replay through ``step(stream, *arguments)``, and return the rows of each non-empty batch by its number."""
     seen = {}
     handler = unless_empty(lambda batch, batch_no: seen.update({batch_no: rows_of(batch)}))
-    for_each_batch(stream, handler, f"{folder}/checkpoint", DRAIN).awaitTermination()
+    feed.play(for_each_batch(step(feed.stream, *arguments), handler, f"{folder}/checkpoint", STEPPED))
     return seen
 
 
-def test_replay_keeps_batches_apart_whatever_their_number_of_files(spark, tmp_path):
+def test_replay_keeps_batches_apart_whatever_their_number_of_files(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("wardpulse.storage.files.stamp_in_order")
     rows = spark.range(0, 40, numPartitions=8)
     feed = replay.Replay(rows, F.when(F.col("id") % 2 == 0, 10).when(F.col("id") == 7, -1).otherwise(9))
-    sizes = {batch_no: len(batch) for batch_no, batch in batches_of(feed.stream(), tmp_path).items()}
+    sizes = {batch_no: len(batch) for batch_no, batch in batches_of(feed, lambda stream: stream, tmp_path).items()}
     assert sizes == {0: 1, 1: 19, 2: 20}
 
 
-def test_a_large_replay_gets_more_batches_in_time_order(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(replay, "ROWS_PER_TASK", 100)
+def test_a_replay_in_time_order_has_the_batches_asked_for(spark, tmp_path):
     rows = readings(spark, [(1, 80, seconds * 7 % 1000) for seconds in range(1000)]).select("event_time")
-    batches = batches_of(replay.in_time_order(rows, 2).stream(), tmp_path)
+    batches = batches_of(replay.in_time_order(rows, 5), lambda stream: stream, tmp_path)
     assert len(batches) == 5
     assert [seconds for batch in batches.values() for (seconds,) in batch] == list(range(1000))
+    assert replay.in_time_order(rows.coalesce(1), 101).n_batches == 101
 
 
 def test_a_reading_counts_while_its_window_is_open(spark, tmp_path):
     stragglers = [(1, 200, 30), (1, 120, 130)]
     feed = readings(spark, [(1, 110, 0)], [(1, 70, 400)], [(1, 70, 410)], stragglers, [(1, 70, 1010)])
-    assert batches_of(windows.closed_windows(replay.by_delivery(feed).stream()), tmp_path) == {
+    assert batches_of(replay.by_delivery(feed), windows.closed_windows, tmp_path) == {
         2: [(1, 0, 120, 110.0, 1)],
         5: [(1, 120, 240, 120.0, 1), (1, 360, 480, 70.0, 2)],
     }
@@ -62,17 +67,17 @@ def test_a_reading_counts_while_its_window_is_open(spark, tmp_path):
 
 def test_dropped_readings_are_logged(spark, tmp_path, caplog):
     feed = replay.by_delivery(readings(spark, [(1, 70, 400)], [(1, 70, 410)], [(1, 200, 30)]))
-    query = append_to_files(windows.closed_windows(feed.stream()), f"{tmp_path}/rows", f"{tmp_path}/checkpoint", DRAIN)
-    query.awaitTermination()
+    query = append_to_files(windows.closed_windows(feed.stream), f"{tmp_path}/rows", f"{tmp_path}/checkpoint", STEPPED)
+    feed.play(query)
     for progress in query.recentProgress:
         ProgressLog().onQueryProgress(QueryProgressEvent(progress))
     assert [line for line in caplog.messages if "late" in line] == ["Batch 2 dropped at least 1 late reading(s)"]
 
 
 def test_closed_windows_leave_the_state(spark, tmp_path):
-    feed = readings(spark, EDGE_READINGS)
-    stream = windows.judged_windows(replay.by_delivery(feed, replay.final_flush(feed)).stream())
-    append_to_files(stream, f"{tmp_path}/rows", f"{tmp_path}/checkpoint", DRAIN).awaitTermination()
+    feed = replay.by_delivery(readings(spark, EDGE_READINGS), flush=STANDARD_RULE)
+    stream = windows.judged_windows(feed.stream)
+    feed.play(append_to_files(stream, f"{tmp_path}/rows", f"{tmp_path}/checkpoint", STEPPED))
     held = [spark.read.load(f"{tmp_path}/checkpoint", "statestore", operatorId=step).count() for step in (0, 1)]
     assert sorted(held) == [0, 1]
 
@@ -81,12 +86,43 @@ def test_closed_windows_leave_the_state(spark, tmp_path):
 def test_a_flushed_stream_equals_the_batch_result(spark, tmp_path, rule):
     rng = random.Random(0)
     feed = readings(spark, [(rng.randrange(4), rng.choice([90, 110, 115]), rng.randrange(6000)) for _ in range(1000)])
-    flush = replay.final_flush(feed, rule, TickGrid(flush_gap_seconds=rule.watermark_seconds + rule.window_seconds))
-    streamed = batches_of(windows.sustained_alerts(replay.in_time_order(feed, 5, flush).stream(), rule), tmp_path)
+    streamed = batches_of(replay.in_time_order(feed, 5, flush=rule), windows.sustained_alerts, tmp_path, rule)
     assert len(streamed) > 2
     assert sorted(row for batch in streamed.values() for row in batch) == rows_of(alerts.sustained_alerts(feed, rule))
 
 
+def test_readings_from_before_1970_count(spark, tmp_path):
+    start = -STANDARD_GRID.base_seconds - 1200
+    feed = replay.by_delivery(readings(spark, [(1, 110, start), (1, 120, start + 120)]), flush=STANDARD_RULE)
+    assert batches_of(feed, windows.sustained_alerts, tmp_path) == {1: [(1, start, start + 120, 120.0)]}
+
+
+def test_a_new_file_is_read_however_it_is_dated_or_else_reported(spark, tmp_path, caplog):
+    def resume():
+        stream = watch_tick_files(spark, f"{tmp_path}/feed")
+        append_to_files(stream, f"{tmp_path}/rows", f"{tmp_path}/checkpoint", DRAIN).awaitTermination()
+
+    drop_tick_file(tmp_path / "feed", "1.json", [(1, 80, 0)])
+    resume()
+    drop_tick_file(tmp_path / "feed", "2.json", [(2, 80, 0)])
+    os.utime(tmp_path / "feed/2.json", (1e9, 1e9))
+    drop_tick_file(tmp_path / "feed/unit", "_3.json", [(3, 80, 0)])
+    resume()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rows")) == [(1, 80.0, 0), (2, 80.0, 0)]
+    assert "unit/_3.json is not read" in caplog.text
+
+
+def test_the_live_view_shows_every_line_or_says_what_it_left_out(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "wardpulse.sinks")
+    loads = ([(patient, 110, seconds) for patient in range(70)] for seconds in (0, 120))
+    feed = replay.by_delivery(readings(spark, *loads), flush=STANDARD_RULE)
+    feed.play(monitor.start_monitor(spark, feed.stream, str(tmp_path), trigger_seconds=STEPPED))
+    shown = "\n".join(record.message for record in caplog.records if record.name == "wardpulse.sinks.reports")
+    assert shown.splitlines() == text_under(tmp_path / "reports") and shown.count("CLINICAL ALERT") == 70
+    show_batch_report(spark, f"{tmp_path}/reports", 2, limit=3)
+    assert caplog.messages[-1].startswith(f"  ... and 138 more window(s) and 69 alert(s) in {tmp_path}/reports/")
+
+
 @pytest.mark.parametrize("with_reports", [True, False])
 def test_a_stop_between_two_breaches_loses_no_alert(spark, tmp_path, with_reports):
     def resume():
@@ -135,15 +171,16 @@ def test_a_replayed_batch_replaces_its_report_and_repeats_no_alert(spark, tmp_pa
         "patient_id,prev_window_start,curr_window_start,avg_hr",
         "2,2026-06-14T00:00:00,2026-06-14T00:02:00,101.0",
     ]
-    assert rows_of(batch_counts(read_batch_reports(spark, f"{tmp_path}/out/reports"))) == [(1, 3, 2, 1)]
+    assert rows_of(monitor.read_batch_counts(spark, f"{tmp_path}/out")) == [(1, 3, 2, 1)]
 
 
-def test_a_monitor_does_not_resume_under_another_window_length(spark, tmp_path):
+def test_a_monitor_does_not_resume_under_another_window_or_watermark(spark, tmp_path):
     arguments = (spark, f"{tmp_path}/feed", f"{tmp_path}/out")
     for rule in (AlertRule(), AlertRule(threshold=110)):
         monitor.start_monitor(*arguments, rule, DRAIN).awaitTermination()
-    with pytest.raises(ValueError, match="was started with window_seconds=120"):
-        monitor.start_monitor(*arguments, AlertRule(window_seconds=60), DRAIN)
+    for rule in (AlertRule(window_seconds=60), AlertRule(watermark_seconds=300)):
+        with pytest.raises(ValueError, match="was started with window_seconds=120"):
+            monitor.start_monitor(*arguments, rule, DRAIN)
 
 
 def test_every_reading_is_either_counted_or_quarantined(spark, tmp_path):
@@ -169,7 +206,8 @@ def test_every_reading_is_either_counted_or_quarantined(spark, tmp_path):
 
 def test_live_report_covers_the_same_alerts_as_a_drained_monitor(spark, data_root):
     data_dir = str(data_root / "sf0.001")
-    counts = batch_counts(monitoring.monitor_live_report(spark, data_dir)).collect()
+    n_alerts = F.count_if(F.col("report_line").contains("CLINICAL ALERT")).alias("n_alerts")
+    counts = monitoring.monitor_live_report(spark, data_dir).groupBy("batch_no").agg(n_alerts).collect()
     assert len(counts) > 1 and not spark.streams.active
     assert sum(row.n_alerts for row in counts) == run_sql(monitoring_sql.MONITOR_HEART_RATES, data_dir).num_rows
 
@@ -184,30 +222,30 @@ def test_open_windows_are_revised_and_a_replayed_batch_changes_nothing(spark, tm
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(table, "commit", commit_and_crash)
-        live_tables.start_window_upserts(feed.stream(), table, f"{tmp_path}/checkpoint", DRAIN).awaitTermination()
+        feed.play(live_tables.start_window_upserts(feed.stream, table, f"{tmp_path}/checkpoint", STEPPED))
     assert rows_of(table.read()) == [(1, 0, 100.0, 1, 1)]
-    live_tables.start_window_upserts(feed.stream(), table, f"{tmp_path}/checkpoint", DRAIN).awaitTermination()
+    feed.play(live_tables.start_window_upserts(feed.stream, table, f"{tmp_path}/checkpoint", STEPPED))
     assert rows_of(table.read()) == [(1, 0, 105.0, 2, 2), (2, 0, 70.0, 1, 2)]
     assert table.history().count() == 3
     with pytest.raises(ValueError, match="There is output already"):
-        live_tables.start_window_upserts(feed.stream(), table, f"{tmp_path}/another-checkpoint", DRAIN)
+        live_tables.start_window_upserts(feed.stream, table, f"{tmp_path}/another-checkpoint", DRAIN)
 
 
 def test_the_board_shows_readings_at_once_and_runs_as_windows_close(spark, tmp_path):
     table = status_board.status_table(spark, f"{tmp_path}/table")
     rows = readings(spark, [(1, 110 + window, 120 * window) for window in range(5)], [(1, 120, 600), (2, None, 601)])
-    feed = replay.by_delivery(rows, replay.final_flush(rows))
-    status_board.start_status_board(feed.stream(1), table, f"{tmp_path}/checkpoint", DRAIN).awaitTermination()
+    feed = replay.by_delivery(rows, flush=STANDARD_RULE)
+    feed.play(status_board.start_status_board(feed.stream, table, f"{tmp_path}/checkpoint", STEPPED), n_batches=1)
     assert rows_of(status_board.read_board(table)) == [(1, 480, 114.0, 120, 2)]
-    status_board.start_status_board(feed.stream(), table, f"{tmp_path}/checkpoint", DRAIN).awaitTermination()
+    feed.play(status_board.start_status_board(feed.stream, table, f"{tmp_path}/checkpoint", STEPPED))
     assert rows_of(status_board.read_board(table)) == [(1, 600, 120.0, 600, 6), (2, 601, None, None, 0)]
 
 
 def test_an_alarm_is_raised_and_cleared_as_soon_as_the_watermark_allows(spark, tmp_path):
     run = [(1, 110, 120 * window) for window in range(4)]
     clock = [[(2, 70, seconds)] for seconds in (599.999, 600, 839.999, 840)]
-    stream = replay.by_delivery(readings(spark, run, *clock)).stream()
-    assert batches_of(alarms.alarm_changes(stream, AlertRule(consecutive=3)), tmp_path) == {
+    feed = replay.by_delivery(readings(spark, run, *clock))
+    assert batches_of(feed, alarms.alarm_changes, tmp_path, AlertRule(consecutive=3)) == {
         3: [(1, 360, "raised", 0, 3)],
         5: [(1, 600, "cleared", 0, 4)],
     }
@@ -216,7 +254,7 @@ def test_an_alarm_is_raised_and_cleared_as_soon_as_the_watermark_allows(spark, t
 def test_silence_is_reported_without_another_reading_from_the_patient(spark, tmp_path):
     near_the_limit = [(1, 80, 240), (1, None, 300), (2, 80, 240.000001)]
     feed = readings(spark, [(1, 80, 0), (2, 80, 0)], near_the_limit, [(3, 80, 720)])
-    reported = batches_of(alarms.silences(replay.by_delivery(feed).stream()), tmp_path)
+    reported = batches_of(replay.by_delivery(feed), alarms.silences, tmp_path)
     assert reported == {3: [(1, 240, 0, 2), (2, 0, 0, 1)]}
 
 
@@ -226,11 +264,12 @@ def test_each_rule_has_its_own_watermark_across_stops(spark, tmp_path):
     feed = replay.by_delivery(readings(spark, *deliveries))
 
     def resume(n_batches):
-        rules.start_rule_monitor(feed.stream(n_batches), rule_set, str(tmp_path), DRAIN).awaitTermination()
+        feed.play(*rules.start_rule_monitor(feed.stream, rule_set, str(tmp_path), STEPPED), n_batches=n_batches)
         return rows_of(rules.read_rule_alerts(spark, str(tmp_path)))
 
     assert resume(1) == []
-    assert resume(3) == [(1, 1, 0, 120, 110.0)]
-    # A run frees its own outdated sums, and leaves those of an earlier run alone.
-    assert sorted(int(path.name[-6:]) for path in tmp_path.glob("carried/batch-*")) == [0, 2, 3]
-    assert resume(1) == [(1, 1, 0, 120, 110.0), (2, 1, 0, 120, 120.0)]
+    assert resume(2) == [(1, 1, 0, 120, 110.0)]
+    assert resume(2) == [(1, 1, 0, 120, 110.0), (2, 1, 0, 120, 120.0)]
+    rule_set[2] = replace(rule_set[2], watermark_seconds=300)
+    with pytest.raises(ValueError, match="was started with rules="):
+        resume(0)

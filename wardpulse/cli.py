@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardpulse import plans
+from wardpulse.functions.times import HOUR
 from wardpulse.jobs.backfill import backfill
 from wardpulse.jobs.chain import workbooks_to_alerts
 from wardpulse.jobs.compact_log import compact_alert_logs
-from wardpulse.jobs.deliveries import merge_deliveries
+from wardpulse.jobs.deliveries import merge_deliveries, split_deliveries
 from wardpulse.jobs.export import export_recorded_readings, export_tick_files
 from wardpulse.jobs.ingest import ingest_tick_files
-from wardpulse.jobs.monitor import show_batch, start_monitor, summarise_run
+from wardpulse.jobs.monitor import start_monitor, summarise_run
 from wardpulse.jobs.prepare import prepare_readings
+from wardpulse.jobs.retention import Retention
 from wardpulse.jobs.streams import STREAM_JOBS, start_stream_job
 from wardpulse.operators.reports import window_report
 from wardpulse.session import build_session
@@ -83,10 +85,8 @@ def _export_recorded(args: Namespace) -> None:
 
 def _monitor(args: Namespace) -> None:
     """Watch a folder of JSON slices, report closed windows and log alerts."""
-    spark, rule = build_session(), _rule(args)
-    readings = watch_tick_files(spark, args.feed, args.max_files_per_batch)
-    on_batch = partial(show_batch, rule=rule, limit=args.show) if args.show else None
-    _follow(start_monitor, spark, readings, args.output, rule, _trigger(args), on_batch, args.keep_late)
+    options = {"keep_late": args.keep_late, "show_lines": args.show, "max_files_per_batch": args.max_files_per_batch}
+    _follow(partial(start_monitor, **options), build_session(), args.feed, args.output, _rule(args), _trigger(args))
 
 
 def _monitor_rules(args: Namespace) -> None:
@@ -139,6 +139,16 @@ def _merge(args: Namespace) -> None:
     merge_deliveries(_read_parquet(args.readings), args.tables, _rule(args))
 
 
+def _retain(args: Namespace) -> None:
+    """Load new deliveries into a table of recent readings, and fold old hours into summaries."""
+    retention = Retention(build_session(), args.tables, args.keep_hours * HOUR)
+    with split_deliveries(_read_parquet(args.readings)) as loads:
+        for delivery in loads:
+            retention.load(delivery)
+    for path in retention.recent.superseded():
+        log.info("No longer needed: %s", path)
+
+
 def _list_queries(_: Namespace) -> None:
     """List the ready-made queries."""
     for name, query in sorted(named_queries().items()):
@@ -185,7 +195,7 @@ def _parser() -> ArgumentParser:
     monitor = command("monitor", _monitor, ["feed", "output"], rule, pace)
     monitor.add_argument("--max-files-per-batch", type=int, help="work off a backlog this many files at a time")
     monitor.add_argument("--keep-late", action="store_true", help="keep readings that come too late")
-    monitor.add_argument("--show", type=int, default=60, help="windows and alerts to print per batch")
+    monitor.add_argument("--show", type=int, help="print only this many lines of each batch, and count the rest")
     command("monitor-rules", _monitor_rules, ["feed", "rules", "output"], pace)
     command("stream", _stream, ["readings", "output"], rule, pace).add_argument("job", choices=STREAM_JOBS)
     command("report", _report, ["readings", "output"], rule)
@@ -195,6 +205,8 @@ def _parser() -> ArgumentParser:
     command("ingest", _ingest, ["landed", "table"])
     command("compact-log", _compact_log, ["logs", "output"])
     command("merge", _merge, ["readings", "tables"], rule)
+    retain = command("retain", _retain, ["readings", "tables"])
+    retain.add_argument("--keep-hours", type=int, default=24, help="how long readings stay as they came")
     command("queries", _list_queries, [])
     command("query", _query, ["name", "data"]).add_argument("--output", help="write Parquet here instead of printing")
     return parser
@@ -229,12 +241,18 @@ def _grid(args: Namespace) -> TickGrid:
     return TickGrid(args.base_time, args.tick_seconds, args.flush_gap_seconds, args.flush_rate)
 
 
-def _follow(start: Callable[..., StreamingQuery], *arguments) -> None:
-    streams, listener = build_session().streams, ProgressLog()
+def _follow(start: Callable[..., StreamingQuery | list[StreamingQuery]], *arguments) -> None:
+    """Start one query or several, and log their progress until all have ended or one has failed."""
+    streams, listener, running = build_session().streams, ProgressLog(), []
     streams.addListener(listener)
     try:
-        start(*arguments).awaitTermination()
+        started = start(*arguments)
+        running = started if isinstance(started, list) else [started]
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
+        for query in running:
+            query.stop()
         streams.removeListener(listener)
 
 

@@ -21,9 +21,19 @@ ALERT_LINE = ALERT_MARK + (
     " patient {patient}: avg HR > {threshold} bpm in {run} ({first}-{last}), latest avg {average} bpm"
 )
 
+# Wording of the summary that ends a run: the lines before the batch headers, and the one before the messages.
+SUMMARY_TOTALS = ("micro-batches that finalized windows: {batches}", "clinical alerts fired: {alerts}")
+SUMMARY_HEADERS = "--- batch headers ---"
+SUMMARY_ALERTS = "--- clinical alerts (first {count}) ---"
+
 _RUN_WORDING = {1: "one window", 2: "two consecutive windows", 3: "three consecutive windows"}
 
 
+def batch_header() -> Column:
+    """The header for a row of ``batch_no`` and ``n_windows``."""
+    return _fill(BATCH_HEADER, batch=F.col("batch_no").cast("string"), windows=F.col("n_windows").cast("string"))
+
+
 def window_line() -> Column:
     """The line for a row of ``patient_id``, ``window_start``, ``window_end``, ``avg_hr`` and ``is_breach``."""
     return _fill(

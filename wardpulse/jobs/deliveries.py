@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -19,8 +21,9 @@ from wardpulse.operators.alerts import ends_run
 from wardpulse.operators.timeline import with_neighbours
 from wardpulse.operators.windows import placed, slot_windows, window_start
 from wardpulse.settings import STANDARD_RULE, AlertRule, require
+from wardpulse.storage import files
 from wardpulse.storage.outputs import pin_settings
-from wardpulse.storage.scratch import cached
+from wardpulse.storage.scratch import SPLITTABLE, cached, scratch_space
 from wardpulse.storage.tables import KeyedTable, KeySet
 
 log = logging.getLogger(__name__)
@@ -28,37 +31,51 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Delivery:
-    """One load of readings, and how many of them are timed in each hour since the epoch."""
+    """One load of readings."""
 
     number: int
     readings: DataFrame
-    per_hour: Mapping[int, int]
 
     @property
     def name(self) -> str:
         """The name under which a table records this delivery."""
         return f"delivery-{self.number}"
 
+    @cached_property
+    def per_hour(self) -> Mapping[int, int]:
+        """How many of the readings are timed in each hour since the epoch."""
+        return dict(self.readings.groupBy(slot_of(F.col("event_time"), HOUR)).count().collect())
 
-def split_deliveries(readings: DataFrame) -> Iterator[Delivery]:
-    """Yield the deliveries of the readings that have a patient and a time, by ascending ``delivery_no``."""
-    usable = placed(readings)
-    counts = usable.groupBy("delivery_no", slot_of(F.col("event_time"), HOUR).alias("hour")).count()
-    calendar = counts.groupBy("delivery_no").agg(F.map_from_entries(F.collect_list(F.struct("hour", "count"))))
-    for number, per_hour in sorted(calendar.collect()):
-        yield Delivery(number, usable.where(F.col("delivery_no") == number), per_hour)
+
+@contextmanager
+def split_deliveries(readings: DataFrame) -> Iterator[Iterator[Delivery]]:
+    """Yield, for the length of a block, the deliveries of the readings that have a patient and a time, ascending.
+
+    One pass writes them apart, so that each is read from its own files however the input is laid out.
+    """
+    spark, usable = readings.sparkSession, placed(readings)
+    folder = scratch_space(spark, "deliveries")
+    try:
+        writer = usable.withColumn("part", F.col("delivery_no")).write.options(**SPLITTABLE)
+        writer.partitionBy("part").parquet(f"{folder.path}/rows")
+        numbers = sorted(int(name.removeprefix("part=")) for name in files.list_names(spark, f"{folder.path}/rows"))
+        reader = spark.read.schema(usable.schema)
+        yield (Delivery(number, reader.parquet(f"{folder.path}/rows/part={number}")) for number in numbers)
+    finally:
+        folder.remove()
 
 
 def merge_deliveries(readings: DataFrame, tables_dir: str, rule: AlertRule = STANDARD_RULE) -> None:
     """Bring the tables ``windows``, ``alerts`` and ``readings`` under ``tables_dir`` up to date with every delivery."""
     spark = readings.sparkSession
-    pin_settings(spark, tables_dir, rule, ["window_seconds", "threshold", "consecutive"])
+    pin_settings(spark, tables_dir, rule.parts("window_seconds", "threshold", "consecutive"))
     windows, alerts = window_table(spark, f"{tables_dir}/windows"), alert_table(spark, f"{tables_dir}/alerts")
     corrected = corrected_reading_table(spark, f"{tables_dir}/readings")
-    for delivery in split_deliveries(readings):
-        repair_alerts(alerts, windows, delivery, rule)
-        merge_corrections(corrected, delivery)
-        log.info("The tables in %s hold %s", tables_dir, delivery.name)
+    with split_deliveries(readings) as loads:
+        for delivery in loads:
+            repair_alerts(alerts, windows, delivery, rule)
+            merge_corrections(corrected, delivery)
+            log.info("The tables in %s hold %s", tables_dir, delivery.name)
 
 
 def window_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -145,7 +162,7 @@ def merge_corrections(table: KeyedTable, delivery: Delivery) -> None:
     )
     winner = F.greatest("candidate", F.struct(*(f"stored.{name}" for name in ranking)))
     merged = table.with_stored(candidates, KeySet(delivery.readings, delivery.per_hour)).select(
-        *table.key, *(winner[name].alias(name) for name in ranking), _plus_stored("n_versions").alias("n_versions")
+        *table.key, *(winner[name].alias(name) for name in ranking), plus_stored("n_versions").alias("n_versions")
     )
     table.commit(delivery.name, merged)
 
@@ -169,12 +186,13 @@ def _merged_windows(table: KeyedTable, delivery: Delivery, rule: AlertRule, reac
     per_hour = {hour: n_readings * (2 * reach + 1) for hour, n_readings in delivery.per_hour.items()}
     return (
         table.with_stored(additions, KeySet(additions, per_hour, margin_seconds=(reach + 1) * rule.window_seconds))
-        .withColumns({name: _plus_stored(name) for name in (*sums, "n_deliveries")})
+        .withColumns({name: plus_stored(name) for name in (*sums, "n_deliveries")})
         .withColumns({"avg_hr": F.try_divide("total", "n_rates"), "old_avg_hr": F.col("stored.avg_hr")})
         .withColumn("last_delivery", F.greatest("stored.last_delivery", F.lit(delivery.number)))
         .drop("stored")
     )
 
 
-def _plus_stored(name: str) -> Column:
+def plus_stored(name: str) -> Column:
+    """A column plus its ``stored`` value, where null counts as 0."""
     return F.coalesce(name, F.lit(0)) + F.coalesce(f"stored.{name}", F.lit(0))

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardpulse.functions.messages import BATCH_HEADER, alert_message, window_line
+from wardpulse.functions.messages import ALERT_MARK, SUMMARY_ALERTS, SUMMARY_HEADERS, SUMMARY_TOTALS, batch_header
 from wardpulse.operators.alerts import as_alerts, as_logged
-from wardpulse.operators.reports import first_alerts
+from wardpulse.operators.ordering import with_row_index
 from wardpulse.settings import PREVIEW_ALERTS, STANDARD_RULE, TRIGGER_SECONDS, AlertRule
 from wardpulse.sinks.csv_files import alert_log_fields, write_alert_log
-from wardpulse.sinks.reports import batch_counts, files_for, read_batch_reports, write_batch_report
-from wardpulse.sources.csv_lines import read_alert_log
+from wardpulse.sinks.reports import files_for, read_batch_reports, show_batch_report, write_batch_report
+from wardpulse.sources.lines import report_unlisted
 from wardpulse.sources.ticks import watch_tick_files
 from wardpulse.storage import files
-from wardpulse.storage.outputs import append_batch
+from wardpulse.storage.outputs import append_batch, no_rows
 from wardpulse.storage.scratch import cached
 from wardpulse.streaming.quarantine import quarantine_batch
 from wardpulse.streaming.queries import BatchHandler, append_to_files, for_each_batch, pin_rule, require_checkpoint
@@ -29,18 +30,19 @@ log = logging.getLogger(__name__)
 
 ALERTS = "alerts"
 REPORTS = "reports"
+COUNTS = "counts"
 LATE = "late"
 CHECKPOINT = "checkpoint"
 
 
 @dataclass(frozen=True)
 class RunSummary:
-    """Totals of a monitor's output, and its first alerts as the log holds them."""
+    """Totals of a monitor's output, and the ``line_no`` and ``line_text`` of the summary that staff read."""
 
     n_batches: int
     n_windows: int
     n_alerts: int
-    first_alerts: list[Row]
+    lines: DataFrame
 
 
 def start_monitor(
@@ -51,11 +53,14 @@ def start_monitor(
     trigger_seconds: int | None = TRIGGER_SECONDS,
     on_batch: BatchHandler | None = None,
     keep_late: bool = False,
+    show_lines: int | None = None,
+    max_files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start the monitor, or resume the one that last wrote to ``output_dir``.
 
-    Each batch that closes a window gets a report under ``reports`` and appends to the CSV log under
-    ``alerts``. A batch that runs again after a failure replaces its report and adds no alert twice.
+    Each batch that closes a window gets a report under ``reports``, which is also logged, appends to the CSV log under
+    ``alerts``, and leaves its totals under ``counts``. A batch that runs again after a failure replaces its report
+    and adds no alert twice.
 
     Args:
         spark: The session.
@@ -65,24 +70,27 @@ def start_monitor(
         trigger_seconds: How often to look for input, or ``DRAIN`` to process what is there and end.
         on_batch: Also gets each such batch: its windows, with ``is_breach`` and ``is_alert``, and its number.
         keep_late: Keep the readings that come too late for their window under ``late``.
+        show_lines: Log only this many lines of each report, and how many more there are. By default, all.
+        max_files_per_batch: Work off a backlog in the watched folder this many files at a time.
     """
     checkpoint = f"{output_dir}/{CHECKPOINT}"
     require_checkpoint(spark, checkpoint, has_output=files.exists(spark, f"{output_dir}/{ALERTS}"))
     pin_rule(spark, output_dir, rule)
-    stream = watch_tick_files(spark, readings) if isinstance(readings, str) else readings
+    is_folder, unlisted = isinstance(readings, str), set()
+    stream = watch_tick_files(spark, readings, max_files_per_batch, unlisted) if is_folder else readings
     output = judged_windows(stream, rule)
     if keep_late:
         output = output.unionByName(stream.select(F.struct("*").alias("reading")), allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
+        if is_folder:
+            report_unlisted(spark, readings, unlisted)
         with cached(batch) as windows:
             if keep_late:
                 quarantine_batch(batch.select("reading.*"), batch_no, f"{output_dir}/{LATE}", rule)
                 windows = batch.where(F.col("reading").isNull()).drop("reading")
-            if n_windows := windows.count():
-                alerts = as_logged(as_alerts(windows.where("is_alert"), rule)).coalesce(files_for(spark, n_windows))
-                append_batch(spark, f"{output_dir}/{ALERTS}", batch_no, partial(write_alert_log, alerts))
-                write_batch_report(windows, n_windows, f"{output_dir}/{REPORTS}", batch_no, rule)
+            if _record_batch(windows, batch_no, output_dir, rule):
+                show_batch_report(spark, f"{output_dir}/{REPORTS}", batch_no, show_lines)
                 if on_batch:
                     on_batch(windows, batch_no)
 
@@ -100,25 +108,49 @@ def start_alert_log(
     return append_to_files(lines, f"{output_dir}/{ALERTS}", checkpoint, trigger_seconds, "csv", header=True)
 
 
-def show_batch(windows: DataFrame, batch_no: int, rule: AlertRule = STANDARD_RULE, limit: int = 60) -> None:
-    """Log a screenful of a batch, for use as ``on_batch``: its header, then its first windows and alert messages."""
-    message = alert_message(rule, F.col("prev_window_start"), F.col("curr_window_start"))
-    lines = windows.orderBy("patient_id", "slot").limit(limit).select(window_line()).collect()
-    lines += first_alerts(as_alerts(windows.where("is_alert"), rule), limit).select(message).collect()
-    header = BATCH_HEADER.format(batch=batch_no, windows=windows.count())
-    log.info("\n".join([header, *(line for (line,) in lines)]))
+def read_batch_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Return the windows, breaches and alerts of each batch that closed a window."""
+    folder, schema = f"{output_dir}/{COUNTS}", "batch_no long, n_windows long, n_breaches long, n_alerts long"
+    if not files.exists(spark, folder):
+        return no_rows(spark, schema)
+    return spark.read.json(folder, schema, recursiveFileLookup=True)
 
 
 def summarise_run(spark: SparkSession, output_dir: str, n_first: int = PREVIEW_ALERTS) -> RunSummary:
-    """Count the reports, windows and alerts under ``output_dir``, and log them with the first ``n_first`` alerts."""
-    n_batches, n_windows, n_alerts = (
-        batch_counts(read_batch_reports(spark, f"{output_dir}/{REPORTS}"))
-        .agg(F.count("*"), F.sum("n_windows"), F.sum("n_alerts"))
-        .first()
-    )
-    first = alert_log_fields(first_alerts(read_alert_log(spark, f"{output_dir}/{ALERTS}"), n_first)).collect()
-    summary = RunSummary(n_batches, n_windows or 0, n_alerts or 0, first)
-    log.info("%d batch(es) closed %d window(s) and fired %d alert(s)", n_batches, summary.n_windows, summary.n_alerts)
-    for alert in first:
-        log.info("  %s", ",".join(map(str, alert)))
-    return summary
+    """Log the totals under ``output_dir``, every batch's header, and the first ``n_first`` messages as emitted."""
+    counts = read_batch_counts(spark, output_dir)
+    n_batches, n_windows, n_alerts = counts.agg(F.count("*"), F.sum("n_windows"), F.sum("n_alerts")).fillna(0).first()
+    alerting = [row.batch_no for row in counts.where("n_alerts > 0").orderBy("batch_no").take(n_first)]
+    reported = read_batch_reports(spark, f"{output_dir}/{REPORTS}", alerting)
+    messages = reported.where(F.col("report_line").startswith(ALERT_MARK)).orderBy("batch_no", "line_id").take(n_first)
+
+    def numbered_from(first: int, texts: list[str]) -> DataFrame:
+        return spark.range(1, numPartitions=1).select(F.posexplode(F.lit(texts))).select(F.col("pos") + first, "col")
+
+    top = [*(line.format(batches=n_batches, alerts=n_alerts) for line in SUMMARY_TOTALS), SUMMARY_HEADERS]
+    headers = with_row_index(counts, "place", ["batch_no"]).select(F.col("place") + len(top) + 1, batch_header())
+    bottom = [SUMMARY_ALERTS.format(count=n_first), *(row.report_line for row in messages)]
+    parts = numbered_from(1, top).union(headers).union(numbered_from(len(top) + n_batches + 1, bottom))
+    lines = parts.toDF("line_no", "line_text")
+    if log.isEnabledFor(logging.INFO):
+        for line in lines.orderBy("line_no").toLocalIterator():
+            log.info("%s", line.line_text)
+    return RunSummary(n_batches, n_windows, n_alerts, lines)
+
+
+def _record_batch(windows: DataFrame, batch_no: int, output_dir: str, rule: AlertRule) -> bool:
+    """Write a batch's alerts, report and counts, and tell whether it closed any window."""
+    spark = windows.sparkSession
+    n_windows, n_breaches, n_alerts = windows.agg(F.count("*"), F.count_if("is_breach"), F.count_if("is_alert")).first()
+    if not n_windows:
+        return False
+
+    def write_counts(folder: str) -> None:
+        counts = {"batch_no": batch_no, "n_windows": n_windows, "n_breaches": n_breaches, "n_alerts": n_alerts}
+        files.write_note(spark, f"{folder}/counts.json", json.dumps(counts))
+
+    alerts = as_logged(as_alerts(windows.where("is_alert"), rule)).repartition(files_for(spark, n_alerts) or 1)
+    append_batch(spark, f"{output_dir}/{ALERTS}", batch_no, partial(write_alert_log, alerts))
+    write_batch_report(windows, n_windows, f"{output_dir}/{REPORTS}", batch_no, rule)
+    append_batch(spark, f"{output_dir}/{COUNTS}", batch_no, write_counts)
+    return True

@@ -1,97 +1,52 @@
-"""Evaluate several alert rules in one scan of the readings."""
+"""Evaluate a table of alert rules in one scan of the readings."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType
+from pyspark.sql.types import IntegerType
 
 from wardpulse.functions.arrays import array_literal
 from wardpulse.functions.numbers import exceeds
 from wardpulse.functions.times import slot_of, slot_start
+from wardpulse.operators.skew import look_up
 from wardpulse.operators.timeline import adjacent, with_neighbours
 from wardpulse.operators.windows import placed
-from wardpulse.settings import AlertRule, require
-
-
-class RuleSet:
-    """Alert rules by id. Rules of equal window and watermark run on one *clock*, and share its averages."""
-
-    def __init__(self, rules: Mapping[int, AlertRule]) -> None:
-        require(all(rule.decimals is None for rule in rules.values()), "rules evaluated together cannot set decimals")
-        self._ids, self._rules = list(rules), list(rules.values())
-        self._clocks: dict[tuple[int, int], list[int]] = {}
-        for position, rule in enumerate(self._rules):
-            self._clocks.setdefault((rule.window_seconds, rule.watermark_seconds), []).append(position)
-        self.longest_run = max((rule.consecutive for rule in self._rules), default=1)
-
-    def contributions(self, readings: DataFrame) -> DataFrame:
-        """One row per reading and clock: the window that it falls in, with ``total``, ``n_rates`` and ``newest``."""
-        seconds = _pick((seconds for seconds, _ in self._clocks), "clock")
-        return (
-            placed(readings)
-            .withColumn("clock", F.explode(array_literal(range(len(self._clocks)), IntegerType())))
-            .select(
-                "patient_id",
-                seconds.alias("window_seconds"),
-                _pick((delay for _, delay in self._clocks), "clock").alias("watermark_seconds"),
-                slot_of(F.col("event_time"), seconds).alias("slot"),
-                F.col("heart_rate").alias("total"),
-                F.col("heart_rate").isNotNull().cast("long").alias("n_rates"),
-                F.unix_seconds("event_time").alias("newest"),
-            )
-        )
 
-    def alerts(self, windows: DataFrame, is_due: Column | None = None) -> DataFrame:
-        """The alerts of all rules among summed ``windows``, or only those whose last window ``is_due``."""
-        seconds, slot = F.col("window_seconds"), F.col("slot")
-        rules_on_clock = F.coalesce(
-            *(
-                F.when((seconds == length) & (F.col("watermark_seconds") == delay), F.lit(positions))
-                for (length, delay), positions in self._clocks.items()
-            ),
-            F.array().cast(ArrayType(IntegerType())),
-        )
-        threshold = array_literal((rule.threshold for rule in self._rules), DoubleType())[F.col("rule")]
-        breaches = (
-            windows.withColumn("avg_hr", F.try_divide("total", "n_rates"))
-            .withColumn("rule", F.explode(rules_on_clock))
-            .where(exceeds(F.col("avg_hr"), threshold))
-        )
 
-        def first_slot(timeline: WindowSpec) -> dict[str, Column]:
-            needed = _pick((rule.consecutive for rule in self._rules), "rule")
-            lengths = sorted({1} | {rule.consecutive for rule in self._rules})
-            return {"first_slot": F.coalesce(*(F.when(needed == n, adjacent(slot, 1 - n, timeline)) for n in lengths))}
+def alerts_by_rule(readings: DataFrame, rule_table: DataFrame) -> DataFrame:
+    """The alerts of any number of rules, with their ``rule_id``. Rules of one window length share its averages.
 
-        return (
-            with_neighbours(breaches, ["patient_id", "rule"], first_slot, before=self.longest_run - 1)
-            .where(F.col("first_slot").isNotNull() & (F.lit(True) if is_due is None else is_due))
-            .select(
-                array_literal(self._ids, LongType())[F.col("rule")].alias("rule_id"),
-                "patient_id",
-                slot_start(F.col("first_slot"), seconds).alias("prev_window_start"),
-                slot_start(slot, seconds).alias("curr_window_start"),
-                "avg_hr",
-            )
-        )
-
-
-def sum_windows(contributions: DataFrame) -> DataFrame:
-    """Add up contributions per patient, clock and window. The sums can serve as contributions again."""
-    return contributions.groupBy("patient_id", "window_seconds", "watermark_seconds", "slot").agg(
-        F.sum("total").alias("total"), F.sum("n_rates").alias("n_rates"), F.max("newest").alias("newest")
+    Nothing stored is late, so watermarks play no part. A rule without a positive window and run length is skipped.
+    """
+    rules = rule_table.where("window_seconds > 0 AND consecutive > 0").select(
+        "rule_id", "window_seconds", "threshold", "consecutive"
     )
+    lengths, longest_run = rules.agg(F.collect_set("window_seconds"), F.max("consecutive")).first()
+    slot = F.col("slot")
+    windows = (
+        placed(readings)
+        .withColumn("window_seconds", F.explode(array_literal(lengths, IntegerType())))
+        .groupBy("patient_id", "window_seconds", slot_of(F.col("event_time"), F.col("window_seconds")).alias("slot"))
+        .agg(F.avg("heart_rate").alias("avg_hr"))
+    )
+    judged = look_up(windows, rules, ["window_seconds"], F.struct("patient_id", "slot"))
+    breaches = judged.where(exceeds(F.col("avg_hr"), F.col("threshold")))
 
+    def run_start(timeline: WindowSpec) -> dict[str, Column]:
+        return {"run_start": F.max(F.when(adjacent(slot, -1, timeline).isNull(), slot)).over(timeline)}
 
-def alerts_by_rule(readings: DataFrame, rules: Mapping[int, AlertRule]) -> DataFrame:
-    """The alerts of several rules, with their ``rule_id``. Nothing stored is late, so watermarks are ignored."""
-    rule_set = RuleSet({rule_id: replace(rule, watermark_seconds=0) for rule_id, rule in rules.items()})
-    return rule_set.alerts(sum_windows(rule_set.contributions(readings)))
+    runs = with_neighbours(breaches, ["patient_id", "rule_id"], run_start, before=(longest_run or 1) - 1)
+    return as_rule_alerts(runs.where(slot - F.col("run_start") + 1 >= F.col("consecutive")))
 
 
-def _pick(values: Iterable[int], position: str) -> Column:
-    return array_literal(values, IntegerType())[F.col(position)]
+def as_rule_alerts(windows: DataFrame) -> DataFrame:
+    """Describe alerting windows that carry their rule's ``rule_id``, ``window_seconds`` and ``consecutive``."""
+    slot, seconds = F.col("slot"), F.col("window_seconds")
+    return windows.select(
+        "rule_id",
+        "patient_id",
+        slot_start(slot - F.col("consecutive") + 1, seconds).alias("prev_window_start"),
+        slot_start(slot, seconds).alias("curr_window_start"),
+        "avg_hr",
+    )

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardpulse.functions.times import HOUR
 from wardpulse.operators import alerts, notifications, reports, rules, windows
 from wardpulse.settings import AlertRule, SeriesColumns
 from wardpulse.sinks.reports import write_window_report
-from wardpulse.sources.tables import load_readings, load_table, read_rules
-from wardpulse.storage.scratch import scratch_folder
+from wardpulse.sources.tables import load_readings, load_table
+from wardpulse.storage.scratch import cached, materialize, scratch_folder
 
 LOW_RATE_RULE = AlertRule(threshold=55.0)
 
@@ -31,8 +30,8 @@ def sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of every rule in the rule table. Stored readings are never late, so watermarks play no part."""
-    rule_set = read_rules(load_table(spark, data_dir, "monitor_rules").withColumn("watermark_seconds", F.lit(0)))
-    return alerts.as_logged(rules.alerts_by_rule(load_readings(spark, data_dir), rule_set))
+    rule_table = load_table(spark, data_dir, "monitor_rules")
+    return alerts.as_logged(rules.alerts_by_rule(load_readings(spark, data_dir), rule_table))
 
 
 def low_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +56,9 @@ def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window as a numbered report line. The lines are also written, in order, as text files."""
-    report = reports.window_report(load_readings(spark, data_dir))
-    write_window_report(report, scratch_folder(spark, "report"))
-    return report
+    with cached(reports.window_report(load_readings(spark, data_dir))) as report:
+        write_window_report(report, scratch_folder(spark, "report"))
+        return materialize(report, "report")
 
 
 def first_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:

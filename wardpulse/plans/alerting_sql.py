@@ -6,10 +6,12 @@ from wardpulse.plans.shared_sql import (
     RUN_WINDOWS,
     WITH_ALERTS,
     WITH_WINDOWS,
+    alert_message,
     alerts_of,
     at,
     period_start,
     rule_alerts,
+    window_line,
     windows_of,
 )
 
@@ -59,17 +61,12 @@ SELECT patient_id, {at("s")} AS curr_window_start, n_held FROM sent"""
 
 WINDOW_REPORT = f"""{WITH_WINDOWS}
 SELECT patient_id, {at("s")} AS window_start, row_number() OVER (ORDER BY patient_id, s) AS line_no,
-       printf('  patient %2d | window %s-%s | avg HR %6s bpm%s', patient_id,
-              strftime({at("s")}, '%H:%M:%S'), strftime({at("s + 120")}, '%H:%M:%S'),
-              CASE WHEN NOT isnan(avg_hr) THEN printf('%.2f', avg_hr) ELSE 'nan' END,
-              CASE WHEN is_breach THEN '  <-- HIGH' ELSE '' END) AS report_line
+       {window_line()} AS report_line
 FROM windows"""
 
 FIRST_ALERT_MESSAGES = f"""{WITH_ALERTS}
 SELECT row_number() OVER (ORDER BY s, patient_id)::INTEGER AS alert_no, patient_id, {at("s")} AS curr_window_start,
-       printf('  *** CLINICAL ALERT *** patient %d: avg HR > 100 bpm in two consecutive windows (%s-%s), '
-              || 'latest avg %.1f bpm',
-              patient_id, strftime({at("s - 120")}, '%H:%M'), strftime({at("s")}, '%H:%M'), avg_hr) AS message
+       {alert_message()} AS message
 FROM alerts QUALIFY alert_no <= 15"""
 
 PATIENT_DAY_SUMMARY = f"""{WITH_ALERTS},

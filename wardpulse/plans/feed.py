@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardpulse.operators import profiles, quality, series
+from wardpulse.operators import frozen, profiles, quality, series
 from wardpulse.sources.tables import load_readings, with_origin
 
 
@@ -29,6 +29,11 @@ def monitoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.monitoring_coverage(load_readings(spark, data_dir))
 
 
+def frozen_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of four minutes or more in which a monitor was stuck on one value."""
+    return frozen.frozen_runs(load_readings(spark, data_dir))
+
+
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and tail arrival delays per hour, against the four-minute allowance."""
     return quality.arrival_delays(load_readings(spark, data_dir))

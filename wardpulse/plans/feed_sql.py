@@ -32,3 +32,17 @@ SELECT w.patient_id, {at("min(w.s)")} AS first_window_start, (max(w.s) - min(w.s
        n_windows - count(*) AS n_empty, count(*) FILTER (isnan(w.avg_hr) IS NOT FALSE) AS n_unusable,
        count(*) FILTER (NOT isnan(w.avg_hr) AND NOT isnan(prev.avg_hr)) / n_windows AS alertable_share
 FROM windows w LEFT JOIN windows prev ON prev.patient_id = w.patient_id AND prev.s = w.s - 120 GROUP BY w.patient_id"""
+
+FROZEN_SENSOR_RUNS = f"""WITH {READINGS},
+latest AS (
+    SELECT patient_id, us, arg_max(heart_rate, reading_id) AS heart_rate FROM readings WHERE isfinite(heart_rate)
+    GROUP BY patient_id, us
+),
+marked AS (
+    SELECT *, heart_rate <> lag(heart_rate) OVER series OR us - lag(us) OVER series > 120000000 AS starts_run
+    FROM latest WINDOW series AS (PARTITION BY patient_id ORDER BY us)
+),
+numbered AS (SELECT *, count(*) FILTER (starts_run) OVER (PARTITION BY patient_id ORDER BY us) AS run FROM marked)
+SELECT patient_id, make_timestamp(min(us)) AS run_start, make_timestamp(max(us)) AS run_end, heart_rate,
+       count(*) AS n_readings
+FROM numbered GROUP BY patient_id, run, heart_rate HAVING max(us) - min(us) >= 240000000"""

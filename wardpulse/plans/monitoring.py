@@ -3,54 +3,67 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardpulse import schemas
+from wardpulse.functions.times import HOUR, slot_of
 from wardpulse.jobs import chain
-from wardpulse.jobs.monitor import ALERTS, REPORTS, show_batch, start_alert_log, start_monitor, summarise_run
-from wardpulse.sinks.reports import batch_counts, read_batch_reports
+from wardpulse.jobs.monitor import ALERTS, REPORTS, read_batch_counts, start_alert_log, start_monitor, summarise_run
+from wardpulse.settings import STANDARD_RULE, TRIGGER_SECONDS
+from wardpulse.sinks.reports import read_batch_reports, read_transcript
 from wardpulse.sources.csv_lines import read_alert_log
 from wardpulse.sources.tables import load_lines, load_readings, load_table
 from wardpulse.sources.ticks import first_landings, parse_tick_lines
 from wardpulse.storage.scratch import scratch_folder
 from wardpulse.streaming import replay
-from wardpulse.streaming.queries import DRAIN, stop_when_caught_up
+from wardpulse.streaming.queries import DRAIN, STEPPED, Stepped
 
 
 def monitor_heart_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log of a monitor that finds all archived tick files in its watched folder."""
     folder = scratch_folder(spark, "monitor")
-    first_landings(load_lines(spark, data_dir, "tick_lines")).select("line_text").write.text(f"{folder}/feed")
+    _landed_lines(spark, data_dir).select("line_text").write.text(f"{folder}/feed")
     start_monitor(spark, f"{folder}/feed", folder, trigger_seconds=DRAIN).awaitTermination()
     return read_alert_log(spark, f"{folder}/{ALERTS}")
 
 
 def monitor_live_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report lines of a monitor that polls every five seconds while the tick files land, and is then stopped."""
+    folder, pace = scratch_folder(spark, "monitor"), Stepped(TRIGGER_SECONDS)
+    with replay.in_time_order(_landed_lines(spark, data_dir), 2, time="landed_at") as feed:
+        feed.play(start_monitor(spark, parse_tick_lines(feed.stream), folder, trigger_seconds=pace))
+    return read_batch_reports(spark, f"{folder}/{REPORTS}").drop("line_id")
+
+
+def monitor_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that a monitor shows while the tick files land, six hours of them at a time, and it is flushed."""
     folder = scratch_folder(spark, "monitor")
-    lines = first_landings(load_lines(spark, data_dir, "tick_lines")).select("landed_at", "line_text")
-    with replay.in_time_order(lines, 2, time="landed_at") as feed:
-        stop_when_caught_up(start_monitor(spark, parse_tick_lines(feed.stream()), folder, on_batch=show_batch))
-    return read_batch_reports(spark, f"{folder}/{REPORTS}")
+    readings = parse_tick_lines(_landed_lines(spark, data_dir), keep_blank=True)
+    with replay.Replay(readings, slot_of(F.col("landed_at"), 6 * HOUR), flush=STANDARD_RULE) as feed:
+        feed.play(start_monitor(spark, feed.stream, folder, trigger_seconds=STEPPED))
+    return read_transcript(spark, f"{folder}/{REPORTS}")
 
 
 def monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert log of a monitor that is stopped halfway through the readings, resumed and flushed."""
     folder = scratch_folder(spark, "monitor")
     readings = load_readings(spark, data_dir).select(*schemas.READING.names)
-    with replay.in_time_order(readings, 2, replay.final_flush(readings)) as feed:
-        start_alert_log(feed.stream(1), folder, trigger_seconds=DRAIN).awaitTermination()
-        start_alert_log(feed.stream(), folder, trigger_seconds=DRAIN).awaitTermination()
+    with replay.in_time_order(readings, 2, flush=STANDARD_RULE) as feed:
+        for n_batches in (1, None):
+            feed.play(start_alert_log(feed.stream, folder, trigger_seconds=STEPPED), n_batches=n_batches)
     return read_alert_log(spark, f"{folder}/{ALERTS}")
 
 
 def monitor_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows, breaches and alerts in each batch's report, for a monitor that gets one delivery per batch."""
-    folder = scratch_folder(spark, "monitor")
-    readings = load_readings(spark, data_dir).select(*schemas.READING.names, "delivery_no")
-    with replay.by_delivery(readings, replay.final_flush(readings)) as feed:
-        start_monitor(spark, feed.stream(), folder, trigger_seconds=DRAIN).awaitTermination()
+    folder = _monitor_deliveries(spark, data_dir)
     summarise_run(spark, folder)
-    return batch_counts(read_batch_reports(spark, f"{folder}/{REPORTS}"))
+    return read_batch_counts(spark, folder)
+
+
+def monitor_closing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary that ends such a run: its totals, every batch's header and the first 15 alert messages."""
+    return summarise_run(spark, _monitor_deliveries(spark, data_dir)).lines
 
 
 def workbooks_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +71,16 @@ def workbooks_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     workbooks = load_table(spark, data_dir, "source_workbooks")
     run_dir, _ = chain.workbooks_to_alerts(spark, workbooks, scratch_folder(spark, "chain"))
     return read_alert_log(spark, f"{run_dir}/{ALERTS}")
+
+
+def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_landings(load_lines(spark, data_dir, "tick_lines")).select("landed_at", "line_text")
+
+
+def _monitor_deliveries(spark: SparkSession, data_dir: str) -> str:
+    """Run the monitor over one delivery per batch and a flush, and return its output folder."""
+    folder = scratch_folder(spark, "monitor")
+    readings = load_readings(spark, data_dir).select(*schemas.READING.names, "delivery_no")
+    with replay.by_delivery(readings, flush=STANDARD_RULE) as feed:
+        feed.play(start_monitor(spark, feed.stream, folder, trigger_seconds=STEPPED))
+    return folder

@@ -23,6 +23,21 @@ def logged(average: str) -> str:
     return f"printf('%.2f', {average})::DOUBLE"
 
 
+def window_line() -> str:
+    """SQL for the report line of a window."""
+    return f"""printf('  patient %2d | window %s-%s | avg HR %6s bpm%s', patient_id,
+              strftime({at("s")}, '%H:%M:%S'), strftime({at("s + 120")}, '%H:%M:%S'),
+              CASE WHEN NOT isnan(avg_hr) THEN printf('%.2f', avg_hr) ELSE 'nan' END,
+              CASE WHEN is_breach THEN '  <-- HIGH' ELSE '' END)"""
+
+
+def alert_message() -> str:
+    """SQL for the message of an alert."""
+    return f"""printf('  *** CLINICAL ALERT *** patient %d: avg HR > 100 bpm in two consecutive windows (%s-%s), '
+              || 'latest avg %.1f bpm',
+              patient_id, strftime({at("s - 120")}, '%H:%M'), strftime({at("s")}, '%H:%M'), avg_hr)"""
+
+
 def windows_of(readings: str, name: str = "windows") -> str:
     """SQL for a common table of the standard rule's windows over ``readings``."""
     return f"""{name} AS (

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardpulse import schemas
 from wardpulse.jobs import deliveries
+from wardpulse.jobs.retention import Retention
 from wardpulse.sources.tables import load_readings
 from wardpulse.storage.scratch import scratch_folder
 
@@ -12,8 +17,7 @@ from wardpulse.storage.scratch import scratch_folder
 def window_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window table after every delivery has been merged into it."""
     table = deliveries.window_table(spark, scratch_folder(spark, "windows"))
-    for delivery in deliveries.split_deliveries(load_readings(spark, data_dir)):
-        deliveries.merge_windows(table, delivery)
+    _for_each_delivery(_rates(spark, data_dir), partial(deliveries.merge_windows, table))
     return table.read().drop("total", "n_rates")
 
 
@@ -22,14 +26,29 @@ def alert_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "repair")
     windows = deliveries.window_table(spark, f"{folder}/windows")
     alerts = deliveries.alert_table(spark, f"{folder}/alerts")
-    for delivery in deliveries.split_deliveries(load_readings(spark, data_dir)):
-        deliveries.repair_alerts(alerts, windows, delivery)
+    _for_each_delivery(_rates(spark, data_dir), partial(deliveries.repair_alerts, alerts, windows))
     return deliveries.alert_changes(alerts)
 
 
 def reading_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current reading for each patient and time, after re-sent readings have replaced earlier ones."""
     table = deliveries.corrected_reading_table(spark, scratch_folder(spark, "corrections"))
-    for delivery in deliveries.split_deliveries(load_readings(spark, data_dir)):
-        deliveries.merge_corrections(table, delivery)
+    _for_each_delivery(load_readings(spark, data_dir), partial(deliveries.merge_corrections, table))
     return table.read()
+
+
+def reading_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's hours, after readings older than a day have been folded into hourly summaries."""
+    retention = Retention(spark, scratch_folder(spark, "retention"))
+    _for_each_delivery(load_readings(spark, data_dir), retention.load)
+    return retention.read_hours()
+
+
+def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_readings(spark, data_dir).select(*schemas.READING.names, "delivery_no")
+
+
+def _for_each_delivery(readings: DataFrame, merge: Callable[[deliveries.Delivery], None]) -> None:
+    with deliveries.split_deliveries(readings) as loads:
+        for delivery in loads:
+            merge(delivery)

@@ -1,6 +1,6 @@
 """The final content of the stored tables, stated in DuckDB SQL."""
 
-from wardpulse.plans.shared_sql import READINGS, at, logged
+from wardpulse.plans.shared_sql import READINGS, at, logged, period_start
 
 WINDOW_TABLE_MERGE = f"""WITH {READINGS}
 SELECT patient_id, {at("s")} AS window_start, avg(heart_rate) AS avg_hr, count(*) AS n,
@@ -29,3 +29,13 @@ READING_CORRECTIONS_UPSERT = f"""WITH {READINGS}
 SELECT patient_id, make_timestamp(us) AS event_time, heart_rate, make_timestamp(received_us) AS received_at, reading_id,
        count(DISTINCT reading_id) OVER (PARTITION BY patient_id, us) AS n_versions
 FROM readings QUALIFY row_number() OVER (PARTITION BY patient_id, us ORDER BY received_us DESC, reading_id DESC) = 1"""
+
+READING_RETENTION = f"""WITH {READINGS},
+hours AS (
+    SELECT patient_id, {period_start("us", 3600)} AS h, CASE WHEN isfinite(heart_rate) THEN heart_rate END AS rate,
+           (h + 3600 + 86400) * 1000000 <= (SELECT max(received_us) FROM readings) AS is_expired
+    FROM readings
+)
+SELECT patient_id, {at("h")} AS hour_start, CASE WHEN is_expired THEN 'summary' ELSE 'raw' END AS tier,
+       count(*) AS n_rows, count(rate) AS n_rates, avg(rate) AS mean_hr, min(rate) AS min_hr, max(rate) AS max_hr
+FROM hours GROUP BY ALL"""

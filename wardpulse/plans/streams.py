@@ -5,17 +5,19 @@ A replay by delivery has the real late and out-of-order rows. A replay in time o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardpulse import schemas
+from wardpulse.settings import STANDARD_RULE
 from wardpulse.sources.tables import load_readings, load_table, read_rules
 from wardpulse.storage.outputs import append_batch, read_published
 from wardpulse.storage.scratch import scratch_folder
 from wardpulse.streaming import alarms, live_tables, replay, rules, status_board, windows
 from wardpulse.streaming.quarantine import quarantine_batch
-from wardpulse.streaming.queries import DRAIN, append_to_files, for_each_batch, unless_empty
+from wardpulse.streaming.queries import STEPPED, append_to_files, for_each_batch, unless_empty
 
 TIME_ORDER_BATCHES = 3
 
@@ -23,14 +25,13 @@ TIME_ORDER_BATCHES = 3
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final average of every window that the four-minute watermark closes."""
     with _by_delivery(spark, data_dir) as feed:
-        return _drain(windows.closed_windows(feed.stream()))
+        return _log(feed, windows.closed_windows(feed.stream))
 
 
 def stream_sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts over the readings that arrive in time, stored with their messages and drained by a flush."""
-    readings = _readings(spark, data_dir, "delivery_no")
-    with replay.by_delivery(readings, replay.final_flush(readings)) as feed:
-        return _drain(windows.alerts_with_messages(feed.stream())).drop("message")
+    with replay.by_delivery(_readings(spark, data_dir, "delivery_no"), flush=STANDARD_RULE) as feed:
+        return _log(feed, windows.alerts_with_messages(feed.stream)).drop("message")
 
 
 def stream_dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def stream_dropped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, checkpoint = _new_paths(spark)
     readings = load_readings(spark, data_dir).select("reading_id", *schemas.READING.names, "delivery_no")
     with replay.by_delivery(readings) as feed:
-        for_each_batch(feed.stream(), partial(quarantine_batch, folder=rows), checkpoint, DRAIN).awaitTermination()
+        feed.play(for_each_batch(feed.stream, partial(quarantine_batch, folder=rows), checkpoint, STEPPED))
     return read_published(spark, rows, readings.schema)
 
 
@@ -50,8 +51,8 @@ def stream_breach_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         append_batch(spark, rows, batch_no, batch.write.parquet)
 
     with _in_time_order(spark, data_dir) as feed:
-        breaches = windows.closed_breaches(feed.stream())
-        for_each_batch(breaches, unless_empty(store), checkpoint, DRAIN).awaitTermination()
+        breaches = windows.closed_breaches(feed.stream)
+        feed.play(for_each_batch(breaches, unless_empty(store), checkpoint, STEPPED))
     return read_published(spark, rows, breaches.schema)
 
 
@@ -59,16 +60,14 @@ def stream_alerts_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of every rule in the rule table, each under its own watermark."""
     folder, rule_set = scratch_folder(spark, "rules"), read_rules(load_table(spark, data_dir, "monitor_rules"))
     with _in_time_order(spark, data_dir) as feed:
-        rules.start_rule_monitor(feed.stream(), rule_set, folder, DRAIN).awaitTermination()
+        feed.play(*rules.start_rule_monitor(feed.stream, rule_set, folder, STEPPED))
     return rules.read_rule_alerts(spark, folder)
 
 
 def stream_alarm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One event when each alarm is raised and one when it clears, from a query that is stopped once and resumed."""
-    paths = _new_paths(spark)
     with _in_time_order(spark, data_dir) as feed:
-        _drain(alarms.alarm_changes(feed.stream(1)), paths)
-        return _drain(alarms.alarm_changes(feed.stream()), paths)
+        return _log(feed, alarms.alarm_changes(feed.stream), stops=[1])
 
 
 def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +75,14 @@ def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, checkpoint = _new_paths(spark)
     table = live_tables.notification_table(spark, rows)
     with _in_time_order(spark, data_dir) as feed:
-        live_tables.start_notifications(feed.stream(), table, checkpoint, DRAIN).awaitTermination()
+        feed.play(live_tables.start_notifications(feed.stream, table, checkpoint, STEPPED))
     return table.versions().drop("commit")
 
 
 def stream_silent_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spell of usable readings that was followed by over four minutes of silence."""
     with _in_time_order(spark, data_dir) as feed:
-        return _drain(alarms.silences(feed.stream()))
+        return _log(feed, alarms.silences(feed.stream))
 
 
 def stream_window_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +90,7 @@ def stream_window_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, checkpoint = _new_paths(spark)
     table = live_tables.live_window_table(spark, rows)
     with _by_delivery(spark, data_dir) as feed:
-        live_tables.start_window_upserts(feed.stream(), table, checkpoint, DRAIN).awaitTermination()
+        feed.play(live_tables.start_window_upserts(feed.stream, table, checkpoint, STEPPED))
     return table.read()
 
 
@@ -100,8 +99,8 @@ def stream_unique_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, checkpoint = _new_paths(spark)
     table = live_tables.unique_reading_table(spark, rows)
     with _by_delivery(spark, data_dir) as feed:
-        live_tables.start_deduplication(feed.stream(feed.n_batches // 2), table, checkpoint, DRAIN).awaitTermination()
-        live_tables.start_deduplication(feed.stream(), table, checkpoint, DRAIN).awaitTermination()
+        for n_batches in (feed.n_batches // 2, None):
+            feed.play(live_tables.start_deduplication(feed.stream, table, checkpoint, STEPPED), n_batches=n_batches)
     return table.versions().drop("commit")
 
 
@@ -109,9 +108,9 @@ def stream_patient_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final status board, from a query that is stopped once, resumed and flushed."""
     rows, checkpoint = _new_paths(spark)
     table, readings = status_board.status_table(spark, rows), _readings(spark, data_dir, "reading_id")
-    with replay.in_time_order(readings, TIME_ORDER_BATCHES, replay.final_flush(readings)) as feed:
-        status_board.start_status_board(feed.stream(1), table, checkpoint, DRAIN).awaitTermination()
-        status_board.start_status_board(feed.stream(), table, checkpoint, DRAIN).awaitTermination()
+    with replay.in_time_order(readings, TIME_ORDER_BATCHES, flush=STANDARD_RULE) as feed:
+        for n_batches in (1, None):
+            feed.play(status_board.start_status_board(feed.stream, table, checkpoint, STEPPED), n_batches=n_batches)
     return status_board.read_board(table)
 
 
@@ -133,9 +132,10 @@ def _new_paths(spark: SparkSession) -> tuple[str, str]:
     return f"{folder}/rows", f"{folder}/checkpoint"
 
 
-def _drain(stream: DataFrame, paths: tuple[str, str] | None = None) -> DataFrame:
-    """Run ``stream`` into a table until its input is used up, and return the table."""
+def _log(feed: replay.Replay, stream: DataFrame, stops: Sequence[int] = ()) -> DataFrame:
+    """Play ``feed`` through ``stream`` into a table, and return that. It is resumed after each count of ``stops``."""
     spark = stream.sparkSession
-    rows, checkpoint = paths or _new_paths(spark)
-    append_to_files(stream, rows, checkpoint, DRAIN).awaitTermination()
+    rows, checkpoint = _new_paths(spark)
+    for n_batches in (*stops, None):
+        feed.play(append_to_files(stream, rows, checkpoint, STEPPED), n_batches=n_batches)
     return spark.read.schema(stream.schema).parquet(rows)

@@ -43,6 +43,10 @@ class AlertRule:
         require(self.consecutive > 0, "consecutive must be positive")
         require(self.decimals is None or 0 <= self.decimals <= 6, "decimals must be between 0 and 6")
 
+    def parts(self, *names: str) -> dict[str, object]:
+        """Return the named attributes."""
+        return {name: getattr(self, name) for name in names}
+
 
 @dataclass(frozen=True)
 class SeriesColumns:

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import posixpath
+from collections import Counter
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardpulse.functions.messages import ALERT_MARK, BATCH_HEADER, HEADER_MARK, HIGH_MARK, alert_message, window_line
+from wardpulse.functions.messages import ALERT_MARK, BATCH_HEADER, HEADER_MARK, alert_message, window_line
+from wardpulse.operators.ordering import with_row_index
 from wardpulse.operators.windows import window_start
 from wardpulse.settings import AlertRule
+from wardpulse.sources.lines import line_id
 from wardpulse.storage import files
-from wardpulse.storage.outputs import BATCH, EDITION, no_rows, numbered, replacing
+from wardpulse.storage.outputs import BATCH, EDITION, current_edition, no_rows, numbered, replacing
+from wardpulse.storage.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 MIN_WINDOWS_PER_FILE = 30_000
 MAX_WINDOWS_PER_FILE = 2_000_000
@@ -25,7 +33,7 @@ def write_window_report(report: DataFrame, folder: str) -> None:
 
 
 def files_for(spark: SparkSession, n_windows: int) -> int:
-    """Return how many files, and so tasks, the output for a batch of ``n_windows`` is spread over."""
+    """Return how many files, and so tasks, the lines for ``n_windows`` of a batch are spread over."""
     busy_cores = min(math.ceil(n_windows / MIN_WINDOWS_PER_FILE), spark.sparkContext.defaultParallelism)
     return max(busy_cores, math.ceil(n_windows / MAX_WINDOWS_PER_FILE))
 
@@ -48,21 +56,42 @@ def write_batch_report(windows: DataFrame, n_windows: int, folder: str, batch_no
         files.write_note(spark, f"{draft}/header.txt", BATCH_HEADER.format(batch=batch_no, windows=n_windows) + "\n")
 
 
-def read_batch_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Return ``batch_no`` and ``report_line`` for every line of the reports now in force."""
-    newest = {posixpath.dirname(path): path for path in files.glob(spark, f"{folder}/{BATCH}-*/{EDITION}-*")}
-    if not newest:
-        return no_rows(spark, "batch_no long, report_line string")
+def show_batch_report(spark: SparkSession, folder: str, batch_no: int, limit: int | None = None) -> None:
+    """Log a batch's report in order, a block of its files at a time.
+
+    With a ``limit``, only that many lines follow the header, and a last one says what was left out and where it is.
+    """
+    if not log.isEnabledFor(logging.INFO):
+        return
+    report, left_out = current_edition(spark, numbered(folder, BATCH, batch_no)), Counter()
+    room = math.inf if limit is None else limit + 1
+    for name in files.list_names(spark, report):
+        for lines in files.read_line_blocks(spark, f"{report}/{name}"):
+            if n_shown := min(room, len(lines)):
+                log.info("%s", "\n".join(lines[:n_shown]))
+            room -= n_shown
+            left_out.update("alerts" if line.startswith(ALERT_MARK) else "windows" for line in lines[n_shown:])
+    if left_out:
+        log.info("  ... and %d more window(s) and %d alert(s) in %s", left_out["windows"], left_out["alerts"], report)
+
+
+def read_batch_reports(spark: SparkSession, folder: str, batches: Iterable[int] | None = None) -> DataFrame:
+    """Return ``batch_no``, ``line_id`` and ``report_line`` from the reports in force: all, or those of ``batches``."""
+    if batches is None:
+        editions = files.glob(spark, f"{folder}/{BATCH}-*/{EDITION}-*")
+        reports = list({posixpath.dirname(path): path for path in editions}.values())
+    else:
+        reports = [current_edition(spark, numbered(folder, BATCH, batch_no)) for batch_no in batches]
+    if not reports:
+        return no_rows(spark, "batch_no long, line_id long, report_line string")
     batch_no = F.regexp_extract("_metadata.file_path", rf"/{BATCH}-(\d+)/[^/]+/[^/]+$", 1).cast("long")
-    lines = spark.read.text(list(newest.values()))
-    return lines.select(batch_no.alias("batch_no"), F.col("value").alias("report_line"))
+    return spark.read.text(reports).select(batch_no.alias("batch_no"), line_id(), F.col("value").alias("report_line"))
 
 
-def batch_counts(report_lines: DataFrame) -> DataFrame:
-    """Count the windows, breaches and alerts in each batch's report."""
-    line = F.col("report_line")
-    return report_lines.groupBy("batch_no").agg(
-        F.count_if(~line.startswith(ALERT_MARK) & ~line.startswith(HEADER_MARK)).alias("n_windows"),
-        F.count_if(line.endswith(HIGH_MARK)).alias("n_breaches"),
-        F.count_if(line.startswith(ALERT_MARK)).alias("n_alerts"),
+def read_transcript(spark: SparkSession, folder: str) -> DataFrame:
+    """Return every report line with its ``line_no`` in its batch, and whether it is a header, window or alert."""
+    lines, line = materialize(read_batch_reports(spark, folder), "transcript"), F.col("report_line")
+    kind = F.when(line.startswith(HEADER_MARK), "header").when(line.startswith(ALERT_MARK), "alert").otherwise("window")
+    return with_row_index(lines, "place", ["line_id"], "batch_no").select(
+        "batch_no", (F.col("place") + 1).alias("line_no"), kind.alias("line_kind"), line.alias("line_text")
     )

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardpulse.settings import AlertRule, require
+from wardpulse.settings import AlertRule
 from wardpulse.storage import files
 
-MAX_RULES = 1000
-
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Tell whether ``data_dir`` holds the table ``name``."""
@@ -43,10 +41,8 @@ def spread(scan: DataFrame, unique: str) -> DataFrame:
 
 
 def read_rules(rule_table: DataFrame) -> dict[int, AlertRule]:
-    """Return the usable rows of a rule table by ``rule_id``. Rules shape the query plan, so they must be few."""
-    usable = rule_table.where("window_seconds > 0 AND consecutive > 0 AND watermark_seconds >= 0").take(MAX_RULES + 1)
-    require(len(usable) <= MAX_RULES, f"Evaluate at most {MAX_RULES} rules at a time")
+    """Return the usable rows of a rule table by ``rule_id``, for a monitor whose queries they shape."""
     return {
         row.rule_id: AlertRule(row.window_seconds, row.watermark_seconds, row.threshold, row.consecutive)
-        for row in usable
+        for row in rule_table.where("window_seconds > 0 AND consecutive > 0 AND watermark_seconds >= 0").collect()
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import time
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """Return the bytes of all files below ``folder``."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     system, location = _resolve(spark, folder)
@@ -74,9 +81,9 @@ class OwnFolder:
         rename(self._spark, self.path, target)
         self.path = target
 
-    def remove(self) -> None:
-        """Remove the folder and all in it."""
-        system, location = _resolve(self._spark, self.path)
+    def remove(self, part: str = "") -> None:
+        """Remove the folder and all in it, or only its subfolder ``part``."""
+        system, location = _resolve(self._spark, posixpath.join(self.path, part))
         system.delete(location, True)
 
 
@@ -94,6 +101,16 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_line_blocks(spark: SparkSession, path: str, block_bytes: int = 1 << 20) -> Iterator[list[str]]:
+    """Yield the complete lines of a text file of any size, a block at a time."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        unfinished = b""
+        while block := stream.readNBytes(block_bytes):
+            *lines, unfinished = (unfinished + block).split(b"\n")
+            yield [line.decode() for line in lines]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to ``target``, which must not exist yet."""
     system, source_location = _resolve(spark, source)
@@ -104,7 +121,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def stamp_in_order(spark: SparkSession, paths: list[str], step_millis: int = 1) -> bool:
+def stamp_in_order(spark: SparkSession, paths: list[str]) -> bool:
     """Give files ascending modification times that end now. A file stream takes files in that order.
 
     Returns:
@@ -112,10 +129,10 @@ def stamp_in_order(spark: SparkSession, paths: list[str], step_millis: int = 1)
     """
     if not paths:
         return True
-    for step, path in enumerate(paths, start=int(time.time() * 1000) // step_millis - len(paths)):
+    for millis, path in enumerate(paths, start=int(time.time() * 1000) - len(paths)):
         system, location = _resolve(spark, path)
-        system.setTimes(location, step * step_millis, -1)
-    return system.getFileStatus(location).getModificationTime() == step * step_millis
+        system.setTimes(location, millis, -1)
+    return system.getFileStatus(location).getModificationTime() == millis
 
 
 def _resolve(spark: SparkSession, path: str):

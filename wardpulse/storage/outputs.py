@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,17 +59,19 @@ def current_edition(spark: SparkSession, path: str) -> str:
     return numbered(path, EDITION, number) if number else path
 
 
-def append_batch(spark: SparkSession, folder: str, batch_no: int, write: Callable[[str], None]) -> None:
-    """Add what ``write(path)`` writes to ``folder``, unless an earlier attempt at this batch has done so."""
+def append_batch(spark: SparkSession, folder: str, batch_no: int, write: Callable[[str], None]) -> bool:
+    """Add what ``write(path)`` writes to ``folder``. Return False if an earlier attempt at this batch has done so."""
     target = numbered(folder, BATCH, batch_no)
-    if not files.exists(spark, target):
-        with publishing(spark, target) as draft:
-            write(draft)
+    if files.exists(spark, target):
+        return False
+    with publishing(spark, target) as draft:
+        write(draft)
+    return True
 
 
-def pin_settings(spark: SparkSession, folder: str, settings: object, names: Sequence[str]) -> None:
-    """Record the named ``settings`` for a folder that runs build on, or fail if an earlier run recorded others."""
-    note, wanted = f"{folder}/_settings", " ".join(f"{name}={getattr(settings, name)}" for name in names)
+def pin_settings(spark: SparkSession, folder: str, settings: Mapping[str, object]) -> None:
+    """Record ``settings`` for a folder that runs build on, or fail if an earlier run recorded others."""
+    note, wanted = f"{folder}/_settings", " ".join(f"{name}={value}" for name, value in settings.items())
     if not files.exists(spark, note):
         files.write_note(spark, note, wanted)
     pinned = files.read_note(spark, note)

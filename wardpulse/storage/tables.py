@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +16,21 @@ from pyspark.sql.types import StructType
 
 from wardpulse.functions.times import DAY, HOUR
 from wardpulse.storage import files
-from wardpulse.storage.outputs import no_rows, publishing
+from wardpulse.storage.manifests import Manifest
+from wardpulse.storage.outputs import DRAFT, no_rows
+
+# This many folders of a partition, or more, are merged once the oldest of them is a small part of their total.
+FAN_IN = 16
+
+# How long a writer leaves superseded files in place for readers that are in mid-scan.
+GRACE_SECONDS = HOUR
 
-MAX_COMMITS_PER_DAY = 64
 # A lookup broadcasts 8-byte fingerprints for at most this many of its keys, and at most this share.
 MAX_BROADCAST_KEYS = 2_000_000
 TAIL_SHARE = 0.1
 
 _COMPACTION = "compaction"
+_PERIODS = {"day": DAY, "hour": HOUR}
 
 
 @dataclass(frozen=True)
@@ -39,10 +50,10 @@ class KeySet:
     per_hour: Mapping[int, int]
     margin_seconds: int = 0
 
-    def days(self) -> set[int]:
-        """Return the days since the epoch that a key may fall on."""
+    def periods(self, seconds: int) -> set[int]:
+        """Return the numbers of the epoch-aligned periods of this length that a key may fall in."""
         spans = ((hour * HOUR - self.margin_seconds, (hour + 1) * HOUR + self.margin_seconds) for hour in self.per_hour)
-        return {day for start, end in spans for day in range(start // DAY, (end - 1) // DAY + 1)}
+        return {period for start, end in spans for period in range(start // seconds, (end - 1) // seconds + 1)}
 
     def tail_end(self) -> int:
         """Return an epoch second before which there are few enough keys to broadcast."""
@@ -56,18 +67,19 @@ class KeySet:
 class KeyedTable:
     """Rows by key, changed by one writer in atomic, named loads.
 
-    A load writes only the rows that it changes, to ``commit=N/load=NAME/day=D``, and a reader takes each
-    key's newest version. The folder names record which loads are in, so a load that comes twice can be
-    skipped, and they let a lookup read only the days it needs. A day that has gathered many commits is
-    compacted into one, and the other days are left alone.
+    A load writes only the rows that it changes, to ``commit=N/load=NAME/day=D``, and a reader takes each key's newest
+    version. A manifest names the live folders and the loads that are in, so a load that comes twice can be skipped and
+    a lookup reads only the days it needs. A day's folders are merged in tiers of similar size, so a row is rewritten a
+    logarithmic number of times. Whatever the newest manifest does not name may be removed.
 
     Args:
         spark: The session.
         path: The table's folder. It need not exist.
         schema: The columns, as DDL text.
-        key: Columns that identify a row.
-        time: A timestamp in ``key`` by whose UTC day the rows are partitioned.
+        key: Columns that identify a row. Without any, rows are only ever added.
+        time: A timestamp, in ``key`` if there is one, by which the rows are partitioned.
         is_deleted: Tells a version that removes its key.
+        period: Whether a partition is a UTC ``day`` or ``hour``.
     """
 
     def __init__(
@@ -78,50 +90,89 @@ class KeyedTable:
         key: Sequence[str],
         time: str | None = None,
         is_deleted: Column | None = None,
+        period: str = "day",
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self._values = [name for name in self.schema.names if name not in self.key]
+        self._is_timed = time is not None
         self._second = F.unix_seconds(time) if time else F.lit(0)
         self._is_deleted = F.lit(False) if is_deleted is None else is_deleted
-        self._loads: list[str] = []
-        self._folders_by_day: dict[int, list[str]] = {}
+        self._period, self._period_seconds = period, _PERIODS[period]
+        self._written: tuple[Manifest, files.OwnFolder] | None = None
+        self._own_commits: dict[str, files.OwnFolder] = {}
+        self._removals: deque[tuple[float, Callable[[], None]]] = deque()
 
     def has(self, load: str) -> bool:
         """Tell whether ``load`` has been committed."""
-        self._catch_up()
-        return load in self._loads
-
-    def commit(self, load: str, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, at most one per key, all at once."""
-        self._write(load, rows)
-        if crowded := [day for day, folders in self._folders_by_day.items() if len(folders) > MAX_COMMITS_PER_DAY]:
-            self._write(_COMPACTION, self._newest(self._scan_days(crowded)))
+        return self._manifest().has(load)
+
+    def kept_from(self) -> int | None:
+        """Return the last ``keep_from`` that a commit set."""
+        return self._manifest().kept_from
+
+    def commit(self, load: str, rows: DataFrame, keep_from: int | None = None) -> None:
+        """Insert or replace ``rows``, at most one per key, and drop the partitions before ``keep_from``, at once."""
+        manifest = deepcopy(self._manifest())
+        manifest.add(load)
+        if keep_from is not None:
+            manifest.kept_from = keep_from
+            manifest.parts = {part: folders for part, folders in manifest.parts.items() if part >= keep_from}
+        self._write(load, rows, manifest)
+
+        manifest, merged = deepcopy(manifest), []
+        for folders in manifest.parts.values():
+            first = first_to_merge([size for _, size in folders])
+            merged += [path for path, _ in folders[first:]]
+            del folders[first:]
+        if merged:
+            self._write(_COMPACTION, self._newest(self._scan(merged)), manifest)
 
     def read(self, keys: KeySet | None = None) -> DataFrame:
         """Return the current rows: all of them, or those for ``keys`` and perhaps others."""
         return self._newest(self.versions(keys)).where(~self._is_deleted)
 
+    def before(self, partition: int) -> DataFrame:
+        """Return the current rows of all partitions before this one."""
+        return self._newest(self._scan_parts(lambda part: part < partition)).where(~self._is_deleted)
+
     def versions(self, keys: KeySet | None = None) -> DataFrame:
         """Like ``read``, but return each version with its ``commit``. That spares an insert-only table the shuffle."""
-        self._catch_up()
         if keys is None:
-            return self._scan_days(self._folders_by_day)
-        days, tail_end = keys.days(), keys.tail_end()
+            return self._scan_parts(lambda _: True)
+        seconds = self._period_seconds
+        parts, tail_end = keys.periods(seconds), keys.tail_end()
+        if not self._is_timed and sum(keys.per_hour.values()) <= MAX_BROADCAST_KEYS:
+            tail_end = seconds
         is_in_tail = self._second < tail_end
-        recent = self._scan_days(day for day in days if day >= tail_end // DAY).where(~is_in_tail)
-        older = self._scan_days(day for day in days if day * DAY < tail_end).where(is_in_tail)
+        recent = self._scan_parts(lambda part: part in parts and part >= tail_end // seconds).where(~is_in_tail)
+        older = self._scan_parts(lambda part: part in parts and part * seconds < tail_end).where(is_in_tail)
         fingerprint = F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.key))
         tail = F.broadcast(keys.rows.where(is_in_tail).select(fingerprint.alias("wanted")))
         return recent.unionByName(older.join(tail, fingerprint == F.col("wanted"), "left_semi"))
 
     def history(self) -> DataFrame:
-        """Return every version that any load wrote, deletions included."""
-        self._catch_up()
-        commits = [number for number, load in enumerate(self._loads) if load != _COMPACTION]
-        return self._scan([f"{self.path}/commit={number}" for number in commits]).drop("commit")
+        """Return every version that any load wrote, deletions included, as far as nothing has been freed."""
+        written = self._list(f"commit=*/load=*/{self._period}=*")
+        committed = {path.partition("/")[2].replace("/", "") for path in self._list("_manifests/*/*/*")}
+        names = {f"commit={int(number)}" for number in committed}
+        loads = [path for path in written if path.partition("/")[0] in names and f"/load={_COMPACTION}/" not in path]
+        return self._scan(loads).drop("commit")
+
+    def superseded(self) -> list[str]:
+        """List the folders and manifests that only ``history`` still needs. A commit in progress is never listed."""
+        manifest = self._manifest()
+        folders = set(self._list(f"commit=*/load=*/{self._period}=*")) - manifest.folders()
+        spent = [path for path in folders if int(path.partition("/")[0].removeprefix("commit=")) <= manifest.commit]
+        spent += [path for path in self._list("_manifests/*/*/*") if path < manifest.path]
+        return [f"{self.path}/{path}" for path in sorted(spent)]
+
+    def free_superseded(self, grace_seconds: float = GRACE_SECONDS) -> None:
+        """Remove what this very object wrote, and superseded at least ``grace_seconds`` ago."""
+        while self._removals and self._removals[0][0] + grace_seconds <= monotonic():
+            self._removals.popleft()[1]()
 
     def keys_of(self, rows: DataFrame) -> KeySet:
         """Measure ``rows`` for a lookup, in one pass over their time column."""
@@ -132,34 +183,64 @@ class KeyedTable:
         stored = self.read(keys).select(*self.key, F.struct(*self._values).alias("stored"))
         return rows.join(stored.hint("merge"), self.key, "left")
 
-    def _catch_up(self) -> None:
-        """Take note of new commits. Commits never change, so each is listed only once."""
-        while loads := files.glob(self.spark, f"{self.path}/commit={len(self._loads)}/load=*"):
-            load = loads[0].rpartition("=")[2]
-            for name in files.list_names(self.spark, loads[0]):
-                folders = self._folders_by_day.setdefault(int(name.removeprefix("day=")), [])
-                if load == _COMPACTION:
-                    folders.clear()
-                folders.append(f"{loads[0]}/{name}")
-            self._loads.append(load)
-
-    def _write(self, load: str, rows: DataFrame) -> None:
+    def _manifest(self) -> Manifest:
+        return self._written[0] if self._written else Manifest.newest(self.spark, self.path)
+
+    def _write(self, load: str, rows: DataFrame, manifest: Manifest) -> None:
+        """Write ``rows`` as a new commit, add its folders to ``manifest``, and publish that."""
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        writer = typed.withColumn("day", F.floor(self._second / DAY)).write.partitionBy("day")
-        self._catch_up()
-        with publishing(self.spark, f"{self.path}/commit={len(self._loads)}") as draft:
-            writer.parquet(f"{draft}/load={load}")
-        self._catch_up()
+        writer = typed.withColumn(self._period, F.floor(self._second / self._period_seconds)).write
+        folder = files.OwnFolder(self.spark, self.path, DRAFT)
+        try:
+            writer.partitionBy(self._period).parquet(f"{folder.path}/load={load}")
+        except Exception:
+            folder.remove()
+            raise
+        manifest.commit += 1
+        # A writer that was stopped before its manifest has used up a number.
+        while files.exists(self.spark, f"{self.path}/commit={manifest.commit}"):
+            manifest.commit += 1
+        commit = f"commit={manifest.commit}"
+        folder.move_to(f"{self.path}/{commit}")
+        for name in files.list_names(self.spark, f"{folder.path}/load={load}"):
+            path = f"{commit}/load={load}/{name}"
+            size = files.size_of(self.spark, f"{self.path}/{path}")
+            manifest.parts.setdefault(int(name.partition("=")[2]), []).append([path, size])
+        previous, self._written = self._written, (manifest, manifest.publish(self.spark, self.path))
+        self._own_commits[commit] = folder
+        if previous:
+            self._retire(*previous, live=manifest.folders())
+
+    def _retire(self, manifest: Manifest, note: files.OwnFolder, live: set[str]) -> None:
+        """Queue for removal an outdated manifest, and those of its folders that are own and no longer ``live``."""
+        spent = (path.partition("/") for path in manifest.folders() - live)
+        own = self._own_commits
+        removals = [partial(own[commit].remove, part) for commit, _, part in spent if commit in own]
+        removals += [own.pop(commit).remove for commit in own.keys() - {path.partition("/")[0] for path in live}]
+        self._removals.extend((monotonic(), remove) for remove in [note.remove, *removals])
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        newest = versions.groupBy(*self.key).agg(*(F.max_by(name, "commit").alias(name) for name in self._values))
-        return newest.select(*self.schema.names)
+        if self.key:
+            values = (F.max_by(name, "commit").alias(name) for name in self._values)
+            versions = versions.groupBy(*self.key).agg(*values)
+        return versions.select(*self.schema.names)
+
+    def _list(self, pattern: str) -> list[str]:
+        depth = pattern.count("/") + 1
+        return ["/".join(path.split("/")[-depth:]) for path in files.glob(self.spark, f"{self.path}/{pattern}")]
 
-    def _scan_days(self, days: Iterable[int]) -> DataFrame:
-        return self._scan([folder for day in days for folder in self._folders_by_day.get(day, ())])
+    def _scan_parts(self, is_wanted: Callable[[int], bool]) -> DataFrame:
+        parts = self._manifest().parts
+        return self._scan([path for part in filter(is_wanted, parts) for path, _ in parts[part]])
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("commit", "long")
-        if not folders:
+        if not (paths := [f"{self.path}/{folder}" for folder in folders]):
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
+
+
+def first_to_merge(sizes: Sequence[int]) -> int:
+    """Return from which of a partition's folders on all are due to be merged; their number if none are."""
+    due = (first for first in range(len(sizes) - FAN_IN + 1) if sizes[first] * FAN_IN <= 2 * sum(sizes[first:]))
+    return next(due, len(sizes))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardpulse.functions.times import session_until, slot_start
 from wardpulse.operators.windows import measured
 from wardpulse.settings import STANDARD_RULE, AlertRule
-from wardpulse.streaming.windows import watermarked_windows
+from wardpulse.streaming.windows import WATERMARK_TIME, slots_moved, watermarked_windows, with_watermark
 
 
 def alarm_changes(readings: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
@@ -24,12 +24,13 @@ def alarm_changes(readings: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataF
     """
     seconds, needed = rule.window_seconds, rule.consecutive
     slot, probe, first_slot, n_windows = F.col("slot"), F.col("probe"), F.col("first_slot"), F.col("n_windows")
+    session_end = (F.coalesce(probe, slot + 1) + 1 + slots_moved(rule)) * seconds
     sessions = (
         watermarked_windows(readings, rule)
         .where("is_breach")
         .select("patient_id", "slot", F.window_time("window").alias("window_time"))
         .withColumn("probe", F.explode(F.array(F.lit(None), *(slot + ahead for ahead in range(needed + 1)))))
-        .groupBy("patient_id", "probe", session_until("window_time", (F.coalesce(probe, slot + 1) + 1) * seconds))
+        .groupBy("patient_id", "probe", session_until("window_time", session_end))
         .agg(F.min(slot).alias("first_slot"), F.count("*").alias("n_windows"))
     )
     is_cleared = probe.isNull() & (n_windows >= needed)
@@ -46,9 +47,8 @@ def alarm_changes(readings: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataF
 def silences(readings: DataFrame, rule: AlertRule = STANDARD_RULE, silence_seconds: int = 240) -> DataFrame:
     """Emit each spell of finite readings once no further one has followed it within ``silence_seconds``."""
     return (
-        measured(readings)
-        .withWatermark("event_time", f"{rule.watermark_seconds} seconds")
-        .groupBy("patient_id", F.session_window("event_time", f"{silence_seconds} seconds"))
+        with_watermark(measured(readings), rule)
+        .groupBy("patient_id", F.session_window(WATERMARK_TIME, f"{silence_seconds} seconds"))
         .agg(
             F.max("event_time").alias("last_seen"),
             F.min("event_time").alias("first_seen"),

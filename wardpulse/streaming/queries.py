@@ -38,16 +38,21 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# On a mounted disk Hadoop checksums every file already, and the default file manager starts several
-# processes for each rename.
+# On a mounted disk the default file manager starts several processes for each rename.
 _MOUNTED_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
 
 
+class Stepped(int):
+    """A ``trigger_seconds`` under which batches run only for new input, and never just to apply the watermark."""
+
+
+STEPPED = Stepped(0)
+
+
 def append_to_files(
     stream: DataFrame, path: str, checkpoint: str, trigger_seconds: int | None, file_format: str = "parquet", **options
 ) -> StreamingQuery:
@@ -95,15 +100,20 @@ def commit_to_table(
     def commit(batch: DataFrame, batch_no: int) -> None:
         load = f"batch-{batch_no}"
         if table.has(load):
-            # Spark saves a batch's state only as its rows are read.
-            batch.write.format("noop").mode("append").save()
+            read_through(batch)
         else:
             with cached(batch) if keep_batch else nullcontext():
                 table.commit(load, changes(batch))
+            table.free_superseded()
 
     return for_each_batch(stream, commit, checkpoint, trigger_seconds, output_mode)
 
 
+def read_through(batch: DataFrame) -> None:
+    """Read a replayed batch whose output exists already. Spark saves a batch's state only as its rows are read."""
+    batch.write.format("noop").mode("append").save()
+
+
 def require_checkpoint(spark: SparkSession, checkpoint: str, has_output: bool) -> None:
     """Fail if there is output without its checkpoint. New batches would count from 0 and be skipped as replays."""
     require(not has_output or files.exists(spark, checkpoint), f"There is output already, but no {checkpoint}")
@@ -111,17 +121,7 @@ def require_checkpoint(spark: SparkSession, checkpoint: str, has_output: bool) -
 
 def pin_rule(spark: SparkSession, output_dir: str, rule: AlertRule) -> None:
     """Record the parts of ``rule`` that shape a query's state, or fail if an earlier run recorded others."""
-    pin_settings(spark, output_dir, rule, ["window_seconds", "consecutive", "decimals"])
-
-
-def stop_when_caught_up(query: StreamingQuery) -> None:
-    """Let a query with a timed trigger run until a trigger finds no new input, then stop it."""
-    try:
-        while not query.awaitTermination(0.1):
-            if query.lastProgress and query.lastProgress.numInputRows == 0:
-                break
-    finally:
-        query.stop()
+    pin_settings(spark, output_dir, rule.parts("window_seconds", "watermark_seconds", "consecutive", "decimals"))
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, seconds: int | None) -> StreamingQuery:
@@ -129,6 +129,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, secon
     settings = dict(_STATE_SETTINGS)
     if files.is_mounted(spark, checkpoint):
         settings |= _MOUNTED_DISK_SETTINGS
+    if isinstance(seconds, Stepped):
+        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING, default_settings(spark, settings):

@@ -2,56 +2,56 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.types import DoubleType, LongType
 
 from wardpulse.functions.arrays import array_literal
-from wardpulse.operators.series import flush_rows
-from wardpulse.operators.windows import placed
-from wardpulse.session import shuffle_partitions
-from wardpulse.settings import STANDARD_GRID, STANDARD_RULE, AlertRule, TickGrid
+from wardpulse.functions.times import plus_seconds
+from wardpulse.settings import STANDARD_GRID, AlertRule, require
 from wardpulse.storage import files
+from wardpulse.storage.outputs import no_rows, publishing
 from wardpulse.storage.scratch import SPLITTABLE, scratch_space
 
-# A batch in time order holds at most about this many rows per shuffle partition.
-ROWS_PER_TASK = 5_000_000
-
 _BATCH = "replay_batch"
-_MOST_BATCHES = 100
+_POLL_SECONDS = 0.02
 
 
 class Replay:
-    """Rows laid out in scratch space so that a file stream takes them in chosen batches.
+    """Rows held in scratch space, and released to a running query one batch at a time.
 
-    One pass without a shuffle writes every batch as any number of files. A file stream can only count
-    files, so the shorter batches are filled up with empty ones. Use the replay in a ``with`` block to free
-    its space as soon as the streams on it have ended.
+    One pass without a shuffle writes all batches. Use the replay in a ``with`` block to free its space as soon as it
+    has been played.
 
     Args:
         rows: What to replay.
         batch: A whole number per row. Each distinct value makes a batch, in ascending order.
-        closing_rows: Rows that join the last batch. Columns that they lack are null.
+        flush: Add a reading to the last batch that closes every real window of this rule. One is enough, as patients
+            share the watermark. Its other columns are null.
+
+    Attributes:
+        stream: The rows as they are released.
+        n_batches: The number of batches.
     """
 
-    def __init__(self, rows: DataFrame, batch: Column, closing_rows: DataFrame | None = None) -> None:
+    def __init__(self, rows: DataFrame, batch: Column, flush: AlertRule | None = None) -> None:
         self._spark = spark = rows.sparkSession
         self._schema = rows.schema
         self._folder = scratch_space(spark, "replay")
         self._held, self._released = f"{self._folder.path}/held", f"{self._folder.path}/released"
         files.make_folder(spark, self._released)
-        # The number of files follows the size of the cluster, not of the data, as each must be stamped.
-        writers = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        writer = rows.withColumn(_BATCH, batch).coalesce(writers).write.options(**SPLITTABLE)
-        writer.partitionBy(_BATCH).parquet(self._held)
+        self.stream = spark.readStream.schema(rows.schema).parquet(self._released, recursiveFileLookup=True)
+        last = Observation()
+        if flush:
+            micros = F.when(F.col("patient_id").isNotNull(), F.unix_micros("event_time"))
+            rows = rows.observe(last, F.min("patient_id").alias("patient_id"), F.max(micros).alias("micros"))
+        rows.withColumn(_BATCH, batch).write.options(**SPLITTABLE).partitionBy(_BATCH).parquet(self._held)
         self._waiting = sorted(files.list_names(spark, self._held), key=lambda name: int(name.partition("=")[2]))
-        if self._waiting and closing_rows is not None:
-            complete = rows.limit(0).unionByName(closing_rows, allowMissingColumns=True)
-            complete.write.mode("append").parquet(f"{self._held}/{self._waiting[-1]}")
         self.n_batches = len(self._waiting)
-        self._files_per_batch = self._line_up([f"{self._held}/{name}" for name in self._waiting])
+        if flush and self._waiting:
+            self._flush_row(flush, **last.get).write.mode("append").parquet(f"{self._held}/{self._waiting[-1]}")
 
     def __enter__(self) -> Replay:
         return self
@@ -59,51 +59,66 @@ class Replay:
     def __exit__(self, *_) -> None:
         self._folder.remove()
 
-    def stream(self, n_batches: int | None = None) -> DataFrame:
-        """Release the next ``n_batches``, or all that are left, and return the stream of all released so far."""
-        for name in self._waiting[:n_batches]:
-            files.rename(self._spark, f"{self._held}/{name}", f"{self._released}/{name}")
-        del self._waiting[:n_batches]
-        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": self._files_per_batch, "maxCachedFiles": 0}
-        return self._spark.readStream.schema(self._schema).options(**options).parquet(self._released)
-
-    def _line_up(self, folders: list[str]) -> int:
-        """Give all batches the same number of files, stamped in batch order, and return that number."""
-        names = {folder: files.list_names(self._spark, folder) for folder in folders}
-        most = max(map(len, names.values()), default=1)
-        for folder, own in names.items():
-            while len(own) < most:
-                own.append(f"filler-{len(own)}")
-                files.write_note(self._spark, f"{folder}/{own[-1]}", "")
-        paths = [f"{folder}/{name}" for folder, own in names.items() for name in own]
-        if not files.stamp_in_order(self._spark, paths, step_millis=1000):
-            raise OSError("Replay needs spark.checkpoint.dir on a file system that can set modification times")
-        return most
-
-
-def by_delivery(readings: DataFrame, closing_rows: DataFrame | None = None) -> Replay:
+    def play(self, *queries: StreamingQuery, n_batches: int | None = None) -> None:
+        """Feed the next ``n_batches``, or all that are left, to running queries on ``stream``, and then stop them.
+
+        The queries need a ``Stepped`` trigger. A batch lands only once all have finished the one before. An empty
+        batch follows the last, in which the watermark closes what has come due.
+        """
+        is_resumed = len(self._waiting) < self.n_batches
+        try:
+            for query in queries if is_resumed else ():
+                query.processAllAvailable()
+            done = [_last_batch(query) for query in queries]
+            for name in self._waiting[:n_batches]:
+                files.rename(self._spark, f"{self._held}/{name}", f"{self._released}/{name}")
+                self._waiting.remove(name)
+                done = list(map(_await_batch, queries, done))
+            if any(batch and batch.stateOperators for batch in done):
+                with publishing(self._spark, f"{self._released}/after-{done[0].batchId}") as draft:
+                    no_rows(self._spark, self._schema).write.parquet(draft)
+                done = list(map(_await_batch, queries, done))
+        finally:
+            for query in queries:
+                query.stop()
+
+    def _flush_row(self, rule: AlertRule, patient_id: int | None, micros: int | None) -> DataFrame:
+        gap = max(STANDARD_GRID.flush_gap_seconds, rule.watermark_seconds + rule.window_seconds)
+        time = plus_seconds(F.timestamp_micros(F.lit(micros).cast("long")), gap)
+        values = {"patient_id": patient_id, "heart_rate": STANDARD_GRID.flush_rate, "event_time": time}
+        fields = (F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in self._schema)
+        return self._spark.range(1, numPartitions=1).select(*fields)
+
+
+def by_delivery(readings: DataFrame, flush: AlertRule | None = None) -> Replay:
     """Replay readings as they arrived: one batch per ``delivery_no``, late and out-of-order rows included."""
-    return Replay(readings, F.col("delivery_no"), closing_rows)
+    return Replay(readings, F.col("delivery_no"), flush)
 
 
-def in_time_order(
-    rows: DataFrame, n_batches: int, closing_rows: DataFrame | None = None, time: str = "event_time"
-) -> Replay:
-    """Replay rows in batches of similar size, each later in ``time`` than the one before.
+def in_time_order(rows: DataFrame, n_batches: int, flush: AlertRule | None = None, time: str = "event_time") -> Replay:
+    """Replay rows in ``n_batches`` of similar size, each later in ``time`` than the one before.
 
-    Rows of the same second share a batch, so there may be fewer than ``n_batches``. A large input gets
-    more, because a batch's windows are all held as state until the next one closes them.
+    Rows of the same second share a batch, so there may be fewer. A batch's windows are all held as state until the
+    next one closes them, so choose more batches for a longer history.
     """
+    require(n_batches > 0, "n_batches must be positive")
     timed, second = rows.where(F.col(time).isNotNull()), F.unix_seconds(time)
-    shares = array_literal((step / _MOST_BATCHES for step in range(_MOST_BATCHES)), DoubleType())
-    n_rows, marks = timed.agg(F.count("*"), F.percentile_approx(second, shares, _MOST_BATCHES)).first()
-    n_batches = max(n_batches, math.ceil(n_rows / ROWS_PER_TASK / shuffle_partitions(rows.sparkSession)))
-    cuts = {marks[_MOST_BATCHES * position // n_batches] for position in range(1, n_batches)} if n_rows else ()
-    return Replay(timed, sum(((second > cut).cast("int") for cut in cuts), F.lit(0)), closing_rows)
-
-
-def final_flush(readings: DataFrame, rule: AlertRule = STANDARD_RULE, grid: TickGrid = STANDARD_GRID) -> DataFrame:
-    """The closing row that makes a replay emit every real window. One is enough, as patients share the watermark."""
-    grid.check_flush(rule)
-    last = placed(readings).agg(F.min("patient_id").alias("patient_id"), F.max("event_time").alias("event_time"))
-    return flush_rows(placed(last), grid, F.col("event_time"))
+    shares = array_literal((step / n_batches for step in range(n_batches)), DoubleType())
+    marks = timed.agg(F.percentile_approx(second, shares, 50 * n_batches)).first()[0] or []
+    return Replay(timed, F.size(F.filter(array_literal(marks[1:], LongType()), lambda cut: second > cut)), flush)
+
+
+def _last_batch(query: StreamingQuery) -> StreamingQueryProgress | None:
+    """Return the report of the last batch that ran. A query also reports now and then while it is idle."""
+    if (latest := query.lastProgress) is None or "addBatch" in latest.durationMs:
+        return latest
+    return next((report for report in reversed(query.recentProgress) if "addBatch" in report.durationMs), None)
+
+
+def _await_batch(query: StreamingQuery, previous: StreamingQueryProgress | None) -> StreamingQueryProgress:
+    while not query.awaitTermination(_POLL_SECONDS):
+        if query.status["message"] == "Processing new data":
+            continue
+        if (latest := _last_batch(query)) and (previous is None or latest.batchId > previous.batchId):
+            return latest
+    raise RuntimeError("The query was stopped before the replay had ended")

@@ -1,14 +1,15 @@
 """Monitor one stream under several rules, each with its own watermark.
 
-A Spark query has a single watermark, and a query per rule would read and shuffle the stream once per rule.
-So this job closes the windows itself. Each batch adds its readings to the window sums that the batch before
-it carried over, judges the windows that have come due, and carries over the ones that are still needed.
+A Spark query has a single watermark, so there is one checkpointed query for each *clock*: a distinct pair of window
+length and watermark delay. The rules on a clock share its window averages.
 """
 
 from __future__ import annotations
 
-from collections import deque
+from collections import defaultdict
 from collections.abc import Mapping
+from contextlib import ExitStack
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,56 +17,72 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from wardpulse import schemas
-from wardpulse.functions.times import BEFORE_ALL_TIME
+from wardpulse.functions.arrays import array_literal
+from wardpulse.functions.numbers import exceeds
 from wardpulse.operators.alerts import as_logged
-from wardpulse.operators.rules import RuleSet, sum_windows
-from wardpulse.operators.windows import placed
-from wardpulse.settings import AlertRule
+from wardpulse.operators.rules import as_rule_alerts
+from wardpulse.settings import AlertRule, require
 from wardpulse.storage import files
-from wardpulse.storage.outputs import BATCH, DRAFT, append_batch, numbered, read_published
-from wardpulse.storage.scratch import cached
-from wardpulse.streaming.queries import for_each_batch, require_checkpoint
+from wardpulse.storage.outputs import append_batch, pin_settings, read_published
+from wardpulse.streaming.queries import for_each_batch, read_through, require_checkpoint
+from wardpulse.streaming.windows import in_spans, watermarked_windows
 
-_NEWEST = "_newest_second"
+_RULE = "rule_id long, threshold double, consecutive int"
 
 
 def start_rule_monitor(
     readings: DataFrame, rules: Mapping[int, AlertRule], output_dir: str, trigger_seconds: int | None
-) -> StreamingQuery:
-    """Start or resume a monitor that appends each rule's alerts once, when their last window closes.
+) -> list[StreamingQuery]:
+    """Start or resume the queries that append each rule's alerts once, when their last window closes.
 
-    A window closes in the batch that brings a reading timed its rule's watermark delay past its end.
-    Readings for it in later batches are dropped for that rule only.
+    Raises:
+        ValueError: If ``output_dir`` was started with other rules, whose state would not fit these.
     """
-    spark, rule_set = readings.sparkSession, RuleSet(rules)
-    checkpoint, carry_dir = f"{output_dir}/checkpoint", f"{output_dir}/carried"
-    require_checkpoint(spark, checkpoint, has_output=files.exists(spark, carry_dir))
-    closes_at = (F.col("slot") + 1) * F.col("window_seconds") + F.col("watermark_seconds")
-    needed_until = closes_at + F.col("window_seconds").cast("long") * (rule_set.longest_run - 1)
-    own_carries: deque[files.OwnFolder] = deque()
-
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        inherited, carry = numbered(carry_dir, BATCH, batch_no - 1), numbered(carry_dir, BATCH, batch_no)
-        if files.exists(spark, carry):
-            return
-        newest_before = int(files.read_note(spark, f"{inherited}/{_NEWEST}")) if batch_no else BEFORE_ALL_TIME
-        timely = rule_set.contributions(batch).where(closes_at > newest_before)
-        with cached(sum_windows(timely.unionByName(read_published(spark, inherited, timely.schema)))) as windows:
-            newest = windows.agg(F.greatest(F.max("newest"), F.lit(newest_before))).first()[0]
-            alerts = as_logged(rule_set.alerts(windows, is_due=closes_at.between(newest_before + 1, newest)))
-            append_batch(spark, f"{output_dir}/alerts", batch_no, alerts.write.parquet)
-            draft = files.OwnFolder(spark, carry_dir, DRAFT)
-            windows.where(needed_until > newest).write.parquet(draft.path)
-        files.write_note(spark, f"{draft.path}/{_NEWEST}", str(newest))
-        draft.move_to(carry)
-        own_carries.append(draft)
-        if len(own_carries) > 2:
-            own_carries.popleft().remove()
-
-    return for_each_batch(placed(readings), handle, checkpoint, trigger_seconds)
+    require(all(rule.decimals is None for rule in rules.values()), "rules evaluated together cannot set decimals")
+    pin_settings(readings.sparkSession, output_dir, {"rules": sorted(rules.items())})
+    clocks = defaultdict(dict)
+    for rule_id, rule in rules.items():
+        clocks[AlertRule(rule.window_seconds, rule.watermark_seconds)][rule_id] = rule
+    queries = []
+    with ExitStack() as on_failure:
+        for clock, own_rules in clocks.items():
+            folder = f"{output_dir}/window-{clock.window_seconds}-watermark-{clock.watermark_seconds}"
+            queries.append(_start_log(_alerts_on_clock(readings, clock, own_rules), folder, trigger_seconds))
+            on_failure.callback(queries[-1].stop)
+        on_failure.pop_all()
+    return queries
 
 
 def read_rule_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Return the alerts that ``start_rule_monitor`` has appended so far."""
     schema = StructType([StructField("rule_id", LongType()), *schemas.ALERT.fields])
-    return read_published(spark, f"{output_dir}/alerts", schema)
+    return read_published(spark, f"{output_dir}/window-*/alerts", schema)
+
+
+def _alerts_on_clock(readings: DataFrame, clock: AlertRule, rules: Mapping[int, AlertRule]) -> DataFrame:
+    listed = ({"rule_id": rule_id} | asdict(rule) for rule_id, rule in rules.items())
+    breaches = (
+        watermarked_windows(readings, clock)
+        .select("patient_id", "window", "slot", "avg_hr", F.inline(array_literal(listed, StructType.fromDDL(_RULE))))
+        .where(exceeds(F.col("avg_hr"), F.col("threshold")))
+    )
+    spans, last_slot = in_spans(breaches, clock, max(rule.consecutive for rule in rules.values()))
+    runs = (
+        spans.where(F.col("slot") > last_slot - F.col("consecutive"))
+        .groupBy("rule_id", "consecutive", "patient_id", "span")
+        .agg(F.count("*").alias("n_breaches"), F.max_by("avg_hr", "slot").alias("avg_hr"))
+        .where("n_breaches = consecutive")
+        .withColumns({"slot": last_slot, "window_seconds": F.lit(clock.window_seconds)})
+    )
+    return as_logged(as_rule_alerts(runs))
+
+
+def _start_log(alerts: DataFrame, folder: str, trigger_seconds: int | None) -> StreamingQuery:
+    spark, log, checkpoint = alerts.sparkSession, f"{folder}/alerts", f"{folder}/checkpoint"
+    require_checkpoint(spark, checkpoint, has_output=files.exists(spark, log))
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        if not append_batch(spark, log, batch_no, batch.write.parquet):
+            read_through(batch)
+
+    return for_each_batch(alerts, append, checkpoint, trigger_seconds)

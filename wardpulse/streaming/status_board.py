@@ -57,10 +57,11 @@ def start_status_board(
 
     def merged(batch: DataFrame) -> DataFrame:
         latest = batch.groupBy("patient_id").agg(*(F.max(name).alias(name) for name in _MARKS))
-        return table.with_stored(latest).withColumns({name: F.greatest(name, f"stored.{name}") for name in _MARKS})
+        with_stored = table.with_stored(latest, table.keys_of(latest.select("patient_id")))
+        return with_stored.withColumns({name: F.greatest(name, f"stored.{name}") for name in _MARKS})
 
     marks = from_windows.unionByName(from_readings, allowMissingColumns=True)
-    return commit_to_table(marks, table, checkpoint, trigger_seconds, merged)
+    return commit_to_table(marks, table, checkpoint, trigger_seconds, merged, keep_batch=True)
 
 
 def read_board(table: KeyedTable, rule: AlertRule = STANDARD_RULE) -> DataFrame:

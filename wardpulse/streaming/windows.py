@@ -6,6 +6,9 @@ emitted and its state released.
 
 Alerts come from a second aggregation over the closed windows. So the memory of earlier breaches is
 checkpointed state that the watermark releases too, and no Python runs on the stream.
+
+Spark's watermark starts at 1970, and would drop any reading timed before that. So it sees all times moved forward by
+a whole number of windows, which shows in the progress that Spark reports but in no result.
 """
 
 from __future__ import annotations
@@ -15,26 +18,41 @@ from pyspark.sql import functions as F
 
 from wardpulse.functions.messages import alert_message
 from wardpulse.functions.numbers import exceeds
-from wardpulse.functions.times import slot_of
+from wardpulse.functions.times import plus_seconds, slot_of
 from wardpulse.operators.alerts import as_alerts, as_logged
 from wardpulse.operators.windows import average, placed, window_start
 from wardpulse.settings import HEART_RATE, STANDARD_RULE, AlertRule, SeriesColumns
 
+WATERMARK_TIME = "watermark_time"
+
+# The seconds from the start of the year 1, where timestamps begin, to the epoch.
+_SECONDS_BEFORE_EPOCH = 62_135_596_800
+
+
+def slots_moved(rule: AlertRule) -> int:
+    """Return by how many windows the watermark's times are ahead of the real ones."""
+    return _SECONDS_BEFORE_EPOCH // rule.window_seconds + 1
+
+
+def with_watermark(readings: DataFrame, rule: AlertRule, time: str = HEART_RATE.time) -> DataFrame:
+    """Add the moved time ``WATERMARK_TIME``, and the rule's watermark on it."""
+    moved = plus_seconds(F.col(time), slots_moved(rule) * rule.window_seconds)
+    return readings.withColumn(WATERMARK_TIME, moved).withWatermark(WATERMARK_TIME, f"{rule.watermark_seconds} seconds")
+
 
 def watermarked_windows(
     readings: DataFrame, rule: AlertRule = STANDARD_RULE, columns: SeriesColumns = HEART_RATE, **measures: Column
 ) -> DataFrame:
-    """Per key and ``window``: the average, ``n``, further ``measures``, ``slot`` and ``is_breach``."""
+    """Per key and moved ``window``: the average, ``n``, further ``measures``, the real ``slot`` and ``is_breach``."""
     return (
-        placed(readings, columns)
-        .withWatermark(columns.time, f"{rule.watermark_seconds} seconds")
-        .groupBy(columns.key, F.window(columns.time, f"{rule.window_seconds} seconds"))
+        with_watermark(placed(readings, columns), rule, columns.time)
+        .groupBy(columns.key, F.window(WATERMARK_TIME, f"{rule.window_seconds} seconds"))
         .agg(
             average(F.col(columns.value), rule).alias(columns.average),
             F.count("*").alias("n"),
             *(measure.alias(name) for name, measure in measures.items()),
         )
-        .withColumn("slot", slot_of(F.col("window.start"), rule.window_seconds))
+        .withColumn("slot", slot_of(F.col("window.start"), rule.window_seconds) - slots_moved(rule))
         .withColumn("is_breach", exceeds(F.col(columns.average), rule.threshold))
     )
 
@@ -80,20 +98,28 @@ def alerts_with_messages(readings: DataFrame, rule: AlertRule = STANDARD_RULE) -
     return as_logged(sustained_alerts(readings, rule).withColumn("message", message))
 
 
+def in_spans(windows: DataFrame, rule: AlertRule, length: int) -> tuple[DataFrame, Column]:
+    """Copy each closed window into every ``span`` of ``length`` windows that holds it, for a second aggregation.
+
+    Returns:
+        The copies, and the slot of a span's last window.
+    """
+    seconds, kept = rule.window_seconds, [name for name in windows.columns if name != "window"]
+    span = F.window("window_time", f"{length * seconds} seconds", f"{seconds} seconds")
+    timed = windows.select(*kept, F.window_time("window").alias("window_time"))
+    return timed.select(*kept, span.alias("span")), slot_of(F.col("span.end"), seconds) - 1 - slots_moved(rule)
+
+
 def _judge(windows: DataFrame, rule: AlertRule, columns: SeriesColumns) -> DataFrame:
     """Count the breaches in the span of ``rule.consecutive`` windows that ends with each window.
 
     A span closes together with its last window, so this adds no delay.
     """
-    seconds = rule.window_seconds
-    span = F.window("window_time", f"{rule.consecutive * seconds} seconds", f"{seconds} seconds")
-    last_slot = slot_of(F.col("span.end"), seconds) - 1
+    spans, last_slot = in_spans(windows, rule, rule.consecutive)
     is_last = F.col("slot") == last_slot
     summary = (columns.average, "n", "is_breach")
     return (
-        windows.select(columns.key, "slot", *summary, F.window_time("window").alias("window_time"))
-        .select(columns.key, "slot", *summary, span.alias("span"))
-        .where(F.col("is_breach") | is_last)
+        spans.where(F.col("is_breach") | is_last)
         .groupBy(columns.key, "span")
         .agg(
             *(F.max(F.when(is_last, F.col(name))).alias(name) for name in summary),
