@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wardpulse.llm import ragged
@@ -35,7 +36,8 @@ def repeated_entries(
     """Return the entries whose ``key`` also occurs with another owner.
 
     Args:
-        rows: The input, sorted within partitions so that a task that runs again sends the same records.
+        rows: The input, sorted within partitions so that a task that runs again sends the same records, and so that
+            a flood of wholly repeated rows counts once per batch.
         extract: Yields the entries of a batch, as one array per field.
         fields: The type, ``long`` or ``int``, of each field. ``key`` is a well-mixed 64-bit hash.
         owner: The fields in which two entries must differ to count as a repeat.
@@ -46,7 +48,8 @@ def repeated_entries(
     n_buckets = n_partitions * (n_expected // (RECORDS_AT_ONCE * n_partitions) + 1)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _gather((entries for batch in batches for entries in extract(batch)), record):
+        parts = (entries for batch in batches for entries in extract(_without_repeats(batch)))
+        for records in _gather(parts, record):
             records["settled"], is_first = _find_repeats(records, owner)
             stays_away = records["settled"] & ~is_first
             buckets = (records["key"] + stays_away * np.arange(len(records))) % n_buckets
@@ -68,6 +71,11 @@ def repeated_entries(
     )
 
 
+def _without_repeats(batch: pa.RecordBatch) -> pa.RecordBatch:
+    differs = [pc.not_equal(column[1:], column[:-1]).fill_null(True) for column in batch.columns]
+    return batch.filter(np.append(True, np.any(differs, axis=0)))
+
+
 def _gather(parts: Iterable[Entries], record: np.dtype) -> Iterator[np.ndarray]:
     waiting, n_waiting = [], 0
     for entries in parts:
