@@ -7,6 +7,7 @@ operator states, and columns that a stage does not know pass through it.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from wardpulse.llm.jaccard import drop_near_duplicates
 from wardpulse.llm.mixing import cyclic_weights, mix_sources
 from wardpulse.llm.pii import sanitise
 from wardpulse.llm.quality import drop_low_quality
+from wardpulse.session import build_session
 from wardpulse.sources.tables import load_table
+from wardpulse.storage.outputs import replacing
 from wardpulse.storage.scratch import materialize, materialized
 
 
@@ -74,3 +77,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 previous.push(written.pop_all())
         name, stage = STAGES[-1]
         return materialize(stage(spark, docs, sf_dir), name)
+
+
+def main() -> None:
+    """Run the pipeline on a folder that holds ``documents.parquet``, and publish the result as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data")
+    parser.add_argument("output")
+    args, spark = parser.parse_args(), build_session("corpus-pipeline")
+    with replacing(spark, args.output) as draft:
+        run(spark, args.data).write.parquet(draft)
+
+
+if __name__ == "__main__":
+    main()
