@@ -10,8 +10,9 @@ multipliers minimise a convex dual, whose gradient is the tokens delivered less
 them for all sources at once, from a histogram of sizes. Long documents are tilted most, as they move the most tokens.
 
 The rates are then rounded by Pareto order sampling (Rosén, 1997): a document's fraction of a copy sets its odds in a
-draw, and each source admits extra copies in the order drawn until its target is met. All that a document needs to
-know is thus a few numbers about its source, and texts are not shuffled. Everything here is a Spark SQL expression.
+draw. Each source admits extra copies in the order drawn while they fit its target, and then the one that best fills
+the gap. All that a document needs to know is thus a few numbers about its source, and texts are not shuffled.
+Everything here is a Spark SQL expression.
 """
 
 from __future__ import annotations
@@ -87,11 +88,12 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), size: Column
         sources = _solve_dual(histogram, _set_targets(histogram, weights, mix, store), mix, store)
         sources = sources.join(_find_cutoffs(sized, sources, mix, store), "key", "left")
         key, own = unused_name("key", docs), unused_name("source", docs)
-        described = F.struct("weight", "source_size", "target", "tilt", "cutoff").alias(own)
+        described = F.struct("weight", "source_size", "target", "tilt", "cutoff", "filler").alias(own)
         sources = materialize(sources.select(F.col("key").alias(key), described), "mix")
 
     source, rate = F.col(own), F.col("rate")
-    is_admitted = F.coalesce(_order_drawn(draw, rate) <= source["cutoff"], F.lit(False))
+    place = _order_drawn(draw, rate)
+    is_admitted = F.coalesce((place <= source["cutoff"]) | (place == source["filler"]), F.lit(False))
     return (
         look_up(docs.withColumn(key, _source_key()), sources, [key], hashed)
         .withColumn("size", size)
@@ -181,11 +183,16 @@ def _solve_dual(histogram: DataFrame, sources: DataFrame, mix: Mix, store: Store
 
 
 def _find_cutoffs(sized: DataFrame, sources: DataFrame, mix: Mix, store: Store) -> DataFrame:
-    """Return, per source, the last place in the draw that gets an extra copy."""
-    rate, size = _rate(F.col("tilt"), mix), F.col("size")
+    """Per source: the last place in the draw whose extra copy still fits, and a later one that best fills the gap."""
+    rate, size, place, gap = _rate(F.col("tilt"), mix), F.col("size"), F.col("place"), F.col("gap")
     rated = look_up(sized, sources.select("key", "target", "tilt"), ["key"], F.col("draw"))
     lacking = store(rated.groupBy("key").agg((F.first("target") - F.sum(F.floor(rate) * size)).alias("lacking")))
-    drawn = rated.groupBy("key", _order_drawn(F.col("draw"), rate).alias("drawn")).agg(F.sum(size).alias("size"))
-    queued = store(with_preceding(store(drawn.where("drawn IS NOT NULL")), ["drawn"], "key", sums={"ahead": size}))
-    admitted = look_up(queued, lacking, ["key"], F.col("drawn")).where(F.col("ahead") + size / 2 <= F.col("lacking"))
-    return admitted.groupBy("key").agg(F.max("drawn").alias("cutoff"))
+    drawn = rated.groupBy("key", _order_drawn(F.col("draw"), rate).alias("place")).agg(F.sum(size).alias("size"))
+    queued = store(with_preceding(store(drawn.where(place.isNotNull())), ["place"], "key", sums={"ahead": size}))
+
+    fits = F.col("ahead") + size <= F.col("lacking")
+    left_over = F.first("lacking") - F.sum(F.when(fits, size).otherwise(0))
+    cutoff = F.max(F.when(fits, place).otherwise(-math.inf)).alias("cutoff")
+    cutoffs = store(look_up(queued, lacking, ["key"], place).groupBy("key").agg(cutoff, left_over.alias("gap")))
+    miss = F.when((place > F.col("cutoff")) & (size < 2 * gap), F.struct(F.abs(size - gap), place))
+    return look_up(queued, cutoffs, ["key"], place).groupBy("key", "cutoff").agg(F.min(miss)["place"].alias("filler"))
