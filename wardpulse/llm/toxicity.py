@@ -52,7 +52,7 @@ class Training:
 
     alpha: float = 12.0
     beta: float = 1.0
-    l1: float = 1.5
+    l1: float = 3.0
     l1_growth: float = 1.5
     l2: float = 0.0
     epochs: int = 8
