@@ -3,4 +3,4 @@
 from wardpulse.settings import AlertRule, SeriesColumns, TickGrid
 
 __all__ = ["AlertRule", "SeriesColumns", "TickGrid"]
-__version__ = "0.1.0"
+__version__ = "0.2.0"
