@@ -17,7 +17,6 @@ Hashes only choose shards; every removal rests on compared bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
 from functools import partial, reduce
 from itertools import count
 
@@ -35,7 +34,7 @@ from wardpulse.llm.texts import GOLDEN, PORTION_BYTES, Texts, eight_bytes, mix
 from wardpulse.operators.skew import salted_join
 from wardpulse.session import shuffle_partitions
 from wardpulse.settings import require
-from wardpulse.storage.scratch import materialized
+from wardpulse.storage.scratch import Store, materialized, scratch_tables
 
 ANCHOR_BYTES = 24
 
@@ -70,9 +69,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         doc_id.cast("long"), text_hash().alias("text_hash"), F.lit(0).alias("start"), text.cast("binary")
     )
     removed = []
-    with ExitStack() as stored:
+    with scratch_tables("suffixes") as store:
         for pass_no in count():
-            verdicts = stored.enter_context(_judged(stretches, length, pass_no))
+            stretches = stretches.withColumn("stretch", F.hash("text_hash").bitwiseXOR(F.col("start").cast("int")))
+            verdicts = store(_judge(stretches, _route(stretches, length, pass_no, store), length))
             removed.append(verdicts.where("text IS NULL"))
             stretches = verdicts.where("text IS NOT NULL").drop("end")
             if stretches.isEmpty():
@@ -81,10 +81,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     return marked.withColumn("kept", unmarked_text().cast("binary"))
 
 
-@contextmanager
-def _judged(stretches: DataFrame, length: int, pass_no: int) -> Iterator[DataFrame]:
-    """Run one pass. Yield the removed ranges, whose ``text`` is null, and the stretches that are still in doubt."""
-    stretches = stretches.withColumn("stretch", F.hash("text_hash").bitwiseXOR(F.col("start").cast("int")))
+def _route(stretches: DataFrame, length: int, pass_no: int, store: Store) -> DataFrame:
+    """Store the shard of each run of windows that may repeat. The anchors are freed before any text moves."""
     anchor_bytes = length if pass_no else min(length, ANCHOR_BYTES)
     shared = repeated_entries(
         stretches.sortWithinPartitions("doc_id", "stretch"),
@@ -93,29 +91,30 @@ def _judged(stretches: DataFrame, length: int, pass_no: int) -> Iterator[DataFra
         owner=("doc_id",),
         n_expected=2 * total_bytes(stretches) // (length - anchor_bytes + 2),
     )
-    with ExitStack() as result:
-        with materialized(shared, "anchors") as anchors, materialized(_homes(anchors, length), "homes") as homes:
-            n_partitions = shuffle_partitions(stretches.sparkSession)
-            volume = homes.agg(F.sum("volume")).first()[0] or 0
-            n_shards = n_partitions * (volume // (SHARD_BYTES * n_partitions) + 1)
-            part = F.pmod(F.xxhash64("doc_id", F.lit(pass_no)), F.col("n_parts"))
-            shard = F.pmod(F.xxhash64("home", part), n_shards).cast("int")
-            route = F.struct("first", "stop", shard.alias("shard"), (F.col("n_parts") > 1).alias("is_split"))
-            routes = (
-                salted_join(anchors, homes.drop("volume"), ["key"], F.struct("doc_id", "first"))
-                .groupBy("doc_id", "stretch")
-                .agg(F.sort_array(F.collect_set(route)).alias("routes"))
-            )
-            verdicts = (
-                stretches.dropDuplicates(["doc_id", "stretch"])
-                .join(routes.hint("merge"), ["doc_id", "stretch"])
-                .mapInArrow(partial(_cut_for_shards, length=length), f"{_STRETCH}, shard int, is_split boolean")
-                .repartitionById(n_partitions, "shard")
-                .groupBy("shard")
-                .applyInArrow(lambda shard: _judge_shard(shard, length), f"{_STRETCH}, end long")
-            )
-            verdicts = result.enter_context(materialized(verdicts, "verdicts"))
-        yield verdicts
+    with materialized(shared, "anchors") as anchors, materialized(_homes(anchors, length), "homes") as homes:
+        n_partitions = shuffle_partitions(stretches.sparkSession)
+        volume = homes.agg(F.sum("volume")).first()[0] or 0
+        n_shards = n_partitions * (volume // (SHARD_BYTES * n_partitions) + 1)
+        part = F.pmod(F.xxhash64("doc_id", F.lit(pass_no)), F.col("n_parts"))
+        shard = F.pmod(F.xxhash64("home", part), n_shards).cast("int")
+        route = F.struct("first", "stop", shard.alias("shard"), (F.col("n_parts") > 1).alias("is_split"))
+        return store(
+            salted_join(anchors, homes.drop("volume"), ["key"], F.struct("doc_id", "first"))
+            .groupBy("doc_id", "stretch")
+            .agg(F.sort_array(F.collect_set(route)).alias("routes"))
+        )
+
+
+def _judge(stretches: DataFrame, routes: DataFrame, length: int) -> DataFrame:
+    """Return the removed ranges, whose ``text`` is null, and the stretches that are still in doubt."""
+    return (
+        stretches.dropDuplicates(["doc_id", "stretch"])
+        .join(routes.hint("merge"), ["doc_id", "stretch"])
+        .mapInArrow(partial(_cut_for_shards, length=length), f"{_STRETCH}, shard int, is_split boolean")
+        .repartitionById(shuffle_partitions(stretches.sparkSession), "shard")
+        .groupBy("shard")
+        .applyInArrow(lambda shard: _judge_shard(shard, length), f"{_STRETCH}, end long")
+    )
 
 
 def _homes(anchors: DataFrame, length: int) -> DataFrame:
