@@ -19,18 +19,18 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
         links: Pairs of different nodes ``a`` and ``b``.
         store: Writes a table and returns it.
     """
-    links = store(ordered_pairs(links))
+    links = store(_ordered_pairs(links))
     roots = links.select(F.col("b").alias("node"), F.col("a").alias("root")).limit(0)
     while not links.isEmpty():
         parents = store(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root")))
         while not look_up(parents, parents.select(F.col("node").alias("root")), ["root"], F.col("node")).isEmpty():
             parents = store(to_roots(parents, "root", parents))
         roots = parents if roots.isEmpty() else store(to_roots(roots, "root", parents).unionByName(parents))
-        links = store(ordered_pairs(to_roots(to_roots(links, "a", parents), "b", parents)))
+        links = store(_ordered_pairs(to_roots(to_roots(links, "a", parents), "b", parents)))
     return roots
 
 
-def ordered_pairs(links: DataFrame) -> DataFrame:
+def _ordered_pairs(links: DataFrame) -> DataFrame:
     """Return each pair of different nodes ``a`` and ``b`` once, the smaller first."""
     return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

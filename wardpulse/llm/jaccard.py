@@ -8,16 +8,17 @@ element, through the one-deletion neighbourhoods. A set that none of these looku
    of a corpus from packed signatures, before any neighbourhood is built.
 2. *Index.* Each distinct text that is left becomes a node, with its subsets and their one-deletion neighbourhoods.
 3. *Allocate.* Each node spends its units where the inverted lists are shortest, and so avoids boilerplate.
-4. *Verify.* Candidates are compared word by word.
+4. *Verify.* Similar texts meet in many lists. So the lists that have the same *hub*, their most central member, form
+   one cell, whose candidates are compared exactly, in blocks.
 
-A large group of near copies has too many links to list. To find groups, nodes are therefore first compared with one
-central member of each list, and then only with the candidates that this has not yet put in their group.
+A large group of near copies has too many links to list. To find groups, nodes are therefore first compared with their
+hubs. Two nodes that this has put in their hub's group need no comparison, so such a group costs linear time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,10 +28,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardpulse.llm.columns import WORD, text_hash, total_bytes, whole_text
-from wardpulse.llm.components import connected_components, ordered_pairs, to_roots
+from wardpulse.llm.components import connected_components, to_roots
 from wardpulse.llm.repeats import Entries, repeated_entries
-from wardpulse.llm.segments import Placements, Similarity, exact_shingles, hashed_shingles, place, sign
+from wardpulse.llm.segments import Placements, Similarity, hashed_shingles, place, sign
 from wardpulse.llm.texts import Texts
+from wardpulse.llm.verification import verify_cells
 from wardpulse.operators.skew import look_up, salted_join, unused_name
 from wardpulse.storage.scratch import Store, materialize, scratch_tables
 
@@ -38,11 +40,10 @@ _INDEX = "signature long, segment long, node long, rank long, size long, band lo
 
 
 class _Search(NamedTuple):
-    """The texts that may have a partner, the lists that each of them probes, and the members of all lists."""
+    """The texts that may have a partner, and the cells in which they meet, as ``verify_cells`` takes them."""
 
     nodes: DataFrame
-    probes: DataFrame
-    postings: DataFrame
+    members: DataFrame
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -88,11 +89,11 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """
     with scratch_tables("jaccard") as store:
         search = _prepare_search(_linkable(docs), similarity, store)
-        probes = search.probes.select("list", F.col("node").alias("a"), F.col("size").alias("probing_size"))
-        met = look_up(search.postings.withColumnRenamed("node", "b"), probes, ["list"], F.col("b"))
-        links = _verify(store(ordered_pairs(met.where(_fits(similarity)))), search.nodes, similarity)
-        ids = F.least("a_id", "b_id").alias("doc_id"), F.greatest("a_id", "b_id").alias("other_id")
-        return materialize(links.select(*ids, "jaccard"), "similar-pairs")
+        links = store(verify_cells(search.members, search.nodes, similarity, store, spanning=False))
+        doc_ids = search.nodes.select("node", F.col("doc_id").alias("root"))
+        named = to_roots(to_roots(links, "a", doc_ids), "b", doc_ids)
+        pairs = named.select(F.least("a", "b").alias("doc_id"), F.greatest("a", "b").alias("other_id"), "jaccard")
+        return materialize(pairs.distinct(), "similar-pairs")
 
 
 def _digest() -> Column:
@@ -108,12 +109,6 @@ def _linkable(docs: DataFrame) -> DataFrame:
     return texts.withColumns({"text_hash": text_hash(), "digest": _digest()})
 
 
-def _fits(similarity: Similarity) -> Column:
-    """A node looks only for partners up to its own size; larger ones find it."""
-    size, probing_size = F.col("size"), F.col("probing_size")
-    return (size <= probing_size) & (100 * size >= similarity.percent * probing_size)
-
-
 def _with_first_of_group(docs: DataFrame, name: str, similarity: Similarity) -> DataFrame:
     """Add the ``doc_id`` and ``digest`` of the first document in a row's group; null for a row that stands alone."""
     texts = _linkable(docs)
@@ -150,8 +145,14 @@ def _prepare_search(texts: DataFrame, similarity: Similarity, store: Store) -> _
     deletions = store(salted_join(signatures(is_deletion=True), known, ["signature"], F.col("node"), "left_semi"))
     index = subsets.unionByName(deletions)
     postings = index.where("is_home").select(_list(F.col("is_deletion")), "node", "size", "rank")
-    lists = store(postings.groupBy("list").agg(F.count("*").alias("length"), F.max_by("node", "rank").alias("hub")))
-    return _Search(nodes, store(_allocate(index, lists)), postings.drop("rank"))
+    lists = store(postings.groupBy("list").agg(F.count("*").alias("length"), F.max_by("node", "rank").alias("cell")))
+    probes = store(_allocate(index, lists))
+    probed = probes.groupBy("list", "cell").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+    may_match = F.expr(f"node = cell OR (size <= largest AND 100 * size >= {similarity.percent} * smallest)")
+    found = salted_join(postings, probed, ["list"], F.col("node")).where(may_match)
+    members = probes.select("cell", "node", "size", F.lit(True).alias("is_probing"))
+    members = members.union(found.select("cell", "node", "size", F.lit(False))).distinct()
+    return _Search(nodes, store(members).withColumn("group", F.col("node")))
 
 
 def _list(of_deletions: Column) -> Column:
@@ -219,7 +220,10 @@ def _index_nodes(
 
 
 def _allocate(index: DataFrame, lists: DataFrame) -> DataFrame:
-    """Choose the lists that each node probes: of its two units per segment, it leaves the costliest unspent."""
+    """Choose the lists that each node probes: of its two units per segment, it leaves the costliest unspent.
+
+    A node spends enough to find the partners up to its own size. The larger ones find it.
+    """
     is_deletion, unit = F.col("is_deletion"), F.col("unit")
     lookups = index.withColumn("unit", F.explode(F.sequence(1 + is_deletion.cast("int"), F.lit(2))))
     lookups = lookups.select("*", _list(~is_deletion & (unit == 2))).drop("signature", "rank", "is_deletion")
@@ -232,7 +236,7 @@ def _allocate(index: DataFrame, lists: DataFrame) -> DataFrame:
         .groupBy("node", "band", "segment", "size", "n_unspent")
         .agg(
             F.array(F.sum(F.when(unit == 1, others)), F.sum(others)).alias("costs"),
-            F.collect_list(F.struct("unit", "list", "hub")).alias("lookups"),
+            F.collect_list(F.struct("unit", "list", "cell")).alias("lookups"),
         )
         .select("*", F.posexplode("costs").alias("units_before", "cost"))
         .where("cost > 0")
@@ -243,41 +247,21 @@ def _allocate(index: DataFrame, lists: DataFrame) -> DataFrame:
         .where("place > n_unspent")
         .select("node", "size", "units_before", F.inline("lookups"))
         .where("unit = units_before + 1")
-        .select("list", "node", "size", "hub")
+        .select("list", "node", "size", "cell")
     )
 
 
 def _find_groups(search: _Search, similarity: Similarity, store: Store) -> DataFrame:
     """Return the root of each node that has a smaller one in its connected component."""
-    to_hubs = store(ordered_pairs(search.probes.select(F.col("node").alias("a"), F.col("hub").alias("b"))))
-    roots = connected_components(_verify(to_hubs, search.nodes, similarity), store)
-
-    # Lists meet group by group first, so that the pairs within a group are never formed.
-    probes = to_roots(search.probes.drop("hub").withColumn("own_group", F.col("node")), "own_group", roots)
-    postings = to_roots(search.postings.withColumn("group", F.col("node")), "group", roots)
-    crossings = store(
-        salted_join(probes, postings.select("list", "group").distinct(), ["list"], F.col("node"))
-        .where("group != own_group")
-        .select("list", "group", F.col("node").alias("a"), F.col("size").alias("probing_size"))
+    verify = partial(verify_cells, nodes=search.nodes, similarity=similarity, store=store, spanning=True)
+    roots = connected_components(verify(search.members.where("is_probing != (node = cell)")), store)
+
+    # What is left of a cell is two smaller ones: outsiders that probe against all, and insiders against outsiders.
+    members = to_roots(to_roots(search.members.withColumn("hub", F.col("cell")), "hub", roots), "group", roots)
+    is_inside, half = F.col("group") == F.col("hub"), F.col("half")
+    halves = (
+        members.withColumn("half", F.explode(F.array(F.lit(False), F.lit(True))))
+        .where(F.when(F.col("is_probing"), half == is_inside).otherwise(~(half & is_inside)))
+        .select((2 * F.col("cell") + half.cast("long")).alias("cell"), "node", "size", "group", "is_probing")
     )
-    met = look_up(postings.withColumnRenamed("node", "b"), crossings, ["list", "group"], F.col("b"))
-    bridges = _verify(store(ordered_pairs(met.where(_fits(similarity)))), search.nodes, similarity)
-    return connected_components(bridges.select("a", "b").union(roots.select("node", "root")), store)
-
-
-def _verify(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Keep the stored ``pairs`` of nodes whose words are similar, and add their ids and ``jaccard``."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(maxsize=2)(partial(exact_shingles, width=similarity.shingle_words))
-        for batch in batches:
-            sets = zip(*(map(shingles, Texts.of(batch[name]).each()) for name in ("a_text", "b_text")))
-            common, total = np.array([(len(one & other), len(one) + len(other)) for one, other in sets]).T
-            union = total - common
-            scored = batch.select(["a", "b", "a_id", "b_id"]).append_column("jaccard", pa.array(common / union))
-            yield scored.filter(100 * common >= similarity.percent * union)
-
-    for side, other in ("ab", "ba"):
-        texts = nodes.select("node", F.col("doc_id").cast("long"), "text").toDF(side, f"{side}_id", f"{side}_text")
-        pairs = salted_join(pairs, texts, [side], F.col(other))
-    return pairs.mapInArrow(compare, "a long, b long, a_id long, b_id long, jaccard double")
+    return connected_components(verify(halves).select("a", "b").union(roots), store)
