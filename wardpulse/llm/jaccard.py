@@ -230,7 +230,7 @@ def _allocate(index: DataFrame, lists: DataFrame) -> DataFrame:
     others = F.col("length") - (F.col("is_home") & (unit == 1)).cast("long")
     # Units that find nobody cost nothing. They are always spent, and need no row.
     units = (
-        look_up(lookups, lists, ["list"], F.col("node"))
+        salted_join(lookups, lists, ["list"], F.col("node"))
         .where(others > 0)
         .repartition("node")
         .groupBy("node", "band", "segment", "size", "n_unspent")
