@@ -23,7 +23,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,9 +182,7 @@ def _screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sign_subsets(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[Entries]:
-    """Yield the subsets of each distinct text in a sorted batch, with how many of them any partner must share."""
-    is_new = np.append(True, pc.not_equal(batch["text"][1:], batch["text"][:-1]))
-    batch = batch.filter(is_new)
+    """Yield the subsets of each text, with how many of them any partner must share."""
     text_hashes = batch["text_hash"].to_numpy()
     for rows, texts in Texts.of(batch["text"]).portions():
         shingles, offsets = hashed_shingles(texts, similarity.shingle_words)
