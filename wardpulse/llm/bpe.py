@@ -195,7 +195,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
         splitter, encoder = Splitter(vocabulary.specials), None
         for column in columns:
             encoder = encoder or TrieEncoder(vocabulary)
-            yield pa.concat_arrays([ragged.to_binary(*part) for part in splitter.encode(Texts.of(column), encoder)])
+            for ids, offsets in splitter.encode(Texts.of(column), encoder):
+                yield ragged.to_binary(ids, offsets)
 
     encoded = docs.withColumn("token_ids", F.arrow_udf(encode, "binary")(F.make_valid_utf8("text")))
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / ID_TYPE.itemsize).cast("long"))
@@ -208,16 +209,15 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     """
     shared = encoded.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_path).spellings)
 
-    def decode(column: pa.Array) -> pa.Array:
+    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spellings = pa.array([*shared.value, b""], pa.large_binary())
-        ids, offsets = ragged.from_binary(column, ID_TYPE)
-        parts = []
-        for first, stop in ragged.portions(offsets, 1 << 18):
-            known = np.minimum(ids[offsets[first] : offsets[stop]], len(spellings) - 1)
-            tokens = Texts.of(spellings.take(known))
-            texts = Texts(tokens.data, tokens.offsets[offsets[first : stop + 1] - offsets[first]])
-            parts.append(pa.array([text.decode(errors="replace") for text in texts.each()], pa.string()))
-        return pa.concat_arrays(parts)
+        for column in columns:
+            ids, offsets = ragged.from_binary(column, ID_TYPE)
+            for first, stop in ragged.portions(offsets, 1 << 18):
+                known = np.minimum(ids[offsets[first] : offsets[stop]], len(spellings) - 1)
+                tokens = Texts.of(spellings.take(known))
+                texts = Texts(tokens.data, tokens.offsets[offsets[first : stop + 1] - offsets[first]])
+                yield pa.array([text.decode(errors="replace") for text in texts.each()], pa.string())
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
 
