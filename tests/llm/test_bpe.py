@@ -27,15 +27,23 @@ def packed(ids):
     return np.array(ids, "<u4").tobytes()
 
 
-def test_awkward_strings_encode_as_in_the_library(vocabulary, tokenizer):
+def test_awkward_strings_encode_as_in_the_library(vocabulary, tokenizer, monkeypatch):
+    monkeypatch.setattr("wardpulse.llm.pieces.SHARED_BYTES", 20_000)
+    monkeypatch.setattr("wardpulse.llm.pieces.MAX_KNOWN_PIECES", 3000)
     rng = random.Random(0)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(12))) for _ in range(20_000)]
     texts += [f"a{chr(point)}1{chr(point)}! " for point in range(0, 0x32000, 37) if not 0xD800 <= point < 0xE000]
-    parts = Splitter(vocabulary.specials).encode(Texts.of(pa.array(texts)), TrieEncoder(vocabulary))
+    parts = Splitter(vocabulary.specials, TrieEncoder(vocabulary)).encode(Texts.of(pa.array(texts)))
     found = [own.tolist() for ids, offsets in parts for own in np.split(ids, offsets[1:-1])]
     assert found == [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_batches_without_any_new_piece(vocabulary):
+    splitter = Splitter(vocabulary.specials, TrieEncoder(vocabulary))
+    batches = (Texts.of(pa.array(texts, pa.string())) for texts in ([None, ""], ["!"], ["!", "!"]))
+    assert [ids.tolist() for batch in batches for ids, _ in splitter.encode(batch)] == [[], [0], [0, 0]]
+
+
 def test_a_shared_prefix_is_visited_once(vocabulary):
     encoder = TrieEncoder(vocabulary)
     encoder([b"interned", b"zoo", b"inter", b"internal"])

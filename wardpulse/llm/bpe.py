@@ -191,11 +191,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     tables = docs.sparkSession.sparkContext.broadcast(tuple(load_vocabulary(tokenizer_path)))
 
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(*tables.value)
-        splitter, encoder = Splitter(vocabulary.specials), None
+        vocabulary, splitter = Vocabulary(*tables.value), None
         for column in columns:
-            encoder = encoder or TrieEncoder(vocabulary)
-            for ids, offsets in splitter.encode(Texts.of(column), encoder):
+            splitter = splitter or Splitter(vocabulary.specials, TrieEncoder(vocabulary))
+            for ids, offsets in splitter.encode(Texts.of(column)):
                 yield ragged.to_binary(ids, offsets)
 
     encoded = docs.withColumn("token_ids", F.arrow_udf(encode, "binary")(F.make_valid_utf8("text")))

@@ -18,6 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wardpulse.llm import ragged
@@ -29,8 +30,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Ids travel between steps as binary columns of this type.
 ID_TYPE = np.dtype("<u4")
 
-# The amount of text whose equal pieces are encoded once. It bounds a task's memory.
+# How much text is reduced to distinct pieces at a time, and how many encodings are kept for the text that follows.
 SHARED_BYTES = 12 << 20
+MAX_KNOWN_PIECES = 500_000
 
 PieceEncoder = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
@@ -70,18 +72,22 @@ def byte_alphabet() -> str:
 
 
 class Splitter:
-    """Encodes batches of valid UTF-8 texts, given a way to encode distinct pieces."""
+    """Encodes batches of valid UTF-8 texts.
 
-    def __init__(self, specials: Mapping[bytes, int]) -> None:
+    Args:
+        specials: The added tokens, each of which is a piece of its own.
+        encode_pieces: Takes distinct pieces, and returns their ids and offsets.
+    """
+
+    def __init__(self, specials: Mapping[bytes, int], encode_pieces: PieceEncoder) -> None:
         longest_first = sorted(specials, key=len, reverse=True)
         self._specials = re.compile(b"|".join(map(re.escape, longest_first))) if specials else None
         self._classes = np.zeros(0x110000, np.uint8)
+        self._encode_pieces = encode_pieces
+        self._forget()
 
-    def encode(self, texts: Texts, encode_pieces: PieceEncoder) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Yield the ids and offsets of a few texts at a time, in order.
-
-        ``encode_pieces`` gets distinct pieces and returns their ids and offsets. Added tokens are among the pieces.
-        """
+    def encode(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield the ids and offsets of a few texts at a time, in order."""
         for _, group in texts.portions(SHARED_BYTES):
             parts, text_offsets = [], []
             for _, portion in group.portions():
@@ -89,12 +95,11 @@ class Splitter:
                 parts.append(ragged.to_binary(portion.data, edges))
                 text_offsets.append(np.searchsorted(edges, portion.offsets))
             coded = pa.concat_arrays(parts).dictionary_encode()
-            ids, id_offsets = encode_pieces(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-            n_ids = np.diff(id_offsets)
-            numbers = np.split(coded.indices.to_numpy(), np.cumsum([len(part) for part in parts]))
-            for pieces, offsets in zip(numbers, text_offsets):
-                lengths = n_ids[pieces]
-                yield ids[ragged.ranges(id_offsets[pieces], lengths)], ragged.offsets_of(lengths)[offsets]
+            encodings, first = self._encodings_of(coded.dictionary), 0
+            for part, offsets in zip(parts, text_offsets):
+                ids, piece_offsets = ragged.from_binary(encodings.take(coded.indices.slice(first, len(part))), ID_TYPE)
+                first += len(part)
+                yield ids, piece_offsets[offsets]
 
     def edges(self, texts: Texts) -> np.ndarray:
         """Return the byte at which each piece starts, followed by the end of the last."""
@@ -128,6 +133,21 @@ class Splitter:
         is_edge[ragged.ranges(specials[:, 0] + 1, specials[:, 1] - specials[:, 0] - 1)] = False
         return places[is_edge[: len(places)]]
 
+    def _forget(self) -> None:
+        self._known = self._encodings = pa.array([], pa.binary())
+
+    def _encodings_of(self, pieces: pa.Array) -> pa.Array:
+        """Return the packed ids of distinct pieces, encoding only those that are not known yet."""
+        if len(self._known) > MAX_KNOWN_PIECES or self._encodings.nbytes > 4 * SHARED_BYTES:
+            self._forget()
+        places = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        encoded = ragged.to_binary(*self._encode_pieces(pieces.take(new).to_numpy(zero_copy_only=False).tolist()))
+        self._known = pa.concat_arrays([self._known, pieces.take(new)])
+        self._encodings = pa.concat_arrays([self._encodings, encoded])
+        return self._encodings.take(places)
+
     def _classify(self, points: np.ndarray) -> np.ndarray:
         classes = self._classes.take(points)
         if classes.all():

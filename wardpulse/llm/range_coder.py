@@ -53,16 +53,17 @@ class _Successors:
         self._cells = np.zeros(n_contexts, np.int32)
 
     def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        self._contexts, self._found = contexts, self._cells.take(contexts)
-        self._expected, self._confidence = self._found >> 2, self._found & 3
+        cells = self._cells.take(contexts)
+        self._contexts, self._expected, self._confidence = contexts, cells >> 2, cells & 3
         return self._expected, self._confidence
 
     def learn(self, ids: np.ndarray) -> np.ndarray:
         """Update the contexts last asked about, and return which predictions were right."""
         is_hit = self._expected == ids
-        after_miss = np.where(self._confidence > 1, self._found - 1, ids << 2 | 1)
+        expected = ids + (self._expected - ids) * (self._confidence > 1)
+        confidence = np.minimum(np.maximum(self._confidence - 1 + is_hit + is_hit, 1), N_CONFIDENCES - 1)
         # Where several lanes share a context, NumPy assigns in order, so the last of them prevails.
-        self._cells[self._contexts] = np.where(is_hit, self._found + (self._confidence < 3), after_miss)
+        self._cells[self._contexts] = expected << 2 | confidence
         return is_hit
 
 

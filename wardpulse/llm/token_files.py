@@ -10,21 +10,22 @@ Each block is checksummed and decodes alone, so reading is as parallel as writin
 
 from __future__ import annotations
 
-import json
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from itertools import chain, count
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Token, Tokenizer
 
 from wardpulse.llm import ragged
 from wardpulse.llm.columns import text_hash
-from wardpulse.llm.pieces import ID_TYPE, Splitter, added_tokens, byte_alphabet, read_tokenizer
+from wardpulse.llm.pieces import ID_TYPE, Splitter, byte_alphabet, read_tokenizer
 from wardpulse.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from wardpulse.llm.texts import Texts
 from wardpulse.operators.ordering import with_preceding
@@ -33,6 +34,8 @@ from wardpulse.storage.scratch import broadcast_if_small
 
 BLOCK_IDS = 1 << 21
 
+_PIECES_AT_ONCE = 256
+
 _BLOCKS = "shard int, start_in_shard long, n_ids long, doc_ids array<long>, lengths array<long>, payload binary"
 _SHARDS = "shard int, shard_start long"
 
@@ -89,11 +92,11 @@ def _tokenize(
     splitter = None
     for batch in batches:
         if splitter is None:
-            specials = added_tokens(json.loads(tokenizer_file))
-            splitter = Splitter(specials)
-            encode_pieces = partial(_encode_pieces, Tokenizer.from_str(tokenizer_file), specials)
+            tokenizer = Tokenizer.from_str(tokenizer_file)
+            specials = {str(token).encode(): number for number, token in tokenizer.get_added_tokens_decoder().items()}
+            splitter = Splitter(specials, partial(_encode_pieces, tokenizer, specials))
         row = 0
-        for ids, offsets in splitter.encode(Texts.of(batch["text"]), encode_pieces):
+        for ids, offsets in splitter.encode(Texts.of(batch["text"])):
             lengths = np.diff(offsets) + 1
             yield batch["doc_id"].slice(row, len(lengths)), np.insert(ids, offsets[1:], end_id), lengths
             row += len(lengths)
@@ -102,15 +105,18 @@ def _tokenize(
 def _encode_pieces(
     tokenizer: Tokenizer, specials: Mapping[bytes, int], pieces: list[bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
-    tokenize, alphabet = tokenizer.model.tokenize, byte_alphabet()
-    ids, offsets = [], [0]
-    for piece in pieces:
-        if piece in specials:
-            ids.append(specials[piece])
-        else:
-            ids += [token.id for token in tokenize(piece.decode("latin-1").translate(alphabet))]
-        offsets.append(len(ids))
-    return np.array(ids, ID_TYPE), np.array(offsets)
+    """Hand each piece to the library's model, spelled in its alphabet. No Python code runs per piece."""
+    sizes = np.fromiter(map(len, pieces), np.int64)
+    letters = np.array(list(map(ord, byte_alphabet())), "<u2")[np.frombuffer(b"".join(pieces), np.uint8)]
+    spelled = np.insert(letters, np.cumsum(sizes), ord(" ")).tobytes().decode("utf-16-le").split()
+    added = {pieces.index(piece): [Token(specials[piece], "", (0, 0))] for piece in specials.keys() & pieces}
+    ids, lengths = [], []
+    for first in range(0, len(pieces), _PIECES_AT_ONCE):
+        encodings = list(map(tokenizer.model.tokenize, spelled[first : first + _PIECES_AT_ONCE]))
+        encodings = list(map(added.get, count(first), encodings))
+        ids += map(attrgetter("id"), chain.from_iterable(encodings))
+        lengths += map(len, encodings)
+    return np.array(ids, ID_TYPE), ragged.offsets_of(np.array(lengths, np.int64))
 
 
 def _pack(parts: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], block_ids: int) -> Iterator[pa.RecordBatch]:
