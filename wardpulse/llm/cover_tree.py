@@ -11,6 +11,8 @@ so the pair of nodes is skipped if even the worst k-th score among its queries i
 
 from __future__ import annotations
 
+from itertools import product
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -96,11 +98,7 @@ class DualTreeSearch:
         self.scores, self.ids = self.scores[given], self.ids[given]
 
     def _descend(self, query_node: Node, row_node: Node) -> None:
-        if not query_node.children and not row_node.children:
-            for queries in _tiles(query_node):
-                for rows in _tiles(row_node):
-                    self._score(queries, rows)
-            return
+        """Bound every pair of the two nodes' children. A leaf stands in for its own."""
         parts = row_node.children or [row_node]
         centres, radii = [part.start for part in parts], np.array([part.radius for part in parts])
         points, norms = self._rows.points[centres], self._rows.norms[centres]
@@ -108,12 +106,34 @@ class DualTreeSearch:
             norm = self._queries.norms[group.start]
             reach = (norm + group.radius) * (norms + radii) * (1 + _MARGIN) - norm * norms
             bounds = points @ self._queries.points[group.start] + reach
-            for part in np.argsort(-bounds):
-                if bounds[part] < self.scores[group.start : group.stop, -1].min():
-                    break
-                self._descend(group, parts[part])
-
-    def _score(self, queries: slice, rows: slice) -> None:
+            self._visit(group, sorted(zip(bounds.tolist(), parts), key=itemgetter(0), reverse=True))
+
+    def _visit(self, group: Node, best_first: list[tuple[float, Node]]) -> None:
+        """Search nodes of rows until their bound falls short. Small leaves are scored together, a tile at a time."""
+        waiting, worst = [], self._worst(group)
+        for bound, part in best_first:
+            if bound < worst:
+                break
+            if group.children or part.children:
+                self._descend(group, part)
+            else:
+                waiting += range(part.start, part.stop)
+                if len(waiting) < TILE and worst != NO_SCORE:
+                    continue
+                self._score_leaves(group, waiting)
+                waiting = []
+            worst = self._worst(group)
+        self._score_leaves(group, waiting)
+
+    def _worst(self, group: Node) -> int:
+        return int(self.scores[group.start : group.stop, -1].min())
+
+    def _score_leaves(self, group: Node, rows: list[int]) -> None:
+        for first_row, first_query in product(range(0, len(rows), TILE), range(group.start, group.stop, TILE)):
+            queries = slice(first_query, min(first_query + TILE, group.stop))
+            self._score(queries, np.array(rows[first_row : first_row + TILE]))
+
+    def _score(self, queries: slice, rows: np.ndarray) -> None:
         if self._doubles_are_exact:
             products = (self._queries.points[queries] @ self._rows.points[rows].T).astype(np.int64)
         else:
@@ -130,7 +150,3 @@ class DualTreeSearch:
         order = np.lexsort((ids, ~scores, owners))
         top = order[np.searchsorted(owners[order], touched)[:, None] + np.arange(k)]
         best[touched], best_ids[touched] = scores[top], ids[top]
-
-
-def _tiles(node: Node) -> list[slice]:
-    return [slice(start, min(start + TILE, node.stop)) for start in range(node.start, node.stop, TILE)]
