@@ -22,10 +22,11 @@ from wardpulse.functions.arrays import let
 from wardpulse.llm import ragged
 from wardpulse.llm.pieces import ID_TYPE, Splitter, added_tokens, byte_alphabet, read_tokenizer
 from wardpulse.llm.texts import Texts
+from wardpulse.llm.workers import in_small_batches
 from wardpulse.settings import require
 
 # Each table of remembered answers is emptied when it outgrows this.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 250_000
 
 
 class Vocabulary(NamedTuple):
@@ -197,7 +198,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
             for ids, offsets in splitter.encode(Texts.of(column)):
                 yield ragged.to_binary(ids, offsets)
 
-    encoded = docs.withColumn("token_ids", F.arrow_udf(encode, "binary")(F.make_valid_utf8("text")))
+    encoded = in_small_batches(docs).withColumn("token_ids", F.arrow_udf(encode, "binary")(F.make_valid_utf8("text")))
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / ID_TYPE.itemsize).cast("long"))
 
 
@@ -218,7 +219,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
                 texts = Texts(tokens.data, tokens.offsets[offsets[first : stop + 1] - offsets[first]])
                 yield pa.array([text.decode(errors="replace") for text in texts.each()], pa.string())
 
-    return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
+    return in_small_batches(encoded).withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
 
 
 def unpack_ids(token_ids: Column) -> Column:

@@ -55,8 +55,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """
 
     def count_shingles(column: pa.Array) -> pa.Array:
-        sets = (hashed_shingles(texts, similarity.shingle_words) for _, texts in Texts.of(column).portions())
-        return pa.array(np.concatenate([np.diff(offsets) for _, offsets in sets]))
+        _, offsets = hashed_shingles(Texts.of(column), similarity.shingle_words)
+        return pa.array(np.diff(offsets))
 
     first = unused_name("first", docs)
     results = {

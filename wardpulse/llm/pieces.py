@@ -140,7 +140,10 @@ class Splitter:
         """Return the packed ids of distinct pieces, encoding only those that are not known yet."""
         if len(self._known) > MAX_KNOWN_PIECES or self._encodings.nbytes > 4 * SHARED_BYTES:
             self._forget()
-        places = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
+        # The few pieces at hand are hashed, and the many known ones only looked up.
+        matches = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._known) + np.arange(len(new))
         encoded = ragged.to_binary(*self._encode_pieces(pieces.take(new).to_numpy(zero_copy_only=False).tolist()))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardpulse.llm import ragged
 from wardpulse.llm.columns import with_fields
 from wardpulse.llm.texts import Texts, Words, hash_ranges, hash_windows, is_space, starts_character
+from wardpulse.llm.workers import in_small_batches
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW_WORDS = 5
@@ -84,7 +85,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in parts])
 
     # Marked as nondeterministic only so that a later filter does not get a copy of the call.
-    measured = with_fields(docs, F.arrow_udf(measure, _MEASURES).asNondeterministic()("text"))
+    measured = with_fields(in_small_batches(docs), F.arrow_udf(measure, _MEASURES).asNondeterministic()("text"))
     too_short = F.col("n_words") < rules.min_words
     repeats_words = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     outside = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wardpulse.llm import ragged
+from wardpulse.llm.workers import in_small_batches
 from wardpulse.session import shuffle_partitions
 
 # The number of records that a task holds at a time, on either side of the shuffle.
@@ -64,7 +65,8 @@ def repeated_entries(
         return pa.table({name: np.ascontiguousarray(repeats[name]) for name in fields})
 
     return (
-        rows.mapInArrow(scatter, "bucket int, records binary")
+        in_small_batches(rows)
+        .mapInArrow(scatter, "bucket int, records binary")
         .repartitionById(n_partitions, "bucket")
         .groupBy("bucket")
         .applyInArrow(keep_repeats, ", ".join(f"{name} {kind}" for name, kind in fields.items()))

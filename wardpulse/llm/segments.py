@@ -76,6 +76,11 @@ def exact_shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
 
 def hashed_shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Return a 64-bit hash for each of the ``exact_shingles`` of each text, and their offsets."""
+    hashes, sizes = zip(*(_hash_portion(portion, width) for _, portion in texts.portions()))
+    return np.concatenate(hashes), ragged.offsets_of(np.concatenate(sizes))
+
+
+def _hash_portion(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     texts = texts.lower_ascii()
     words = texts.words()
     n_words = np.diff(words.offsets)
@@ -87,7 +92,7 @@ def hashed_shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(per_text)
     is_kept = np.zeros(len(hashes), bool)
     is_kept[order[ragged.runs(per_text[order])[:-1]]] = True
-    return hashes[is_kept], ragged.offsets_of(ragged.sums(is_kept, offsets))
+    return hashes[is_kept], ragged.sums(is_kept, offsets)
 
 
 def place(sizes: np.ndarray, similarity: Similarity) -> Placements:
