@@ -77,13 +77,16 @@ class Splitter:
     Args:
         specials: The added tokens, each of which is a piece of its own.
         encode_pieces: Takes distinct pieces, and returns their ids and offsets.
+        max_known: How many encodings are kept. It never changes the result.
     """
 
-    def __init__(self, specials: Mapping[bytes, int], encode_pieces: PieceEncoder) -> None:
+    def __init__(
+        self, specials: Mapping[bytes, int], encode_pieces: PieceEncoder, max_known: int = MAX_KNOWN_PIECES
+    ) -> None:
         longest_first = sorted(specials, key=len, reverse=True)
         self._specials = re.compile(b"|".join(map(re.escape, longest_first))) if specials else None
         self._classes = np.zeros(0x110000, np.uint8)
-        self._encode_pieces = encode_pieces
+        self._encode_pieces, self._max_known = encode_pieces, max_known
         self._forget()
 
     def encode(self, texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -138,7 +141,7 @@ class Splitter:
 
     def _encodings_of(self, pieces: pa.Array) -> pa.Array:
         """Return the packed ids of distinct pieces, encoding only those that are not known yet."""
-        if len(self._known) > MAX_KNOWN_PIECES or self._encodings.nbytes > 4 * SHARED_BYTES:
+        if len(self._known) > self._max_known or self._encodings.nbytes > 4 * SHARED_BYTES:
             self._forget()
         # The few pieces at hand are hashed, and the many known ones only looked up.
         matches = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()

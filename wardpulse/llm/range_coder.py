@@ -97,7 +97,8 @@ class _Model:
     def find(self, points: np.ndarray) -> np.ndarray:
         """Return the ids whose intervals hold the ``points``, by taking out the two peaks that lie on order 0."""
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
+            alphabet = len(self._counts)
+            self._id_at = np.repeat(np.arange(alphabet, dtype=np.min_scalar_type(alphabet)), self._frequencies)
         first_peak = self._below(self._first)
         second_peak = self._below(self._second) + self._first_mass * (self._first == self._second)
         passed = np.minimum(np.maximum(points - first_peak, 0), self._first_mass)

@@ -35,6 +35,7 @@ from wardpulse.storage.scratch import broadcast_if_small
 BLOCK_IDS = 1 << 21
 
 _PIECES_AT_ONCE = 256
+_KNOWN_PIECES = 1_500_000
 
 _BLOCKS = "shard int, start_in_shard long, n_ids long, doc_ids array<long>, lengths array<long>, payload binary"
 _SHARDS = "shard int, shard_start long"
@@ -57,10 +58,13 @@ def write_token_files(
     documents that bring it to ``block_ids`` ids, so a very long document makes a larger block.
     """
     spark = docs.sparkSession
-    tokenizer_file = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    shared = spark.sparkContext.broadcast({"tokenizer_file": read_tokenizer(tokenizer_path)})
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack(_tokenize(batches, tokenizer_file.value, end_id), block_ids)
+        # A worker keeps its copy of a broadcast from task to task, and with it the pieces that it has encoded.
+        if "splitter" not in (kept := shared.value):
+            kept["splitter"] = _load_splitter(kept["tokenizer_file"])
+        return _pack(_tokenize(batches, kept["splitter"], end_id), block_ids)
 
     order = F.asc_nulls_last("doc_id"), text_hash()
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
@@ -85,16 +89,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return placed.select("start", "doc_ids", "lengths", "payload").mapInArrow(_unpack, documents)
 
 
+def _load_splitter(tokenizer_file: str) -> Splitter:
+    tokenizer = Tokenizer.from_str(tokenizer_file)
+    specials = {str(token).encode(): number for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return Splitter(specials, partial(_encode_pieces, tokenizer, specials), _KNOWN_PIECES)
+
+
 def _tokenize(
-    batches: Iterable[pa.RecordBatch], tokenizer_file: str, end_id: int
+    batches: Iterable[pa.RecordBatch], splitter: Splitter, end_id: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Yield the ``doc_id``, token ids and lengths of a few documents at a time."""
-    splitter = None
     for batch in batches:
-        if splitter is None:
-            tokenizer = Tokenizer.from_str(tokenizer_file)
-            specials = {str(token).encode(): number for number, token in tokenizer.get_added_tokens_decoder().items()}
-            splitter = Splitter(specials, partial(_encode_pieces, tokenizer, specials))
         row = 0
         for ids, offsets in splitter.encode(Texts.of(batch["text"])):
             lengths = np.diff(offsets) + 1
