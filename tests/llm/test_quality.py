@@ -65,5 +65,22 @@ def test_the_bands_reject_no_good_sample_document(spark, data_root):
     assert verdicts.where("quality = 1 AND NOT base_failed AND NOT kept").isEmpty()
 
 
+def test_the_bands_reject_labelled_junk_and_keep_all_labelled_prose(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    verdicts = assess_quality(load_table(spark, data_dir, "documents")).where("NOT base_failed")
+    labelled = verdicts.join(load_table(spark, data_dir, "labels"), "doc_id")
+    found = labelled.selectExpr("quality", "kept", "octet_length(text) AS n_bytes").toArrow().to_pandas()
+    junk = found[found.quality == 0]
+    assert found[found.quality == 1].kept.all()
+    assert junk.kept.mean() <= 0.5
+    assert junk[junk.n_bytes >= 2900].kept.mean() <= 0.05
+
+
+def test_prose_in_a_script_of_two_bytes_a_letter_is_kept(spark):
+    rng, cyrillic = random.Random(3), {ord("a") + n: 0x430 + n for n in range(26)}
+    rows = [(n_words, prose(rng, n_words).translate(cyrillic)) for n_words in (15, 60, 250, 1000, 5000)]
+    assert all(kept for (kept,) in collected(assess_quality(documents(spark, rows)), "kept"))
+
+
 def test_an_empty_table(spark):
     assert collected(assess_quality(documents(spark, [])), "kept") == []

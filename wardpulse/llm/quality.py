@@ -38,8 +38,11 @@ class QualityRules:
         min_words: A shorter document fails the base rules.
         max_repeat_percent: So does one with a greater share of its words in repeated five-word windows.
         bands: ``(bytes, lowest ratio, highest ratio)``, where a ratio is compressed size over raw size. Between
-            two sizes the limits are interpolated on a log scale, and beyond the ends they stay level. The defaults
-            leave room for scripts of one to three bytes per letter, and exclude Base64, which stays above 0.75.
+            two sizes the limits are interpolated on a log scale, and beyond the ends they stay level. The default
+            lower limits lie just under the clean prose of the sample tables; measure them anew for another kind of
+            text. The upper ones exclude Base64, which stays above 0.75.
+        character_bytes: The mean size of a character up to which the lower limits hold in full. Wider scripts
+            compress better for their encoding alone, so their lower limits fall in proportion.
         chunk_bytes: The size of the chunks, which are held to the band of that size.
         max_outside_share: The greatest share of a document's chunks that may lie outside their band.
         level: The zstandard level for which the bands were set.
@@ -48,22 +51,32 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     bands: tuple[tuple[int, float, float], ...] = (
-        (16, 0.60, 2.00),
-        (64, 0.50, 1.25),
-        (256, 0.36, 0.93),
-        (1024, 0.27, 0.76),
-        (4096, 0.22, 0.72),
-        (65536, 0.15, 0.68),
+        (16, 0.900, 2.00),
+        (64, 0.740, 1.25),
+        (128, 0.640, 1.09),
+        (256, 0.575, 0.93),
+        (512, 0.525, 0.845),
+        (768, 0.484, 0.795),
+        (1024, 0.468, 0.76),
+        (1448, 0.463, 0.75),
+        (2048, 0.451, 0.74),
+        (4096, 0.424, 0.72),
+        (8192, 0.406, 0.71),
+        (16384, 0.392, 0.70),
+        (65536, 0.372, 0.68),
+        (262144, 0.355, 0.68),
     )
+    character_bytes: float = 1.15
     chunk_bytes: int = 1024
     max_outside_share: float = 0.3
     level: int = 3
 
-    def band(self, n_bytes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    def band(self, n_bytes: np.ndarray | int, n_chars: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Return the lowest and highest acceptable ratio for texts of these sizes."""
         sizes, lowest, highest = zip(*self.bands)
         at, known = np.log(np.maximum(n_bytes, 1)), np.log(sizes)
-        return np.interp(at, known, lowest), np.interp(at, known, highest)
+        width = 1 if n_chars is None else n_bytes / np.maximum(n_chars, 1)
+        return np.interp(at, known, lowest) / np.maximum(width / self.character_bytes, 1), np.interp(at, known, highest)
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -146,7 +159,10 @@ def _compression(texts: Texts, rules: QualityRules) -> dict[str, np.ndarray]:
         np.repeat(texts.offsets[1:], n_chunks) - size,
     )
     chunk_ratios = np.array([len(compress(texts.data[start : start + size])) for start in starts.tolist()]) / size
-    (lowest, highest), (chunk_lowest, chunk_highest) = rules.band(texts.lengths), rules.band(size)
+    is_first = starts_character(texts.data)
+    chunk_chars = np.array([np.count_nonzero(is_first[start : start + size]) for start in starts.tolist()])
+    lowest, highest = rules.band(texts.lengths, ragged.sums(is_first, texts.offsets))
+    chunk_lowest, chunk_highest = rules.band(size, chunk_chars)
     return {
         "ratio": np.array([len(compress(text)) / len(text) if text else 1.0 for text in texts.each()]),
         "min_ratio": lowest,
