@@ -71,7 +71,7 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed_everywhere(spark
     rows += [(6, "é zyxwell left Marlowick"), (7, "ask Quorble at q@example.org")]
     rows += [(n, "Copied Vexmoor v@example.org") for n in range(8, 14)]
     rows += [(n, f"{prose(rng, 20)} ask at the market in town, note") for n in range(14, 200)]
-    result = sanitise(documents(spark, rows), Disclosure(threshold=0.9))
+    result = sanitise(documents(spark, rows))
     found = collected(result, "doc_id", "text", "spans")
     assert [text for _, text, _ in found[5:9]] == [
         "ask the [REDACTED] in mar* at [EMAIL] note5",
@@ -85,5 +85,18 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed_everywhere(spark
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 
 
+def test_a_name_goes_if_it_is_far_from_its_entity_or_also_stands_alone(spark):
+    rng = random.Random(2)
+    body = "thanks for the kind letter " * 40
+    rows = [(n, f"Dear Zyxwell, {body} note{n} zw@example.org") for n in range(3)]
+    rows += [(n, f"Quorble q@example.org note{n}") for n in range(3, 6)] + [(6, "Quorble left")]
+    rows += [(n, f"Dear {prose(rng, 20)}, thanks for the kind letter") for n in range(7, 200)]
+    found = collected(sanitise(documents(spark, rows)), "doc_id", "text", "spans")
+    assert found[0][1] == f"Dear [REDACTED], {body} note0 [EMAIL]"
+    assert [span["kind"] for span in found[0][2]] == ["term", "email"]
+    assert [text for _, text, _ in found[5:7]] == ["[REDACTED] [EMAIL] note5", "[REDACTED] left"]
+    assert [row[:2] for row in found[7:]] == rows[7:]
+
+
 def test_an_empty_table(spark):
     assert collected(sanitise(documents(spark, [])), "spans") == []

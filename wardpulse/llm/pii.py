@@ -6,12 +6,13 @@ much each term t reveals about each entity e:
 
     disclosure(t, e) = PMI(e; t) / IC(e) = log(p(e, t) / (p(e) p(t))) / -log p(e)
 
-The probabilities are shares of documents, and p(e, t) counts those in which t stands near e. At 1, the term tells
-as much as the entity itself. A term over the threshold is sanitised in every document, whether the entity is there
-or not. It is generalised to its first letters if all terms that start so stay under the threshold together, and
-is removed otherwise.
+The probabilities are shares of documents, and p(e, t) counts those that hold both, however far apart. At 1, the term
+tells as much as the entity itself. A term over the threshold is sanitised in every document, whether the entity is
+there or not. It is generalised to its first letters if all terms that start so stay under the threshold together,
+and is removed otherwise.
 
-Everything here is a Spark SQL expression, and takes time in proportion to a text, up to a logarithm.
+Everything here is a Spark SQL expression, and takes time in proportion to a text, up to a logarithm. Only the
+counting of pairs takes more: a text's recurring entities times its terms that are rare enough to reveal one.
 """
 
 from __future__ import annotations
@@ -51,15 +52,13 @@ class Disclosure:
 
     Attributes:
         threshold: The share of an entity's information from which on a term is sanitised.
-        min_texts: The number of different texts in which the term must stand near the entity. With fewer, any rare
+        min_texts: The number of different texts that must hold both the term and the entity. With fewer, any rare
             word that happens to be there would look like a perfect clue.
-        context_bytes: How far on either side of an entity counts as near.
         stem_letters: How many letters a generalised term keeps.
     """
 
-    threshold: float = 0.98
+    threshold: float = 0.9
     min_texts: int = 3
-    context_bytes: int = 96
     stem_letters: int = 3
 
 
@@ -73,17 +72,18 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
     Returns:
         ``docs`` with the sanitised ``text``, and ``spans``: ``kind``, ``start`` and exclusive ``end`` in code points
-        of the original text, ordered by start and then as in ``KINDS``.
+        of the original text, ordered by start and then as in ``KINDS``. A term inside an entity is not listed.
     """
     texts = docs.select("doc_id", text_hash().alias("text_hash"), whole_text().alias("text"))
     with scratch_tables("pii") as store:
-        mentions = store(_find_mentions(texts, disclosure))
+        mentions = store(_find_mentions(texts))
         revealing = store(_find_revealing_terms(texts, mentions, disclosure, store))
         masks = mentions.select(*_DOCUMENT, "kind", *_PLACE, F.format_string("[%s]", F.upper("kind")).alias("mask"))
         rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("rank")
         span = F.struct("start", rank, "kind", *_PLACE[1:], "mask")
         found = masks.unionByName(_locate_terms(texts, revealing, store)).groupBy(*_DOCUMENT)
-        marked = with_spans(docs, found.agg(F.sort_array(F.collect_set(span)).alias("spans")), is_rare=True)
+        found = found.agg(F.sort_array(F.collect_set(span)).alias("spans"))
+        marked = with_spans(docs, found.withColumn("spans", _without_inner_terms(F.col("spans"))), is_rare=True)
     spans = F.col("spans")
     text = F.when(F.size(spans) > 0, _masked_text(spans)).otherwise(F.col("text"))
     listed = F.arrays_zip(*(spans[name].alias(name) for name in ("kind", "start", "end")))
@@ -141,46 +141,31 @@ def _terms_and_stems(text: Column, disclosure: Disclosure) -> Column:
     return let(_terms(text), lambda terms: F.array_union(terms, F.transform(terms, lambda t: _stem(t, disclosure))))
 
 
-def _find_mentions(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Return each place where an entity stands, with a hash of the ``entity`` and the whole terms around it."""
-    reach = disclosure.context_bytes
-
-    def mentions_in(data: Column) -> Column:
-        def describe(kind: str, match: Column) -> Column:
-            first, end = F.greatest(match["first_byte"] - reach, F.lit(0)), match["end_byte"]
-            before = F.substring(data, first + 1, match["first_byte"] - first).cast("string")
-            after = F.substring(data, end + 1, reach).cast("string")
-            # A term at which the context is cut off may be incomplete, and may end in half a character.
-            before = F.when(first > 0, F.regexp_replace(before, rf"\A\uFFFD*({_TERM})?", "")).otherwise(before)
-            is_cut = end + reach < F.octet_length(data)
-            after = F.when(is_cut, F.regexp_replace(after, rf"({_TERM})?\uFFFD*\z", "")).otherwise(after)
-            value = _digits(match["value"]) if kind in ("card", "phone") else F.lower(match["value"])
-            return F.struct(
-                F.lit(kind).alias("kind"),
-                *(match[name].alias(name) for name in _PLACE),
-                F.xxhash64(F.lit(kind), value).alias("entity"),
-                F.concat_ws(" ", before, after).alias("context"),
-            )
-
-        def of_kind(kind: str) -> Column:
-            valid = F.filter(_matches(PATTERNS[kind]), lambda match: _is_valid(kind, match["value"]))
-            may_match = F.col("text").contains("@") if kind == "email" else F.lit(True)
-            return F.coalesce(F.when(may_match, F.transform(valid, lambda match: describe(kind, match))), F.array())
-
-        return F.concat(*map(of_kind, PATTERNS))
-
-    text = F.col("text")
-    found = texts.where(text.rlike("[0-9@]")).select(*_DOCUMENT, F.inline(let(text.cast("binary"), mentions_in)))
+def _find_mentions(texts: DataFrame) -> DataFrame:
+    """Return each place where an entity stands, with a hash of the ``entity``."""
+
+    def describe(kind: str, match: Column) -> Column:
+        value = _digits(match["value"]) if kind in ("card", "phone") else F.lower(match["value"])
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            *(match[name].alias(name) for name in _PLACE),
+            F.xxhash64(F.lit(kind), value).alias("entity"),
+        )
+
+    def of_kind(kind: str) -> Column:
+        valid = F.filter(_matches(PATTERNS[kind]), lambda match: _is_valid(kind, match["value"]))
+        may_match = F.col("text").contains("@") if kind == "email" else F.lit(True)
+        return F.coalesce(F.when(may_match, F.transform(valid, lambda match: describe(kind, match))), F.array())
+
+    found = texts.where(F.col("text").rlike("[0-9@]")).select(*_DOCUMENT, F.inline(F.concat(*map(of_kind, PATTERNS))))
     return found.groupBy(*found.columns).agg(F.count("*").alias("n_rows"))
 
 
-def _count_documents(mentions: DataFrame, keys: list[str], name: str, disclosure: Disclosure) -> DataFrame:
-    """Count the documents of each key, and keep the keys that enough different texts bear out."""
+def _count_documents(holdings: DataFrame, keys: list[str], name: str, disclosure: Disclosure) -> DataFrame:
+    """Count the documents of each key from one row per key and text, and keep the keys that enough texts bear out."""
     return (
-        mentions.groupBy(*keys, *_DOCUMENT)
-        .agg(F.max("n_rows").alias("n_rows"))
-        .groupBy(*keys)
-        .agg(F.sum("n_rows").alias(name), F.count_distinct("text_hash").alias("n_texts"))
+        holdings.groupBy(*keys)
+        .agg(F.sum("n_rows").alias(name), F.count("*").alias("n_texts"))
         .where(F.col("n_texts") >= disclosure.min_texts)
         .drop("n_texts")
     )
@@ -188,24 +173,50 @@ def _count_documents(mentions: DataFrame, keys: list[str], name: str, disclosure
 
 def _find_revealing_terms(texts: DataFrame, mentions: DataFrame, disclosure: Disclosure, store: Store) -> DataFrame:
     """Return each ``term`` that discloses too much of some entity, with the ``mask`` that replaces it."""
-    entities = store(_count_documents(mentions, ["entity"], "with_entity", disclosure))
-    neighbours = look_up(mentions, entities, ["entity"], F.struct(*_DOCUMENT, "start")).withColumn(
-        "term", F.explode(_terms_and_stems(F.col("context"), disclosure))
+    holdings = store(
+        mentions.groupBy("entity", *_DOCUMENT)
+        .agg(F.max("n_rows").alias("n_rows"))
+        .groupBy("entity", "text_hash")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+    entities = store(_count_documents(holdings, ["entity"], "with_entity", disclosure))
+    holders = store(
+        look_up(holdings, entities, ["entity"], F.col("text_hash"))
+        .groupBy("text_hash", "n_rows")
+        .agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities"), F.max("with_entity").alias("most"))
+    )
+    vocabulary = store(
+        look_up(texts, holders.drop("entities"), ["text_hash"], F.col("doc_id"))
+        .dropDuplicates(["text_hash"])
+        .select("text_hash", "n_rows", "most", F.explode(_terms_and_stems(F.col("text"), disclosure)).alias("term"))
     )
-    pairs = store(_count_documents(neighbours, ["entity", "with_entity", "term"], "with_both", disclosure))
 
     occurrences = texts.select(F.explode(_terms_and_stems(F.col("text"), disclosure)).alias("term"))
-    suspects = pairs.select("term").distinct()
+    suspects = store(_count_documents(vocabulary, ["term"], "with_any", disclosure).select("term"))
     if is_small(suspects):
         frequencies = occurrences.join(F.broadcast(suspects), "term", "left_semi").groupBy("term").count()
     else:
         frequencies = occurrences.groupBy("term").count().join(suspects, "term")
     frequencies = store(frequencies.withColumnRenamed("count", "with_term"))
 
-    information = F.log(texts.count() / F.col("with_entity"))
-    revealed = F.try_divide(information + F.log(F.col("with_both") / F.col("with_term")), information)
-    risky = look_up(pairs, frequencies, ["term"], F.col("entity")).where(revealed >= disclosure.threshold)
-    risky = store(risky.select("term").distinct())
+    n_documents = texts.count()
+
+    def reveals(with_entity: Column, with_both: Column) -> Column:
+        information = F.log(n_documents / with_entity)
+        return F.try_divide(information + F.log(with_both / F.col("with_term")), information) >= disclosure.threshold
+
+    def may_reveal(with_entity: Column) -> Column:
+        """A commoner term misses the threshold even if all of the entity's documents hold it. The 1 covers rounding."""
+        return F.col("with_term") <= with_entity * F.pow(n_documents / with_entity, 1 - disclosure.threshold) + 1
+
+    rare = look_up(vocabulary, frequencies, ["term"], F.col("text_hash")).where(may_reveal(F.col("most")))
+    together = (
+        look_up(rare, holders.select("text_hash", "entities"), ["text_hash"], F.col("term"))
+        .select("term", "with_term", "n_rows", F.inline("entities"))
+        .where(may_reveal(F.col("with_entity")))
+    )
+    pairs = _count_documents(together, ["entity", "with_entity", "term", "with_term"], "with_both", disclosure)
+    risky = store(pairs.where(reveals(F.col("with_entity"), F.col("with_both"))).select("term").distinct())
 
     term, is_stem = F.col("term"), F.col("term").endswith("*")
     risky_stems = risky.where(is_stem).select(term.alias("stem"), F.lit(REMOVED).alias("mask"))
@@ -228,6 +239,16 @@ def _locate_terms(texts: DataFrame, revealing: DataFrame, store: Store) -> DataF
     return found.select(*_DOCUMENT, F.lit("term").alias("kind"), *_PLACE, "mask")
 
 
+def _without_inner_terms(spans: Column) -> Column:
+    def outer(covered: Column) -> Column:
+        def is_outer(span: Column, at: Column) -> Column:
+            return (span["kind"] != "term") | F.coalesce(span["end"] > F.get(covered, at - 1), F.lit(True))
+
+        return F.filter(spans, is_outer)
+
+    return let(running(spans["end"], F.greatest), outer)
+
+
 def _masked_text(spans: Column) -> Column:
     def assemble(covered: Column) -> Column:
         def mask(span: Column, at: Column) -> Column:
