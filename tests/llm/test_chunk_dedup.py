@@ -67,5 +67,15 @@ def test_later_copies_of_passages_go_and_the_rest_stays(spark, request, is_large
     assert [n_removed > 0 for _, _, n_removed in found[:60]] == [0 < n < 40 for n in range(60)]
 
 
+def test_later_copies_of_a_passage_with_a_short_period_go(spark):
+    rng = random.Random(4)
+    passages = ["spam " * 51, "buy now " * 26, "安静 " * 40, "=" * 240, "fifteen-letters " * 16]
+    rows = [(n, f"{prose(rng, 20 + n)} {passages[n % 5]} {prose(rng, 30)}") for n in range(30)]
+    found = collected(remove_repeated_chunks(documents(spark, rows)), "doc_id", "text", "n_removed")
+    assert found == without_repeats(rows)
+    assert all(n_removed >= 100 for _, _, n_removed in found[5:])
+    assert len(chunks_of("=" * 1600)) <= 1600 // Chunking().radius
+
+
 def test_an_empty_table(spark):
     assert collected(remove_repeated_chunks(documents(spark, [])), "text") == []

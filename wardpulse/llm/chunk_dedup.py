@@ -1,6 +1,6 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash rolls over each text, and the text is cut wherever that hash is lower than at all nearby places. A cut
+A gear hash rolls over each text, and the text is cut wherever no nearby place has a lower hash. A cut
 depends only on the bytes around it, so a passage falls into the same chunks wherever it stands, and an insertion
 changes only the chunks that it touches. Of all chunks with one digest, the first in the corpus stays.
 
@@ -40,8 +40,9 @@ class Chunking:
     """How texts are cut, and how much must repeat.
 
     Attributes:
-        radius: A cut has the lowest hash within this many bytes, so chunks average ``2 * radius + 1`` bytes.
-        max_bytes: A stretch without such a place, as in a periodic text, is cut at this interval.
+        radius: A cut has the lowest hash within this many bytes, so chunks average ``2 * radius + 1`` bytes. Places
+            that tie for it, as in a periodic text, are thinned out to chunks longer than this.
+        max_bytes: A stretch without such a place is cut at this interval.
         min_span_bytes: Repeated chunks go only where adjacent ones add up to this. Stock phrases thus stay.
     """
 
@@ -91,10 +92,11 @@ def chunk_edges(texts: Texts, chunking: Chunking = Chunking()) -> np.ndarray:
     radius, hashes = chunking.radius, gear_hashes(texts.data)
     nearby = ragged.sliding_minimum(hashes, radius)
     inner = hashes[radius:-radius]
-    cuts = np.flatnonzero((inner < nearby[: len(inner)]) & (inner < nearby[radius + 1 :])) + radius
+    cuts = np.flatnonzero((inner <= nearby[: len(inner)]) & (inner <= nearby[radius + 1 :])) + radius
     # Near its ends, a text's hashes would be compared with those of its neighbours in the batch.
     text = np.searchsorted(texts.offsets, cuts, "right")
     cuts = cuts[(cuts - texts.offsets[text - 1] >= radius + GEAR_WINDOW) & (texts.offsets[text] - cuts > radius)]
+    cuts = _thin_ties(cuts, radius)
 
     # A cut moves on to the start of a word if one is near, so that removing chunks leaves whole words.
     word_starts = np.append(texts.words().starts, len(texts.data))
@@ -110,6 +112,16 @@ def chunk_edges(texts: Texts, chunking: Chunking = Chunking()) -> np.ndarray:
     return np.append(starts[ragged.runs(starts)[:-1]], len(texts.data))
 
 
+def _thin_ties(cuts: np.ndarray, radius: int) -> np.ndarray:
+    """Of each chain of cuts within ``radius`` of the next, keep both ends and evenly spaced ones further apart."""
+    gaps = np.diff(cuts, prepend=-radius - 1)
+    chains = np.append(np.flatnonzero(gaps > radius), len(cuts))
+    lengths, steps = np.diff(chains), radius // np.minimum.reduceat(gaps, chains[:-1]) + 1
+    is_kept = ragged.ranges(0, lengths) % np.repeat(steps, lengths) == 0
+    is_kept[chains[1:] - 1] = True
+    return cuts[is_kept]
+
+
 def _digest_chunks(batch: pa.RecordBatch, chunking: Chunking) -> Iterator[Entries]:
     doc_ids, text_hashes = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
     for rows, texts in Texts.of(batch["text"]).portions():
