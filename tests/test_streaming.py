@@ -273,3 +273,17 @@ def test_each_rule_has_its_own_watermark_across_stops(spark, tmp_path):
     rule_set[2] = replace(rule_set[2], watermark_seconds=300)
     with pytest.raises(ValueError, match="was started with rules="):
         resume(0)
+
+
+def test_a_replayed_rule_monitor_saves_few_bytes_per_window(spark, tmp_path):
+    n_windows, number = 60_000, F.col("id")
+    history = spark.range(n_windows).select(
+        (number % 200).alias("patient_id"),
+        F.when(number % 200 == 0, 110.0).otherwise(60.0 + F.pmod(F.hash(number), 30)).alias("heart_rate"),
+        F.timestamp_seconds(F.floor(number / 200) * 120).alias("event_time"),
+    )
+    with replay.in_time_order(history, 3) as feed:
+        feed.play(*rules.start_rule_monitor(feed.stream, {1: STANDARD_RULE}, str(tmp_path), STEPPED))
+    assert rules.read_rule_alerts(spark, str(tmp_path)).count() == 296
+    saved = sum(path.stat().st_size for path in tmp_path.glob("*/checkpoint/state/**/*") if path.is_file())
+    assert 0 < saved < 12 * n_windows

@@ -24,7 +24,8 @@ from wardpulse.operators.rules import as_rule_alerts
 from wardpulse.settings import AlertRule, require
 from wardpulse.storage import files
 from wardpulse.storage.outputs import append_batch, pin_settings, read_published
-from wardpulse.streaming.queries import for_each_batch, read_through, require_checkpoint
+from wardpulse.storage.scratch import FREE_SHUFFLE_FILES
+from wardpulse.streaming.queries import BULK_STATE_SETTINGS, Stepped, for_each_batch, read_through, require_checkpoint
 from wardpulse.streaming.windows import in_spans, watermarked_windows
 
 _RULE = "rule_id long, threshold double, consecutive int"
@@ -85,4 +86,6 @@ def _start_log(alerts: DataFrame, folder: str, trigger_seconds: int | None) -> S
         if not append_batch(spark, log, batch_no, batch.write.parquet):
             read_through(batch)
 
-    return for_each_batch(alerts, append, checkpoint, trigger_seconds)
+    # Every clock shuffles and stores all of its windows, and a replayed batch closes nearly all that were stored.
+    settings = FREE_SHUFFLE_FILES | (BULK_STATE_SETTINGS if isinstance(trigger_seconds, Stepped) else {})
+    return for_each_batch(alerts, append, checkpoint, trigger_seconds, settings=settings)
