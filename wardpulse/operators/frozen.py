@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardpulse.functions.times import seconds_between, slot_of
 from wardpulse.operators.timeline import adjacent, runs, with_neighbours
 from wardpulse.operators.windows import measured
+from wardpulse.session import tasks_for
 from wardpulse.settings import require
 
 
@@ -16,7 +17,7 @@ def frozen_runs(readings: DataFrame, min_seconds: int = 240, max_gap_seconds: in
 
     Of a patient's readings at one time, that of the greatest ``reading_id`` counts. Time is cut into slots as long as
     the greatest gap. No run that matters fits inside one, so a slot is reduced to its first and last stretch of equal
-    rates, and no task sorts more of a runaway monitor than one slot.
+    rates, and no task sorts more of a runaway monitor than one slot. The readings are counted first, to size the tasks.
     """
     require(0 < max_gap_seconds <= min_seconds, "max_gap_seconds must be positive and at most min_seconds")
     head, tail = F.col("head"), F.col("tail")
@@ -29,7 +30,9 @@ def frozen_runs(readings: DataFrame, min_seconds: int = 240, max_gap_seconds: in
         before, after = adjacent(tail, -1, timeline), adjacent(head, 1, timeline)
         return {"continues": joins(before, head), "goes_on": joins(tail, after)}
 
-    ends = with_neighbours(_slot_ends(readings, max_gap_seconds), ["patient_id"], links, before=1, after=1)
+    n_tasks = tasks_for(readings.sparkSession, readings.count())
+    slots = _slot_ends(readings, max_gap_seconds, n_tasks)
+    ends = with_neighbours(slots, ["patient_id"], links, before=1, after=1, n_tasks=n_tasks)
     # A slot takes four places on a finer timeline: the link to the slot before, its head, the link within, its tail.
     link = head.withField("n_readings", F.lit(0).cast("long"))
     within = F.when(head == tail, link)
@@ -47,16 +50,17 @@ def frozen_runs(readings: DataFrame, min_seconds: int = 240, max_gap_seconds: in
     )
 
 
-def _slot_ends(readings: DataFrame, slot_seconds: int) -> DataFrame:
+def _slot_ends(readings: DataFrame, slot_seconds: int, n_tasks: int) -> DataFrame:
     """Per patient and slot, its first and last stretch of equal rates as ``head`` and ``tail``."""
     rate, in_slot = F.col("heart_rate"), Window.partitionBy("patient_id", "slot").orderBy("event_time")
     bounds = F.min("event_time").alias("run_start"), F.max("event_time").alias("run_end")
     stretch = F.struct(*bounds, rate, F.count("*").alias("n_readings"))
     return (
         measured(readings)
-        .groupBy("patient_id", "event_time")
-        .agg(F.max_by(rate, "reading_id").alias("heart_rate"))
         .withColumn("slot", slot_of(F.col("event_time"), slot_seconds))
+        .repartition(n_tasks, "patient_id", "slot")
+        .groupBy("patient_id", "slot", "event_time")
+        .agg(F.max_by(rate, "reading_id").alias("heart_rate"))
         .withColumn("n_changes", F.count_if(rate != F.lag(rate).over(in_slot)).over(in_slot))
         .groupBy("patient_id", "slot", "n_changes", rate)
         .agg(stretch.alias("stretch"))
