@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.builders import at, rows_of, write_tables
+from tests.builders import at, readings, rows_of, write_tables
 from wardpulse import session
+from wardpulse.operators.rules import alerts_by_rule
 from wardpulse.plans import feed
+from wardpulse.sources.tables import load_readings
 
 RULE = "rule_id long, window_seconds int, threshold double, consecutive int"
 N_PATIENTS = 40
@@ -45,3 +47,15 @@ def test_frozen_runs_deal_readings_out_before_grouping_them(spark, ward, n_tasks
     runs = feed.frozen_sensor_runs(spark, ward)
     assert tasks_after_scan(runs, "heart_rate") == [n_tasks]
     assert rows_of(runs) == [(patient, 0, 570, 110.0, N_TICKS) for patient in range(N_PATIENTS)]
+
+
+def test_rules_deal_readings_out_before_averaging_them(spark, ward, n_tasks, tasks_after_scan):
+    alerts = alerts_by_rule(load_readings(spark, ward), spark.createDataFrame([(1, 300, 100.0, 2)], RULE))
+    assert tasks_after_scan(alerts, "heart_rate") == [n_tasks]
+    assert rows_of(alerts) == [(1, patient, 0, 300, 110.0) for patient in range(N_PATIENTS)]
+
+
+def test_a_window_of_several_hours_weighs_all_its_rates_alike(spark):
+    rows = readings(spark, [(1, 90, 0), (1, 120, 3600), (1, 120, 3630), (1, None, 7200), (2, None, 0)])
+    alerts = alerts_by_rule(rows, spark.createDataFrame([(1, 10_800, 100.0, 1)], RULE))
+    assert rows_of(alerts) == [(1, 1, 0, 0, 110.0)]

@@ -2,42 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from wardpulse.functions.arrays import array_literal
 from wardpulse.functions.numbers import exceeds
-from wardpulse.functions.times import slot_of, slot_start
+from wardpulse.functions.times import HOUR, slot_of, slot_start
 from wardpulse.operators.skew import look_up
-from wardpulse.operators.timeline import adjacent, with_neighbours
+from wardpulse.operators.timeline import adjacent, in_blocks
 from wardpulse.operators.windows import placed
+from wardpulse.session import tasks_for
 
 
 def alerts_by_rule(readings: DataFrame, rule_table: DataFrame) -> DataFrame:
     """The alerts of any number of rules, with their ``rule_id``. Rules of one window length share its averages.
 
     Nothing stored is late, so watermarks play no part. A rule without a positive window and run length is skipped.
+    The readings are counted to size the tasks, and summed per hour first, so no task gets all those of a long window.
     """
     rules = rule_table.where("window_seconds > 0 AND consecutive > 0").select(
         "rule_id", "window_seconds", "threshold", "consecutive"
     )
     lengths, longest_run = rules.agg(F.collect_set("window_seconds"), F.max("consecutive")).first()
-    slot = F.col("slot")
-    windows = (
+    slot, time = F.col("slot"), F.col("event_time")
+    n_tasks = tasks_for(readings.sparkSession, readings.count())
+    sums = (
         placed(readings)
+        .withColumn("hour", slot_of(time, HOUR))
+        .repartition(n_tasks, "patient_id", "hour")
         .withColumn("window_seconds", F.explode(array_literal(lengths, IntegerType())))
-        .groupBy("patient_id", "window_seconds", slot_of(F.col("event_time"), F.col("window_seconds")).alias("slot"))
-        .agg(F.avg("heart_rate").alias("avg_hr"))
+        .groupBy("patient_id", "hour", "window_seconds", slot_of(time, F.col("window_seconds")).alias("slot"))
+        .agg(F.sum("heart_rate").alias("total"), F.count("heart_rate").alias("n_rates"))
+    )
+    # One shuffle by block serves both to complete the windows and to find their runs.
+    blocked, is_own = in_blocks(sums, before=(longest_run or 1) - 1)
+    block = ("patient_id", "window_seconds", "block")
+    windows = (
+        blocked.repartition(n_tasks, *block)
+        .groupBy(*block, "slot")
+        .agg(F.try_divide(F.sum("total"), F.sum("n_rates")).alias("avg_hr"))
     )
     judged = look_up(windows, rules, ["window_seconds"], F.struct("patient_id", "slot"))
     breaches = judged.where(exceeds(F.col("avg_hr"), F.col("threshold")))
-
-    def run_start(timeline: WindowSpec) -> dict[str, Column]:
-        return {"run_start": F.max(F.when(adjacent(slot, -1, timeline).isNull(), slot)).over(timeline)}
-
-    runs = with_neighbours(breaches, ["patient_id", "rule_id"], run_start, before=(longest_run or 1) - 1)
-    return as_rule_alerts(runs.where(slot - F.col("run_start") + 1 >= F.col("consecutive")))
+    timeline = Window.partitionBy(*block, "rule_id").orderBy("slot")
+    runs = breaches.withColumn("run_start", F.max(F.when(adjacent(slot, -1, timeline).isNull(), slot)).over(timeline))
+    return as_rule_alerts(runs.where(is_own & (slot - F.col("run_start") + 1 >= F.col("consecutive"))))
 
 
 def as_rule_alerts(windows: DataFrame) -> DataFrame:
