@@ -59,3 +59,9 @@ def test_a_window_of_several_hours_weighs_all_its_rates_alike(spark):
     rows = readings(spark, [(1, 90, 0), (1, 120, 3600), (1, 120, 3630), (1, None, 7200), (2, None, 0)])
     alerts = alerts_by_rule(rows, spark.createDataFrame([(1, 10_800, 100.0, 1)], RULE))
     assert rows_of(alerts) == [(1, 1, 0, 0, 110.0)]
+
+
+def test_feed_quality_deals_readings_out_before_finding_copies(spark, ward, n_tasks, tasks_after_scan):
+    hours = feed.feed_quality(spark, ward)
+    assert tasks_after_scan(hours, "reading_id") == [n_tasks]
+    assert rows_of(hours) == [(0, N_PATIENTS * N_TICKS, 0, 0, 0, 0, 0, 0)]

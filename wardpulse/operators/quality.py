@@ -13,6 +13,7 @@ from wardpulse.operators.alerts import ends_run
 from wardpulse.operators.ordering import with_preceding
 from wardpulse.operators.timeline import with_neighbours
 from wardpulse.operators.windows import placed, slot_windows, window_start
+from wardpulse.session import tasks_for
 from wardpulse.settings import STANDARD_RULE, AlertRule, require
 
 # Quantiles of the delay are off by at most one part in this many of the rows.
@@ -27,13 +28,21 @@ def feed_quality(readings: DataFrame, tie_break: str = "reading_id") -> DataFram
         tie_break: A column that tells apart rows of equal patient and times, so that many can be split up.
     """
     hour_start = floor_time(F.col("received_at"), HOUR).alias("hour_start")
-    counts = readings.groupBy(hour_start).agg(
+    faults = readings.select(
+        hour_start,
+        "reading_id",
+        F.col("patient_id").isNull().alias("no_patient"),
+        F.col("event_time").isNull().alias("no_time"),
+        finite_or_null(F.col("heart_rate")).isNull().alias("no_rate"),
+        (F.col("event_time") > F.col("received_at")).alias("future"),
+    ).repartition(tasks_for(readings.sparkSession, readings.count()), "hour_start", "reading_id")
+    counts = faults.groupBy("hour_start").agg(
         F.count("*").alias("n_rows"),
-        F.count_if(F.col("patient_id").isNull()).alias("n_no_patient"),
-        F.count_if(F.col("event_time").isNull()).alias("n_no_time"),
-        F.count_if(finite_or_null(F.col("heart_rate")).isNull()).alias("n_no_rate"),
+        F.count_if("no_patient").alias("n_no_patient"),
+        F.count_if("no_time").alias("n_no_time"),
+        F.count_if("no_rate").alias("n_no_rate"),
         (F.count("*") - F.count_distinct("reading_id")).alias("n_reloaded"),
-        F.count_if(F.col("event_time") > F.col("received_at")).alias("n_future"),
+        F.count_if("future").alias("n_future"),
     )
     # Within one poll the rows are sorted by their own time, so only an earlier poll can hold a later time.
     arrivals = placed(readings).select(
