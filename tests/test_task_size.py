@@ -1,14 +1,18 @@
 """More readings make more tasks, not larger ones."""
 
 import re
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, readings, rows_of, write_tables
 from wardpulse import session
+from wardpulse.jobs import deliveries
 from wardpulse.operators.rules import alerts_by_rule
-from wardpulse.plans import feed
+from wardpulse.plans import feed, stored_tables
 from wardpulse.sources.tables import load_readings
+from wardpulse.storage import scratch
 
 RULE = "rule_id long, window_seconds int, threshold double, consecutive int"
 N_PATIENTS = 40
@@ -65,3 +69,33 @@ def test_feed_quality_deals_readings_out_before_finding_copies(spark, ward, n_ta
     hours = feed.feed_quality(spark, ward)
     assert tasks_after_scan(hours, "reading_id") == [n_tasks]
     assert rows_of(hours) == [(0, N_PATIENTS * N_TICKS, 0, 0, 0, 0, 0, 0)]
+
+
+@pytest.fixture
+def unheld_readings(spark, tmp_path, monkeypatch):
+    """Two mixed deliveries in one task, which fails unless some have reached a scratch file before the input ends."""
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
+
+    def await_first_file(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while not any(tmp_path.rglob("part-*.parquet")):
+            if time.monotonic() > deadline:
+                raise TimeoutError("The task holds all of its rows before it writes any")
+            time.sleep(0.1)
+
+    rows = spark.range(100_000, numPartitions=1).selectExpr(
+        "id AS patient_id", "timestamp_seconds(id) AS event_time", "int(id % 2) AS delivery_no"
+    )
+    return rows.mapInArrow(await_first_file, rows.schema)
+
+
+def test_deliveries_are_written_apart_as_they_are_read(unheld_readings):
+    with deliveries.split_deliveries(unheld_readings) as loads:
+        assert [(load.number, load.readings.count()) for load in loads] == [(0, 50_000), (1, 50_000)]
+
+
+def test_a_stored_table_is_dealt_out_before_its_versions_are_compared(spark, ward, n_tasks, tasks_after_scan):
+    current = stored_tables.reading_corrections_upsert(spark, ward)
+    assert tasks_after_scan(current, "n_versions") == [n_tasks]
+    assert rows_of(current.groupBy("n_versions").agg(F.count("*"))) == [(1, N_PATIENTS * N_TICKS)]

@@ -20,10 +20,11 @@ from wardpulse.functions.times import HOUR, slot_of
 from wardpulse.operators.alerts import ends_run
 from wardpulse.operators.timeline import with_neighbours
 from wardpulse.operators.windows import placed, slot_windows, window_start
+from wardpulse.session import tasks_for
 from wardpulse.settings import STANDARD_RULE, AlertRule, require
 from wardpulse.storage import files
 from wardpulse.storage.outputs import pin_settings
-from wardpulse.storage.scratch import SPLITTABLE, cached, scratch_space
+from wardpulse.storage.scratch import cached, scratch_space, write_apart
 from wardpulse.storage.tables import KeyedTable, KeySet
 
 log = logging.getLogger(__name__)
@@ -56,8 +57,7 @@ def split_deliveries(readings: DataFrame) -> Iterator[Iterator[Delivery]]:
     spark, usable = readings.sparkSession, placed(readings)
     folder = scratch_space(spark, "deliveries")
     try:
-        writer = usable.withColumn("part", F.col("delivery_no")).write.options(**SPLITTABLE)
-        writer.partitionBy("part").parquet(f"{folder.path}/rows")
+        write_apart(usable.withColumn("part", F.col("delivery_no")), "part", f"{folder.path}/rows")
         numbers = sorted(int(name.removeprefix("part=")) for name in files.list_names(spark, f"{folder.path}/rows"))
         reader = spark.read.schema(usable.schema)
         yield (Delivery(number, reader.parquet(f"{folder.path}/rows/part={number}")) for number in numbers)
@@ -156,6 +156,7 @@ def merge_corrections(table: KeyedTable, delivery: Delivery) -> None:
     # Spark sorts to find the greatest struct, and sorts faster with the more varied key first.
     candidates = (
         delivery.readings.select(*table.key, *ranking)
+        .repartition(tasks_for(table.spark, sum(delivery.per_hour.values())), *table.key)
         .distinct()
         .groupBy("event_time", "patient_id")
         .agg(F.max(F.struct(*ranking)).alias("candidate"), F.count("*").alias("n_versions"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardpulse.functions.times import DAY, HOUR
+from wardpulse.session import tasks_for
 from wardpulse.storage import files
 from wardpulse.storage.manifests import Manifest
 from wardpulse.storage.outputs import DRAFT, no_rows
@@ -128,15 +129,16 @@ class KeyedTable:
             merged += [path for path, _ in folders[first:]]
             del folders[first:]
         if merged:
-            self._write(_COMPACTION, self._newest(self._scan(merged)), manifest)
+            self._write(_COMPACTION, self._newest(self._dealt(self._scan(merged))), manifest)
 
     def read(self, keys: KeySet | None = None) -> DataFrame:
         """Return the current rows: all of them, or those for ``keys`` and perhaps others."""
-        return self._newest(self.versions(keys)).where(~self._is_deleted)
+        versions = self.versions(keys) if keys else self._dealt(self.versions())
+        return self._newest(versions).where(~self._is_deleted)
 
     def before(self, partition: int) -> DataFrame:
         """Return the current rows of all partitions before this one."""
-        return self._newest(self._scan_parts(lambda part: part < partition)).where(~self._is_deleted)
+        return self._newest(self._dealt(self._scan_parts(lambda part: part < partition))).where(~self._is_deleted)
 
     def versions(self, keys: KeySet | None = None) -> DataFrame:
         """Like ``read``, but return each version with its ``commit``. That spares an insert-only table the shuffle."""
@@ -219,6 +221,10 @@ class KeyedTable:
         removals += [own.pop(commit).remove for commit in own.keys() - {path.partition("/")[0] for path in live}]
         self._removals.extend((monotonic(), remove) for remove in [note.remove, *removals])
 
+    def _dealt(self, scan: DataFrame) -> DataFrame:
+        """Deal a scan out by key over tasks of bounded size. Counting its rows reads only the files' footers."""
+        return scan.repartition(tasks_for(self.spark, scan.count()), *self.key) if self.key else scan
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         if self.key:
             values = (F.max_by(name, "commit").alias(name) for name in self._values)
