@@ -13,6 +13,7 @@ from wardpulse.operators.rules import alerts_by_rule
 from wardpulse.plans import feed, stored_tables
 from wardpulse.sources.tables import load_readings
 from wardpulse.storage import scratch
+from wardpulse.streaming import replay
 
 RULE = "rule_id long, window_seconds int, threshold double, consecutive int"
 N_PATIENTS = 40
@@ -99,3 +100,8 @@ def test_a_stored_table_is_dealt_out_before_its_versions_are_compared(spark, war
     current = stored_tables.reading_corrections_upsert(spark, ward)
     assert tasks_after_scan(current, "n_versions") == [n_tasks]
     assert rows_of(current.groupBy("n_versions").agg(F.count("*"))) == [(1, N_PATIENTS * N_TICKS)]
+
+
+def test_a_replay_writes_its_batches_as_they_are_read(unheld_readings):
+    with replay.by_delivery(unheld_readings) as batches:
+        assert batches.n_batches == 2

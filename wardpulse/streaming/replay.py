@@ -13,7 +13,7 @@ from wardpulse.functions.times import plus_seconds
 from wardpulse.settings import STANDARD_GRID, AlertRule, require
 from wardpulse.storage import files
 from wardpulse.storage.outputs import no_rows, publishing
-from wardpulse.storage.scratch import SPLITTABLE, scratch_space
+from wardpulse.storage.scratch import scratch_space, write_apart
 
 _BATCH = "replay_batch"
 _POLL_SECONDS = 0.02
@@ -47,7 +47,7 @@ class Replay:
         if flush:
             micros = F.when(F.col("patient_id").isNotNull(), F.unix_micros("event_time"))
             rows = rows.observe(last, F.min("patient_id").alias("patient_id"), F.max(micros).alias("micros"))
-        rows.withColumn(_BATCH, batch).write.options(**SPLITTABLE).partitionBy(_BATCH).parquet(self._held)
+        write_apart(rows.withColumn(_BATCH, batch), _BATCH, self._held)
         self._waiting = sorted(files.list_names(spark, self._held), key=lambda name: int(name.partition("=")[2]))
         self.n_batches = len(self._waiting)
         if flush and self._waiting:
