@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.builders import at, readings, rows_of, write_tables
 from wardpulse import session
 from wardpulse.jobs import deliveries
+from wardpulse.models import artifacts
 from wardpulse.operators.rules import alerts_by_rule
-from wardpulse.plans import feed, stored_tables
+from wardpulse.plans import feed, learning, stored_tables
 from wardpulse.sources.tables import load_readings
 from wardpulse.storage import scratch
 from wardpulse.streaming import replay
@@ -105,3 +106,22 @@ def test_a_stored_table_is_dealt_out_before_its_versions_are_compared(spark, war
 def test_a_replay_writes_its_batches_as_they_are_read(unheld_readings):
     with replay.by_delivery(unheld_readings) as batches:
         assert batches.n_batches == 2
+
+
+@pytest.fixture
+def stored_features(monkeypatch):
+    """The feature tables that artifact scoring stores, as they were before being stored."""
+    seen = []
+
+    def record(rows, label):
+        seen.append(rows)
+        return scratch.materialize(rows, label)
+
+    monkeypatch.setattr(artifacts, "materialize", record)
+    return seen
+
+
+def test_artifact_features_come_from_bounded_tasks(spark, ward, n_tasks, tasks_after_scan, stored_features):
+    assert learning.artifact_classifier(spark, ward).count() == N_PATIENTS * N_TICKS
+    # The other scans only sample the readings, to find hot keys.
+    assert tasks_after_scan(*stored_features, "heart_rate").count(n_tasks) == 2

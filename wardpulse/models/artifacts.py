@@ -12,6 +12,7 @@ from wardpulse.models.features import TEST_FROM, bounded_rate, clamp, learned_pr
 from wardpulse.operators.skew import salted_join
 from wardpulse.operators.timeline import with_neighbours
 from wardpulse.operators.windows import measured
+from wardpulse.session import tasks_for
 from wardpulse.settings import STANDARD_GRID
 from wardpulse.storage.scratch import materialize
 
@@ -22,18 +23,21 @@ def artifact_scores(readings: DataFrame, verdicts: DataFrame, test_from: datetim
     """Give every distinct finite reading a ``score``: the learned probability that it is an artifact.
 
     A reading's ``label`` is its verdict, if all its verdicts agree. Only labelled readings before
-    ``test_from`` train the model, and the features never see a verdict.
+    ``test_from`` train the model, and the features never see a verdict. The readings are counted first, to size the
+    tasks.
     """
+    n_tasks = tasks_for(readings.sparkSession, readings.count())
     labels = (
-        verdicts.groupBy("reading_id")
+        verdicts.repartition(n_tasks, "reading_id")
+        .groupBy("reading_id")
         .agg(F.bool_and("is_artifact").alias("label"), F.bool_or("is_artifact").alias("any_true"))
         .where(F.col("label") == F.col("any_true"))
     )
     fields = ("patient_id", "event_time", "rate")
     rows = measured(readings).withColumn("rate", bounded_rate())
     # Rows of one id are copies. Grouping by the id alone lets the labels join without another shuffle.
-    distinct = rows.groupBy("reading_id").agg(*(F.min(name).alias(name) for name in fields))
-    labelled = _with_jump(distinct.join(labels, "reading_id", "left"), rows)
+    distinct = rows.repartition(n_tasks, "reading_id").groupBy("reading_id").agg(*(F.min(name).alias(name) for name in fields))
+    labelled = _with_jump(distinct.join(labels, "reading_id", "left"), rows, n_tasks)
     is_test = F.col("event_time") >= F.lit(test_from)
     described = materialize(labelled.select("reading_id", "label", is_test.alias("is_test"), "rate", "jump"), "rows")
     rate, jump = F.col("rate"), F.col("jump")
@@ -48,7 +52,7 @@ def artifact_scores(readings: DataFrame, verdicts: DataFrame, test_from: datetim
     return described.select("reading_id", "label", "is_test", score.alias("score"))
 
 
-def _with_jump(rows: DataFrame, surroundings: DataFrame) -> DataFrame:
+def _with_jump(rows: DataFrame, surroundings: DataFrame, n_tasks: int) -> DataFrame:
     """Add ``jump``: how far a rate lies from the nearest of the levels just before, beside and just after it.
 
     A real change of rate agrees with one side at least, and a spike with none. Levels are means per tick,
@@ -64,11 +68,15 @@ def _with_jump(rows: DataFrame, surroundings: DataFrame) -> DataFrame:
 
         return {"before": level(-1), "after": level(1)}
 
-    ticks = surroundings.groupBy("patient_id", tick).agg(F.sum(rate).alias("total"), F.count("*").alias("n"))
-    context = with_neighbours(ticks, ["patient_id"], levels, before=CONTEXT_TICKS, after=CONTEXT_TICKS)
+    ticked, scanned = rows.select("*", tick), surroundings.select("*", tick)
+    ticks = (
+        scanned.repartition(n_tasks, "patient_id", "slot")
+        .groupBy("patient_id", "slot")
+        .agg(F.sum(rate).alias("total"), F.count("*").alias("n"))
+    )
+    context = with_neighbours(ticks, ["patient_id"], levels, before=CONTEXT_TICKS, after=CONTEXT_TICKS, n_tasks=n_tasks)
     # In a thinly filled tick, the other readings may be mere copies of this one.
     beside = F.when(F.col("n") > 3, (F.col("total") - rate) / (F.col("n") - 1))
     jump = F.least(*(F.abs(rate - level) for level in (F.col("before"), beside, F.col("after"))))
-    ticked, scanned = rows.select("*", tick), surroundings.select("*", tick)
-    joined = salted_join(ticked, context, ["patient_id", "slot"], F.col("reading_id"), sampled=scanned)
+    joined = salted_join(ticked, context, ["patient_id", "slot"], F.col("reading_id"), sampled=scanned, n_tasks=n_tasks)
     return joined.withColumn("jump", jump)
