@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -43,15 +43,13 @@ class Replay:
         self._held, self._released = f"{self._folder.path}/held", f"{self._folder.path}/released"
         files.make_folder(spark, self._released)
         self.stream = spark.readStream.schema(rows.schema).parquet(self._released, recursiveFileLookup=True)
-        last = Observation()
-        if flush:
-            micros = F.when(F.col("patient_id").isNotNull(), F.unix_micros("event_time"))
-            rows = rows.observe(last, F.min("patient_id").alias("patient_id"), F.max(micros).alias("micros"))
         write_apart(rows.withColumn(_BATCH, batch), _BATCH, self._held)
         self._waiting = sorted(files.list_names(spark, self._held), key=lambda name: int(name.partition("=")[2]))
         self.n_batches = len(self._waiting)
         if flush and self._waiting:
-            self._flush_row(flush, **last.get).write.mode("append").parquet(f"{self._held}/{self._waiting[-1]}")
+            micros = F.when(F.col("patient_id").isNotNull(), F.unix_micros("event_time"))
+            last = spark.read.schema(rows.schema).parquet(self._held).agg(F.min("patient_id"), F.max(micros)).first()
+            self._flush_row(flush, *last).write.mode("append").parquet(f"{self._held}/{self._waiting[-1]}")
 
     def __enter__(self) -> Replay:
         return self
