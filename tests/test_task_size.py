@@ -125,3 +125,8 @@ def test_artifact_features_come_from_bounded_tasks(spark, ward, n_tasks, tasks_a
     assert learning.artifact_classifier(spark, ward).count() == N_PATIENTS * N_TICKS
     # The other scans only sample the readings, to find hot keys.
     assert tasks_after_scan(*stored_features, "heart_rate").count(n_tasks) == 2
+
+
+def test_false_alarms_are_judged_from_bounded_tasks(spark, ward, n_tasks, tasks_after_scan, stored_features):
+    assert learning.artifact_driven_alerts(spark, ward).isEmpty()
+    assert tasks_after_scan(*stored_features, "heart_rate").count(n_tasks) == 2
