@@ -10,7 +10,9 @@ from tests.builders import at, readings, rows_of, write_tables
 from wardpulse import session
 from wardpulse.jobs import deliveries
 from wardpulse.models import artifacts
+from wardpulse.operators import review
 from wardpulse.operators.rules import alerts_by_rule
+from wardpulse.operators.skew import look_up
 from wardpulse.plans import feed, learning, stored_tables
 from wardpulse.sources.tables import load_readings
 from wardpulse.storage import scratch
@@ -130,3 +132,37 @@ def test_artifact_features_come_from_bounded_tasks(spark, ward, n_tasks, tasks_a
 def test_false_alarms_are_judged_from_bounded_tasks(spark, ward, n_tasks, tasks_after_scan, stored_features):
     assert learning.artifact_driven_alerts(spark, ward).isEmpty()
     assert tasks_after_scan(*stored_features, "heart_rate").count(n_tasks) == 2
+
+
+def test_verdicts_share_one_grouping_with_their_readings(spark, stored_features, capsys):
+    rows = readings(spark, [(1, 80, 30 * n) for n in range(6)] + [(1, None, 180)])
+    rows = rows.withColumn("reading_id", F.nullif("reading_id", F.lit(5)))
+    given = [(0, True), (0, None), (1, False), (1, False), (2, True), (2, False), (3, None)]
+    stray = [(None, True), (6, True), (7, True)]
+    verdicts = spark.createDataFrame(given + stray, "reading_id long, is_artifact boolean")
+    scored = artifacts.artifact_scores(rows.union(rows), verdicts).orderBy("reading_id").select("reading_id", "label")
+    assert scored.collect() == [(None, None), (0, True), (1, False), (2, None), (3, None), (4, None)]
+    stored_features[0].explain()
+    assert not re.search(r"Join \[reading_id#", capsys.readouterr().out)
+
+
+@pytest.fixture(params=[scratch.MAX_BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    """Look rows up once in a table that counts as small, and once in one that does not."""
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", request.param)
+
+
+def test_false_alarms_deal_readings_out_before_averaging_them(spark, ward, n_tasks, tasks_after_scan, either_join):
+    recorded = load_readings(spark, ward)
+    alerts = review.artifact_driven_alerts(recorded, recorded.where("reading_id BETWEEN 3 AND 7"))
+    # The first scan feeds the windows. Any other with a rate only samples the readings, to find hot keys.
+    assert tasks_after_scan(alerts, "heart_rate")[0] == n_tasks
+    assert tasks_after_scan(alerts, "reading_id").count(n_tasks) == 2
+    assert rows_of(alerts) == [(0, 120, 5, 110.0, None), (0, 240, 4, 110.0, 110.0)]
+
+
+def test_a_sized_look_up_splits_a_flood_of_one_key(spark, either_join):
+    flood, table = (spark.range(n, numPartitions=1).withColumn("key", F.floor(F.col("id") / n)) for n in (6000, 1))
+    joined = look_up(flood, table.select("key"), ["key"], F.col("id"), "left", n_tasks=20)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 2000

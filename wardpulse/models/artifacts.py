@@ -27,17 +27,8 @@ def artifact_scores(readings: DataFrame, verdicts: DataFrame, test_from: datetim
     tasks.
     """
     n_tasks = tasks_for(readings.sparkSession, readings.count())
-    labels = (
-        verdicts.repartition(n_tasks, "reading_id")
-        .groupBy("reading_id")
-        .agg(F.bool_and("is_artifact").alias("label"), F.bool_or("is_artifact").alias("any_true"))
-        .where(F.col("label") == F.col("any_true"))
-    )
-    fields = ("patient_id", "event_time", "rate")
     rows = measured(readings).withColumn("rate", bounded_rate())
-    # Rows of one id are copies. Grouping by the id alone lets the labels join without another shuffle.
-    distinct = rows.repartition(n_tasks, "reading_id").groupBy("reading_id").agg(*(F.min(name).alias(name) for name in fields))
-    labelled = _with_jump(distinct.join(labels, "reading_id", "left"), rows, n_tasks)
+    labelled = _with_jump(_distinct_with_label(rows, verdicts, n_tasks), rows, n_tasks)
     is_test = F.col("event_time") >= F.lit(test_from)
     described = materialize(labelled.select("reading_id", "label", is_test.alias("is_test"), "rate", "jump"), "rows")
     rate, jump = F.col("rate"), F.col("jump")
@@ -52,6 +43,25 @@ def artifact_scores(readings: DataFrame, verdicts: DataFrame, test_from: datetim
     return described.select("reading_id", "label", "is_test", score.alias("score"))
 
 
+def _distinct_with_label(rows: DataFrame, verdicts: DataFrame, n_tasks: int) -> DataFrame:
+    """One row per ``reading_id`` of ``rows``, with the ``label`` on which all its verdicts agree.
+
+    Rows of one id are copies. They are grouped together with the verdicts, so that a task holds one table by id.
+    A join would make it group and sort each side.
+    """
+    fields = ("patient_id", "event_time", "rate")
+    given = verdicts.where("reading_id IS NOT NULL").select("reading_id", "is_artifact")
+    all_true, any_true = F.bool_and("is_artifact"), F.bool_or("is_artifact")
+    return (
+        rows.select("reading_id", *fields)
+        .unionByName(given, allowMissingColumns=True)
+        .repartition(n_tasks, "reading_id")
+        .groupBy("reading_id")
+        .agg(*(F.min(name).alias(name) for name in fields), F.when(all_true == any_true, all_true).alias("label"))
+        .where("patient_id IS NOT NULL")
+    )
+
+
 def _with_jump(rows: DataFrame, surroundings: DataFrame, n_tasks: int) -> DataFrame:
     """Add ``jump``: how far a rate lies from the nearest of the levels just before, beside and just after it.
 

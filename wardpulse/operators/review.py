@@ -11,6 +11,7 @@ from wardpulse.operators.alerts import ends_run
 from wardpulse.operators.skew import look_up
 from wardpulse.operators.timeline import adjacent, in_blocks, with_neighbours
 from wardpulse.operators.windows import average, slot_windows, window_start
+from wardpulse.session import tasks_for
 from wardpulse.settings import STANDARD_RULE, AlertRule, require
 
 
@@ -94,10 +95,13 @@ def artifact_driven_alerts(readings: DataFrame, artifacts: DataFrame, rule: Aler
 
     ``n_artifacts`` counts those readings in the alert's windows, and ``clean_avg_hr`` is the last window's
     average without them. A flood of copies of one reading is split by any column in which they differ.
+    The readings are counted first, to size the tasks.
     """
-    flags = artifacts.select("reading_id", F.lit(True).alias("is_artifact")).distinct()
+    n_tasks = tasks_for(readings.sparkSession, readings.count())
+    ids = artifacts.select("reading_id").repartition(n_tasks, "reading_id").distinct()
+    flags = ids.withColumn("is_artifact", F.lit(True))
     windows = slot_windows(
-        look_up(readings, flags, ["reading_id"], F.xxhash64(*readings.columns), "left"),
+        look_up(readings, flags, ["reading_id"], F.xxhash64(*readings.columns), "left", n_tasks=n_tasks),
         rule,
         clean_avg_hr=average(F.when(F.col("is_artifact").isNull(), F.col("heart_rate")), rule),
         n_artifacts=F.count("is_artifact"),
@@ -110,8 +114,9 @@ def artifact_driven_alerts(readings: DataFrame, artifacts: DataFrame, rule: Aler
             "n_artifacts": F.sum("n_artifacts").over(timeline.rangeBetween(1 - rule.consecutive, 0)),
         }
 
+    breaches = windows.where("is_breach")
     return (
-        with_neighbours(windows.where("is_breach"), ["patient_id"], verdicts, before=rule.consecutive - 1)
+        with_neighbours(breaches, ["patient_id"], verdicts, before=rule.consecutive - 1, n_tasks=n_tasks)
         .where("is_alert AND NOT holds_up")
         .select("patient_id", window_start(rule).alias("curr_window_start"), "n_artifacts", "avg_hr", "clean_avg_hr")
     )
